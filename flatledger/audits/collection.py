@@ -8,12 +8,7 @@ from flatledger.functions.numbers import sum_if
 from flatledger.operators.cleaning import storable_records
 from flatledger.operators.ordering import with_previous
 from flatledger.schemas import SALE_KEY
-from flatledger.sources.responses import (
-    gate_responses,
-    is_accepted,
-    parse_responses,
-    raw_records,
-)
+from flatledger.sources.responses import gate_responses, is_accepted, raw_records, unpack_responses
 from flatledger.sources.scratch import materialize
 
 _CELL = ["lawd_cd", "deal_ymd"]
@@ -52,10 +47,9 @@ def refetch_diff(responses: DataFrame) -> DataFrame:
     Loads never delete, so this is the only trace that a withdrawn sale leaves. Each sale is listed
     under its own run and under the following one, and one grouping compares the two.
     """
-    parsed = materialize(
-        parse_responses(responses.select(*_SNAPSHOT, "response_id", "http_status", "body")), "parsed"
-    )
-    snapshots = parsed.where(is_accepted()).select(*_SNAPSHOT).distinct()
+    needed = responses.select(*_SNAPSHOT, "response_id", "http_status", "body")
+    unpacked = materialize(unpack_responses(needed), "items")
+    snapshots = unpacked.where(is_accepted()).select(*_SNAPSHOT).distinct()
     steps = with_previous(snapshots, _CELL, "run_id", "previous_run_id")
     steps = materialize(steps.where(F.isnotnull("previous_run_id")), "refetches")
 
@@ -64,7 +58,7 @@ def refetch_diff(responses: DataFrame) -> DataFrame:
         F.col("run_id").alias("step"),
         F.posexplode(F.array("previous_run_id", "run_id")).alias("is_later", "run_id"),
     )
-    sales = storable_records(raw_records(parsed, "run_id", "deal_ymd"))
+    sales = storable_records(raw_records(unpacked, "run_id", "deal_ymd"))
     before, after = F.col("earliest") == 0, F.col("latest") == 1
     differences = (
         sales.join(roles, _SNAPSHOT)

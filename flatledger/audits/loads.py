@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flatledger.functions.housing import is_valid_sale
 from flatledger.functions.numbers import sum_if
 from flatledger.operators.cleaning import clean_records, has_whole_key, storable_records
-from flatledger.operators.merge import collapse_deliveries, side_by_side
+from flatledger.operators.merge import SORT_KEY, collapse_deliveries, side_by_side
 from flatledger.operators.versions import value_versions
 from flatledger.schemas import MUTABLE_COLUMNS, SALE_KEY
 
@@ -23,23 +23,21 @@ def key_dedup(raw: DataFrame) -> DataFrame:
 
 def upsert_change_feed(raw: DataFrame, trades: DataFrame) -> DataFrame:
     """Whether a load would insert, update or leave each delivered sale, and what it would change."""
-    old, new = F.col("old"), F.col("new")
+    is_stored = F.isnotnull("old.present")
     differing = (
-        F.when(old.isNotNull() & ~old[name].eqNullSafe(new[name]), name) for name in MUTABLE_COLUMNS
+        F.when(is_stored & ~F.equal_null(f"old.{name}", f"new.{name}"), name)
+        for name in MUTABLE_COLUMNS
     )
     action = (
-        F.when(old.isNull(), "insert")
+        F.when(~is_stored, "insert")
         .when(F.col("changed_columns") != "", "update")
         .otherwise("unchanged")
     )
-    compared = (*SALE_KEY, *MUTABLE_COLUMNS)
-    changes = collapse_deliveries(raw).select(*compared, "last_arrival.src_seq")
+    last_seq = F.col("last_arrival.src_seq")
     return (
-        side_by_side(trades.select(*compared), changes, "right")
+        side_by_side(trades.hint("merge"), collapse_deliveries(raw), "right")
         .withColumn("changed_columns", F.concat_ws(",", *differing))
-        .select(
-            *SALE_KEY, action.alias("action"), "changed_columns", new["src_seq"].alias("last_seq")
-        )
+        .select(*SALE_KEY, action.alias("action"), "changed_columns", last_seq.alias("last_seq"))
     )
 
 
@@ -49,11 +47,11 @@ def load_reconciliation(raw: DataFrame, trades: DataFrame) -> DataFrame:
     A record is rejected, repeats an earlier one, is already stored, or is new; a new one is hidden
     from the marts if it lacks a price or an area.
     """
-    keys = clean_records(raw).groupBy(*SALE_KEY).agg(F.count("*").alias("deliveries"))
+    keys = clean_records(raw).groupBy(*SORT_KEY).agg(F.count("*").alias("deliveries"))
     stored = trades.select(*SALE_KEY, F.lit(True).alias("is_stored"))
     is_new = has_whole_key() & F.isnull("is_stored")
     return (
-        keys.join(stored, list(SALE_KEY), "left")
+        keys.join(stored.hint("merge"), list(SORT_KEY), "left")
         .groupBy("lawd_cd")
         .agg(
             F.sum("deliveries").alias("raw_rows"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatledger.audits import collection, identity, loads, quality, timeliness
-from flatledger.sources.inputs import read_input, read_inputs, read_responses
+from flatledger.sources.inputs import read_feed, read_input, read_inputs, read_responses
 
 
 def fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,24 +19,24 @@ def refetch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse repeated deliveries to the row that a load into an empty table would leave."""
-    return loads.key_dedup(read_input(spark, data_dir, "raw_trades"))
+    return loads.key_dedup(read_feed(spark, data_dir))
 
 
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview which sales a load would insert, change or leave alone."""
-    raw, trades = read_inputs(spark, data_dir, "raw_trades", "apt_trade")
+    raw, trades = read_feed(spark, data_dir), read_input(spark, data_dir, "apt_trade")
     return loads.upsert_change_feed(raw, trades)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw record on its way to the marts, per district."""
-    raw, trades = read_inputs(spark, data_dir, "raw_trades", "apt_trade")
+    raw, trades = read_feed(spark, data_dir), read_input(spark, data_dir, "apt_trade")
     return loads.load_reconciliation(raw, trades)
 
 
 def attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every version of each sale's deal type and broker location."""
-    return loads.attribute_history(read_input(spark, data_dir, "raw_trades"))
+    return loads.attribute_history(read_feed(spark, data_dir))
 
 
 def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookback_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the late sales that lookbacks of several lengths would miss."""
-    raw, trades = read_inputs(spark, data_dir, "raw_trades", "apt_trade")
+    raw, trades = read_feed(spark, data_dir), read_input(spark, data_dir, "apt_trade")
     return timeliness.lookback_misses(raw, trades)
 
 

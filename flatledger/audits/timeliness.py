@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flatledger.functions.dates import lookback_start, month_label, month_number
 from flatledger.operators.marts import valid_trades
-from flatledger.operators.merge import collapse_deliveries, new_sales
+from flatledger.operators.merge import first_arrivals
 from flatledger.operators.ordering import so_far
 from flatledger.operators.quantiles import value_at, value_positions
 
@@ -34,9 +34,9 @@ def lookback_misses(
     raw: DataFrame, trades: DataFrame, lookbacks: Sequence[int] = LOOKBACKS
 ) -> DataFrame:
     """Per district and lookback, the new sales that came after their month had left the window."""
-    window_start = lookback_start(F.col("created_at"), F.col("lookback_days"))
+    window_start = lookback_start(F.col("load_ts"), F.col("lookback_days"))
     return (
-        new_sales(trades, collapse_deliveries(raw))
+        first_arrivals(trades, raw, "load_ts", "src_seq")
         .withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
         .groupBy("lawd_cd", "lookback_days")
         .agg(

@@ -12,13 +12,13 @@ from flatledger.functions.text import zero_pad
 # A month as the sales service writes it: YYYYMM.
 YMD_PATTERN = "[1-9][0-9]{3}(?:0[1-9]|1[0-2])"
 
-_ISO_DATE = r"\A[1-9]\d{3}-\d\d-\d\d\z"
+_PLAIN_DATE = r"\A[1-9]\d{3}-\d\d?-\d\d?\z"
 
 
 def assemble_date(year: Column, month: Column, day: Column) -> Column:
     """The date of a four-digit year and a textual month and day, or null if there is none."""
-    text = F.concat_ws("-", year.cast("string"), zero_pad(month), zero_pad(day))
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    text = F.concat(year.cast("string"), F.lit("-"), month, F.lit("-"), day)
+    return F.regexp_extract(text, _PLAIN_DATE, 0).try_cast("date")
 
 
 def month_number(date: Column | str) -> Column:

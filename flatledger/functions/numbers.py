@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A plain decimal number. Spark's cast alone would also read "12F", "NaN" and "0x1p3".
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
+# Nearly all integers are written like this, and are read much faster without a detour through a double.
+_SHORT_INTEGER = r"\A\d{1,9}\z"
+
 
 def lenient_double(text: Column) -> Column:
     """The number that a text spells, or 0 if it spells none that a double can hold."""
@@ -17,7 +20,8 @@ def lenient_double(text: Column) -> Column:
 
 def lenient_int(text: Column) -> Column:
     """:func:`lenient_double` cut toward zero, or null if that does not fit 32 bits."""
-    return lenient_double(text).try_cast("int")
+    by_way_of_double = lenient_double(text).try_cast("int")
+    return F.when(text.rlike(_SHORT_INTEGER), text.try_cast("int")).otherwise(by_way_of_double)
 
 
 def round_half_up(value: Column, places: int = 0) -> Column:

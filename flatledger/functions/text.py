@@ -3,8 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind keeps the search linear in texts with long inner runs of white space.
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters that Unicode counts as white space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Spark has no function for Unicode normalisation, but it ships ICU for its collations.
 _ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
@@ -17,7 +20,7 @@ def or_blank(text: Column | str) -> Column:
 
 def clean_text(text: Column | str) -> Column:
     """Strip surrounding Unicode white space, no-break spaces included; null becomes ``''``."""
-    return F.regexp_replace(or_blank(text), _OUTER_SPACE, "")
+    return F.btrim(or_blank(text), F.lit(_WHITE_SPACE))
 
 
 def strip_thousands(amount: Column | str) -> Column:

@@ -8,6 +8,7 @@ from flatledger.functions.text import or_blank
 from flatledger.market.sales import COMPLEX, market_sales, named_sales
 from flatledger.operators.quantiles import quantile, value_positions, with_positions
 from flatledger.schemas import SALE_KEY
+from flatledger.sources.scratch import materialize
 
 PERCENTS = (10, 25, 50, 75, 90, 99)
 
@@ -69,18 +70,22 @@ def price_outliers(trades: DataFrame, min_sales: int = 5, max_mads: float = 5.0)
     """
     sales = named_sales(trades)
     group = [*COMPLEX, "deal_year"]
-    whole_group = Window.partitionBy(*group)
+    deviation = F.abs(F.col("unit_price") - F.col("median_unit_price"))
     centred = (
         value_positions(sales, group, "unit_price")
         .where(F.col("group_size") >= min_sales)
-        .withColumn("median_unit_price", quantile("unit_price", 0.5, whole_group))
-        .withColumn("deviation", F.abs(F.col("unit_price") - F.col("median_unit_price")))
+        .withColumn("median_unit_price", quantile("unit_price", 0.5, Window.partitionBy(*group)))
+        .withColumn("deviation", deviation)
     )
-    outlying = (
+    limit = max_mads * F.col("mad")
+    with_outliers = (
         with_positions(centred, group, "deviation")
-        .withColumn("mad", quantile("deviation", 0.5, whole_group))
-        .where((F.col("mad") > 0) & (F.col("deviation") > max_mads * F.col("mad")))
+        .groupBy(*group, "median_unit_price")
+        .agg(quantile("deviation", 0.5).alias("mad"), F.max("deviation").alias("widest"))
+        .where((F.col("mad") > 0) & (F.col("widest") > limit))
     )
-    return sales.join(outlying, [*group, "unit_price"]).select(
-        *SALE_KEY, "unit_price", "median_unit_price", "mad"
+    return (
+        sales.join(materialize(with_outliers, "medians"), group)
+        .where(deviation > limit)
+        .select(*SALE_KEY, "unit_price", "median_unit_price", "mad")
     )

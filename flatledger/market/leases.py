@@ -13,7 +13,7 @@ from flatledger.functions.numbers import lenient_double, lenient_int
 from flatledger.functions.text import or_blank
 from flatledger.market.sales import FLAT_TYPE, named_sales
 from flatledger.operators.asof import with_latest_high
-from flatledger.operators.cleaning import raw_deal_date
+from flatledger.operators.cleaning import computed_once, raw_deal_date
 from flatledger.operators.quantiles import continuous_median, quantile, value_positions
 from flatledger.sources.scratch import materialize
 
@@ -24,10 +24,12 @@ def clean_leases(raw_leases: DataFrame) -> DataFrame:
         "lease_id",
         "lawd_cd",
         or_blank("apt_name").alias("apt_name"),
-        lenient_double(F.col("area")).alias("area"),
-        raw_deal_date().alias("deal_date"),
-        lenient_int(F.col("deposit")).alias("deposit"),
-        lenient_int(F.col("monthly_rent")).alias("monthly_rent"),
+        computed_once(
+            lenient_double(F.col("area")).alias("area"),
+            raw_deal_date().alias("deal_date"),
+            lenient_int(F.col("deposit")).alias("deposit"),
+            lenient_int(F.col("monthly_rent")).alias("monthly_rent"),
+        ),
     )
     usable = typed.where(F.isnotnull("deal_date") & (F.col("area") > 0))
     return usable.withColumn("area_m2", whole_area()).distinct()

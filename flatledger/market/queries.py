@@ -13,7 +13,7 @@ from flatledger.market import (
     leases,
     trends,
 )
-from flatledger.sources.inputs import read_input, read_inputs
+from flatledger.sources.inputs import read_feed, read_input, read_inputs
 
 
 def monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def rolling_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def villa_apartment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare low-rise flats with apartments, per district and month."""
-    villas, trades = read_inputs(spark, data_dir, "raw_villa_trades", "apt_trade")
-    return trends.villa_apartment_trend(villas, trades)
+    villas = read_feed(spark, data_dir, "raw_villa_trades")
+    return trends.villa_apartment_trend(villas, read_input(spark, data_dir, "apt_trade"))
 
 
 def district_trend_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +133,8 @@ def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lease_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each deposit-only lease against the latest sale price of a like flat."""
-    raw_leases, trades = read_inputs(spark, data_dir, "raw_leases", "apt_trade")
-    return leases.lease_gap(raw_leases, trades)
+    raw_leases = read_feed(spark, data_dir, "raw_leases")
+    return leases.lease_gap(raw_leases, read_input(spark, data_dir, "apt_trade"))
 
 
 def lease_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:

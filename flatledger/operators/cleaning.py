@@ -1,7 +1,11 @@
-"""Type raw records, and tell those that can be stored from those that cannot."""
+"""Type raw records, and tell those that can be stored from those that cannot.
+
+The expressions take hundreds of calls to the JVM to build and every load needs them several times,
+so they are built once.
+"""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,17 +36,23 @@ def stack_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def computed_once(*columns: Column) -> Column:
+    """Select named columns so that later filters use their values.
+
+    Spark pushes a filter below a plain projection by copying the expressions into it, which would
+    parse every text twice. It does not push one below a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
+@cache
 def raw_deal_date() -> Column:
     """The contract date that a raw record's year, month and day spell, or null."""
     return assemble_date(lenient_int(F.col("deal_year")), F.col("deal_month"), F.col("deal_day"))
 
 
-def clean_records(raw: DataFrame) -> DataFrame:
-    """Give raw records the types of the sales table, dropping no row.
-
-    Missing text becomes ``''`` and an unreadable number 0. Only an impossible date or an integer
-    beyond 32 bits becomes null. Columns that the table does not know pass through in front.
-    """
+@cache
+def _typed_columns() -> tuple[Column, ...]:
     typed = {name: or_blank(name) for name in LOADER_COLUMNS}
     typed |= {name: lenient_int(F.col(name)) for name in INTEGER_COLUMNS}
     typed |= {
@@ -51,8 +61,18 @@ def clean_records(raw: DataFrame) -> DataFrame:
         "deal_day": zero_pad("deal_day"),
         "deal_date": raw_deal_date(),
     }
-    others = [name for name in raw.columns if name not in typed]
-    return conform(raw).select(*others, *(typed[name].alias(name) for name in CLEAN_COLUMNS))
+    filtered_on = [typed.pop(name).alias(name) for name in ("price", "area", "floor", "deal_date")]
+    return computed_once(*filtered_on), *(column.alias(name) for name, column in typed.items())
+
+
+def clean_records(raw: DataFrame) -> DataFrame:
+    """Give raw records the types of the sales table, dropping no row.
+
+    Missing text becomes ``''`` and an unreadable number 0. Only an impossible date or an integer
+    beyond 32 bits becomes null. Columns that the table does not know pass through in front.
+    """
+    others = [name for name in raw.columns if name not in CLEAN_COLUMNS]
+    return conform(raw).select(*others, *_typed_columns()).select(*others, *CLEAN_COLUMNS)
 
 
 def has_whole_key() -> Column:
@@ -65,6 +85,7 @@ def storable_records(raw: DataFrame) -> DataFrame:
     return clean_records(raw).where(has_whole_key())
 
 
+@cache
 def rejection_reason() -> Column:
     """Why a raw record cannot be stored, ``'bad_date'`` or ``'overflow'``; null if it can."""
     overflows = lenient_int(F.col("price")).isNull() | lenient_int(F.col("floor")).isNull()
@@ -73,4 +94,4 @@ def rejection_reason() -> Column:
 
 def rejected_records(raw: DataFrame) -> DataFrame:
     """The raw records that :func:`storable_records` leaves out, as they came, with a ``reason``."""
-    return raw.withColumn("reason", rejection_reason()).where(F.isnotnull("reason"))
+    return raw.select("*", computed_once(rejection_reason().alias("reason"))).dropna(subset="reason")

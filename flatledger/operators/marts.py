@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from flatledger.functions import housing
 from flatledger.functions.numbers import round_half_up
-from flatledger.operators.ordering import dense_rank_descending
+from flatledger.operators.ordering import dense_rank_descending, value_ranks
+from flatledger.sources.scratch import materialize
 
 SUMMARY_KEY = ("deal_year", "deal_month", "sgg_nm")
 TOP_RANKS = 3
@@ -91,9 +92,19 @@ def ordered_summary(summary: DataFrame) -> DataFrame:
     return summary.orderBy(*SUMMARY_KEY)
 
 
-def top_per_region(ranked: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
-    """The sales at each district's ``ranks`` highest prices, ties included, in reading order."""
-    top = ranked.where(F.col("rank_in_sgg") <= ranks).select(
+def at_top_prices(sales: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
+    """The sales at each district's ``ranks`` highest prices, ties included, with ``rank_in_sgg``.
+
+    The few prices are written first, so that Spark knows their size and never shuffles the sales.
+    """
+    prices = value_ranks(sales, "sgg_nm", "price", "rank_in_sgg")
+    highest = materialize(prices.where(F.col("rank_in_sgg") <= ranks), "prices")
+    return sales.join(highest, ["sgg_nm", "price"])
+
+
+def top_per_region(detail: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
+    """The report of the sales :func:`at_top_prices`, by district and rank."""
+    top = at_top_prices(detail, ranks).select(
         "sgg_nm", "apt_name", "area_pyeong", "price_eok", "deal_date", "rank_in_sgg"
     )
     # A sort samples its input first; the shuffle keeps that from scanning all sales once more.

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from flatledger.operators.cleaning import storable_records
 from flatledger.schemas import INSERT_ONLY_COLUMNS, MUTABLE_COLUMNS, SALE_KEY
 
+# The key with its most varied columns first, so that sorts rarely have to compare text.
+SORT_KEY = SALE_KEY[::-1]
+
 
 def collapse_deliveries(
     raw: DataFrame, arrival: Sequence[str] = ("src_seq",), loaded_at: str = "load_ts"
@@ -26,7 +29,7 @@ def collapse_deliveries(
     return (
         storable_records(raw)
         .withColumn("created_at", F.col(loaded_at))
-        .groupBy(*SALE_KEY)
+        .groupBy(*SORT_KEY)
         .agg(
             F.min(F.struct(position.alias("first_arrival"), *INSERT_ONLY_COLUMNS)).alias("first"),
             F.max(F.struct(position.alias("last_arrival"), *MUTABLE_COLUMNS)).alias("last"),
@@ -38,35 +41,44 @@ def collapse_deliveries(
 
 def new_sales(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes whose key is not stored yet."""
-    return changes.join(stored, list(SALE_KEY), "left_anti")
+    # Keys compress so well that Spark would take a large table for one small enough to broadcast.
+    unknown = changes.join(stored.hint("merge"), list(SORT_KEY), "left_anti")
+    return unknown.select(changes.columns)
 
 
-def side_by_side(stored: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-    """Join on the key, with the other columns in structs ``old`` and ``new``, null where absent."""
+def first_arrivals(stored: DataFrame, raw: DataFrame, column: str, order: str) -> DataFrame:
+    """The key of each sale that is not stored yet, with ``column`` of its first raw record."""
+    firsts = storable_records(raw).groupBy(*SORT_KEY).agg(F.min_by(column, order).alias(column))
+    return new_sales(stored, firsts)
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        others = [column for column in rows.columns if column not in SALE_KEY]
-        return rows.select(*SALE_KEY, F.struct(*others).alias(name))
 
-    return packed(stored, "old").join(packed(changes, "new"), list(SALE_KEY), how)
+def side_by_side(
+    stored: DataFrame, changes: DataFrame, how: str, key: Sequence[str] = SORT_KEY
+) -> DataFrame:
+    """Join as ``old`` and ``new``; each has a column ``present``, null where it lacks the sale."""
+    old = stored.withColumn("present", F.lit(True)).alias("old")
+    new = changes.withColumn("present", F.lit(True)).alias("new")
+    return old.join(new, list(key), how)
 
 
-def merge_sales(stored: DataFrame, changes: DataFrame, insert: bool = True) -> DataFrame:
+def merge_sales(
+    stored: DataFrame, changes: DataFrame, insert: bool = True, key: Sequence[str] = SORT_KEY
+) -> DataFrame:
     """``stored`` after the collapsed ``changes``; without ``insert``, only known sales change.
 
     Changes count as later than what is stored. If ``stored`` has ``first_arrival`` and
     ``last_arrival`` as well, those decide instead, and batches may be merged in any order.
+    ``key`` may add columns that follow from the sale key and by which both sides are partitioned.
     """
-    old, new = F.col("old"), F.col("new")
-    is_first, is_last = old.isNull(), new.isNotNull()
+    is_first, is_last = F.isnull("old.present"), F.isnotnull("new.present")
     if "first_arrival" in stored.columns:
-        is_first |= new["first_arrival"] < old["first_arrival"]
-        is_last &= F.coalesce(new["last_arrival"] >= old["last_arrival"], F.lit(True))
+        is_first |= F.col("new.first_arrival") < F.col("old.first_arrival")
+        is_last &= F.coalesce(F.col("new.last_arrival") >= F.col("old.last_arrival"), F.lit(True))
 
     def merged(name: str) -> Column:
         takes_new = is_last if name in (*MUTABLE_COLUMNS, "last_arrival") else is_first
-        return F.when(takes_new, new[name]).otherwise(old[name]).alias(name)
+        return F.when(takes_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
 
-    return side_by_side(stored, changes, "full" if insert else "left").select(
-        [name if name in SALE_KEY else merged(name) for name in stored.columns]
+    return side_by_side(stored, changes, "full" if insert else "left", key).select(
+        [name if name in key else merged(name) for name in stored.columns]
     )

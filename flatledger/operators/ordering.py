@@ -16,19 +16,18 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def dense_rank_descending(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Add the dense rank of a whole-number ``value`` within its ``group``, highest first.
+def value_ranks(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Each group's distinct values of a whole-number column, ranked from the highest.
 
-    Only the distinct values are sorted, and their number is set by the range of the value rather
-    than by the rows. Spark drops the join from plans that do not use the rank.
+    How many there are to sort is set by the range of the values, not by the number of rows.
     """
-    highest_first = Window.partitionBy(group).orderBy(F.desc(value))
-    ranks = (
-        rows.select(group, value)
-        .distinct()
-        .withColumn(name, F.dense_rank().over(highest_first).cast("long"))
-    )
-    return rows.join(ranks, [group, value], "left")
+    rank = F.dense_rank().over(Window.partitionBy(group).orderBy(F.desc(value)))
+    return rows.select(group, value).distinct().withColumn(name, rank.cast("long"))
+
+
+def dense_rank_descending(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add each row's rank from :func:`value_ranks`. Plans that do not use it drop the join."""
+    return rows.join(value_ranks(rows, group, value, name), [group, value], "left")
 
 
 def _with_range_offsets(ranged: DataFrame, amount: Column, *further: Column) -> DataFrame:

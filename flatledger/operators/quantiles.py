@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flatledger.operators.ordering import so_far
+from flatledger.sources.scratch import materialize
 
 
 def with_positions(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -82,6 +83,6 @@ def continuous_median(
     One pass counts the rows in narrow bands; a second sorts only the values of the middle band.
     """
     banded = rows.select(*group, value, log_band(value, bands_per_e).alias("band"))
-    middle = middle_bands(banded.groupBy(*group, "band").count(), group)
+    middle = materialize(middle_bands(banded.groupBy(*group, "band").count(), group), "bands")
     candidates = banded.join(middle, [*group, "band"]).withColumn("count", F.lit(1))
     return median_of_bands(candidates, group, value)

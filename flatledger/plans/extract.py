@@ -17,9 +17,10 @@ from flatledger.plans.warehouse import Warehouse
 from flatledger.runtime import concurrently
 from flatledger.schemas import REQUEST_KEY, RESPONSES
 from flatledger.sources.paging import Endpoint, ScanPolicy
-from flatledger.sources.responses import parse_responses, raw_records, refused_responses
+from flatledger.sources.responses import raw_records, refused_responses, unpack_responses
 from flatledger.sources.scratch import materialize
 from flatledger.sources.service import distinct_requests, scan_live
+from flatledger.sources.tables import empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -33,13 +34,18 @@ def from_service(
     """Fetch from the live service and append every call to the response log at ``log_path``.
 
     The answers are written before anything reads them, so later steps never call the service again.
+    They are written month by month, so a stop or a lost executor costs at most one month's calls.
     """
 
     def fetch(requests: DataFrame) -> DataFrame:
-        calls = scan_live(requests, endpoint, policy, connections).select(RESPONSES.names)
-        landed = materialize(calls, "responses")
-        landed.write.mode("append").parquet(log_path)
-        return landed
+        answers = empty_frame(requests.sparkSession, RESPONSES)
+        for (month,) in sorted(requests.select("deal_ymd").distinct().collect()):
+            of_month = requests.where(F.col("deal_ymd") == month)
+            calls = scan_live(of_month, endpoint, policy, connections).select(RESPONSES.names)
+            landed = materialize(calls, "responses")
+            landed.write.mode("append").parquet(log_path)
+            answers = answers.union(landed)
+        return answers
 
     return fetch
 
@@ -82,9 +88,9 @@ def extract_records(warehouse: Warehouse, run: str, responses: DataFrame) -> Dat
 
     Each body is parsed once. Refused and unreadable responses are set aside and stop nothing.
     """
-    parsed = materialize(parse_responses(responses), "parsed")
-    warehouse.quarantine(run, "responses", refused_responses(parsed))
-    return raw_records(parsed, "run_id", "fetched_at")
+    unpacked = materialize(unpack_responses(responses), "items")
+    warehouse.quarantine(run, "responses", refused_responses(unpacked))
+    return raw_records(unpacked, "run_id", "fetched_at")
 
 
 def extract_batch(warehouse: Warehouse, run: str, responses: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flatledger.functions.numbers import or_zero
 from flatledger.operators.cleaning import rejected_records, rejection_reason, storable_records
-from flatledger.operators.merge import collapse_deliveries, new_sales
+from flatledger.operators.merge import first_arrivals
 from flatledger.operators.ordering import running_total
 from flatledger.plans.extract import extract_records
 from flatledger.plans.warehouse import Warehouse
@@ -26,16 +26,16 @@ RESPONSE_ORDER = ("run_id", "response_id", "item_no")
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load: its collapsed deliveries, and the table as read back afterwards."""
+    """A finished load: its raw records, and the table as read back afterwards."""
 
-    changes: DataFrame
+    raw: DataFrame
     sales: DataFrame
     stored_rows: int
 
     def touched_sales(self) -> DataFrame:
         """The sales that the load inserted or matched, as they are now stored."""
-        touched = self.sales.join(self.changes, list(SALE_KEY), "left_semi")
-        return touched.select(self.sales.columns)
+        keys = materialize(storable_records(self.raw).select(*SALE_KEY).distinct(), "keys")
+        return self.sales.join(keys, list(SALE_KEY), "left_semi").select(self.sales.columns)
 
 
 def load_records(
@@ -48,16 +48,16 @@ def load_records(
     """Merge raw records of either feed in ``arrival`` order, setting aside those without a key."""
     load, _ = concurrently(
         warehouse.spark,
-        lambda: _apply(warehouse, collapse_deliveries(raw, arrival, loaded_at)),
+        lambda: _apply(warehouse, raw, arrival, loaded_at),
         lambda: warehouse.quarantine(run, "records", rejected_records(raw)),
     )
     return load
 
 
-def _apply(warehouse: Warehouse, changes: DataFrame) -> Load:
-    warehouse.upsert(changes)
+def _apply(warehouse: Warehouse, raw: DataFrame, arrival: Sequence[str], loaded_at: str) -> Load:
+    warehouse.upsert(raw, arrival, loaded_at)
     sales = warehouse.sales()
-    load = Load(changes, sales, sales.count())
+    load = Load(raw, sales, sales.count())
     log.info("The sales table holds %d rows", load.stored_rows)
     return load
 
@@ -88,10 +88,10 @@ def screen_records(warehouse: Warehouse, run: str, raw: DataFrame) -> tuple[Data
     return accepted, rejected
 
 
-def _inserted_by(stored: DataFrame, changes: DataFrame, source: str) -> DataFrame:
-    """How many new sales came first from each ``source``, which is one of the arrival columns."""
-    first_source = F.col("first_arrival")[source].alias(source)
-    return new_sales(stored, changes).groupBy(first_source).agg(F.count("*").alias("inserted"))
+def _inserted_by(stored: DataFrame, raw: DataFrame, source: str, order: str) -> DataFrame:
+    """How many new sales each value of ``source`` was the first to deliver."""
+    firsts = first_arrivals(stored, raw, source, order)
+    return firsts.groupBy(source).agg(F.count("*").alias("inserted"))
 
 
 def load_whole_batches(warehouse: Warehouse, run: str, raw: DataFrame) -> DataFrame:
@@ -109,11 +109,14 @@ def load_whole_batches(warehouse: Warehouse, run: str, raw: DataFrame) -> DataFr
         "verdicts",
     )
     sound = raw.join(verdicts.where(F.col("status") == "failed"), "batch_id", "left_anti")
-    changes = collapse_deliveries(sound, ("src_seq", "batch_id"))
-    inserted = _inserted_by(warehouse.sales(), changes, "batch_id")
+    inserted = _inserted_by(warehouse.sales(), sound, "batch_id", "src_seq")
     outcome = verdicts.join(inserted, "batch_id", "left").fillna({"inserted": 0})
-    _apply(warehouse, changes)
-    return warehouse.save(f"reports/{run}/batches", outcome)
+    _, report = concurrently(
+        warehouse.spark,
+        lambda: _apply(warehouse, sound, ("src_seq",), "load_ts"),
+        lambda: warehouse.save(f"reports/{run}/batches", outcome),
+    )
+    return report
 
 
 def load_and_tally_runs(warehouse: Warehouse, run: str, responses: DataFrame) -> DataFrame:
@@ -139,11 +142,11 @@ def _tally_runs(before: DataFrame, responses: DataFrame, records: DataFrame) ->
     extracted = records.groupBy("run_id").agg(
         F.count("*").alias("extracted"), F.count(rejection_reason()).alias("rejected")
     )
-    changes = collapse_deliveries(records, RESPONSE_ORDER, "fetched_at")
+    inserted = _inserted_by(before, records, "run_id", "run_id")
     counts = (
         responses.select("run_id")
         .unionByName(extracted, allowMissingColumns=True)
-        .unionByName(_inserted_by(before, changes, "run_id"), allowMissingColumns=True)
+        .unionByName(inserted, allowMissingColumns=True)
         .groupBy("run_id")
         .agg(*(or_zero(F.sum(name)).alias(name) for name in ("extracted", "rejected", "inserted")))
         .withColumn("matched", F.col("extracted") - F.col("rejected") - F.col("inserted"))

@@ -1,5 +1,6 @@
 """The publish stage: the mart views, the reports read from them, and the dashboard's tables."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,15 @@ from flatledger.plans.warehouse import DETAIL_VIEW, RANK_VIEW, SUMMARY_VIEW, War
 from flatledger.runtime import concurrently
 
 
-def _save_all(warehouse: Warehouse, folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    steps = [partial(warehouse.save, f"{folder}/{name}", rows) for name, rows in tables.items()]
-    return dict(zip(tables, concurrently(warehouse.spark, *steps)))
+def _save_all(
+    warehouse: Warehouse, folder: str, **tables: Callable[[], DataFrame]
+) -> dict[str, DataFrame]:
+    """Build and write several tables side by side."""
+
+    def save(name: str) -> DataFrame:
+        return warehouse.save(f"{folder}/{name}", tables[name]())
+
+    return dict(zip(tables, concurrently(warehouse.spark, *(partial(save, name) for name in tables))))
 
 
 def publish_and_report(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -22,8 +29,8 @@ def publish_and_report(warehouse: Warehouse) -> dict[str, DataFrame]:
     return _save_all(
         warehouse,
         "reports",
-        monthly_summary=marts.ordered_summary(view(SUMMARY_VIEW)),
-        top_per_region=marts.top_per_region(view(RANK_VIEW)),
+        monthly_summary=lambda: marts.ordered_summary(view(SUMMARY_VIEW)),
+        top_per_region=lambda: marts.top_per_region(view(DETAIL_VIEW)),
     )
 
 
@@ -54,9 +61,9 @@ def publish_dashboard(warehouse: Warehouse, choices: DataFrame) -> dict[str, Dat
     return _save_all(
         warehouse,
         "dashboard",
-        recent_trades=panels.recent_trades_by_choice(detail, choices),
-        cards=panels.headline_cards(detail, choices),
-        volume_trend=panels.volume_trend(summary, choices),
-        unit_price_trend=panels.unit_price_trend(summary, choices),
-        top_overall=panels.top_overall(ranked, choices),
+        recent_trades=lambda: panels.recent_trades_by_choice(detail, choices),
+        cards=lambda: panels.headline_cards(detail, choices),
+        volume_trend=lambda: panels.volume_trend(summary, choices),
+        unit_price_trend=lambda: panels.unit_price_trend(summary, choices),
+        top_overall=lambda: panels.top_overall(ranked, choices),
     )

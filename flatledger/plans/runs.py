@@ -1,4 +1,4 @@
-"""The two ways to run the whole chain: a backfill of given months and a scheduled refresh."""
+"""Runs of the whole chain: a backfill, a scheduled refresh, and the resumption of either."""
 
 import re
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatledger.functions.dates import YMD_PATTERN
 from flatledger.operators.requests import BACKFILL, LOOKBACK_DAYS, SCHEDULED
-from flatledger.plans.extract import Fetch, extract_records, plan_requests
+from flatledger.plans.extract import Fetch, extract_records, plan_requests, plan_resume
 from flatledger.plans.load import Load, load_records, load_responses
 from flatledger.plans.publish import publish_and_report
 from flatledger.plans.warehouse import Warehouse
@@ -27,16 +27,23 @@ def _run_id(started_at: datetime) -> int:
     return int(f"{started_at:%Y%m%d%H%M%S}")
 
 
-def _one_run(
-    spark: SparkSession,
+def _run_log(warehouse: Warehouse) -> Table:
+    return Table(warehouse.spark, warehouse.path("runs"), FETCH_RUNS)
+
+
+def _record_run(
+    warehouse: Warehouse,
     kind: str,
     started_at: datetime,
     lawd_cd_list: Sequence[str],
     bounds: tuple[str | None, str | None] = (None, None),
 ) -> DataFrame:
+    """Note a run's parameters before it starts, so that it can be resumed, and return them."""
     wall_clock = started_at.replace(tzinfo=None)
     run = (_run_id(started_at), kind, wall_clock, list(lawd_cd_list), *bounds)
-    return spark.createDataFrame([run], FETCH_RUNS)
+    parameters = warehouse.spark.createDataFrame([run], FETCH_RUNS)
+    _run_log(warehouse).replace_rows(parameters, ["run_id", "run_kind"])
+    return parameters
 
 
 def backfill(
@@ -50,7 +57,7 @@ def backfill(
         if not re.fullmatch(YMD_PATTERN, bound):
             raise ValueError(f"{bound!r} is not a month written as YYYYMM")
     now = datetime.now()
-    runs = _one_run(warehouse.spark, BACKFILL, now, lawd_cd_list, (start_ymd, end_ymd))
+    runs = _record_run(warehouse, BACKFILL, now, lawd_cd_list, (start_ymd, end_ymd))
     return backfill_runs(warehouse, f"{BACKFILL}-{_run_id(now)}", fetch, runs)
 
 
@@ -62,6 +69,14 @@ def backfill_runs(
     return publish_and_report(warehouse)
 
 
+def resume(
+    warehouse: Warehouse, run: str, fetch: Fetch, logged: DataFrame, runs: DataFrame | None = None
+) -> Load:
+    """Fetch and load what ``runs``, or the warehouse's own, still owe given the ``logged`` calls."""
+    stopped = _run_log(warehouse).read() if runs is None else runs
+    return load_responses(warehouse, run, fetch(plan_resume(warehouse, run, stopped, logged)))
+
+
 @dataclass(frozen=True)
 class Refresh:
     """Fetch the recent months again, to pick up late and changed sales.
@@ -84,7 +99,7 @@ class Refresh:
         lookback_days: int = LOOKBACK_DAYS,
     ) -> "Refresh":
         """The refresh of some districts that is due at ``run_time``, which also names its files."""
-        runs = _one_run(warehouse.spark, SCHEDULED, run_time, lawd_cd_list)
+        runs = _record_run(warehouse, SCHEDULED, run_time, lawd_cd_list)
         return cls(warehouse, f"{SCHEDULED}-{_run_id(run_time)}", runs, lookback_days)
 
     def extract(self, fetch: Fetch) -> None:

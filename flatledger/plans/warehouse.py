@@ -7,14 +7,18 @@ reports/, dashboard/  results for people
 """
 
 import logging
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatledger.operators import marts
-from flatledger.operators.merge import merge_sales
+from flatledger.operators.cleaning import raw_deal_date
+from flatledger.operators.layout import SLOT, MonthLayout, contract_month, rows_per_month
+from flatledger.operators.merge import collapse_deliveries, merge_sales
 from flatledger.schemas import SALE_KEY, SALES
 from flatledger.sources.scratch import scratch_folder
 from flatledger.sources.tables import Table, store
@@ -29,15 +33,15 @@ RANK_VIEW = "v_top_ranked_apts"
 _MONTH_PARTITION = "deal_ym"
 _PUBLISHED_ROOT = "flatledger.views.warehouse"
 
+# In a merge, stored rows stream through a task while the changes are held in memory. A change
+# therefore takes up as much of a slot as this many stored rows.
+_CHANGE_WEIGHT = 4
+
 
 class BrokenKeyError(ValueError):
     """Rows meant for the sales table have a null in their key, or share a key."""
 
 
-def _contract_month() -> Column:
-    return (F.year("deal_date") * 100 + F.month("deal_date")).alias(_MONTH_PARTITION)
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under ``root``.
@@ -87,25 +91,33 @@ class Warehouse:
         broken = history.groupBy(*SALE_KEY).count().where(has_null | (F.col("count") > 1))
         if count := broken.count():
             raise BrokenKeyError(f"{count} keys in {self.history} are incomplete or repeated")
-        self._write(table, history)
-
-    def upsert(self, changes: DataFrame, in_any_order: bool = False) -> None:
-        """Merge collapsed deliveries into the sales table, creating it if it is absent.
-
-        The contract date is part of the key, so only the months of the changes are read and
+        self._write(table, self._layout(rows_per_month(history)).deal(history))
+
+    def upsert(
+        self,
+        raw: DataFrame,
+        arrival: Sequence[str] = ("src_seq",),
+        loaded_at: str = "load_ts",
+        in_any_order: bool = False,
+    ) -> None:
+        """Merge the storable raw records into the sales table, creating it if it is absent.
+
+        The contract date is part of the key, so only the months of the records are read and
         rewritten. With ``in_any_order``, the files also keep when each sale first and last arrived,
         so that a batch that comes late takes its rightful place; :meth:`sales` never shows this.
         """
+        changes = collapse_deliveries(raw, arrival, loaded_at)
         arrivals = changes.select("first_arrival", "last_arrival").schema if in_any_order else []
         table = self._sales_table(StructType([*SALES, *arrivals]))
-        if table.exists():
-            months = [month for (month,) in changes.select(_contract_month()).distinct().collect()]
-            if not months:
-                return
-            stored = table.read(months)
-        else:
-            stored = self._stored(table)
-        self._write(table, merge_sales(stored, changes))
+        incoming = rows_per_month(raw.select(raw_deal_date().alias("deal_date")))
+        if table.exists() and not incoming:
+            return
+        stored = table.read(incoming) if table.exists() else self._stored(table)
+
+        sizes = Counter({month: count * _CHANGE_WEIGHT for month, count in incoming.items()})
+        layout = self._layout(sizes + Counter(rows_per_month(stored)))
+        in_memory = layout.deal(changes).hint("shuffle_hash")
+        self._write(table, merge_sales(layout.deal(stored), in_memory, key=(*SALE_KEY, SLOT)))
 
     def publish_views(self) -> None:
         """Create or replace the three mart views of this session. They follow its later loads."""
@@ -127,8 +139,10 @@ class Warehouse:
             return table.read()
         return self.spark.read.schema(table.schema).parquet(self.history)
 
+    def _layout(self, sizes: Mapping[int, int]) -> MonthLayout:
+        return MonthLayout.of(sizes, min_slots=self.spark.sparkContext.defaultParallelism)
+
     def _write(self, table: Table, rows: DataFrame) -> None:
-        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-        table.write(rows.select("*", _contract_month()).hint("rebalance", _MONTH_PARTITION))
+        table.write(rows.withColumn(_MONTH_PARTITION, contract_month()))
         if self.spark.conf.get(_PUBLISHED_ROOT, None) == self.root:
             self.publish_views()

@@ -1,6 +1,7 @@
 """Read the input tables from a folder that holds each as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flatledger.schemas import INPUT_TABLES
 
@@ -23,10 +24,10 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """A scan of documents in enough partitions to keep every core parsing.
+    """A scan of texts in enough partitions to keep every core parsing.
 
-    XML and JSON compress so well that input worth parsing in parallel may fill only a few file
-    splits. A scan with enough splits of its own is not shuffled.
+    Text compresses so well that input worth parsing in parallel may fill only a few file splits.
+    A scan with enough splits of its own is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
@@ -37,13 +38,22 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "api_responses"), "response_id")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table as a stream of arriving files, in micro-batches of bounded size."""
-    # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
+def read_feed(spark: SparkSession, data_dir: str, name: str = "raw_trades") -> DataFrame:
+    """A feed of raw records, spread for parsing."""
+    return spread(read_input(spark, data_dir, name), INPUT_TABLES[name].names[0])
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files that land under ``path``, however old, in micro-batches of bounded size."""
     return (
-        spark.readStream.schema(INPUT_TABLES[name])
+        spark.readStream.schema(schema)
         .option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
         .option("maxFileAge", "36500d")
-        .parquet(pattern)
+        .parquet(path)
     )
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table as a stream."""
+    # The file source refuses the plain path of a single file, but takes a pattern that matches it.
+    return stream_files(spark, input_path(data_dir, f"{{{name}}}"), INPUT_TABLES[name])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from flatledger.functions.text import clean_text, strip_thousands, zero_pad
-from flatledger.schemas import INT, TEXT, struct_of
+from flatledger.schemas import INT, RAW_COLUMNS, TEXT, struct_of
 from flatledger.sources.xml_reader import ACCEPTED, ITEM_TAGS, judge_batches
 
 _VERDICT = struct_of(status=TEXT, result_code=TEXT, result_msg=TEXT, item_count=INT)
@@ -29,33 +29,38 @@ def gate_responses(responses: DataFrame) -> DataFrame:
     return responses.mapInArrow(partial(judge_batches, unpack=False), schema)
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """:func:`gate_responses`, plus the ``items`` of each accepted response in document order."""
-    schema = StructType([*responses.drop("body").schema, *_VERDICT, *_ITEMS])
-    return responses.mapInArrow(partial(judge_batches, unpack=True), schema)
+def response_items(responses: DataFrame) -> DataFrame:
+    """:func:`gate_responses` with one row per item, or a single row if a response has none.
 
-
-def refused_responses(parsed: DataFrame) -> DataFrame:
-    """The parsed responses that gave no usable answer."""
-    return parsed.where(~is_accepted()).drop("items", "item_count")
-
-
-def response_items(parsed: DataFrame, *carry: str) -> DataFrame:
-    """One row per item, numbered from 1, with its texts as sent and null for a missing tag.
-
-    ``lawd_cd`` is the district that was asked for, whatever the item says. ``carry`` names further
-    columns of the response to repeat on each row.
+    ``item_no`` counts from 1 in document order. Texts are as sent, and null for a missing tag.
+    ``lawd_cd`` stays the district that was asked for, whatever an item says.
     """
-    origin = [*carry, "response_id"]
-    return parsed.select(*origin, "lawd_cd", F.posexplode("items").alias("index", "item")).select(
-        *origin, (F.col("index") + 1).alias("item_no"), "lawd_cd", "item.*"
+    gated = StructType([*responses.drop("body").schema, *_VERDICT])
+    return (
+        responses.mapInArrow(partial(judge_batches, unpack=True), StructType([*gated, *_ITEMS]))
+        .select(*gated.names, F.posexplode_outer("items").alias("index", "item"))
+        .select(*gated.names, (F.col("index") + 1).alias("item_no"), "item.*")
     )
 
 
-def raw_records(parsed: DataFrame, *carry: str) -> DataFrame:
-    """:func:`response_items` as raw records: stripped, never null, amounts without commas."""
+def unpack_responses(responses: DataFrame) -> DataFrame:
+    """:func:`response_items` with tidy texts: stripped, never null, amounts without commas.
+
+    Store the result, and both :func:`raw_records` and :func:`refused_responses` cost one parse.
+    """
     tidy = {name: clean_text(name) for name in ITEM_TAGS}
     tidy["price"] = strip_thousands(tidy["price"])
     tidy["deal_month"] = zero_pad(tidy["deal_month"])
     tidy["deal_day"] = zero_pad(tidy["deal_day"])
-    return response_items(parsed, *carry).withColumns(tidy)
+    return response_items(responses).withColumns(tidy)
+
+
+def raw_records(unpacked: DataFrame, *carry: str) -> DataFrame:
+    """The raw sale records, behind any further columns of their response that ``carry`` names."""
+    items = unpacked.where(F.isnotnull("item_no"))
+    return items.select(*carry, "response_id", "item_no", *RAW_COLUMNS)
+
+
+def refused_responses(unpacked: DataFrame) -> DataFrame:
+    """The responses that gave no usable answer."""
+    return unpacked.where(~is_accepted()).drop("item_count", "item_no", *ITEM_TAGS)

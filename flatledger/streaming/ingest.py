@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 from flatledger.operators.cleaning import rejected_records
-from flatledger.operators.merge import collapse_deliveries
 from flatledger.plans.warehouse import Warehouse
 from flatledger.runtime import concurrently
 from flatledger.sources.inputs import spread
-from flatledger.sources.responses import parse_responses, raw_records, refused_responses
+from flatledger.sources.responses import raw_records, refused_responses, unpack_responses
 from flatledger.streaming.control import LiveResult, start
 
+_ORDER = ("response_id", "item_no")
+
 
 def ingest_responses(
     responses: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -22,18 +23,17 @@ def ingest_responses(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         run = f"stream-{batch_id}"
-        parsed = parse_responses(spread(batch, "response_id")).persist()
+        unpacked = unpack_responses(spread(batch, "response_id")).persist()
         try:
-            records = raw_records(parsed, "fetched_at")
-            changes = collapse_deliveries(records, ("response_id", "item_no"), "fetched_at")
+            records = raw_records(unpacked, "fetched_at")
             concurrently(
                 warehouse.spark,
-                lambda: warehouse.upsert(changes, in_any_order=True),
-                lambda: warehouse.quarantine(run, "responses", refused_responses(parsed)),
+                lambda: warehouse.upsert(records, _ORDER, "fetched_at", in_any_order=True),
+                lambda: warehouse.quarantine(run, "responses", refused_responses(unpacked)),
                 lambda: warehouse.quarantine(run, "records", rejected_records(records)),
             )
         finally:
-            parsed.unpersist()
+            unpacked.unpersist()
 
     warehouse.publish_views()
     writer = responses.writeStream.foreachBatch(load)

@@ -10,6 +10,7 @@ from flatledger.operators import marts
 from flatledger.operators.cleaning import storable_records
 from flatledger.operators.merge import new_sales
 from flatledger.schemas import DOUBLE, INT, LONG, SALE_KEY, SALES, TEXT, struct_of
+from flatledger.sources.inputs import spread
 from flatledger.sources.tables import Table
 from flatledger.streaming.control import LiveResult, keep_current, start
 
@@ -18,6 +19,12 @@ _TOP_SALES = StructType([*_KEY_FIELDS, *struct_of(sgg_nm=TEXT, rank_in_sgg=LONG)
 _ALERTS = StructType([*_KEY_FIELDS, *struct_of(stored_high=INT, price_ratio=DOUBLE)])
 
 
+def _key_texts(raw: DataFrame) -> DataFrame:
+    """The raw columns behind the key. Spark does not prune columns across ``foreachBatch``."""
+    texts = [name for name in SALE_KEY if name != "deal_date"]
+    return raw.select("src_seq", *texts, "deal_year", "deal_month", "deal_day")
+
+
 def _valid_keys(raw: DataFrame) -> DataFrame:
     return marts.valid_trades(storable_records(raw)).select(*SALE_KEY)
 
@@ -40,8 +47,8 @@ def live_top_per_region(raw: DataFrame, folder: str, interval: str | None = None
     """
     table = Table(raw.sparkSession, f"{folder}/result", _TOP_SALES)
 
-    def challenge(arrived: DataFrame, _: int) -> None:
-        arrived.persist()
+    def challenge(batch: DataFrame, _: int) -> None:
+        arrived = _valid_keys(spread(batch, "src_seq")).persist()
         try:
             field = marts.with_measures(arrived.unionByName(table.read().select(*SALE_KEY)))
             top = marts.rank_by_price(field).where(F.col("rank_in_sgg") <= marts.TOP_RANKS)
@@ -49,7 +56,7 @@ def live_top_per_region(raw: DataFrame, folder: str, interval: str | None = None
         finally:
             arrived.unpersist()
 
-    writer = _valid_keys(raw).writeStream.foreachBatch(challenge)
+    writer = _key_texts(raw).writeStream.foreachBatch(challenge)
     return LiveResult(start(raw.sparkSession, writer, folder, interval), table.read)
 
 
@@ -68,9 +75,9 @@ def live_record_alerts(
         highs.write(stored)
     alerts = Table(spark, f"{folder}/result", _ALERTS, partition="micro_batch")
 
-    def raise_alerts(arrived: DataFrame, batch_id: int) -> None:
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         records = (
-            named_sales(arrived)
+            named_sales(_valid_keys(spread(batch, "src_seq")))
             .join(highs.read(), list(FLAT_TYPE))
             .where(F.col("price") > F.col("stored_high"))
             .select(*SALE_KEY, "stored_high")
@@ -81,5 +88,5 @@ def live_record_alerts(
         )
         alerts.write(fresh)
 
-    writer = _valid_keys(raw).writeStream.foreachBatch(raise_alerts)
+    writer = _key_texts(raw).writeStream.foreachBatch(raise_alerts)
     return LiveResult(start(spark, writer, folder, interval), alerts.read)

@@ -1,6 +1,7 @@
 """Build small tables and compare results."""
 
 import math
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -15,6 +16,19 @@ from flatledger.schemas import INPUT_TABLES
 LOADED_AT = datetime(2026, 2, 1, 6, 0, 0, 123456)
 
 
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def arrow_table(name, records):
     return pa.Table.from_pylist(list(records), to_arrow_schema(INPUT_TABLES[name]))
 

@@ -5,13 +5,12 @@ import statistics
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from fractions import Fraction
 
 import pytest
 
 from flatledger.audits import queries as audits
 from flatledger.market import queries as market
-from tests.by_hand import grouped, valid_sales
+from tests.by_hand import clip_by_hand, grouped, valid_sales
 from tests.support import assert_same_rows, read_table, rows
 
 
@@ -24,18 +23,6 @@ def name_key(name):
     return "".join(unicodedata.normalize("NFKC", name or "").lower().split())
 
 
-def clip_by_hand(values):
-    """The values that survive clipping, and how many passes removed any."""
-    removals = 0
-    while True:
-        mean = Fraction(sum(values), len(values))
-        variance = sum((value - mean) ** 2 for value in values) / len(values)
-        kept = [value for value in values if (value - mean) ** 2 <= 9 * variance]
-        if len(kept) == len(values):
-            return values, removals
-        values, removals = kept, removals + 1
-
-
 def test_clipped_unit_price(spark, data_dir, sales):
     expected = []
     for (lawd_cd, deal_year), group in grouped(sales, "lawd_cd", "deal_year").items():

@@ -8,6 +8,8 @@ from flatledger.market import queries as market
 from flatledger.market import sql as market_sql
 from flatledger.plans import queries as jobs
 from flatledger.plans import sql as jobs_sql
+from flatledger.steps import queries as steps
+from flatledger.steps import sql as steps_sql
 from flatledger.streaming import queries as streams
 from flatledger.streaming import sql as streams_sql
 from tests.support import assert_same_rows, run_sql
@@ -37,6 +39,28 @@ CASES = [
     (jobs.volume_trend, jobs_sql.VOLUME_TREND_SQL),
     (jobs.unit_price_trend, jobs_sql.UNIT_PRICE_TREND_SQL),
     (jobs.distinct_regions, jobs_sql.DISTINCT_REGIONS_SQL),
+    (steps.lookback_window, steps_sql.LOOKBACK_WINDOW_SQL),
+    (steps.month_range, steps_sql.MONTH_RANGE_SQL),
+    (steps.conform_schema, steps_sql.CONFORM_SCHEMA_SQL),
+    (steps.zero_pad, steps_sql.ZERO_PAD_SQL),
+    (steps.lenient_int, steps_sql.LENIENT_INT_SQL),
+    (steps.lenient_double, steps_sql.LENIENT_DOUBLE_SQL),
+    (steps.assemble_date, steps_sql.ASSEMBLE_DATE_SQL),
+    (steps.key_check, steps_sql.KEY_CHECK_SQL),
+    (steps.upsert_insert, steps_sql.UPSERT_INSERT_SQL),
+    (steps.upsert_update, steps_sql.UPSERT_UPDATE_SQL),
+    (steps.table_count, steps_sql.TABLE_COUNT_SQL),
+    (steps.valid_trades, steps_sql.VALID_TRADES_SQL),
+    (steps.region_name, steps_sql.REGION_NAME_SQL),
+    (steps.price_eok, steps_sql.PRICE_EOK_SQL),
+    (steps.area_pyeong, steps_sql.AREA_PYEONG_SQL),
+    (steps.price_per_pyeong, steps_sql.PRICE_PER_PYEONG_SQL),
+    (steps.building_age, steps_sql.BUILDING_AGE_SQL),
+    (steps.year_month_label, steps_sql.YEAR_MONTH_LABEL_SQL),
+    (steps.mart_scan, steps_sql.MART_SCAN_SQL),
+    (steps.region_filter, steps_sql.REGION_FILTER_SQL),
+    (steps.kpi_summary, steps_sql.KPI_SUMMARY_SQL),
+    (steps.highest_trade, steps_sql.HIGHEST_TRADE_SQL),
     (audits.key_dedup, audits_sql.KEY_DEDUP_SQL),
     (audits.upsert_change_feed, audits_sql.UPSERT_CHANGE_FEED_SQL),
     (audits.load_reconciliation, audits_sql.LOAD_RECONCILIATION_SQL),

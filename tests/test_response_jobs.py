@@ -9,10 +9,11 @@ import pytest
 from flatledger.audits import queries as audits
 from flatledger.plans import queries as jobs
 from flatledger.schemas import REQUEST_KEY
+from flatledger.steps import queries as steps
 from flatledger.streaming import queries as streams
 from tests import by_hand
 from tests.by_hand import Ledger, grouped, request_of, requests_of
-from tests.support import assert_same_rows, read_table
+from tests.support import assert_same_rows, read_table, rows, tuples
 
 
 @pytest.fixture
@@ -193,3 +194,27 @@ def test_stream_fetch_health(spark, data_dir, responses):
             }
         )
     assert_same_rows(streams.stream_fetch_health(spark, data_dir), expected)
+
+
+def test_single_extract_steps(spark, awkward_dir):
+    log = [by_hand.gate(response) for response in read_table(awkward_dir, "api_responses")]
+    traced = [
+        record | {name: response[name] for name in ("run_id", "deal_ymd", "page_no")}
+        for response in log
+        for record in response["records"]
+    ]
+    assert_same_rows(steps.record_project(spark, awkward_dir), traced)
+
+    items = rows(steps.xml_items(spark, awkward_dir))
+    assert {None, ""} < {item["dong"] for item in items}
+    stripped = [item | {"dong": (item["dong"] or "").strip()} for item in items]
+    placed = ("response_id", "item_no", "dong")
+    assert sorted(tuples(stripped, *placed)) == sorted(tuples(traced, *placed))
+
+    texts = rows(steps.clean_text(spark, awkward_dir))
+    assert all(row["value"] == (row["text"] or "").strip() for row in texts)
+    assert sum(row["row_count"] for row in texts) == 4 * len(items)
+
+    amounts = rows(steps.strip_thousands(spark, awkward_dir))
+    assert dict(tuples(amounts, "text", "row_count")) == Counter(item["price"] for item in items)
+    assert all(row["value"] == (row["text"] and row["text"].replace(",", "")) for row in amounts)
