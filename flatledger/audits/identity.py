@@ -1,6 +1,6 @@
 """Complexes whose sales are stored under more than one name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.functions.text import name_key
@@ -38,9 +38,9 @@ def complex_identity_clusters(trades: DataFrame) -> DataFrame:
         trades.where(F.col("apt_name") != "").groupBy(*COMPLEX, "apt_seq").count(), "names"
     )
     numbered = uses.where(F.col("apt_seq") != "")
-    hubs = numbered.groupBy("lawd_cd", "apt_seq").agg(F.min("apt_name").alias("hub"))
-    links = numbered.join(hubs, ["lawd_cd", "apt_seq"]).select(*COMPLEX, "hub")
-    components = connected_components(links.toDF("graph", "a", "b")).toDF(*COMPLEX, "component")
+    links = _with_group_values(numbered, ["lawd_cd", "apt_seq"], F.min("apt_name").alias("hub"))
+    edges = links.select(*COMPLEX, "hub").toDF("graph", "a", "b")
+    components = connected_components(edges).toDF(*COMPLEX, "component")
 
     names = materialize(
         uses.groupBy(*COMPLEX)
@@ -49,11 +49,16 @@ def complex_identity_clusters(trades: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "apt_name")),
         "members",
     )
-    clusters = names.groupBy("lawd_cd", "component").agg(
+    clusters = _with_group_values(
+        names,
+        ["lawd_cd", "component"],
         F.min("apt_name").alias("cluster_name"),
         F.count("*").alias("name_count"),
         F.sum("count").alias("row_count"),
     )
-    return names.join(clusters, ["lawd_cd", "component"]).select(
-        *COMPLEX, "cluster_name", "name_count", "row_count"
-    )
+    return clusters.select(*COMPLEX, "cluster_name", "name_count", "row_count")
+
+
+def _with_group_values(rows: DataFrame, group: list[str], *aggregates: Column) -> DataFrame:
+    # Spark splits a large group in a join only if both sides are shuffled afresh for it.
+    return rows.join(rows.groupBy(*group).agg(*aggregates).hint("rebalance"), group)

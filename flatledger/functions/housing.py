@@ -5,12 +5,12 @@ the sales table by name.
 """
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flatledger.functions.numbers import round_half_up
+from flatledger.runtime import built_once
 
 # Units of money and floor area.
 WON_PER_PRICE_UNIT = 10_000.0
@@ -36,7 +36,7 @@ def region_name(names: Mapping[str, str] = DISTRICT_NAMES) -> Column:
     return F.coalesce(*(F.when(code == known, name) for known, name in names.items()), code)
 
 
-@cache
+@built_once
 def price_eok() -> Column:
     """The price in eok (100 million won), to two places."""
     return round_half_up(F.col("price") / PRICE_UNITS_PER_EOK, 2)
@@ -47,13 +47,13 @@ def exact_pyeong() -> Column:
     return F.col("area") / SQUARE_METRES_PER_PYEONG
 
 
-@cache
+@built_once
 def area_pyeong() -> Column:
     """The area in pyeong, to one place."""
     return round_half_up(exact_pyeong(), 1)
 
 
-@cache
+@built_once
 def price_per_pyeong() -> Column:
     """The unit price: price over unrounded pyeong, to a whole number."""
     return round_half_up(F.try_divide("price", exact_pyeong()))

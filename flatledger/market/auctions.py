@@ -67,9 +67,9 @@ def _trailing_medians(valuations: DataFrame, trades: DataFrame, days: int) -> Da
     """
     sales = market_sales(trades).withColumn("name_key", name_key("apt_name"))
     day_prices = materialize(
-        sales.join(valuations, list(_LIKE_FLATS), "left_semi")
-        .groupBy(*_LIKE_FLATS, F.unix_date("deal_date").alias("day"), "price")
+        sales.groupBy(*_LIKE_FLATS, F.unix_date("deal_date").alias("day"), "price")
         .count()
+        .join(valuations, list(_LIKE_FLATS), "left_semi")
         .withColumn("band", log_band("price", _PRICE_BANDS_PER_E)),
         "prices",
     )
@@ -78,7 +78,8 @@ def _trailing_medians(valuations: DataFrame, trades: DataFrame, days: int) -> Da
     bands = _in_window(valuations, day_bands, _LIKE_FLATS, days)
     middle = middle_bands(bands.groupBy(*_VALUATION, "band").agg(count), _VALUATION)
     candidates = _in_window(middle, day_prices, (*_LIKE_FLATS, "band"), days)
-    return median_of_bands(candidates, _VALUATION, "price")
+    prices = candidates.groupBy(*middle.columns, "price").agg(count)
+    return median_of_bands(prices, _VALUATION, "price")
 
 
 def _in_window(valuations: DataFrame, daily: DataFrame, key: Sequence[str], days: int) -> DataFrame:

@@ -22,19 +22,21 @@ def comparable_sales(trades: DataFrame, days: int = 180, size_margin: int = 5) -
         {"dong": or_blank("dong"), "day": F.unix_date("deal_date")}
     )
     offset = F.col("offset")
-    credited = (
-        sales.where(F.col("dong") != "")
-        .groupBy(*_SIZE_IN_DONG, "day")
-        .agg(F.count("*").alias("sales"), F.sum("unit_price").alias("unit_prices"))
+    placed = sales.where(F.col("dong") != "")
+    daily = placed.groupBy(*_SIZE_IN_DONG, "day").agg(
+        F.count("*").alias("sales"), F.sum("unit_price").alias("unit_prices")
+    )
+    credits = (
+        placed.select("lawd_cd", "dong", F.col("area_m2").alias("credited_size"))
+        .distinct()
         .withColumn("offset", F.explode(F.sequence(F.lit(-size_margin), F.lit(size_margin))))
-        .withColumn("area_m2", F.try_add("area_m2", offset))
+        .withColumn("area_m2", F.try_add("credited_size", offset))
     )
-    sizes_sold = sales.select(*_SIZE_IN_DONG).distinct()
     recent = Window.partitionBy(*_SIZE_IN_DONG).orderBy("day").rangeBetween(-days, -1)
     count = F.sum("sales").over(recent)
     comparables = (
-        credited.join(sizes_sold, list(_SIZE_IN_DONG), "left_semi")
-        .groupBy(*_SIZE_IN_DONG, "day")
+        daily.join(credits, list(_SIZE_IN_DONG))
+        .groupBy("lawd_cd", "dong", F.col("credited_size").alias("area_m2"), "day")
         .agg(
             F.sum("sales").alias("sales"),
             F.sum("unit_prices").alias("unit_prices"),

@@ -57,9 +57,13 @@ def _day_prices(sales: DataFrame) -> DataFrame:
 def record_high_sales(trades: DataFrame) -> DataFrame:
     """The sales above every price paid on an earlier day for that complex and flat size."""
     sales = named_sales(trades)
-    record_days = _day_prices(sales).where(F.col("day_price") > F.col("previous_high"))
+    record_days = (
+        _day_prices(sales)
+        .where(F.col("day_price") > F.col("previous_high"))
+        .select(*FLAT_TYPE, "deal_date", "previous_high", "previous_high_date")
+    )
     return (
-        sales.join(record_days, [*FLAT_TYPE, "deal_date"])
+        sales.join(materialize(record_days, "records"), [*FLAT_TYPE, "deal_date"])
         .where(F.col("price") > F.col("previous_high"))
         .select(*SALE_KEY, "previous_high", "previous_high_date")
     )

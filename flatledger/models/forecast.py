@@ -44,11 +44,16 @@ def forecast_volume(volumes: DataFrame, start: int, horizon: int = HELD_OUT_MONT
         .select(
             "lawd_cd",
             (start + F.col("step")).alias("month"),
-            (F.col("share") * F.col("national")).alias("forecast_count"),
+            _poisson_median(F.col("share") * F.col("national")).alias("forecast_count"),
         )
     )
 
 
+def _poisson_median(mean: Column) -> Column:
+    """About the median of a count with that mean: the guess with the least absolute error."""
+    return F.floor(mean + 1 / 3).cast("double")
+
+
 def _share(national: np.ndarray, end: int, memory: float) -> Column:
     """Aggregate: a district's share of ``national``, the months before ``end``, weighted by age."""
     age = end - 1 - F.col("month")

@@ -5,18 +5,18 @@ to what the ones before left unexplained. An effect shrinks toward 0 where it re
 is 0 for a group never seen, so a new complex is valued like its neighbourhood.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.functions.dates import month_number
-from flatledger.functions.housing import floor_band, log_price_per_m2, whole_area
+from flatledger.functions.housing import floor_band, log_price_per_m2
 from flatledger.functions.numbers import or_zero
 from flatledger.functions.text import or_blank
-from flatledger.market.sales import COMPLEX, FLAT_TYPE, market_sales
+from flatledger.market.sales import COMPLEX, market_sales
 from flatledger.models.backtest import Backtest, first_held_out_month, score
-from flatledger.operators.quantiles import continuous_median
+from flatledger.operators.quantiles import continuous_median, log_band
 from flatledger.runtime import concurrently
 from flatledger.schemas import SALE_KEY
 from flatledger.sources.scratch import materialize
@@ -26,11 +26,11 @@ from flatledger.sources.scratch import materialize
 EFFECTS = (
     ("lawd_cd", "dong"),
     COMPLEX,
-    ("period", "floor_band"),
+    ("period", "floor_band", "size_class"),
     ("lawd_cd", "period"),
-    FLAT_TYPE,
 )
 MONTHS_PER_PERIOD = 6
+SIZE_CLASSES_PER_E = 3
 
 # Each effect is fitted as if this many further sales had shown none.
 PRIOR_SALES = 1.0
@@ -43,7 +43,8 @@ class Valuation:
     """A model fitted to the sales before the month number ``until``."""
 
     until: int
-    medians: DataFrame
+    district_medians: DataFrame
+    national_median: float | None
     effects: tuple[DataFrame, ...] = ()
 
     @classmethod
@@ -63,10 +64,12 @@ class Valuation:
         residual = F.col("observed") - F.ln("median") - F.col("premium")
         bounded = F.greatest(F.least(residual, F.lit(MAX_RESIDUAL)), F.lit(-MAX_RESIDUAL))
         effect = F.sum(bounded * F.col("sales")) / (F.sum("sales") + PRIOR_SALES)
-        model = cls(until, medians)
+        districts = medians.where(~F.col("is_nation")).select("lawd_cd", "median")
+        nation = medians.where("is_nation").first()
+        model = cls(until, districts, nation["median"] if nation else None)
         for group in EFFECTS:
             fitted = model._explain(kinds).groupBy(*group).agg(effect.alias("effect"))
-            model = cls(until, medians, (*model.effects, materialize(fitted, "effect")))
+            model = replace(model, effects=(*model.effects, materialize(fitted, "effect")))
         return model
 
     def value(self, flats: DataFrame) -> DataFrame:
@@ -81,10 +84,8 @@ class Valuation:
 
     def _explain(self, rows: DataFrame) -> DataFrame:
         """Add the ``median`` of the district, or else the nation, and the summed ``premium``."""
-        nation = self.medians.where("is_nation").select("median").scalar()
-        districts = self.medians.where(~F.col("is_nation")).select("lawd_cd", "median")
-        rows = rows.join(districts, "lawd_cd", "left").withColumns(
-            {"median": F.coalesce("median", nation), "premium": F.lit(0.0)}
+        rows = rows.join(self.district_medians, "lawd_cd", "left").withColumns(
+            {"median": F.coalesce("median", F.lit(self.national_median)), "premium": F.lit(0.0)}
         )
         for group, effects in zip(EFFECTS, self.effects):
             rows = rows.join(effects, list(group), "left")
@@ -97,7 +98,7 @@ def _with_features(flats: DataFrame, until: int) -> DataFrame:
     return flats.withColumns(
         {
             "dong": or_blank("dong"),
-            "area_m2": whole_area(),
+            "size_class": log_band("area", SIZE_CLASSES_PER_E),
             "floor_band": or_blank(floor_band()),
             "period": F.floor(months_back / MONTHS_PER_PERIOD),
         }

@@ -1,11 +1,7 @@
-"""Type raw records, and tell those that can be stored from those that cannot.
-
-The expressions take hundreds of calls to the JVM to build and every load needs them several times,
-so they are built once.
-"""
+"""Type raw records, and tell those that can be stored from those that cannot."""
 
 from collections.abc import Mapping
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +9,7 @@ from pyspark.sql import functions as F
 from flatledger.functions.dates import assemble_date
 from flatledger.functions.numbers import lenient_double, lenient_int
 from flatledger.functions.text import or_blank, zero_pad
+from flatledger.runtime import built_once
 from flatledger.schemas import LOADER_COLUMNS, SALES
 
 INTEGER_COLUMNS = ("price", "build_year", "deal_year", "floor")
@@ -45,13 +42,13 @@ def computed_once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-@cache
+@built_once
 def raw_deal_date() -> Column:
     """The contract date that a raw record's year, month and day spell, or null."""
     return assemble_date(lenient_int(F.col("deal_year")), F.col("deal_month"), F.col("deal_day"))
 
 
-@cache
+@built_once
 def _typed_columns() -> tuple[Column, ...]:
     typed = {name: or_blank(name) for name in LOADER_COLUMNS}
     typed |= {name: lenient_int(F.col(name)) for name in INTEGER_COLUMNS}
@@ -85,7 +82,7 @@ def storable_records(raw: DataFrame) -> DataFrame:
     return clean_records(raw).where(has_whole_key())
 
 
-@cache
+@built_once
 def rejection_reason() -> Column:
     """Why a raw record cannot be stored, ``'bad_date'`` or ``'overflow'``; null if it can."""
     overflows = lenient_int(F.col("price")).isNull() | lenient_int(F.col("floor")).isNull()

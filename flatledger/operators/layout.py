@@ -8,6 +8,7 @@ writes few files.
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
@@ -15,10 +16,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatledger.operators.cleaning import conform, raw_deal_date
 from flatledger.schemas import SALE_KEY
 
 SLOT = "slot"
-MAX_ROWS_PER_SLOT = 4_000_000
+
+# Few enough for a task to hold in memory, should all rows of its slot be changes.
+MAX_ROWS_PER_SLOT = 1_500_000
 
 
 def contract_month(date: Column | str = "deal_date") -> Column:
@@ -26,10 +30,16 @@ def contract_month(date: Column | str = "deal_date") -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
-def rows_per_month(dated: DataFrame) -> dict[int, int]:
-    """How many rows have a ``deal_date`` in each month. The calendar bounds the result."""
-    counts = dated.groupBy(contract_month()).count().collect()
-    return {month: count for month, count in counts if month is not None}
+def sales_per_month(sales: DataFrame) -> Counter[int]:
+    """How many sales each contract month has. The calendar bounds the result."""
+    return Counter(dict(sales.groupBy(contract_month()).count().collect()))
+
+
+def records_per_month(raw: DataFrame) -> Counter[int]:
+    """The same for raw records with a possible date, each spelling of which is parsed only once."""
+    spellings = conform(raw).groupBy("deal_year", "deal_month", "deal_day").count()
+    months = spellings.groupBy(contract_month(raw_deal_date())).sum("count").collect()
+    return Counter({month: count for month, count in months if month is not None})
 
 
 def _numbers(values) -> Column:

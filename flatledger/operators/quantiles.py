@@ -65,11 +65,9 @@ def middle_bands(band_counts: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def median_of_bands(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each group's ``median`` and ``group_size``, from value counts joined to its middle bands."""
-    ascending = Window.partitionBy(*group, "band").orderBy(value)
+    within_band = F.sum("count").over(so_far(Window.partitionBy(*group, "band").orderBy(value)))
     return (
-        counts.groupBy(*group, "band", "rows_before", "group_size", value)
-        .agg(F.sum("count").alias("count"))
-        .withColumn("last_position", F.col("rows_before") + F.sum("count").over(so_far(ascending)))
+        counts.withColumn("last_position", F.col("rows_before") + within_band)
         .groupBy(*group)
         .agg(quantile(value, 0.5).alias("median"), F.max("group_size").alias("group_size"))
     )
@@ -82,7 +80,9 @@ def continuous_median(
 
     One pass counts the rows in narrow bands; a second sorts only the values of the middle band.
     """
+    band = [*group, "band"]
     banded = rows.select(*group, value, log_band(value, bands_per_e).alias("band"))
-    middle = materialize(middle_bands(banded.groupBy(*group, "band").count(), group), "bands")
-    candidates = banded.join(middle, [*group, "band"]).withColumn("count", F.lit(1))
-    return median_of_bands(candidates, group, value)
+    middle = materialize(middle_bands(banded.groupBy(*band).count(), group), "bands")
+    # Spark applies the semi-join ahead of the count whenever it can broadcast the middle bands.
+    counts = banded.groupBy(*band, value).count().join(middle, band, "left_semi")
+    return median_of_bands(counts.join(middle, band), group, value)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flatledger.functions.numbers import or_zero
 from flatledger.operators.cleaning import rejected_records, rejection_reason, storable_records
 from flatledger.operators.merge import first_arrivals
-from flatledger.operators.ordering import running_total
+from flatledger.operators.ordering import BLOCK_BITS, running_total
 from flatledger.plans.extract import extract_records
 from flatledger.plans.warehouse import Warehouse
 from flatledger.runtime import concurrently
@@ -95,20 +95,30 @@ def _inserted_by(stored: DataFrame, raw: DataFrame, source: str, order: str) ->
 
 
 def load_whole_batches(warehouse: Warehouse, run: str, raw: DataFrame) -> DataFrame:
-    """Merge only the batches in which every record can be stored, and report on each batch."""
-    is_bad = rejection_reason().isNotNull()
-    verdicts = materialize(
-        raw.select("batch_id", F.when(is_bad, F.col("src_seq")).alias("bad_seq"))
-        .groupBy("batch_id")
+    """Merge only the batches in which every record can be stored, and report on each batch.
+
+    Batches are checked and left out block by block, so that a huge one is spread over many tasks.
+    """
+    block = ["batch_id", "block"]
+    blocked = raw.withColumn("block", F.shiftright("src_seq", BLOCK_BITS))
+    checked = materialize(
+        blocked.withColumn("bad_seq", F.when(rejection_reason().isNotNull(), F.col("src_seq")))
+        .groupBy(*block)
         .agg(
-            F.when(F.count("bad_seq") > 0, "failed").otherwise("loaded").alias("status"),
             F.count("*").alias("record_count"),
             F.count("bad_seq").alias("bad_rows"),
             F.min("bad_seq").alias("first_bad_seq"),
         ),
-        "verdicts",
+        "checks",
+    )
+    verdicts = checked.groupBy("batch_id").agg(
+        F.when(F.sum("bad_rows") > 0, "failed").otherwise("loaded").alias("status"),
+        F.sum("record_count").alias("record_count"),
+        F.sum("bad_rows").alias("bad_rows"),
+        F.min("first_bad_seq").alias("first_bad_seq"),
     )
-    sound = raw.join(verdicts.where(F.col("status") == "failed"), "batch_id", "left_anti")
+    failed = checked.join(checked.where(F.col("bad_rows") > 0), "batch_id", "left_semi")
+    sound = blocked.join(failed, block, "left_anti")
     inserted = _inserted_by(warehouse.sales(), sound, "batch_id", "src_seq")
     outcome = verdicts.join(inserted, "batch_id", "left").fillna({"inserted": 0})
     _, report = concurrently(

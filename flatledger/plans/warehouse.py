@@ -7,7 +7,6 @@ reports/, dashboard/  results for people
 """
 
 import logging
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,8 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatledger.operators import marts
-from flatledger.operators.cleaning import raw_deal_date
-from flatledger.operators.layout import SLOT, MonthLayout, contract_month, rows_per_month
+from flatledger.operators.layout import (
+    SLOT,
+    MonthLayout,
+    contract_month,
+    records_per_month,
+    sales_per_month,
+)
 from flatledger.operators.merge import collapse_deliveries, merge_sales
 from flatledger.schemas import SALE_KEY, SALES
 from flatledger.sources.scratch import scratch_folder
@@ -33,10 +37,6 @@ RANK_VIEW = "v_top_ranked_apts"
 _MONTH_PARTITION = "deal_ym"
 _PUBLISHED_ROOT = "flatledger.views.warehouse"
 
-# In a merge, stored rows stream through a task while the changes are held in memory. A change
-# therefore takes up as much of a slot as this many stored rows.
-_CHANGE_WEIGHT = 4
-
 
 class BrokenKeyError(ValueError):
     """Rows meant for the sales table have a null in their key, or share a key."""
@@ -91,7 +91,7 @@ class Warehouse:
         broken = history.groupBy(*SALE_KEY).count().where(has_null | (F.col("count") > 1))
         if count := broken.count():
             raise BrokenKeyError(f"{count} keys in {self.history} are incomplete or repeated")
-        self._write(table, self._layout(rows_per_month(history)).deal(history))
+        self._write(table, self._layout(sales_per_month(history)).deal(history))
 
     def upsert(
         self,
@@ -109,13 +109,12 @@ class Warehouse:
         changes = collapse_deliveries(raw, arrival, loaded_at)
         arrivals = changes.select("first_arrival", "last_arrival").schema if in_any_order else []
         table = self._sales_table(StructType([*SALES, *arrivals]))
-        incoming = rows_per_month(raw.select(raw_deal_date().alias("deal_date")))
+        incoming = records_per_month(raw)
         if table.exists() and not incoming:
             return
         stored = table.read(incoming) if table.exists() else self._stored(table)
 
-        sizes = Counter({month: count * _CHANGE_WEIGHT for month, count in incoming.items()})
-        layout = self._layout(sizes + Counter(rows_per_month(stored)))
+        layout = self._layout(incoming + sales_per_month(stored))
         in_memory = layout.deal(changes).hint("shuffle_hash")
         self._write(table, merge_sales(layout.deal(stored), in_memory, key=(*SALE_KEY, SLOT)))
 

@@ -3,11 +3,18 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def built_once[T](build: Callable[[], T]) -> Callable[[], T]:
+    """Keep a large expression, which takes many calls to the JVM to build, for the application."""
+    for_context = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Have tasks carry a module's code, so that executors need not have the package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

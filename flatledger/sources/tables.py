@@ -50,7 +50,7 @@ class Table:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the table, or the partitions that occur in ``rows``, all at once."""
-        taken = glob(self.spark, f"{self.path}/{_ANY_VERSION}")
+        taken = self._attempts()
         version = int(taken[-1][-_VERSION_DIGITS:]) + 1 if taken else 1
         routing = [self.partition] if self.partition else []
         (
@@ -83,9 +83,19 @@ class Table:
         return reader.option("mode", "FAILFAST").load(folders)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that newer versions have replaced, for a retention job to expire."""
-        written = self._written_folders()
-        return sorted(set(written) - set(self._current_folders()))
+        """The folders of replaced or unfinished writes, for a retention job to expire.
+
+        The newest version is never among them: it may be under way, and it carries the numbering.
+        """
+        # What is current is listed last, so that a write finishing meanwhile is not named.
+        older, written = set(self._attempts()[:-1]), set(self._written_folders())
+        current = set(self._current_folders())
+        in_use = current | {posixpath.dirname(folder) for folder in current}
+        unused, replaced = older - in_use, written - current
+        return sorted(unused | {f for f in replaced if posixpath.dirname(f) not in unused})
+
+    def _attempts(self) -> list[str]:
+        return glob(self.spark, f"{self.path}/{_ANY_VERSION}")
 
     def _versions(self) -> list[str]:
         markers = glob(self.spark, f"{self.path}/{_ANY_VERSION}/_SUCCESS")
@@ -95,11 +105,9 @@ class Table:
         versions = self._versions()
         if self.partition is None:
             return versions
-        return [
-            folder
-            for version in versions
-            for folder in glob(self.spark, f"{version}/{self.partition}=*")
-        ]
+        folders = glob(self.spark, f"{self.path}/{_ANY_VERSION}/{self.partition}=*")
+        finished = set(versions)
+        return [folder for folder in folders if posixpath.dirname(folder) in finished]
 
     def _current_folders(self) -> list[str]:
         oldest_first = self._written_folders()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flatledger.operators.cleaning import storable_records
 from flatledger.schemas import SALE_KEY
+from flatledger.streaming.combine import combine_copies
 from flatledger.streaming.control import LiveResult, start
 
 MAX_DAYS_APART = 7
@@ -41,8 +42,13 @@ def match_feeds(basic: DataFrame, detail: DataFrame, days: int = MAX_DAYS_APART)
         "buyer_gbn",
         "seller_gbn",
     )
+    key = [*SALE_KEY, "period"]
+    basic_columns, detail_columns = basic_rows.drop(*key).columns, detail_rows.drop(*key).columns
     return (
-        basic_rows.join(detail_rows, [*SALE_KEY, "period"])
+        combine_copies(basic_rows, key)
+        .join(combine_copies(detail_rows, key), key)
+        .select(*detail_columns, F.inline(F.arrays_zip(*basic_columns)))
+        .select(*basic_columns, F.inline(F.arrays_zip(*detail_columns)))
         .where(F.col("basic_loaded").between(loaded - span, loaded + span))
         .select(
             "basic_seq",

@@ -12,6 +12,7 @@ from flatledger.operators.merge import new_sales
 from flatledger.schemas import DOUBLE, INT, LONG, SALE_KEY, SALES, TEXT, struct_of
 from flatledger.sources.inputs import spread
 from flatledger.sources.tables import Table
+from flatledger.streaming.combine import combine_copies
 from flatledger.streaming.control import LiveResult, keep_current, start
 
 _KEY_FIELDS = [SALES[name] for name in SALE_KEY]
@@ -29,13 +30,17 @@ def _valid_keys(raw: DataFrame) -> DataFrame:
     return marts.valid_trades(storable_records(raw)).select(*SALE_KEY)
 
 
+def _distinct_sales(batch: DataFrame) -> DataFrame:
+    return _valid_keys(spread(batch, "src_seq")).distinct()
+
+
 def live_monthly_summary(raw: DataFrame, folder: str, interval: str | None = None) -> LiveResult:
     """Keep the monthly district summary of a stream of raw records in ``folder``."""
     month = {
         "deal_year": F.year("deal_date"),
         "deal_month": zero_pad(F.month("deal_date").cast("string")),
     }
-    sales = _valid_keys(raw).dropDuplicates().withColumns(month)
+    sales = combine_copies(_valid_keys(raw), SALE_KEY).dropDuplicates().withColumns(month)
     summary = marts.monthly_summary(marts.with_measures(sales))
     return keep_current(summary, marts.SUMMARY_KEY, folder, interval)
 
@@ -48,7 +53,7 @@ def live_top_per_region(raw: DataFrame, folder: str, interval: str | None = None
     table = Table(raw.sparkSession, f"{folder}/result", _TOP_SALES)
 
     def challenge(batch: DataFrame, _: int) -> None:
-        arrived = _valid_keys(spread(batch, "src_seq")).persist()
+        arrived = _distinct_sales(batch).persist()
         try:
             field = marts.with_measures(arrived.unionByName(table.read().select(*SALE_KEY)))
             top = marts.rank_by_price(field).where(F.col("rank_in_sgg") <= marts.TOP_RANKS)
@@ -77,7 +82,7 @@ def live_record_alerts(
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         records = (
-            named_sales(_valid_keys(spread(batch, "src_seq")))
+            named_sales(_distinct_sales(batch))
             .join(highs.read(), list(FLAT_TYPE))
             .where(F.col("price") > F.col("stored_high"))
             .select(*SALE_KEY, "stored_high")

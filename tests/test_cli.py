@@ -47,7 +47,7 @@ def test_every_way_of_loading_feeds_one_warehouse(warehouse, tmp_path, capsys):
     assert names == ["backfilled", "loaded", "old", "refreshed", "staged", "streamed"]
     assert "loaded" in run("dashboard", "--regions", "종로구")
     assert "99.0" in run("sql", "SELECT price_eok FROM v_top_ranked_apts WHERE rank_in_sgg = 1")
-    assert "deal_ym=202601" in run("superseded")
+    assert "v00000002" in run("superseded")
 
 
 def test_a_named_query_is_written_as_parquet(spark, small_dir, tmp_path):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flatledger.market.clipping import clip
 from flatledger.operators.components import connected_components
-from flatledger.operators.layout import MonthLayout, rows_per_month
+from flatledger.operators.layout import MonthLayout, sales_per_month
 from flatledger.operators.ordering import number_rows, running_total, with_previous
 from flatledger.operators.quantiles import continuous_median
 from flatledger.operators.versions import value_versions
@@ -99,7 +99,7 @@ def test_clip_keeps_a_value_at_exactly_three_deviations():
 def test_layout_fills_slots_evenly_and_keeps_small_months_together(spark):
     days = [date(2025, 6, 1)] * 3000 + [date(2024, 1, 1) + timedelta(n % 360) for n in range(1000)]
     sales = frame(spark, "apt_trade", [stored_sale(day, price=n) for n, day in enumerate(days)])
-    dealt = rows(MonthLayout.of(rows_per_month(sales), min_slots=8).deal(sales))
+    dealt = rows(MonthLayout.of(sales_per_month(sales), min_slots=8).deal(sales))
     sizes = Counter(row["slot"] for row in dealt)
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) < 600
     assert len(grouped(dealt, "slot", "deal_year", "deal_month")) < 8 + 13

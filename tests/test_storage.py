@@ -31,6 +31,8 @@ def test_a_write_replaces_only_its_partitions_and_earlier_readers_see_no_change(
     assert tuples(table.read([1, 9]), "id") == [(1,)]
     assert tuples(earlier, "note") == [("old",), ("old",)]
     assert [Path(f).parts[-2:] for f in table.superseded_folders()] == [("v00000001", "part=0")]
+    table.write(notes(spark, 2, "newest"))
+    assert [Path(f).name for f in table.superseded_folders()] == ["v00000001", "v00000002"]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
