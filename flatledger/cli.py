@@ -17,7 +17,14 @@ from flatledger.operators.requests import LOOKBACK_DAYS
 from flatledger.plans import extract, load, publish, runs
 from flatledger.plans.summary import refresh_summary
 from flatledger.plans.warehouse import Warehouse
-from flatledger.schemas import DETAIL_FEED, FETCH_RUNS, REGION_CHOICES, RESPONSES, STAGED_BATCHES
+from flatledger.schemas import (
+    DETAIL_FEED,
+    FETCH_RUNS,
+    REGION_CHOICES,
+    RESPONSES,
+    SALES,
+    STAGED_BATCHES,
+)
 from flatledger.sources.inputs import spread, stream_files
 from flatledger.sources.paging import Endpoint, ScanPolicy
 from flatledger.streaming.ingest import ingest_responses
@@ -34,7 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.history)
+    history = spark.read.schema(SALES).parquet(args.history) if args.history else None
+    return Warehouse(spark, args.warehouse, history, args.database)
 
 
 def _run_name(args: Namespace) -> str:
@@ -51,7 +59,7 @@ def _fetch(spark: SparkSession, args: Namespace) -> extract.Fetch:
     if not (args.service_url and os.environ.get(SERVICE_KEY_VARIABLE)):
         raise SystemExit(f"Give --archive, or --service-url with a key in {SERVICE_KEY_VARIABLE}.")
     endpoint = Endpoint(args.service_url, os.environ[SERVICE_KEY_VARIABLE])
-    log_path = _warehouse(spark, args).path("responses")
+    log_path = _warehouse(spark, args).response_log
     return extract.from_service(endpoint, log_path, ScanPolicy(pause=args.pause), args.connections)
 
 
@@ -95,7 +103,7 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
     """Fetch and load what stopped or failed runs still owe."""
     warehouse, fetch = _warehouse(spark, args), _fetch(spark, args)
     stopped = spark.read.schema(FETCH_RUNS).parquet(args.runs) if args.runs else None
-    logged = _responses(spark, args.responses or warehouse.path("responses"))
+    logged = _responses(spark, args.responses or warehouse.response_log)
     runs.resume(warehouse, _run_name(args), fetch, logged, stopped)
 
 
@@ -146,12 +154,12 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders of the sales table that are no longer read."""
-    for folder in _warehouse(spark, args).superseded_folders():
+    for folder in _warehouse(spark, args).sales_table.superseded_folders():
         print(folder)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query over a folder of input tables."""
+    """Run a named query over a warehouse or a folder of input tables."""
     result = named_queries()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -163,6 +171,7 @@ def _parser() -> ArgumentParser:
     stored = ArgumentParser(add_help=False)
     stored.add_argument("warehouse", help="the folder of the sales table and its side tables")
     stored.add_argument("--history", help="Parquet files of earlier sales that start the table")
+    stored.add_argument("--database", help="also publish the table and marts in this database")
 
     fetching = ArgumentParser(add_help=False)
     source = fetching.add_mutually_exclusive_group()
@@ -228,6 +237,6 @@ def _parser() -> ArgumentParser:
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name:28} {run.__doc__}" for name, run in named_queries().items())
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of those below")
-    query.add_argument("data", help="the folder of input tables")
+    query.add_argument("data", help="a warehouse, or a folder of input tables")
     query.add_argument("--output", help="write the result to this new folder as Parquet")
     return parser

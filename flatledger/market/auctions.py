@@ -1,7 +1,6 @@
 """Set the appraisals of public auction lots against what like flats really sold for."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +9,10 @@ from flatledger.functions.housing import WON_PER_PRICE_UNIT, whole_area
 from flatledger.functions.numbers import or_zero
 from flatledger.functions.text import name_key
 from flatledger.market.sales import market_sales
-from flatledger.operators.quantiles import log_band, median_of_bands, middle_bands
+from flatledger.operators.trailing import trailing_medians
 from flatledger.sources.scratch import materialize
 
 _LIKE_FLATS = ("lawd_cd", "name_key", "area_m2")
-_VALUATION = (*_LIKE_FLATS, "bid_day")
-_PRICE_BANDS_PER_E = 16
-_DAYS_PER_PERIOD = 128
 
 
 def auction_appraisal_ratio(lots: DataFrame, trades: DataFrame, days: int = 365) -> DataFrame:
@@ -26,13 +22,17 @@ def auction_appraisal_ratio(lots: DataFrame, trades: DataFrame, days: int = 365)
     sold 1 to ``days`` days before the bidding.
     """
     latest = materialize(_latest_biddings(lots), "lots")
-    valuations = latest.select(*_VALUATION).dropna().where(F.col("name_key") != "").distinct()
-    prices = _trailing_medians(valuations, trades, days)
+    sales = (
+        market_sales(trades)
+        .withColumns({"name_key": name_key("apt_name"), "day": F.unix_date("deal_date")})
+        .where(F.col("name_key") != "")
+    )
+    prices = trailing_medians(latest.dropna(subset="day"), sales, _LIKE_FLATS, "price", days)
 
     def over_market(amount: str) -> Column:
         return F.when(F.col(amount) > 0, F.col(amount) / (WON_PER_PRICE_UNIT * F.col("median")))
 
-    return latest.join(prices, list(_VALUATION), "left").select(
+    return latest.join(prices, [*_LIKE_FLATS, "day"], "left").select(
         "lot_id",
         "round_no",
         or_zero("group_size").alias("comp_count"),
@@ -53,45 +53,7 @@ def _latest_biddings(lots: DataFrame) -> DataFrame:
             {
                 "name_key": name_key("apt_name"),
                 "area_m2": F.when(has_size, whole_area()),
-                "bid_day": F.unix_date("bid_date"),
+                "day": F.unix_date("bid_date"),
             }
         )
     )
-
-
-def _trailing_medians(valuations: DataFrame, trades: DataFrame, days: int) -> DataFrame:
-    """The exact median price for each kind of flat and bidding day, without pairing lots and sales.
-
-    Daily counts in coarse price bands locate the band of the median; only that band's prices are
-    then looked at. Lots that share a kind and a day are valued once.
-    """
-    sales = market_sales(trades).withColumn("name_key", name_key("apt_name"))
-    day_prices = materialize(
-        sales.groupBy(*_LIKE_FLATS, F.unix_date("deal_date").alias("day"), "price")
-        .count()
-        .join(valuations, list(_LIKE_FLATS), "left_semi")
-        .withColumn("band", log_band("price", _PRICE_BANDS_PER_E)),
-        "prices",
-    )
-    count = F.sum("count").alias("count")
-    day_bands = day_prices.groupBy(*_LIKE_FLATS, "day", "band").agg(count)
-    bands = _in_window(valuations, day_bands, _LIKE_FLATS, days)
-    middle = middle_bands(bands.groupBy(*_VALUATION, "band").agg(count), _VALUATION)
-    candidates = _in_window(middle, day_prices, (*_LIKE_FLATS, "band"), days)
-    prices = candidates.groupBy(*middle.columns, "price").agg(count)
-    return median_of_bands(prices, _VALUATION, "price")
-
-
-def _in_window(valuations: DataFrame, daily: DataFrame, key: Sequence[str], days: int) -> DataFrame:
-    """Join each valuation to the daily rows of the days before it.
-
-    Periods are part of the join key, which spreads a busy key and keeps distant days apart.
-    """
-    first, last = F.col("bid_day") - days, F.col("bid_day") - 1
-
-    def period(day: Column) -> Column:
-        return F.floor(day / _DAYS_PER_PERIOD)
-
-    spans = valuations.withColumn("period", F.explode(F.sequence(period(first), period(last))))
-    nearby = daily.withColumn("period", period(F.col("day"))).join(spans, [*key, "period"])
-    return nearby.where(F.col("day").between(first, last))

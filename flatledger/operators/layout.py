@@ -55,13 +55,13 @@ class MonthLayout:
 
     @classmethod
     def of(cls, sizes: Mapping[int, int], min_slots: int) -> "MonthLayout":
-        """The layout of months of the given sizes, which must include every month to be dealt."""
+        """The layout of months of the given sizes. Dealing a sale of any other month fails."""
         months, lengths = zip(*sorted(sizes.items() or [(0, 1)]))
         *starts, total = accumulate(lengths, initial=0)
         slots = max(min_slots, math.ceil(total / MAX_ROWS_PER_SLOT))
-        index = F.array_position(_numbers(months), contract_month()).cast("int") - 1
-        within = F.pmod(F.xxhash64(*SALE_KEY), F.get(_numbers(lengths), index))
-        place = F.get(_numbers(starts), index) + within
+        index = F.array_position(_numbers(months), contract_month()).cast("int")
+        within = F.pmod(F.xxhash64(*SALE_KEY), F.element_at(_numbers(lengths), index))
+        place = F.element_at(_numbers(starts), index) + within
         return cls(slots, (place / math.ceil(total / slots)).cast("int"))
 
     def deal(self, sales: DataFrame) -> DataFrame:

@@ -11,6 +11,38 @@ from flatledger.sources.scratch import materialize
 SUMMARY_KEY = ("deal_year", "deal_month", "sgg_nm")
 TOP_RANKS = 3
 
+# The columns of the detail mart and of the rank mart.
+DETAIL_MART = (
+    "lawd_cd",
+    "sgg_nm",
+    "dong",
+    "apt_name",
+    "deal_date",
+    "deal_year",
+    "deal_month",
+    "price",
+    "price_eok",
+    "area",
+    "area_pyeong",
+    "price_per_pyeong",
+    "floor",
+    "build_year",
+    "building_age",
+    "req_gbn",
+    "estate_agent_sgg_nm",
+)
+RANK_MART = (
+    "sgg_nm",
+    "dong",
+    "apt_name",
+    "area_pyeong",
+    "price_eok",
+    "price_per_pyeong",
+    "deal_date",
+    "floor",
+    "rank_in_sgg",
+)
+
 
 def valid_trades(trades: DataFrame) -> DataFrame:
     """The rows with a positive price and area. The others stay in the table but in no mart."""
@@ -31,25 +63,8 @@ def with_measures(trades: DataFrame) -> DataFrame:
 
 def trade_detail(trades: DataFrame) -> DataFrame:
     """The detail mart: every valid sale with its measures and its building's age."""
-    return with_measures(trades).select(
-        "lawd_cd",
-        "sgg_nm",
-        "dong",
-        "apt_name",
-        "deal_date",
-        "deal_year",
-        "deal_month",
-        "price",
-        "price_eok",
-        "area",
-        "area_pyeong",
-        "price_per_pyeong",
-        "floor",
-        "build_year",
-        housing.building_age().try_cast("int").alias("building_age"),
-        "req_gbn",
-        "estate_agent_sgg_nm",
-    )
+    age = housing.building_age().try_cast("int")
+    return with_measures(trades).withColumn("building_age", age).select(*DETAIL_MART)
 
 
 def monthly_summary(detail: DataFrame, *further_measures: Column) -> DataFrame:
@@ -74,17 +89,7 @@ def rank_by_price(sales: DataFrame) -> DataFrame:
 
 def price_rank(detail: DataFrame) -> DataFrame:
     """The rank mart: every sale ranked by price within its district, over all time."""
-    return rank_by_price(detail).select(
-        "sgg_nm",
-        "dong",
-        "apt_name",
-        "area_pyeong",
-        "price_eok",
-        "price_per_pyeong",
-        "deal_date",
-        "floor",
-        "rank_in_sgg",
-    )
+    return rank_by_price(detail).select(*RANK_MART)
 
 
 def ordered_summary(summary: DataFrame) -> DataFrame:

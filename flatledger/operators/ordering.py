@@ -31,10 +31,13 @@ def dense_rank_descending(rows: DataFrame, group: str, value: str, name: str) ->
 
 
 def _with_range_offsets(ranged: DataFrame, amount: Column, *further: Column) -> DataFrame:
-    """Add ``_offset``, the ``amount`` of all earlier ranges. The window sees one row per range."""
+    """Add ``_offset``, the ``amount`` of all earlier ranges.
+
+    What is ordered and broadcast here is one row per shuffle partition.
+    """
     totals = ranged.groupBy("_range").agg(amount.alias("_amount"), *further)
     earlier = F.sum("_amount").over(so_far(Window.orderBy("_range"))) - F.col("_amount")
-    return ranged.join(totals.withColumn("_offset", earlier), "_range")
+    return ranged.join(F.broadcast(totals.withColumn("_offset", earlier)), "_range")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.operators import marts, panels
-from flatledger.plans.warehouse import DETAIL_VIEW, RANK_VIEW, SUMMARY_VIEW, Warehouse
+from flatledger.plans.views import DETAIL_VIEW, RANK_VIEW, SUMMARY_VIEW
+from flatledger.plans.warehouse import Warehouse
 from flatledger.runtime import concurrently
 
 

@@ -27,10 +27,6 @@ def _run_id(started_at: datetime) -> int:
     return int(f"{started_at:%Y%m%d%H%M%S}")
 
 
-def _run_log(warehouse: Warehouse) -> Table:
-    return Table(warehouse.spark, warehouse.path("runs"), FETCH_RUNS)
-
-
 def _record_run(
     warehouse: Warehouse,
     kind: str,
@@ -42,7 +38,7 @@ def _record_run(
     wall_clock = started_at.replace(tzinfo=None)
     run = (_run_id(started_at), kind, wall_clock, list(lawd_cd_list), *bounds)
     parameters = warehouse.spark.createDataFrame([run], FETCH_RUNS)
-    _run_log(warehouse).replace_rows(parameters, ["run_id", "run_kind"])
+    warehouse.run_log.replace_rows(parameters, ["run_id", "run_kind"])
     return parameters
 
 
@@ -73,7 +69,7 @@ def resume(
     warehouse: Warehouse, run: str, fetch: Fetch, logged: DataFrame, runs: DataFrame | None = None
 ) -> Load:
     """Fetch and load what ``runs``, or the warehouse's own, still owe given the ``logged`` calls."""
-    stopped = _run_log(warehouse).read() if runs is None else runs
+    stopped = warehouse.run_log.read() if runs is None else runs
     return load_responses(warehouse, run, fetch(plan_resume(warehouse, run, stopped, logged)))
 
 

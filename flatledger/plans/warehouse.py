@@ -1,20 +1,21 @@
 """The folder in which jobs keep the sales table and everything they write beside it::
 
-sales/                the sales table, partitioned by contract month
-staging/<run>/        raw batches on their way from extract to load
-quarantine/<run>/     responses, payloads and records that could not be used
-reports/, dashboard/  results for people
+apt_trade/              the sales table, partitioned by contract month
+fetch_runs/             the parameters of every extract run
+api_responses.parquet/  the log of calls to the sales service
+staging/<run>/          raw batches on their way from extract to load
+quarantine/<run>/       responses, payloads and records that could not be used
+reports/, dashboard/    results for people
 """
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatledger.operators import marts
 from flatledger.operators.layout import (
     SLOT,
     MonthLayout,
@@ -23,18 +24,15 @@ from flatledger.operators.layout import (
     sales_per_month,
 )
 from flatledger.operators.merge import collapse_deliveries, merge_sales
-from flatledger.schemas import SALE_KEY, SALES
+from flatledger.plans.views import publish_to_catalog, publish_to_session
+from flatledger.schemas import MONTH_PARTITION, SALE_KEY
+from flatledger.sources.inputs import input_path, warehouse_table
 from flatledger.sources.scratch import scratch_folder
 from flatledger.sources.tables import Table, store
 
 log = logging.getLogger(__name__)
 
-# The names under which the marts are published.
-DETAIL_VIEW = "v_apt_trade_detail"
-SUMMARY_VIEW = "v_monthly_region_summary"
-RANK_VIEW = "v_top_ranked_apts"
-
-_MONTH_PARTITION = "deal_ym"
+# The session setting that notes whose marts the session's temporary views show.
 _PUBLISHED_ROOT = "flatledger.views.warehouse"
 
 
@@ -46,19 +44,36 @@ class BrokenKeyError(ValueError):
 class Warehouse:
     """The tables under ``root``.
 
-    ``history`` is the path of Parquet files with earlier sales. It is only ever read: it stands in
-    for the sales table until the first write, which moves it in.
+    ``history`` holds earlier sales. It stands in for the sales table until the first write, which
+    copies it in. If a catalog ``database`` is named, every write also publishes the table and its
+    marts there, for other applications to read.
     """
 
     spark: SparkSession
     root: str
-    history: str | None = None
+    history: DataFrame | None = None
+    database: str | None = None
 
     @classmethod
-    def temporary(cls, spark: SparkSession, history: str | None = None) -> "Warehouse":
+    def temporary(cls, spark: SparkSession, history: DataFrame | None = None) -> "Warehouse":
         """A new warehouse on shared scratch storage that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse"), history)
 
+    @property
+    def sales_table(self) -> Table:
+        """The stored sales. Write to it only through :meth:`upsert`, which keeps the key unique."""
+        return warehouse_table(self.spark, self.root, "apt_trade")
+
+    @property
+    def run_log(self) -> Table:
+        """The parameters of the extract runs started here."""
+        return warehouse_table(self.spark, self.root, "fetch_runs")
+
+    @property
+    def response_log(self) -> str:
+        """The folder to which live fetches append their calls."""
+        return input_path(self.root, "api_responses")
+
     def path(self, name: str) -> str:
         """Where the table of that name lies."""
         return f"{self.root}/{name}"
@@ -71,27 +86,26 @@ class Warehouse:
 
     def quarantine(self, run: str, kind: str, rows: DataFrame) -> DataFrame:
         """Set aside what a run could not use. A rerun replaces its earlier entries."""
-        name = f"quarantine/{run}/{kind}"
-        written = store(rows, self.path(name))
-        if count := written.count():
-            log.warning("Set aside %d %s in %s", count, kind, self.path(name))
+        path, tally = self.path(f"quarantine/{run}/{kind}"), Observation()
+        written = store(rows.observe(tally, F.count("*").alias("count")), path)
+        if count := tally.get["count"]:
+            log.warning("Set aside %d %s in %s", count, kind, path)
         return written
 
     def sales(self) -> DataFrame:
         """The sales as they are stored now. Later loads do not affect the returned frame."""
-        return self._stored(self._sales_table())
+        return self._stored(self.sales_table)
 
     def create_sales_table(self) -> None:
         """Create the sales table from the history, whose key is checked first, unless it exists."""
-        table = self._sales_table()
-        if table.exists():
+        if self.sales_table.exists():
             return
-        history = self._stored(table)
+        history = self.sales()
         has_null = F.greatest(*(F.isnull(name) for name in SALE_KEY))
         broken = history.groupBy(*SALE_KEY).count().where(has_null | (F.col("count") > 1))
         if count := broken.count():
-            raise BrokenKeyError(f"{count} keys in {self.history} are incomplete or repeated")
-        self._write(table, self._layout(sales_per_month(history)).deal(history))
+            raise BrokenKeyError(f"{count} keys of the history are incomplete or repeated")
+        self._write(self.sales_table, self._layout(sales_per_month(history)).deal(history))
 
     def upsert(
         self,
@@ -106,42 +120,42 @@ class Warehouse:
         rewritten. With ``in_any_order``, the files also keep when each sale first and last arrived,
         so that a batch that comes late takes its rightful place; :meth:`sales` never shows this.
         """
-        changes = collapse_deliveries(raw, arrival, loaded_at)
-        arrivals = changes.select("first_arrival", "last_arrival").schema if in_any_order else []
-        table = self._sales_table(StructType([*SALES, *arrivals]))
+        table, changes = self.sales_table, collapse_deliveries(raw, arrival, loaded_at)
+        if in_any_order:
+            arrivals = changes.select("first_arrival", "last_arrival").schema
+            table = replace(table, schema=StructType([*table.schema, *arrivals]))
+
         incoming = records_per_month(raw)
-        if table.exists() and not incoming:
+        if not table.exists():
+            stored = self._stored(table)
+        elif incoming:
+            stored = table.read(incoming)
+        else:
             return
-        stored = table.read(incoming) if table.exists() else self._stored(table)
 
         layout = self._layout(incoming + sales_per_month(stored))
         in_memory = layout.deal(changes).hint("shuffle_hash")
         self._write(table, merge_sales(layout.deal(stored), in_memory, key=(*SALE_KEY, SLOT)))
 
     def publish_views(self) -> None:
-        """Create or replace the three mart views of this session. They follow its later loads."""
-        detail = marts.trade_detail(self.sales())
-        detail.createOrReplaceTempView(DETAIL_VIEW)
-        marts.monthly_summary(detail).createOrReplaceTempView(SUMMARY_VIEW)
-        marts.price_rank(detail).createOrReplaceTempView(RANK_VIEW)
+        """Create or replace the three mart views, which from then on follow the loads."""
+        publish_to_session(self.sales())
         self.spark.conf.set(_PUBLISHED_ROOT, self.root)
-
-    def superseded_folders(self) -> list[str]:
-        """The folders of the sales table that later loads have replaced."""
-        return self._sales_table().superseded_folders()
-
-    def _sales_table(self, schema: StructType = SALES) -> Table:
-        return Table(self.spark, self.path("sales"), schema, _MONTH_PARTITION)
+        if self.database:
+            self.create_sales_table()
+            publish_to_catalog(self.spark, self.database, self.sales_table)
 
     def _stored(self, table: Table) -> DataFrame:
         if self.history is None or table.exists():
             return table.read()
-        return self.spark.read.schema(table.schema).parquet(self.history)
+        return self.history.to(table.schema)
 
     def _layout(self, sizes: Mapping[int, int]) -> MonthLayout:
         return MonthLayout.of(sizes, min_slots=self.spark.sparkContext.defaultParallelism)
 
     def _write(self, table: Table, rows: DataFrame) -> None:
-        table.write(rows.withColumn(_MONTH_PARTITION, contract_month()))
+        table.write(rows.withColumn(MONTH_PARTITION, contract_month()))
+        if self.database:
+            publish_to_catalog(self.spark, self.database, self.sales_table)
         if self.spark.conf.get(_PUBLISHED_ROOT, None) == self.root:
-            self.publish_views()
+            publish_to_session(self.sales())

@@ -47,6 +47,9 @@ SALE_KEY = ("lawd_cd", "apt_name", "area", "floor", "deal_date", "price")
 MUTABLE_COLUMNS = ("req_gbn", "estate_agent_sgg_nm", "buyer_gbn", "seller_gbn", "cno", "srg_mode")
 INSERT_ONLY_COLUMNS = tuple(name for name in SALES.names if name not in SALE_KEY + MUTABLE_COLUMNS)
 
+# The sales table keeps the sales of each contract month in a folder of this name.
+MONTH_PARTITION = "deal_ym"
+
 # The text columns of a record of the basic feed, and those that only the detailed feed adds.
 RAW_COLUMNS = (
     "lawd_cd",

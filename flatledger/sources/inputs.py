@@ -1,21 +1,34 @@
-"""Read the input tables from a folder that holds each as ``<name>.parquet``."""
+"""Read the input tables from a folder.
+
+The folder holds each table as ``<name>.parquet``, or is a warehouse that keeps it in ``<name>/``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flatledger.schemas import INPUT_TABLES
+from flatledger.schemas import INPUT_TABLES, MONTH_PARTITION
+from flatledger.sources.tables import Table
 
 MAX_BYTES_PER_TRIGGER = 64 * 2**30
 
 
 def input_path(data_dir: str, name: str) -> str:
-    """Where an input table lies."""
+    """Where an input table lies as plain Parquet."""
     return f"{data_dir}/{name}.parquet"
 
 
+def warehouse_table(spark: SparkSession, root: str, name: str) -> Table:
+    """An input table as the warehouse at ``root`` keeps it."""
+    partition = MONTH_PARTITION if name == "apt_trade" else None
+    return Table(spark, f"{root}/{name}", INPUT_TABLES[name], partition)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    kept = warehouse_table(spark, data_dir, name)
+    if kept.exists():
+        return kept.read()
+    return spark.read.schema(kept.schema).parquet(input_path(data_dir, name))
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -24,13 +37,13 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """A scan of texts in enough partitions to keep every core parsing.
+    """A scan of whole documents in enough partitions to keep the cores parsing.
 
-    Text compresses so well that input worth parsing in parallel may fill only a few file splits.
-    A scan with enough splits of its own is not shuffled.
+    Documents compress so well that input worth parsing in parallel may fill only a few file splits.
+    A scan whose splits occupy over half of the cores is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores, key)
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +51,6 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "api_responses"), "response_id")
 
 
-def read_feed(spark: SparkSession, data_dir: str, name: str = "raw_trades") -> DataFrame:
-    """A feed of raw records, spread for parsing."""
-    return spread(read_input(spark, data_dir, name), INPUT_TABLES[name].names[0])
-
-
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files that land under ``path``, however old, in micro-batches of bounded size."""
     return (

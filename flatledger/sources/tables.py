@@ -73,7 +73,7 @@ class Table:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions. Later writes do not affect them."""
-        folders = self._current_folders()
+        folders = self.current_folders()
         if partitions is not None:
             wanted = {f"{self.partition}={value}" for value in partitions}
             folders = [folder for folder in folders if posixpath.basename(folder) in wanted]
@@ -82,6 +82,13 @@ class Table:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         return reader.option("mode", "FAILFAST").load(folders)
 
+    def current_folders(self) -> list[str]:
+        """The folders that hold the rows as they are now."""
+        oldest_first = self._written_folders()
+        if self.partition is None:
+            return oldest_first[-1:]
+        return list({posixpath.basename(folder): folder for folder in oldest_first}.values())
+
     def superseded_folders(self) -> list[str]:
         """The folders of replaced or unfinished writes, for a retention job to expire.
 
@@ -89,7 +96,7 @@ class Table:
         """
         # What is current is listed last, so that a write finishing meanwhile is not named.
         older, written = set(self._attempts()[:-1]), set(self._written_folders())
-        current = set(self._current_folders())
+        current = set(self.current_folders())
         in_use = current | {posixpath.dirname(folder) for folder in current}
         unused, replaced = older - in_use, written - current
         return sorted(unused | {f for f in replaced if posixpath.dirname(f) not in unused})
@@ -109,12 +116,6 @@ class Table:
         finished = set(versions)
         return [folder for folder in folders if posixpath.dirname(folder) in finished]
 
-    def _current_folders(self) -> list[str]:
-        oldest_first = self._written_folders()
-        if self.partition is None:
-            return oldest_first[-1:]
-        return list({posixpath.basename(folder): folder for folder in oldest_first}.values())
-
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return them as read back."""

@@ -7,15 +7,10 @@ from flatledger.functions import dates, housing, numbers, text
 from flatledger.operators import cleaning, marts, merge, panels
 from flatledger.operators.requests import SCHEDULED, with_month_bounds
 from flatledger.plans.load import load_records
-from flatledger.plans.warehouse import SUMMARY_VIEW, Warehouse
+from flatledger.plans.views import SUMMARY_VIEW
+from flatledger.plans.warehouse import Warehouse
 from flatledger.schemas import RAW_COLUMNS, SALES
-from flatledger.sources.inputs import (
-    input_path,
-    read_feed,
-    read_input,
-    read_inputs,
-    read_responses,
-)
+from flatledger.sources.inputs import read_input, read_inputs, read_responses
 from flatledger.sources.responses import raw_records, response_items, unpack_responses
 from flatledger.steps.conversions import converted_texts, derived_values
 
@@ -103,19 +98,19 @@ def assemble_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each batch's records by whether their key is whole, or why not."""
     verdict = F.coalesce(cleaning.rejection_reason(), F.lit("storable")).alias("verdict")
-    checked = read_feed(spark, data_dir).groupBy("batch_id", verdict)
+    checked = _raw(spark, data_dir).groupBy("batch_id", verdict)
     return checked.agg(F.count("*").alias("record_count"))
 
 
 def upsert_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that loading the basic feed would add to the table."""
-    changes = merge.collapse_deliveries(read_feed(spark, data_dir))
+    changes = merge.collapse_deliveries(_raw(spark, data_dir))
     return merge.new_sales(_sales(spark, data_dir), changes).select(SALES.names)
 
 
 def upsert_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stored rows as loading the basic feed would leave them."""
-    changes = merge.collapse_deliveries(read_feed(spark, data_dir))
+    changes = merge.collapse_deliveries(_raw(spark, data_dir))
     return merge.merge_sales(_sales(spark, data_dir), changes.hint("merge"), insert=False)
 
 
@@ -168,9 +163,9 @@ def year_month_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the views, load the basic feed, and read the summary view, which follows the load."""
-    warehouse = Warehouse.temporary(spark, history=input_path(data_dir, "apt_trade"))
+    warehouse = Warehouse.temporary(spark, history=_sales(spark, data_dir))
     warehouse.publish_views()
-    load_records(warehouse, "basic", read_feed(spark, data_dir))
+    load_records(warehouse, "basic", _raw(spark, data_dir))
     return spark.table(SUMMARY_VIEW)
 
 

@@ -49,6 +49,9 @@ def test_every_way_of_loading_feeds_one_warehouse(warehouse, tmp_path, capsys):
     assert "99.0" in run("sql", "SELECT price_eok FROM v_top_ranked_apts WHERE rank_in_sgg = 1")
     assert "v00000002" in run("superseded")
 
+    main(["query", "complex_top_sale", warehouse.root])
+    assert "streamed" in capsys.readouterr().out
+
 
 def test_a_named_query_is_written_as_parquet(spark, small_dir, tmp_path):
     main(["query", "monthly_summary", small_dir, "--output", str(tmp_path / "result")])

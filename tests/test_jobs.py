@@ -10,15 +10,10 @@ import pytest
 from flatledger.operators import marts, panels
 from flatledger.plans import extract, load, publish, runs
 from flatledger.plans.summary import refresh_summary, summary_table
-from flatledger.plans.warehouse import (
-    DETAIL_VIEW,
-    RANK_VIEW,
-    SUMMARY_VIEW,
-    BrokenKeyError,
-    Warehouse,
-)
+from flatledger.plans.views import DETAIL_VIEW, RANK_VIEW, SALES_VIEW, SUMMARY_VIEW
+from flatledger.plans.warehouse import BrokenKeyError, Warehouse
 from flatledger.schemas import RAW_COLUMNS, RESPONSES, SALES
-from flatledger.sources.inputs import input_path, read_input
+from flatledger.sources.inputs import read_input
 from flatledger.sources.paging import ScanPolicy
 from tests import by_hand, fake_service
 from tests.support import (
@@ -31,7 +26,6 @@ from tests.support import (
     rows,
     stored_sale,
     tuples,
-    write_table,
 )
 
 NO_WAITS = ScanPolicy(pause=0, wait_after_bad_status=0, wait_after_no_answer=0)
@@ -61,7 +55,7 @@ def written(warehouse, name):
 
 
 def versions(warehouse):
-    return sorted(Path(warehouse.path("sales")).glob("v*"))
+    return sorted(Path(warehouse.sales_table.path).glob("v*"))
 
 
 def test_a_worked_batch_through_load_reports_and_dashboard(spark, warehouse):
@@ -127,7 +121,7 @@ def test_splitting_and_replaying_a_feed_give_the_same_table(spark, awkward_dir,
     expected = by_hand.Ledger(read_table(awkward_dir, "apt_trade"))
     for record in feed:
         expected.load(record, record["load_ts"])
-    warehouse = Warehouse(spark, str(tmp_path), input_path(awkward_dir, "apt_trade"))
+    warehouse = Warehouse(spark, str(tmp_path), read_input(spark, awkward_dir, "apt_trade"))
     for part in (feed[:7], feed[7:400], feed[7:400], feed[400:]):
         load_batch(warehouse, *part)
     assert_same_rows(warehouse.sales(), expected.values())
@@ -152,11 +146,34 @@ def test_views_follow_later_loads_of_their_own_table_only(spark, warehouse, tmp_
     assert [spark.table(view).count() for view in (DETAIL_VIEW, SUMMARY_VIEW, RANK_VIEW)] == [8, 5, 8]
 
 
+def test_catalog_views_equal_the_marts_and_show_loads_to_another_session(
+    spark, awkward_dir, tmp_path
+):
+    history = read_input(spark, awkward_dir, "apt_trade")
+    warehouse, reader = Warehouse(spark, str(tmp_path), history, "housing"), spark.newSession()
+    warehouse.publish_views()
+    assert_same_rows(reader.table(f"housing.{SALES_VIEW}"), history)
+    assert load_batch(warehouse, *BATCH).stored_rows > history.count()
+    for view in (DETAIL_VIEW, SUMMARY_VIEW, RANK_VIEW):
+        lasting = reader.table(f"housing.{view}")
+        assert lasting.dtypes == spark.table(view).dtypes
+        assert_same_rows(lasting, spark.table(view), tolerance=0)
+
+
+def test_catalog_views_of_an_empty_table_keep_their_types(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), database="vacant")
+    warehouse.publish_views()
+    assert spark.table(f"vacant.{SALES_VIEW}").dtypes == warehouse.sales().dtypes
+    assert spark.table(f"vacant.{RANK_VIEW}").isEmpty()
+    load_batch(warehouse, BATCH[0])
+    assert spark.table(f"vacant.{RANK_VIEW}").count() == 1
+
+
 def test_creating_the_table_again_neither_empties_nor_doubles_it(spark, tmp_path):
-    history = write_table(tmp_path, "apt_trade", [stored_sale(), stored_sale("1000-01-01")])
+    history = frame(spark, "apt_trade", [stored_sale(), stored_sale("1000-01-01")])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), history)
     warehouse.create_sales_table()
-    assert_same_rows(warehouse.sales(), read_table(tmp_path, "apt_trade"))
+    assert_same_rows(warehouse.sales(), history)
     load_batch(warehouse, BATCH[0])
     warehouse.create_sales_table()
     assert warehouse.sales().count() == 3
@@ -164,7 +181,7 @@ def test_creating_the_table_again_neither_empties_nor_doubles_it(spark, tmp_path
 
 @pytest.mark.parametrize("second", [stored_sale(dong="나동"), stored_sale(floor=None)])
 def test_a_history_with_a_broken_key_is_refused(spark, tmp_path, second):
-    history = write_table(tmp_path, "apt_trade", [stored_sale(), second])
+    history = frame(spark, "apt_trade", [stored_sale(), second])
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), history)
     with pytest.raises(BrokenKeyError):
         warehouse.create_sales_table()
@@ -212,7 +229,7 @@ def test_runs_with_unusable_bounds_are_reported(spark, warehouse, awkward_dir):
 
 
 def test_a_live_backfill_survives_failures_and_is_resumed(spark, warehouse):
-    log_path = warehouse.path("responses")
+    log_path = warehouse.response_log
 
     def fetch(behaviour):
         return extract.from_service(fake_service.endpoint(behaviour), log_path, NO_WAITS)

@@ -9,6 +9,7 @@ from itertools import accumulate, groupby, pairwise
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flatledger.market.clipping import clip
@@ -16,6 +17,7 @@ from flatledger.operators.components import connected_components
 from flatledger.operators.layout import MonthLayout, sales_per_month
 from flatledger.operators.ordering import number_rows, running_total, with_previous
 from flatledger.operators.quantiles import continuous_median
+from flatledger.operators.trailing import trailing_medians
 from flatledger.operators.versions import value_versions
 from tests.by_hand import clip_by_hand, grouped
 from tests.support import frame, rows, settings, stored_sale, tuples
@@ -84,6 +86,28 @@ def test_continuous_median_within_and_between_bands(spark, bands_per_e):
     assert medians == {group: statistics.median(values) for group, values in groups.items()}
 
 
+@pytest.mark.parametrize("bands_per_e", [1, 256])
+def test_trailing_medians_cover_exactly_the_days_before(spark, bands_per_e):
+    rng = random.Random(4)
+    values = [(rng.choice("kkkm"), rng.randrange(60), rng.randint(1, 40)) for _ in range(150)]
+    asked = [(key, day) for key in "kmx" for day in range(-2, 72)] * 2
+    expected = {}
+    for key, day in asked:
+        if span := [value for own, then, value in values if own == key and 1 <= day - then <= 7]:
+            expected[key, day] = statistics.median(span), len(span)
+
+    medians = trailing_medians(
+        spark.createDataFrame(asked, "key string, day int"),
+        spark.createDataFrame(values, "key string, day int, value int"),
+        ["key"],
+        "value",
+        days=7,
+        bands_per_e=bands_per_e,
+    )
+    found = tuples(medians, "key", "day", "median", "group_size")
+    assert sorted(found) == sorted((*question, *answer) for question, answer in expected.items())
+
+
 @given(st.dictionaries(st.integers(0, 30) | st.integers(0, 10**20), st.integers(1, 25), min_size=1))
 def test_clip_agrees_with_exact_fractions(counts):
     values = sorted(counts)
@@ -103,3 +127,9 @@ def test_layout_fills_slots_evenly_and_keeps_small_months_together(spark):
     sizes = Counter(row["slot"] for row in dealt)
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) < 600
     assert len(grouped(dealt, "slot", "deal_year", "deal_month")) < 8 + 13
+
+
+def test_layout_refuses_a_month_that_it_was_not_made_for(spark):
+    sales = frame(spark, "apt_trade", [stored_sale("2025-02-01")])
+    with pytest.raises(PySparkException):
+        rows(MonthLayout.of({202501: 10}, min_slots=2).deal(sales))

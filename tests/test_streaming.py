@@ -6,7 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from flatledger.plans.warehouse import DETAIL_VIEW, Warehouse
+from flatledger.plans.views import DETAIL_VIEW
+from flatledger.plans.warehouse import Warehouse
 from flatledger.schemas import RESPONSES
 from flatledger.sources.inputs import read_input, stream_files, stream_input
 from flatledger.streaming import feeds, health, ingest, queries, sales
