@@ -7,6 +7,7 @@ from flatledger.functions.dates import month_label, month_number
 from flatledger.functions.numbers import sum_if
 from flatledger.operators.cleaning import storable_records
 from flatledger.operators.ordering import with_previous
+from flatledger.operators.requests import open_requests
 from flatledger.schemas import SALE_KEY
 from flatledger.sources.responses import gate_responses, is_accepted, raw_records, unpack_responses
 from flatledger.sources.scratch import materialize
@@ -44,8 +45,8 @@ def fetch_coverage(districts: DataFrame, responses: DataFrame, trades: DataFrame
 def refetch_diff(responses: DataFrame) -> DataFrame:
     """The sales added, removed and kept between successive runs that fetched a district's month.
 
-    Loads never delete, so this is the only trace that a withdrawn sale leaves. Each sale is listed
-    under its own run and under the following one, and one grouping compares the two.
+    Each sale is listed under its own run and under the following one, and one grouping compares
+    the two.
     """
     needed = responses.select(*_SNAPSHOT, "response_id", "http_status", "body")
     unpacked = materialize(unpack_responses(needed), "items")
@@ -72,3 +73,24 @@ def refetch_diff(responses: DataFrame) -> DataFrame:
         )
     )
     return steps.join(differences, _SNAPSHOT, "left").fillna(0)
+
+
+def withdrawn_sales(responses: DataFrame) -> DataFrame:
+    """The sales that the latest complete fetch of their district and month no longer lists.
+
+    The service drops a cancelled or corrected sale, but loads never delete, so these rows still
+    count in the marts. A fetch that failed or stopped on any page proves nothing and is ignored.
+    """
+    needed = responses.select(*_SNAPSHOT, "page_no", "response_id", "http_status", "body")
+    unpacked = materialize(unpack_responses(needed), "items")
+    calls = unpacked.where(F.isnull("item_no") | (F.col("item_no") == 1))
+    complete = calls.join(open_requests(calls, calls), _SNAPSHOT, "left_anti")
+    checks = complete.groupBy(*_CELL).agg(F.max("run_id").alias("checked_run_id"))
+    return (
+        storable_records(raw_records(unpacked, "run_id", "deal_ymd"))
+        .groupBy(*SALE_KEY, "deal_ymd")
+        .agg(F.max("run_id").alias("last_seen_run_id"))
+        .join(materialize(checks, "checks"), _CELL)
+        .where(F.col("last_seen_run_id") < F.col("checked_run_id"))
+        .select(*SALE_KEY, "deal_ymd", "last_seen_run_id", "checked_run_id")
+    )

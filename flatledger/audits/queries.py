@@ -17,6 +17,11 @@ def refetch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.refetch_diff(read_responses(spark, data_dir))
 
 
+def withdrawn_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sales that the service once delivered and no longer does."""
+    return collection.withdrawn_sales(read_responses(spark, data_dir))
+
+
 def key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse repeated deliveries to the row that a load into an empty table would leave."""
     return loads.key_dedup(read_input(spark, data_dir, "raw_trades"))
@@ -55,6 +60,11 @@ def summary_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.summary_vintages(read_input(spark, data_dir, "apt_trade"))
 
 
+def volume_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the final sales volume of the months whose sales are still coming in."""
+    return timeliness.volume_nowcast(read_input(spark, data_dir, "apt_trade"))
+
+
 def stored_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored rows with missing or implausible values, per district and year."""
     return quality.stored_quality_audit(read_input(spark, data_dir, "apt_trade"))

@@ -89,6 +89,22 @@ SELECT DISTINCT lawd_cd, ym, created_at::DATE AS load_date,
 FROM {SALES} WINDOW known AS (PARTITION BY lawd_cd, ym ORDER BY created_at::DATE)
 """
 
+VOLUME_NOWCAST_SQL = f"""
+WITH aged AS (
+    SELECT lawd_cd, ym, created_at::DATE - date_trunc('month', deal_date)::DATE AS delay,
+        max(created_at::DATE) OVER () - date_trunc('month', deal_date)::DATE AS age
+    FROM {SALES}
+), recent AS (
+    SELECT lawd_cd, ym, age, count(*) AS trade_count FROM aged WHERE age < 365 GROUP BY ALL
+), known AS (
+    SELECT lawd_cd, ym, trade_count, (
+        SELECT avg((delay <= recent.age)::INT) FROM aged WHERE aged.age >= 365 AND delay <= 365
+    ) AS share_known
+    FROM recent
+)
+SELECT *, trade_count / nullif(share_known, 0) AS expected_count FROM known
+"""
+
 STORED_QUALITY_AUDIT_SQL = """
 SELECT lawd_cd, deal_year, count(*) AS stored_rows,
     count(*) FILTER (price <= 0) AS no_price,

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions.dates import lookback_start, month_label, month_number
+from flatledger.functions.numbers import sum_if
 from flatledger.operators.marts import valid_trades
 from flatledger.operators.merge import first_arrivals
 from flatledger.operators.ordering import so_far
 from flatledger.operators.quantiles import value_at, value_positions
+from flatledger.sources.scratch import materialize
 
 LOOKBACKS = (30, 60, 90, 180, 365)
 
@@ -69,3 +71,43 @@ def summary_vintages(trades: DataFrame) -> DataFrame:
             (known / F.sum("added_trades").over(month)).alias("share_known"),
         )
     )
+
+
+def volume_nowcast(trades: DataFrame, settle_days: int = 365) -> DataFrame:
+    """The number of sales that each district's recent months should reach once late ones are in.
+
+    A month is settled ``settle_days`` after its first day. ``share_known`` is how much of the
+    settled months had been loaded when they were as old as this one is at the latest load.
+    """
+    load_date = F.col("created_at").cast("date")
+    arrivals = materialize(
+        valid_trades(trades)
+        .groupBy("lawd_cd", F.trunc("deal_date", "month").alias("start"), load_date.alias("loaded"))
+        .count(),
+        "arrivals",
+    )
+    today = arrivals.agg(F.max("loaded")).scalar()
+    aged = arrivals.withColumn("age", F.datediff(today, "start"))
+    is_settled, delay = F.col("age") >= settle_days, F.datediff("loaded", "start")
+    by_then = F.sum("count").over(so_far(Window.orderBy("age")))
+    in_the_end = F.sum("count").over(Window.partitionBy())
+    # One row per day of age: those at which settled months gained sales, and those asked about.
+    shares = (
+        aged.where(delay <= settle_days)
+        .groupBy(F.when(is_settled, delay).otherwise(F.col("age")).alias("age"))
+        .agg(sum_if(is_settled, "count").alias("count"))
+        .select("age", F.try_divide(by_then, in_the_end).alias("share"))
+    )
+    return (
+        aged.where(~is_settled)
+        .groupBy("lawd_cd", "start", "age")
+        .agg(F.sum("count").alias("trade_count"))
+        .join(shares, "age", "left")
+        .select(
+            "lawd_cd",
+            month_label(month_number("start")).alias("ym"),
+            "trade_count",
+            F.col("share").alias("share_known"),
+            F.try_divide("trade_count", "share").alias("expected_count"),
+        )
+    )

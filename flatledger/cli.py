@@ -103,7 +103,7 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
     """Fetch and load what stopped or failed runs still owe."""
     warehouse, fetch = _warehouse(spark, args), _fetch(spark, args)
     stopped = spark.read.schema(FETCH_RUNS).parquet(args.runs) if args.runs else None
-    logged = _responses(spark, args.responses or warehouse.response_log)
+    logged = _responses(spark, args.responses) if args.responses else warehouse.logged_responses()
     runs.resume(warehouse, _run_name(args), fetch, logged, stopped)
 
 

@@ -1,4 +1,4 @@
-"""Set the appraisals of public auction lots against what like flats really sold for."""
+"""Public auction lots: their appraisals against real prices, and how their minimum bids fall."""
 
 import math
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flatledger.functions.housing import WON_PER_PRICE_UNIT, whole_area
 from flatledger.functions.numbers import or_zero
-from flatledger.functions.text import name_key
+from flatledger.functions.text import name_key, or_blank
 from flatledger.market.sales import market_sales
 from flatledger.operators.trailing import trailing_medians
 from flatledger.sources.scratch import materialize
@@ -57,3 +57,33 @@ def _latest_biddings(lots: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def auction_markdowns(lots: DataFrame) -> DataFrame:
+    """Per district and ``round_no``, the lots offered and those that came up again at the next.
+
+    For the latter, ``next_bid_ratio`` is the mean of the next minimum bid over this one, and
+    ``days_to_next`` the mean wait.
+    """
+    bidding = ["lot_id", "round_no"]
+    offers = lots.select(
+        *bidding,
+        or_blank("lawd_cd").alias("lawd_cd"),
+        "bid_date",
+        F.when(F.col("min_bid_won") > 0, F.col("min_bid_won")).alias("min_bid"),
+    ).distinct()
+    following = offers.select(
+        "lot_id",
+        F.try_subtract("round_no", F.lit(1)).alias("round_no"),
+        F.struct("bid_date", "min_bid").alias("next"),
+    )
+    return (
+        offers.join(following, bidding, "left")
+        .groupBy("lawd_cd", "round_no")
+        .agg(
+            F.count("*").alias("lot_count"),
+            F.count("next").alias("relisted_count"),
+            F.avg(F.col("next.min_bid") / F.col("min_bid")).alias("next_bid_ratio"),
+            F.avg(F.datediff("next.bid_date", "bid_date")).alias("days_to_next"),
+        )
+    )

@@ -4,7 +4,9 @@ The gap between a flat's price and its lease deposit is what a buyer must put up
 the tenant's deposit is at risk.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.functions.dates import month_label, month_number
@@ -24,6 +26,7 @@ def clean_leases(raw_leases: DataFrame) -> DataFrame:
         "lease_id",
         "lawd_cd",
         or_blank("apt_name").alias("apt_name"),
+        lenient_int(F.col("floor")).alias("floor"),
         computed_once(
             lenient_double(F.col("area")).alias("area"),
             raw_deal_date().alias("deal_date"),
@@ -32,26 +35,31 @@ def clean_leases(raw_leases: DataFrame) -> DataFrame:
         ),
     )
     usable = typed.where(F.isnotnull("deal_date") & (F.col("area") > 0))
-    return usable.withColumn("area_m2", whole_area()).distinct()
+    return usable.withColumn("area_m2", whole_area()).drop("area").distinct()
+
 
+def is_deposit_only() -> Column:
+    """Whether a clean lease has a deposit and no monthly rent."""
+    return (F.col("deposit") > 0) & (F.col("monthly_rent") == 0)
 
-def with_latest_sale(leases: DataFrame, trades: DataFrame) -> DataFrame:
-    """Add ``sale_date`` and ``sale_price`` of the last sale of a like flat up to the lease's date."""
+
+def _with_latest_sale(leases: DataFrame, trades: DataFrame, alike: Sequence[str]) -> DataFrame:
+    """Add ``sale_date`` and ``sale_price`` of the last sale ``alike`` up to each lease's date."""
     matched = with_latest_high(
-        materialize(leases, "leases"), named_sales(trades), FLAT_TYPE, "deal_date", "price"
+        materialize(leases, "leases"), named_sales(trades), alike, "deal_date", "price"
     )
     sale = {"sale_date": F.col("latest.deal_date"), "sale_price": F.col("latest.price")}
-    return matched.withColumns(sale).drop("latest")
+    return matched.withColumns(sale).withColumnRenamed("deal_date", "lease_date")
 
 
 def lease_gap(raw_leases: DataFrame, trades: DataFrame) -> DataFrame:
     """Each deposit-only lease with its gap and ratio to the latest sale price of a like flat."""
     deposit, sale_price = F.col("deposit"), F.col("sale_price")
-    deposit_only = clean_leases(raw_leases).where((deposit > 0) & (F.col("monthly_rent") == 0))
-    return with_latest_sale(deposit_only, trades).select(
+    leases = clean_leases(raw_leases).where(is_deposit_only())
+    return _with_latest_sale(leases, trades, FLAT_TYPE).select(
         "lease_id",
         "lawd_cd",
-        F.col("deal_date").alias("lease_date"),
+        "lease_date",
         deposit,
         "sale_date",
         sale_price,
@@ -60,6 +68,22 @@ def lease_gap(raw_leases: DataFrame, trades: DataFrame) -> DataFrame:
     )
 
 
+def gap_purchases(raw_leases: DataFrame, trades: DataFrame, days: int = 90) -> DataFrame:
+    """The deposit-only leases signed within ``days`` days of a sale of what looks like that flat.
+
+    The tenant's deposit then pays for the flat, and the buyer puts up only ``own_money``. A flat is
+    told by its complex, size and floor, so leases on an unknown floor are left out.
+    """
+    flat = (*FLAT_TYPE, "floor")
+    leases = clean_leases(raw_leases).where(is_deposit_only() & (F.col("floor") != 0))
+    return (
+        _with_latest_sale(leases, trades, flat)
+        .where(F.datediff("lease_date", "sale_date") <= days)
+        .select("lease_id", *flat, "sale_date", "sale_price", "lease_date", "deposit")
+        .withColumn("own_money", F.col("sale_price") - F.col("deposit"))
+    )
+
+
 def lease_ratio_trend(gaps: DataFrame) -> DataFrame:
     """From :func:`lease_gap`: each district's monthly medians, and the leases without any gap."""
     group = ["lawd_cd", "month"]

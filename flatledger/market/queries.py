@@ -9,6 +9,7 @@ from flatledger.market import (
     complexes,
     composition,
     correlation,
+    deposits,
     distribution,
     leases,
     trends,
@@ -142,7 +143,28 @@ def lease_ratio_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return leases.lease_ratio_trend(lease_gap(spark, data_dir))
 
 
+def gap_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the flats let for a deposit soon after their sale, with the buyer's own money."""
+    raw_leases, trades = read_inputs(spark, data_dir, "raw_leases", "apt_trade")
+    return leases.gap_purchases(raw_leases, trades)
+
+
+def deposit_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where ending leases owe more deposit than a new tenant would bring."""
+    return deposits.deposit_shortfall(read_input(spark, data_dir, "raw_leases"))
+
+
+def rent_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the yearly rate at which each district's tenants trade deposit for monthly rent."""
+    return deposits.rent_conversion_rate(read_input(spark, data_dir, "raw_leases"))
+
+
 def auction_appraisal_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each auction lot's appraisal and minimum bid against recent prices of like flats."""
     lots, trades = read_inputs(spark, data_dir, "auction_lots", "apt_trade")
     return auctions.auction_appraisal_ratio(lots, trades)
+
+
+def auction_markdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many auction lots come up again after each bidding, and how much cheaper."""
+    return auctions.auction_markdowns(read_input(spark, data_dir, "auction_lots"))

@@ -242,18 +242,21 @@ LEFT JOIN (FROM {SALES} WHERE dong <> '') other
 GROUP BY 1, 2, 3, 4, 5, 6
 """
 
+_LEASES = f"""(
+    SELECT DISTINCT lease_id, lawd_cd, apt_name, floor({as_double("area")})::BIGINT AS area_m2,
+        {as_int("floor")} AS floor, {RAW_DATE} AS lease_date, {as_int("deposit")} AS deposit,
+        {as_int("monthly_rent")} AS monthly_rent
+    FROM raw_leases WHERE {as_double("area")} > 0 AND lease_date IS NOT NULL
+)"""
+
+_DEPOSIT_ONLY_LEASES = f"(FROM {_LEASES} WHERE deposit > 0 AND monthly_rent = 0)"
+
 LEASE_GAP_SQL = f"""
-WITH leases AS (
-    SELECT DISTINCT lease_id, lawd_cd, apt_name, {RAW_DATE} AS lease_date,
-        {as_int("deposit")} AS deposit, floor({as_double("area")})::BIGINT AS area_m2
-    FROM raw_leases WHERE {as_double("area")} > 0 AND {as_int("monthly_rent")} = 0
-)
 SELECT lease_id, leases.lawd_cd, lease_date, deposit, deal_date AS sale_date, price AS sale_price,
     price - deposit AS gap, deposit / price AS deposit_ratio
-FROM leases LEFT JOIN {NAMED_SALES} sale
+FROM {_DEPOSIT_ONLY_LEASES} leases LEFT JOIN {NAMED_SALES} sale
     ON sale.lawd_cd = leases.lawd_cd AND sale.apt_name = leases.apt_name
     AND sale.area_m2 = leases.area_m2 AND deal_date <= lease_date
-WHERE lease_date IS NOT NULL AND deposit > 0
 QUALIFY row_number() OVER (PARTITION BY lease_id ORDER BY deal_date DESC, price DESC) = 1
 """
 
@@ -263,3 +266,50 @@ SELECT lawd_cd, strftime(lease_date, '%Y-%m') AS ym, count(*) AS lease_count,
     median(deposit_ratio) AS median_ratio, count(*) FILTER (gap <= 0) AS no_gap_count
 FROM ({LEASE_GAP_SQL}) GROUP BY ALL
 """
+
+GAP_PURCHASES_SQL = f"""
+SELECT lease_id, lawd_cd, apt_name, area_m2, floor, deal_date AS sale_date, price AS sale_price,
+    lease_date, deposit, price - deposit AS own_money
+FROM {_DEPOSIT_ONLY_LEASES} JOIN {NAMED_SALES} USING (lawd_cd, apt_name, area_m2, floor)
+WHERE floor <> 0 AND lease_date - deal_date BETWEEN 0 AND 90
+QUALIFY row_number() OVER (PARTITION BY lease_id ORDER BY deal_date DESC, price DESC) = 1
+"""
+
+_GOING_DEPOSIT = f"""(
+    SELECT first(other.deposit ORDER BY other.lease_date DESC, other.deposit DESC)
+    FROM {_DEPOSIT_ONLY_LEASES} other
+    WHERE other.lawd_cd = own.lawd_cd AND other.apt_name = own.apt_name AND other.apt_name <> ''
+        AND other.area_m2 = own.area_m2 AND own.asked_date - other.lease_date BETWEEN 0 AND 180
+)"""
+
+DEPOSIT_SHORTFALL_SQL = f"""
+WITH own AS (
+    SELECT *, (lease_date + INTERVAL 24 MONTH)::DATE AS asked_date FROM {_DEPOSIT_ONLY_LEASES}
+    QUALIFY asked_date <= max(lease_date) OVER ()
+)
+SELECT lawd_cd, strftime(asked_date, '%Y-%m') AS ym, count(*) AS ended_count,
+    count(shortfall) AS priced_count, count(*) FILTER (shortfall > 0) AS short_count,
+    sum(greatest(shortfall, 0))::BIGINT AS total_shortfall
+FROM (SELECT *, deposit - {_GOING_DEPOSIT} AS shortfall FROM own) GROUP BY ALL
+"""
+
+RENT_CONVERSION_RATE_SQL = f"""
+WITH own AS (
+    SELECT *, lease_date AS asked_date FROM {_LEASES} WHERE monthly_rent > 0 AND deposit >= 0
+)
+SELECT lawd_cd, year(lease_date)::INT AS deal_year,
+    median(12e0 * monthly_rent / spared) AS median_rate, count(*) AS lease_count
+FROM (SELECT *, {_GOING_DEPOSIT} - deposit AS spared FROM own) WHERE spared > 0 GROUP BY ALL
+"""
+
+AUCTION_MARKDOWNS_SQL = """
+WITH offers AS (SELECT DISTINCT * FROM auction_lots)
+SELECT coalesce(own.lawd_cd, '') AS lawd_cd, own.round_no, count(*) AS lot_count,
+    count(later.lot_id) AS relisted_count,
+    avg(later.min_bid_won / own.min_bid_won)
+        FILTER (own.min_bid_won > 0 AND later.min_bid_won > 0) AS next_bid_ratio,
+    avg(later.bid_date - own.bid_date) AS days_to_next
+FROM offers own
+LEFT JOIN offers later ON later.lot_id = own.lot_id AND later.round_no = own.round_no + 1
+GROUP BY ALL
+"""

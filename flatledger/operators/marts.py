@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flatledger.functions import housing
 from flatledger.functions.numbers import round_half_up
-from flatledger.operators.ordering import dense_rank_descending, value_ranks
+from flatledger.operators.ordering import dense_rank_descending, highest_values
 from flatledger.sources.scratch import materialize
 
 SUMMARY_KEY = ("deal_year", "deal_month", "sgg_nm")
@@ -82,14 +82,9 @@ def monthly_summary(detail: DataFrame, *further_measures: Column) -> DataFrame:
     )
 
 
-def rank_by_price(sales: DataFrame) -> DataFrame:
-    """Add ``rank_in_sgg``, the dense rank of the unrounded price within the district."""
-    return dense_rank_descending(sales, "sgg_nm", "price", "rank_in_sgg")
-
-
 def price_rank(detail: DataFrame) -> DataFrame:
     """The rank mart: every sale ranked by price within its district, over all time."""
-    return rank_by_price(detail).select(*RANK_MART)
+    return dense_rank_descending(detail, "sgg_nm", "price", "rank_in_sgg").select(*RANK_MART)
 
 
 def ordered_summary(summary: DataFrame) -> DataFrame:
@@ -97,19 +92,18 @@ def ordered_summary(summary: DataFrame) -> DataFrame:
     return summary.orderBy(*SUMMARY_KEY)
 
 
-def at_top_prices(sales: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
-    """The sales at each district's ``ranks`` highest prices, ties included, with ``rank_in_sgg``.
-
-    The few prices are written first, so that Spark knows their size and never shuffles the sales.
-    """
-    prices = value_ranks(sales, "sgg_nm", "price", "rank_in_sgg")
-    highest = materialize(prices.where(F.col("rank_in_sgg") <= ranks), "prices")
-    return sales.join(highest, ["sgg_nm", "price"])
+def top_prices(sales: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
+    """Each district's ``ranks`` highest prices, with their ``rank_in_sgg``."""
+    return highest_values(sales, "sgg_nm", "price", "rank_in_sgg", ranks)
 
 
 def top_per_region(detail: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
-    """The report of the sales :func:`at_top_prices`, by district and rank."""
-    top = at_top_prices(detail, ranks).select(
+    """The sales at the :func:`top_prices`, ties included, by district and rank.
+
+    The few prices are written first, so that Spark knows their size and never shuffles the sales.
+    """
+    prices = materialize(top_prices(detail, ranks), "prices")
+    top = detail.join(prices, ["sgg_nm", "price"]).select(
         "sgg_nm", "apt_name", "area_pyeong", "price_eok", "deal_date", "rank_in_sgg"
     )
     # A sort samples its input first; the shuffle keeps that from scanning all sales once more.

@@ -16,18 +16,32 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def value_ranks(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Each group's distinct values of a whole-number column, ranked from the highest.
+def highest_values(rows: DataFrame, group: str, value: str, name: str, count: int) -> DataFrame:
+    """Each group's ``count`` highest distinct values with their rank.
 
-    How many there are to sort is set by the range of the values, not by the number of rows.
+    Spark applies the limit before the shuffle too, so a task sends on ``count`` rows per group.
     """
     rank = F.dense_rank().over(Window.partitionBy(group).orderBy(F.desc(value)))
-    return rows.select(group, value).distinct().withColumn(name, rank.cast("long"))
+    ranked = rows.select(group, value).distinct().withColumn(name, rank.cast("long"))
+    return ranked.where(F.col(name) <= count)
 
 
 def dense_rank_descending(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Add each row's rank from :func:`value_ranks`. Plans that do not use it drop the join."""
-    return rows.join(value_ranks(rows, group, value, name), [group, value], "left")
+    """Add the dense rank of a whole-number ``value`` within its group, from the highest.
+
+    The values that occur are noted as one bit each, in blocks of 64, and only the blocks are sorted.
+    A rank is the number of bits set from the row's own upward. Plans that do not use the rank drop
+    the join.
+    """
+    blocked = rows.withColumn("_block", F.shiftright(value, 6))
+    size, from_top = F.bit_count("_bits"), Window.partitionBy(group).orderBy(F.desc("_block"))
+    blocks = (
+        blocked.groupBy(group, "_block")
+        .agg(F.expr(f"bit_or(1L << ({value} & 63))").alias("_bits"))
+        .withColumn("_above", F.sum(size).over(so_far(from_top)) - size)
+    )
+    rank = F.expr(f"_above + bit_count(_bits >>> ({value} & 63))")
+    return blocked.join(blocks, [group, "_block"], "left").select(*rows.columns, rank.alias(name))
 
 
 def _with_range_offsets(ranged: DataFrame, amount: Column, *further: Column) -> DataFrame:

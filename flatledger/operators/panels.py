@@ -20,9 +20,9 @@ _TOP_COLUMNS = ("sgg_nm", "apt_name", "area_pyeong", "price_eok", "deal_date")
 _LIST_COLUMNS = ("deal_date", "sgg_nm", "dong", "apt_name", "area_pyeong", "floor", "price_eok")
 
 
-def distinct_regions(detail: DataFrame) -> DataFrame:
+def distinct_regions(mart: DataFrame) -> DataFrame:
     """The district names that the filter offers."""
-    return detail.select("sgg_nm").distinct()
+    return mart.select("sgg_nm").distinct()
 
 
 def in_regions(mart: DataFrame, names: Sequence[str] | None) -> DataFrame:

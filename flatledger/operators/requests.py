@@ -12,7 +12,7 @@ from flatledger.functions.dates import (
 )
 from flatledger.schemas import REQUEST_KEY
 from flatledger.sources.paging import PAGE_SIZE
-from flatledger.sources.responses import gate_responses, is_accepted
+from flatledger.sources.responses import is_accepted
 
 BACKFILL = "backfill"
 SCHEDULED = "scheduled"
@@ -66,28 +66,24 @@ def unusable_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def open_requests(
-    requests: DataFrame, responses: DataFrame, page_size: int = PAGE_SIZE
-) -> DataFrame:
-    """The requests that the logged responses leave unfinished, with the page to go on from.
+def open_requests(requests: DataFrame, calls: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The requests that their gated ``calls`` leave unfinished, with the page to go on from.
 
     Every request calls for page 1 and every full page for the next. Among the pages called for, the
     first that is not full decides: the request is finished if that page was accepted.
     """
-    page = F.col("page_no")
-    logged = responses.where(page >= 1).join(requests, list(REQUEST_KEY), "left_semi")
-    gated = gate_responses(logged.select(*REQUEST_KEY, "page_no", "response_id", "http_status", "body"))
-    is_full = F.col("item_count") >= page_size
+    page, is_full = F.col("page_no"), F.col("item_count") >= page_size
     call = F.struct("response_id", "status", is_accepted().alias("done"), is_full.alias("full"))
-    mentions = gated.select(
-        *REQUEST_KEY,
-        call.alias("call"),
-        F.posexplode(F.array(page, F.when(is_full, F.try_add(page, F.lit(1))))).alias("ahead", "page"),
-    ).select(*REQUEST_KEY, "page", F.when(F.col("ahead") == 0, F.col("call")).alias("call"))
+    own_and_next = F.array_compact(F.array(page, F.when(is_full, F.try_add(page, F.lit(1)))))
+    mentions = (
+        calls.where(page >= 1)
+        .select("*", F.posexplode(own_and_next).alias("ahead", "next_page"))
+        .select(*REQUEST_KEY, "next_page", F.when(F.col("ahead") == 0, call).alias("call"))
+    )
+    first_pages = requests.select(*REQUEST_KEY, F.lit(1).alias("next_page"))
     pages = (
-        mentions.where(F.isnotnull("page"))
-        .unionByName(requests.select(*REQUEST_KEY, F.lit(1).alias("page")), True)
-        .groupBy(*REQUEST_KEY, F.col("page").alias("next_page"))
+        mentions.unionByName(first_pages, allowMissingColumns=True)
+        .groupBy(*REQUEST_KEY, "next_page")
         .agg(
             F.count("call").alias("calls_made"),
             F.coalesce(F.max("call")["status"], F.lit("not_requested")).alias("last_status"),

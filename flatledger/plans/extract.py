@@ -17,7 +17,12 @@ from flatledger.plans.warehouse import Warehouse
 from flatledger.runtime import concurrently
 from flatledger.schemas import REQUEST_KEY, RESPONSES
 from flatledger.sources.paging import Endpoint, ScanPolicy
-from flatledger.sources.responses import raw_records, refused_responses, unpack_responses
+from flatledger.sources.responses import (
+    gate_responses,
+    raw_records,
+    refused_responses,
+    unpack_responses,
+)
 from flatledger.sources.scratch import materialize
 from flatledger.sources.service import distinct_requests, scan_live
 from flatledger.sources.tables import empty_frame
@@ -80,7 +85,8 @@ def plan_requests(
 def plan_resume(warehouse: Warehouse, run: str, runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Write the requests that ``runs`` still owe, as a list that any :data:`Fetch` can start from."""
     requests = materialize(request_grid(runs), "requests")
-    return warehouse.save(f"staging/{run}/requests", open_requests(requests, responses))
+    calls = gate_responses(from_log(responses)(requests))
+    return warehouse.save(f"staging/{run}/requests", open_requests(requests, calls))
 
 
 def extract_records(warehouse: Warehouse, run: str, responses: DataFrame) -> DataFrame:

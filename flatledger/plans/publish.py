@@ -10,6 +10,7 @@ from flatledger.operators import marts, panels
 from flatledger.plans.views import DETAIL_VIEW, RANK_VIEW, SUMMARY_VIEW
 from flatledger.plans.warehouse import Warehouse
 from flatledger.runtime import concurrently
+from flatledger.sources.scratch import materialize
 
 
 def _save_all(
@@ -59,12 +60,25 @@ def publish_dashboard(warehouse: Warehouse, choices: DataFrame) -> dict[str, Dat
     """Write the cards, charts and lists of every district filter. The sales are only read."""
     warehouse.publish_views()
     detail, summary, ranked = map(warehouse.spark.table, (DETAIL_VIEW, SUMMARY_VIEW, RANK_VIEW))
-    return _save_all(
-        warehouse,
-        "dashboard",
-        recent_trades=lambda: panels.recent_trades_by_choice(detail, choices),
-        cards=lambda: panels.headline_cards(detail, choices),
-        volume_trend=lambda: panels.volume_trend(summary, choices),
-        unit_price_trend=lambda: panels.unit_price_trend(summary, choices),
-        top_overall=lambda: panels.top_overall(ranked, choices),
-    )
+
+    def save_lists() -> dict[str, DataFrame]:
+        return _save_all(
+            warehouse,
+            "dashboard",
+            recent_trades=lambda: panels.recent_trades_by_choice(detail, choices),
+            cards=lambda: panels.headline_cards(detail, choices),
+            top_overall=lambda: panels.top_overall(ranked, choices),
+        )
+
+    def save_charts() -> dict[str, DataFrame]:
+        months = materialize(summary, "summary")
+        return _save_all(
+            warehouse,
+            "dashboard",
+            regions=lambda: panels.distinct_regions(months),
+            volume_trend=lambda: panels.volume_trend(months, choices),
+            unit_price_trend=lambda: panels.unit_price_trend(months, choices),
+        )
+
+    charts, lists = concurrently(warehouse.spark, save_charts, save_lists)
+    return charts | lists

@@ -25,10 +25,11 @@ from flatledger.operators.layout import (
 )
 from flatledger.operators.merge import collapse_deliveries, merge_sales
 from flatledger.plans.views import publish_to_catalog, publish_to_session
-from flatledger.schemas import MONTH_PARTITION, SALE_KEY
-from flatledger.sources.inputs import input_path, warehouse_table
+from flatledger.schemas import MONTH_PARTITION, RESPONSES, SALE_KEY
+from flatledger.sources.filesystem import glob
+from flatledger.sources.inputs import input_path, read_responses, warehouse_table
 from flatledger.sources.scratch import scratch_folder
-from flatledger.sources.tables import Table, store
+from flatledger.sources.tables import Table, empty_frame, store
 
 log = logging.getLogger(__name__)
 
@@ -96,6 +97,12 @@ class Warehouse:
         """The sales as they are stored now. Later loads do not affect the returned frame."""
         return self._stored(self.sales_table)
 
+    def logged_responses(self) -> DataFrame:
+        """The calls in the response log, which does not exist until the first answers land."""
+        if not glob(self.spark, self.response_log):
+            return empty_frame(self.spark, RESPONSES)
+        return read_responses(self.spark, self.root)
+
     def create_sales_table(self) -> None:
         """Create the sales table from the history, whose key is checked first, unless it exists."""
         if self.sales_table.exists():

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from flatledger.operators.cleaning import rejected_records
 from flatledger.plans.warehouse import Warehouse
-from flatledger.runtime import concurrently
+from flatledger.runtime import concurrently, persisted
 from flatledger.sources.inputs import spread
 from flatledger.sources.responses import raw_records, refused_responses, unpack_responses
 from flatledger.streaming.control import LiveResult, start
@@ -23,8 +23,7 @@ def ingest_responses(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         run = f"stream-{batch_id}"
-        unpacked = unpack_responses(spread(batch, "response_id")).persist()
-        try:
+        with persisted(unpack_responses(spread(batch, "response_id"))) as unpacked:
             records = raw_records(unpacked, "fetched_at")
             concurrently(
                 warehouse.spark,
@@ -32,8 +31,6 @@ def ingest_responses(
                 lambda: warehouse.quarantine(run, "responses", refused_responses(unpacked)),
                 lambda: warehouse.quarantine(run, "records", rejected_records(records)),
             )
-        finally:
-            unpacked.unpersist()
 
     warehouse.publish_views()
     writer = responses.writeStream.foreachBatch(load)

@@ -9,8 +9,8 @@ from flatledger.market.sales import FLAT_TYPE, named_sales
 from flatledger.operators import marts
 from flatledger.operators.cleaning import storable_records
 from flatledger.operators.merge import new_sales
+from flatledger.runtime import persisted
 from flatledger.schemas import DOUBLE, INT, LONG, SALE_KEY, SALES, TEXT, struct_of
-from flatledger.sources.inputs import spread
 from flatledger.sources.tables import Table
 from flatledger.streaming.combine import combine_copies
 from flatledger.streaming.control import LiveResult, keep_current, start
@@ -20,20 +20,10 @@ _TOP_SALES = StructType([*_KEY_FIELDS, *struct_of(sgg_nm=TEXT, rank_in_sgg=LONG)
 _ALERTS = StructType([*_KEY_FIELDS, *struct_of(stored_high=INT, price_ratio=DOUBLE)])
 
 
-def _key_texts(raw: DataFrame) -> DataFrame:
-    """The raw columns behind the key. Spark does not prune columns across ``foreachBatch``."""
-    texts = [name for name in SALE_KEY if name != "deal_date"]
-    return raw.select("src_seq", *texts, "deal_year", "deal_month", "deal_day")
-
-
 def _valid_keys(raw: DataFrame) -> DataFrame:
     return marts.valid_trades(storable_records(raw)).select(*SALE_KEY)
 
 
-def _distinct_sales(batch: DataFrame) -> DataFrame:
-    return _valid_keys(spread(batch, "src_seq")).distinct()
-
-
 def live_monthly_summary(raw: DataFrame, folder: str, interval: str | None = None) -> LiveResult:
     """Keep the monthly district summary of a stream of raw records in ``folder``."""
     month = {
@@ -52,16 +42,13 @@ def live_top_per_region(raw: DataFrame, folder: str, interval: str | None = None
     """
     table = Table(raw.sparkSession, f"{folder}/result", _TOP_SALES)
 
-    def challenge(batch: DataFrame, _: int) -> None:
-        arrived = _distinct_sales(batch).persist()
-        try:
+    def challenge(arrived: DataFrame, _: int) -> None:
+        with persisted(arrived):
             field = marts.with_measures(arrived.unionByName(table.read().select(*SALE_KEY)))
-            top = marts.rank_by_price(field).where(F.col("rank_in_sgg") <= marts.TOP_RANKS)
+            top = field.join(marts.top_prices(field), ["sgg_nm", "price"])
             table.write(top.select(_TOP_SALES.names).distinct())
-        finally:
-            arrived.unpersist()
 
-    writer = _key_texts(raw).writeStream.foreachBatch(challenge)
+    writer = _valid_keys(raw).writeStream.foreachBatch(challenge)
     return LiveResult(start(raw.sparkSession, writer, folder, interval), table.read)
 
 
@@ -80,9 +67,9 @@ def live_record_alerts(
         highs.write(stored)
     alerts = Table(spark, f"{folder}/result", _ALERTS, partition="micro_batch")
 
-    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+    def raise_alerts(arrived: DataFrame, batch_id: int) -> None:
         records = (
-            named_sales(_distinct_sales(batch))
+            named_sales(arrived)
             .join(highs.read(), list(FLAT_TYPE))
             .where(F.col("price") > F.col("stored_high"))
             .select(*SALE_KEY, "stored_high")
@@ -93,5 +80,5 @@ def live_record_alerts(
         )
         alerts.write(fresh)
 
-    writer = _key_texts(raw).writeStream.foreachBatch(raise_alerts)
+    writer = _valid_keys(raw).writeStream.foreachBatch(raise_alerts)
     return LiveResult(start(spark, writer, folder, interval), alerts.read)

@@ -243,6 +243,19 @@ def test_a_live_backfill_survives_failures_and_is_resumed(spark, warehouse):
     assert spark.read.schema(RESPONSES).parquet(log_path).count() == 2 + 6 + 2
 
 
+def test_a_backfill_that_stopped_before_its_first_answer_is_resumed(warehouse):
+    def stop(requests):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        runs.backfill(warehouse, stop, ["11110"], "202601", "202601")
+    service = fake_service.endpoint(fake_service.healthy)
+    fetch = extract.from_service(service, warehouse.response_log, NO_WAITS)
+    for _ in range(2):
+        resumed = runs.resume(warehouse, "resume", fetch, warehouse.logged_responses())
+        assert (resumed.stored_rows, warehouse.logged_responses().count()) == (5, 1)
+
+
 def test_a_backfill_of_nothing_is_no_error_but_a_malformed_bound_is(spark, warehouse):
     fetch = extract.from_archive(frame(spark, "api_responses", [response(1, [item_xml()])]))
     assert runs.backfill(warehouse, fetch, ["11110"], "202602", "202601")["top_per_region"].isEmpty()

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from flatledger.market.clipping import clip
 from flatledger.operators.components import connected_components
 from flatledger.operators.layout import MonthLayout, sales_per_month
-from flatledger.operators.ordering import number_rows, running_total, with_previous
+from flatledger.operators.ordering import (
+    dense_rank_descending,
+    number_rows,
+    running_total,
+    with_previous,
+)
 from flatledger.operators.quantiles import continuous_median
 from flatledger.operators.trailing import trailing_medians
 from flatledger.operators.versions import value_versions
@@ -25,6 +30,17 @@ from tests.support import frame, rows, settings, stored_sale, tuples
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def test_dense_ranks_within_and_across_blocks_of_values(spark):
+    values = [*range(-70, 200), 63, 64, 64, 5000, -(2**31), 2**31 - 1]
+    pairs = [("a", value) for value in values] + [("b", 63), ("b", 0)]
+    table = spark.createDataFrame(pairs, "name string, value int")
+    found = tuples(dense_rank_descending(table, "name", "value", "rank"), "name", "value", "rank")
+    assert sorted(found) == sorted(
+        (name, value, len({other for own, other in pairs if own == name and other >= value}))
+        for name, value in pairs
+    )
+
+
 def test_number_rows_continues_across_ranges(spark):
     values = spark.range(5000).select((F.col("id") * F.col("id") % 701).alias("value"))
     with settings(spark, KEEP_PARTITIONS):

@@ -68,6 +68,7 @@ CASES = [
     (audits.reporting_lag, audits_sql.REPORTING_LAG_SQL),
     (audits.lookback_misses, audits_sql.LOOKBACK_MISSES_SQL),
     (audits.summary_vintages, audits_sql.SUMMARY_VINTAGES_SQL),
+    (audits.volume_nowcast, audits_sql.VOLUME_NOWCAST_SQL),
     (audits.stored_quality_audit, audits_sql.STORED_QUALITY_AUDIT_SQL),
     (audits.price_correction_candidates, audits_sql.PRICE_CORRECTION_CANDIDATES_SQL),
     (audits.complex_identity_clusters, audits_sql.COMPLEX_IDENTITY_CLUSTERS_SQL),
@@ -92,6 +93,10 @@ CASES = [
     (market.comparable_sales, market_sql.COMPARABLE_SALES_SQL),
     (market.lease_gap, market_sql.LEASE_GAP_SQL),
     (market.lease_ratio_trend, market_sql.LEASE_RATIO_TREND_SQL),
+    (market.gap_purchases, market_sql.GAP_PURCHASES_SQL),
+    (market.deposit_shortfall, market_sql.DEPOSIT_SHORTFALL_SQL),
+    (market.rent_conversion_rate, market_sql.RENT_CONVERSION_RATE_SQL),
+    (market.auction_markdowns, market_sql.AUCTION_MARKDOWNS_SQL),
     (streams.stream_monthly_summary, streams_sql.ARRIVED_MONTHLY_SUMMARY_SQL),
     (streams.stream_top_per_region, streams_sql.ARRIVED_TOP_PER_REGION_SQL),
     (streams.stream_record_alerts, streams_sql.RECORD_ALERTS_SQL),
@@ -103,6 +108,7 @@ CASES = [
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 def test_query_matches_sql(spark, data_dir, query, sql):
     result, expected = query(spark, data_dir).toArrow(), run_sql(data_dir, sql)
+    assert expected.num_rows > 0
     assert result.schema.names == expected.schema.names
     assert result.schema.types == expected.schema.types
     assert_same_rows(result, expected)

@@ -8,7 +8,7 @@ import pytest
 
 from flatledger.audits import queries as audits
 from flatledger.plans import queries as jobs
-from flatledger.schemas import REQUEST_KEY
+from flatledger.schemas import REQUEST_KEY, SALE_KEY
 from flatledger.steps import queries as steps
 from flatledger.streaming import queries as streams
 from tests import by_hand
@@ -167,6 +167,32 @@ def test_refetch_diff(spark, data_dir, responses):
     assert_same_rows(audits.refetch_diff(spark, data_dir), expected)
 
 
+def test_withdrawn_sales(spark, data_dir, responses):
+    def is_complete(calls):
+        for page_no in count(1):
+            sizes = [call["item_count"] for call in calls if call["page_no"] == page_no]
+            if max(sizes, default=0) < 1000:
+                return bool(sizes)
+
+    accepted = [response for response in responses if response["status"] == "accepted"]
+    expected = []
+    for (_, deal_ymd), calls in grouped(accepted, "lawd_cd", "deal_ymd").items():
+        complete = [run for (run,), own in grouped(calls, "run_id").items() if is_complete(own)]
+        last_seen = {
+            by_hand.key_of(by_hand.clean(record)): call["run_id"]
+            for call in sorted(calls, key=itemgetter("run_id"))
+            for record in call["records"]
+        }
+        expected += [
+            dict(zip(SALE_KEY, key), deal_ymd=deal_ymd)
+            | {"last_seen_run_id": run_id, "checked_run_id": max(complete)}
+            for key, run_id in last_seen.items()
+            if None not in key and complete and run_id < max(complete)
+        ]
+    assert expected
+    assert_same_rows(audits.withdrawn_sales(spark, data_dir), expected)
+
+
 def test_stream_response_ingest(spark, data_dir, responses):
     ledger = Ledger()
     for response in responses:
