@@ -15,14 +15,14 @@ _ATTRIBUTES = ("req_gbn", "estate_agent_sgg_nm")
 
 
 def key_dedup(raw: DataFrame) -> DataFrame:
-    """One row per delivered sale: its first description, its last attributes, and how often it came."""
+    """One row per delivered sale: its first description, last attributes and ``deliveries``."""
     return collapse_deliveries(raw).select(
         *SALE_KEY, "build_year", "dong", *_ATTRIBUTES, "created_at", "deliveries"
     )
 
 
 def upsert_change_feed(raw: DataFrame, trades: DataFrame) -> DataFrame:
-    """Whether a load would insert, update or leave each delivered sale, and what it would change."""
+    """Whether a load would insert, update or leave each delivered sale, and what would change."""
     is_stored = F.isnotnull("old.present")
     differing = (
         F.when(is_stored & ~F.equal_null(f"old.{name}", f"new.{name}"), name)

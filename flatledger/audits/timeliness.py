@@ -49,7 +49,7 @@ def lookback_misses(
 
 
 def summary_vintages(trades: DataFrame) -> DataFrame:
-    """Each district's monthly count and mean price as they stood after every day that added sales."""
+    """Each district's monthly count and mean price as of every day that added sales."""
     month = Window.partitionBy("lawd_cd", "month")
     until_then = so_far(month.orderBy("load_date"))
     known = F.sum("added_trades").over(until_then)

@@ -48,7 +48,7 @@ def year_month_label(year: Column, month: Column) -> Column:
 
 
 def month_range(first: Column, last: Column) -> Column:
-    """The month numbers from ``first`` to ``last``; none if a bound is null or they are reversed."""
+    """The month numbers from ``first`` to ``last``; none for a null bound or reversed ones."""
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
 
 

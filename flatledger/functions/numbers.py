@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal number. Spark's cast alone would also read "12F", "NaN" and "0x1p3".
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
-# Nearly all integers are written like this, and are read much faster without a detour through a double.
+# Nearly all integers are written like this, and a direct cast reads them fastest.
 _SHORT_INTEGER = r"\A\d{1,9}\z"
 
 

@@ -16,7 +16,8 @@ MAX_DEVIATIONS = 3
 
 _GROUP = ["lawd_cd", "deal_year"]
 _RESULT = (
-    "lawd_cd string, deal_year int, trade_count long, kept_count long, rounds int, unit_price double"
+    "lawd_cd string, deal_year int, "
+    "trade_count long, kept_count long, rounds int, unit_price double"
 )
 
 

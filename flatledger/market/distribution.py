@@ -42,11 +42,12 @@ def approx_price_quantiles(trades: DataFrame, rank_error: float = 0.0005) -> Dat
     Each is a price that was paid, off in rank by at most ``rank_error`` of the group's sales.
     """
     fractions = [percent / 100 for percent in PERCENTS]
+    level = F.when(F.grouping("lawd_cd") == 1, "nation").otherwise("district")
     groups = (
         market_sales(trades)
         .groupingSets([["deal_year", "lawd_cd"], ["deal_year"]], "deal_year", "lawd_cd")
         .agg(
-            F.when(F.grouping("lawd_cd") == 1, "nation").otherwise("district").alias("region_level"),
+            level.alias("region_level"),
             F.count("*").alias("trade_count"),
             F.percentile_approx("price", fractions, int(1 / rank_error)).alias("price"),
         )
@@ -64,7 +65,7 @@ def approx_price_quantiles(trades: DataFrame, rank_error: float = 0.0005) -> Dat
 
 
 def price_outliers(trades: DataFrame, min_sales: int = 5, max_mads: float = 5.0) -> DataFrame:
-    """Likely typos and off-market deals: sales far from their complex's median unit price that year.
+    """Likely typos and off-market deals: sales far from their complex's yearly median unit price.
 
     Distance is measured in ``mad``, the median absolute deviation, which outliers cannot inflate.
     """

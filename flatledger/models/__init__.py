@@ -1 +1 @@
-"""Statistical models of the stored sales. Spark reduces the sales; only small systems are solved."""
+"""Statistical models. Spark reduces the stored sales, so that only small systems are solved."""

@@ -121,7 +121,9 @@ def backtest_forecast(trades: DataFrame) -> Backtest:
     cell = ["lawd_cd", "month"]
     actual = volumes.withColumnRenamed("trade_count", "actual_count")
     baseline = volumes.select(
-        "lawd_cd", (F.col("month") + 12).alias("month"), F.col("trade_count").alias("baseline_count")
+        "lawd_cd",
+        (F.col("month") + 12).alias("month"),
+        F.col("trade_count").alias("baseline_count"),
     )
     rows = (
         forecast_volume(volumes, first_held_out_month(volumes))

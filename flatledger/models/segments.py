@@ -50,8 +50,8 @@ def complex_segments(trades: DataFrame, segments: int = 5, starts: int = 3) -> D
     best = min(concurrently(trades.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
 
     clustered = best.transform(points)
-    prices = clustered.groupBy("prediction").agg(F.avg("avg_log_price").alias("price"))
-    cheapest_first = [cluster for _, cluster in sorted(prices.select("price", "prediction").collect())]
+    prices = dict(clustered.groupBy("prediction").avg("avg_log_price").collect())
+    cheapest_first = sorted(prices, key=lambda cluster: (prices[cluster], cluster))
     segment = F.array_position(F.lit(cheapest_first), F.col("prediction")) - 1
     return clustered.select(*profiles.columns, segment.cast("int").alias("segment"))
 

@@ -91,4 +91,5 @@ def rejection_reason() -> Column:
 
 def rejected_records(raw: DataFrame) -> DataFrame:
     """The raw records that :func:`storable_records` leaves out, as they came, with a ``reason``."""
-    return raw.select("*", computed_once(rejection_reason().alias("reason"))).dropna(subset="reason")
+    judged = raw.select("*", computed_once(rejection_reason().alias("reason")))
+    return judged.where(F.isnotnull("reason"))

@@ -18,7 +18,7 @@ MAX_EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """From text columns ``graph``, ``a`` and ``b`` to rows of ``graph``, ``node`` and ``component``.
+    """From edges of ``graph``, ``a`` and ``b`` to rows of ``graph``, ``node`` and ``component``.
 
     A component is labelled with one of its nodes. Nodes linked only to themselves have no row.
     """
@@ -54,7 +54,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         for end in ("a", "b")
     ]
     return (
-        edges.select("graph", F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("best"))
+        edges.withColumn("best", F.least(*lots))
+        .withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("graph", "node")
         .agg(F.min("best")["leader"].alias("leader"))
     )

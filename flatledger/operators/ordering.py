@@ -29,7 +29,7 @@ def highest_values(rows: DataFrame, group: str, value: str, name: str, count: in
 def dense_rank_descending(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
     """Add the dense rank of a whole-number ``value`` within its group, from the highest.
 
-    The values that occur are noted as one bit each, in blocks of 64, and only the blocks are sorted.
+    The values that occur are noted as one bit each, in blocks of 64, and only blocks are sorted.
     A rank is the number of bits set from the row's own upward. Plans that do not use the rank drop
     the join.
     """

@@ -15,7 +15,7 @@ from flatledger.sources.scratch import materialize
 
 
 def with_positions(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """To rows of ``value`` and ``count``, add the value's ``last_position`` and the ``group_size``."""
+    """To rows of ``value`` and ``count``, add its ``last_position`` and the ``group_size``."""
     ascending = Window.partitionBy(*group).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return counts.withColumns(

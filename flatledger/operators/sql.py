@@ -19,7 +19,8 @@ BASIC_FEED = """(
 HAS_KEY = "(deal_date IS NOT NULL AND price IS NOT NULL AND floor IS NOT NULL)"
 
 REGION_NAME = """CASE lawd_cd
-    WHEN '11110' THEN '종로구' WHEN '11140' THEN '중구' WHEN '11170' THEN '용산구' ELSE lawd_cd END"""
+    WHEN '11110' THEN '종로구' WHEN '11140' THEN '중구' WHEN '11170' THEN '용산구'
+    ELSE lawd_cd END"""
 
 IS_CHOSEN = "(sgg_names IS NULL OR list_contains(sgg_names, sgg_nm))"
 

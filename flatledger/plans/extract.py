@@ -64,7 +64,8 @@ def from_archive(responses: DataFrame) -> Fetch:
     """Answer each request with the responses that any run logged for its district and month."""
 
     def fetch(requests: DataFrame) -> DataFrame:
-        answers = responses.drop("run_id").join(distinct_requests(requests), ["lawd_cd", "deal_ymd"])
+        wanted = distinct_requests(requests)
+        answers = responses.drop("run_id").join(wanted, ["lawd_cd", "deal_ymd"])
         return answers.where(F.col("page_no") >= F.col("next_page")).select(responses.columns)
 
     return fetch
@@ -83,7 +84,7 @@ def plan_requests(
 
 
 def plan_resume(warehouse: Warehouse, run: str, runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Write the requests that ``runs`` still owe, as a list that any :data:`Fetch` can start from."""
+    """Write the requests that ``runs`` still owe, as a list for any :data:`Fetch` to start from."""
     requests = materialize(request_grid(runs), "requests")
     calls = gate_responses(from_log(responses)(requests))
     return warehouse.save(f"staging/{run}/requests", open_requests(requests, calls))
@@ -100,7 +101,7 @@ def extract_records(warehouse: Warehouse, run: str, responses: DataFrame) -> Dat
 
 
 def extract_batch(warehouse: Warehouse, run: str, responses: DataFrame) -> DataFrame:
-    """Write the raw batch in ``responses``, with its column profile and its records per district."""
+    """Write the raw batch in ``responses``, with its column profile and records per district."""
     batch = warehouse.save(f"staging/{run}/records", extract_records(warehouse, run, responses))
     count, _, _ = concurrently(
         warehouse.spark,

@@ -21,7 +21,8 @@ def _save_all(
     def save(name: str) -> DataFrame:
         return warehouse.save(f"{folder}/{name}", tables[name]())
 
-    return dict(zip(tables, concurrently(warehouse.spark, *(partial(save, name) for name in tables))))
+    written = concurrently(warehouse.spark, *(partial(save, name) for name in tables))
+    return dict(zip(tables, written))
 
 
 def publish_and_report(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from flatledger.functions.dates import YMD_PATTERN
 from flatledger.operators.requests import BACKFILL, LOOKBACK_DAYS, SCHEDULED
@@ -68,7 +68,7 @@ def backfill_runs(
 def resume(
     warehouse: Warehouse, run: str, fetch: Fetch, logged: DataFrame, runs: DataFrame | None = None
 ) -> Load:
-    """Fetch and load what ``runs``, or the warehouse's own, still owe given the ``logged`` calls."""
+    """Fetch and load what ``runs``, or the warehouse's own, owe after the ``logged`` calls."""
     stopped = warehouse.run_log.read() if runs is None else runs
     return load_responses(warehouse, run, fetch(plan_resume(warehouse, run, stopped, logged)))
 

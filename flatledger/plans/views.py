@@ -23,7 +23,8 @@ _CATALOG_MARTS = {
     DETAIL_VIEW: f"""
         FROM {{database}}.{SALES_VIEW}
         |> WHERE price > 0 AND area > 0
-        |> EXTEND price / {PRICE_UNITS_PER_EOK}D AS eok, area / {SQUARE_METRES_PER_PYEONG}D AS pyeong
+        |> EXTEND price / {PRICE_UNITS_PER_EOK}D AS eok,
+            area / {SQUARE_METRES_PER_PYEONG}D AS pyeong
         |> EXTEND decode(lawd_cd, {_NAMED_CODES}, lawd_cd) AS sgg_nm,
             round(eok * 100) / 100 AS price_eok,
             round(pyeong * 10) / 10 AS area_pyeong,

@@ -67,7 +67,7 @@ def recorded_caller(request: dict, policy: ScanPolicy) -> Caller:
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A live service. Its key is kept out of answers, errors and the printed form of this object."""
+    """A live service. Its key is kept out of answers, errors and this object's printed form."""
 
     url: str
     service_key: str = field(repr=False)
@@ -101,7 +101,7 @@ class Endpoint:
         return call
 
     def _get(self, query: dict) -> tuple[int | None, str | None, str | None]:
-        """HTTP status, kind of fault and body. Errors are only classified: they may quote the key."""
+        """HTTP status, kind of fault and body. Error texts are dropped: they may quote the key."""
         try:
             address = urllib.request.Request(
                 f"{self.url}?{urllib.parse.urlencode(query)}",
@@ -160,7 +160,8 @@ def _wait_after(answer: Answer, policy: ScanPolicy) -> float:
     if not answer.is_worth_retrying():
         return policy.pause
     silent = answer.http_status is None
-    return max(policy.pause, policy.wait_after_no_answer if silent else policy.wait_after_bad_status)
+    wait = policy.wait_after_no_answer if silent else policy.wait_after_bad_status
+    return max(policy.pause, wait)
 
 
 def scan_batches(

@@ -17,6 +17,6 @@ def derived_values(rows: DataFrame, inputs: Sequence[str], name: str, result: Co
 def converted_texts(
     rows: DataFrame, columns: Sequence[str], convert: Callable[[Column], Column]
 ) -> DataFrame:
-    """Each distinct ``text`` of each ``column_name`` with its ``row_count`` and converted ``value``."""
+    """Each distinct ``text`` of each ``column_name``, with its ``row_count`` and ``value``."""
     cells = rows.unpivot([], list(columns), "column_name", "text")
     return derived_values(cells, ["column_name", "text"], "value", convert(F.col("text")))

@@ -83,7 +83,9 @@ AREA_PYEONG_SQL = _derived("area", "area_pyeong")
 
 PRICE_PER_PYEONG_SQL = _derived("price, area", "unit_price AS price_per_pyeong")
 
-BUILDING_AGE_SQL = _derived("deal_year, build_year", "deal_year::BIGINT - build_year AS building_age")
+BUILDING_AGE_SQL = _derived(
+    "deal_year, build_year", "deal_year::BIGINT - build_year AS building_age"
+)
 
 YEAR_MONTH_LABEL_SQL = _derived(
     "deal_year, deal_month", f"deal_year || '-' || {padded('deal_month')} AS ym", "apt_trade"

@@ -66,7 +66,7 @@ def start(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _default_settings(spark):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def keep_current(

@@ -37,7 +37,7 @@ def hourly_health(responses: DataFrame) -> DataFrame:
 
 
 def failure_bursts(responses: DataFrame, gap: str = BURST_GAP) -> DataFrame:
-    """Each district's outages: failed calls at most ``gap`` apart. Works on streams and on tables."""
+    """Each district's outages: failed calls at most ``gap`` apart. Works on streams and tables."""
     return (
         responses.where(~F.col("http_status").eqNullSafe(xml_reader.HTTP_OK))
         .groupBy("lawd_cd", F.session_window("fetched_at", gap))

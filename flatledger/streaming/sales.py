@@ -55,7 +55,7 @@ def live_top_per_region(raw: DataFrame, folder: str, interval: str | None = None
 def live_record_alerts(
     raw: DataFrame, trades: DataFrame, folder: str, interval: str | None = None
 ) -> LiveResult:
-    """Write one alert for each arriving sale above the highest price of its flat type in ``trades``.
+    """Write one alert per arriving sale above the highest price of its flat type in ``trades``.
 
     The highest prices are fixed when the job first starts. The join runs per micro-batch, where
     Spark can split a busy flat type over many tasks, which it cannot do in a stateful plan.

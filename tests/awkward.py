@@ -18,7 +18,7 @@ CODES = ["11110", "11110", "11110", "11140", "11170", "03110", "99999"]
 NAMES = [
     *["Sky 1"] * 6,
     "sky1",
-    "Ｓｋｙ　１",
+    "Ｓｋｙ\u3000１",
     "Sky 2",
     "한빛",
     unicodedata.normalize("NFD", "한빛"),
@@ -32,10 +32,11 @@ NAMES = [
 ]
 AREAS = [84.9, 84.9, 84.9, 84.0, 79.0, 78.99, 89.99, 90.0, 33.058, 165.29, 0.5, 1e7, 0.0, -59.9]
 PRICES = [50000, 50000, 50050, 50001, 52000, 61000, 10050, 300040, 300000, 5000, 1, 0, -500]
-OFFICES = [None, "", ",", "가도 가구", " 가도 가구 ,가도 가구", "가도 나구,가도 가구", "　가도 가구"]
+OFFICES = [None, "", ",", "가도 가구", " 가도 가구 ,가도 가구"]
+OFFICES += ["가도 나구,가도 가구", "\u3000가도 가구"]
 PARTIES = [None, "", "개인", "개인", "법인", "외국인"]
 BAD_NUMBERS = [None, "", "N/A", "48,500", "6.2e4", "12F", "NaN", "inf", "99999999999", " 3", "+4"]
-BAD_NUMBERS += [".5", "7.", "-1.5", "1e999", "１２", "12 ", "0x10", "1d", "-0", "2147483647.9"]
+BAD_NUMBERS += [".5", "7.", "-1.5", "1e999", "１２", "12\u2028", "0x10", "1d", "-0", "2147483647.9"]
 BAD_DATE_PARTS = [None, "", "0", "2", "13", "30", "31", "123", " 1", "１", "-1"]
 
 # Half past two on this day does not exist in the time zone of the test session.
@@ -92,7 +93,9 @@ def _sale(rng):
 def _rare_sales():
     """A long chain of renames, a flat price series, extreme prices and an unpadded month."""
     chain = [
-        stored_sale(lawd_cd="22110", apt_name=f"c{(link + end) * 37 % 101}", floor=end, apt_seq=f"s{link}")
+        stored_sale(
+            lawd_cd="22110", apt_name=f"c{(link + end) * 37 % 101}", floor=end, apt_seq=f"s{link}"
+        )
         for link in range(60)
         for end in (0, 1)
     ]
@@ -132,7 +135,8 @@ def _feed(rng, sales, count):
         {
             "src_seq": 2**53 + number // 25 * 100_000 + number,
             "batch_id": rng.randrange(count // 6),
-            "load_ts": CLOCK_CHANGE + timedelta(hours=84 * rng.randrange(12), microseconds=number % 2),
+            "load_ts": CLOCK_CHANGE
+            + timedelta(hours=84 * rng.randrange(12), microseconds=number % 2),
             **_as_text(rng, hot if number % 3 == 0 else rng.choice(sales)),
         }
         for number in range(count)
@@ -162,7 +166,7 @@ def _lots(rng, sales):
                     "round_no": round_no,
                     "bid_date": rng.choice([bid_date] * 12 + [None]),
                     "lawd_cd": rng.choice([sale["lawd_cd"]] * 12 + [None]),
-                    "apt_name": rng.choice([sale["apt_name"]] * 6 + ["SKY 1", "οδος", None]),
+                    "apt_name": rng.choice([sale["apt_name"]] * 6 + ["SKY\xa01", "οδος", None]),
                     "area": rng.choice([sale["area"]] * 12 + [None, math.nan, math.inf]),
                     "appraisal_won": rng.choice([None, 0, -1, 500_000_000, 6 * 10**12]),
                     "min_bid_won": rng.choice([None, 0, 350_000_000]),
@@ -177,7 +181,9 @@ def _staged_batches(rng, sales):
         records = [_as_text(rng, rng.choice(sales[:30])) | {"memo": "x"} for _ in range(13)]
         columns = rng.sample([*LOADER_COLUMNS, "memo"], rng.choice([16, 17, 18, 18]))
         document = {
-            name: {str(n): records[n][name] for n in rng.sample(range(13), rng.choice([12, 13, 13]))}
+            name: {
+                str(n): records[n][name] for n in rng.sample(range(13), rng.choice([12, 13, 13]))
+            }
             for name in columns
         }
         payloads.append(json.dumps(document, indent=rng.choice([None, 1])))
@@ -217,7 +223,7 @@ def _item(rng, sale):
         for name, tag in ITEM_TAGS.items()
     }
     padded = rng.choice(list(texts))
-    texts[padded] = f" \t{texts[padded] or ''}　\n"
+    texts[padded] = f"\xa0\t{texts[padded] or ''}\u3000\n"
     return item_xml(**texts, sggCd="00000")
 
 
@@ -282,5 +288,6 @@ def _districts():
 
 
 def _choices():
-    lists = [None, [], [None], ["종로구"], ["중구", "중구", "03110", None], ["11110", "종로구 "], ["22170"]]
+    lists = [None, [], [None], ["종로구"], ["중구", "중구", "03110", None]]
+    lists += [["11110", "종로구 "], ["22170"]]
     return [{"choice_id": n, "sgg_names": names} for n, names in enumerate(lists)]

@@ -1,4 +1,4 @@
-"""The extract and load rules worked through row by row in plain Python, to check the jobs against."""
+"""The extract and load rules worked row by row in plain Python, to check the jobs against."""
 
 import math
 import re

@@ -23,7 +23,8 @@ def healthy(request, timeout):
     query = dict(parse_qsl(urlsplit(request.full_url).query))
     assert query["serviceKey"] == KEY and timeout == 15
     month, size = query["DEAL_YMD"], int(query["numOfRows"])
-    items = [support.item_xml(dealYear=month[:4], dealMonth=month[4:], floor=n) for n in range(1, 6)]
+    dated = {"dealYear": month[:4], "dealMonth": month[4:]}
+    items = [support.item_xml(**dated, floor=floor) for floor in range(1, 6)]
     page = items[(int(query["pageNo"]) - 1) * size :][:size]
     return Reply(support.body_xml(page).encode())
 

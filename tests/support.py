@@ -146,7 +146,8 @@ def item_xml(**tags):
         "reqGbn": "중개거래",
         "estateAgentSggNm": "가도 가구",
     }
-    children = (f"<{tag}>{text}</{tag}>" for tag, text in (sound | tags).items() if text is not None)
+    texts = sound | tags
+    children = (f"<{tag}>{text}</{tag}>" for tag, text in texts.items() if text is not None)
     return f"<item>{''.join(children)}</item>"
 
 

@@ -23,7 +23,7 @@ def check(spark, function, examples, kind=pa.string()):
 
 
 def test_clean_text_strips_every_kind_of_white_space_but_only_outside(spark):
-    examples = {None: "", " \t\n": "", "\xa0　가 나 \r": "가 나", "​A": "​A"}
+    examples = {None: "", " \t\n": "", "\xa0\u3000가 나\u2003\r": "가 나", "\u200bA": "\u200bA"}
     check(spark, text.clean_text, examples)
 
 
@@ -36,12 +36,13 @@ def test_zero_pad_never_cuts(spark):
 
 
 def test_name_key_ignores_form_but_not_digits_or_brackets(spark):
-    examples = {"Ｓｋｙ　（１）": "sky(1)", "한 빛": "한빛", "㎡": "m2", None: ""}
-    check(spark, text.name_key, examples)
+    examples = {"Ｓｋｙ\u3000（１）": "sky(1)", "\u1112\u1161\u11ab 빛": "한빛"}
+    check(spark, text.name_key, examples | {"㎡": "m2", None: ""})
 
 
 def test_lenient_int(spark):
-    readable = {"12.7": 12, "-1.9": -1, "1e3": 1000, " +4\t": 4, "007": 7, "2147483647.9": 2**31 - 1}
+    readable = {"12.7": 12, "-1.9": -1, "1e3": 1000, " +4\t": 4, "007": 7}
+    readable["2147483647.9"] = 2**31 - 1
     unreadable = dict.fromkeys([None, "", "B1", "12F", "NaN", "inf", "1,000", "1e999", "3\x00"], 0)
     too_large = dict.fromkeys(["2147483648", "-2147483649", "1e300"])
     check(spark, numbers.lenient_int, readable | unreadable | too_large)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from flatledger.operators import marts, panels
+from flatledger.operators import panels
 from flatledger.plans import extract, load, publish, runs
 from flatledger.plans.summary import refresh_summary, summary_table
 from flatledger.plans.views import DETAIL_VIEW, RANK_VIEW, SALES_VIEW, SUMMARY_VIEW
@@ -88,8 +88,8 @@ def test_a_worked_batch_through_load_reports_and_dashboard(spark, warehouse):
     ]
     listed = written(warehouse, "dashboard/recent_trades")
     assert [row["deal_date"].day for row in listed] == [9, 5, 31, 1, 15, 3, 2]
-    sizes = {name: tables[name].count() for name in ("volume_trend", "unit_price_trend", "top_overall")}
-    assert sizes == {"volume_trend": 4, "unit_price_trend": 4, "top_overall": 7}
+    sizes = {"regions": 3, "volume_trend": 4, "unit_price_trend": 4, "top_overall": 7}
+    assert {name: tables[name].count() for name in sizes} == sizes
     assert len(versions(warehouse)) == 1
 
     filtered = [panels.in_regions(spark.table(DETAIL_VIEW), names) for names in (*lists, None)]
@@ -143,7 +143,8 @@ def test_views_follow_later_loads_of_their_own_table_only(spark, warehouse, tmp_
     assert spark.table(DETAIL_VIEW).isEmpty()
     load_batch(Warehouse(spark, warehouse.root), *BATCH)
     load_batch(Warehouse(spark, str(tmp_path / "other")), BATCH[0])
-    assert [spark.table(view).count() for view in (DETAIL_VIEW, SUMMARY_VIEW, RANK_VIEW)] == [8, 5, 8]
+    sizes = [spark.table(view).count() for view in (DETAIL_VIEW, SUMMARY_VIEW, RANK_VIEW)]
+    assert sizes == [8, 5, 8]
 
 
 def test_catalog_views_equal_the_marts_and_show_loads_to_another_session(
@@ -189,8 +190,8 @@ def test_a_history_with_a_broken_key_is_refused(spark, tmp_path, second):
 
 
 def test_a_failed_batch_leaves_no_trace_in_the_table(spark, warehouse):
-    failed = [raw_record(1, dong="나동"), raw_record(3, req_gbn=""), raw_record(4, floor="1"), BATCH[-1]]
-    raw = frame(spark, "raw_trades", [*failed, raw_record(2, batch_id=2)])
+    failed = [raw_record(1, dong="나동"), raw_record(3, req_gbn=""), raw_record(4, floor="1")]
+    raw = frame(spark, "raw_trades", [*failed, BATCH[-1], raw_record(2, batch_id=2)])
     load.load_whole_batches(warehouse, "test", raw)
     assert tuples(warehouse.sales(), "dong", "req_gbn") == [("가동", "중개거래")]
 
@@ -234,7 +235,8 @@ def test_a_live_backfill_survives_failures_and_is_resumed(spark, warehouse):
     def fetch(behaviour):
         return extract.from_service(fake_service.endpoint(behaviour), log_path, NO_WAITS)
 
-    reports = runs.backfill(warehouse, fetch(fake_service.flaky), ["11110", "00500"], "202512", "202601")
+    districts = ["11110", "00500"]
+    reports = runs.backfill(warehouse, fetch(fake_service.flaky), districts, "202512", "202601")
     assert tuples(reports["monthly_summary"], "sgg_nm", "trade_count") == [("종로구", 5)] * 2
     logged = spark.read.schema(RESPONSES).parquet(log_path)
     assert logged.count() == 2 + 6
@@ -258,7 +260,8 @@ def test_a_backfill_that_stopped_before_its_first_answer_is_resumed(warehouse):
 
 def test_a_backfill_of_nothing_is_no_error_but_a_malformed_bound_is(spark, warehouse):
     fetch = extract.from_archive(frame(spark, "api_responses", [response(1, [item_xml()])]))
-    assert runs.backfill(warehouse, fetch, ["11110"], "202602", "202601")["top_per_region"].isEmpty()
+    reports = runs.backfill(warehouse, fetch, ["11110"], "202602", "202601")
+    assert reports["top_per_region"].isEmpty()
     with pytest.raises(ValueError, match="YYYYMM"):
         runs.backfill(warehouse, fetch, ["11110"], "2026-1", "202601")
 

@@ -59,7 +59,8 @@ def test_mix_adjusted_index(spark, dense_dir):
 
 
 def test_mix_adjusted_index_whose_first_month_stands_alone(spark):
-    sales = [stored_sale("2025-01-01", apt_name="B"), stored_sale("2025-02-01"), stored_sale("2025-03-01")]
+    alone = stored_sale("2025-01-01", apt_name="B")
+    sales = [alone, stored_sale("2025-02-01"), stored_sale("2025-03-01")]
     index = mix_adjusted_index(frame(spark, "apt_trade", sales)).orderBy("ym")
     assert tuples(index, "price_index") == [(100.0,), (None,), (None,)]
 
@@ -71,7 +72,9 @@ def test_repeat_sales_index(spark, data_dir):
     expected = []
     resales = rows(run_sql(data_dir, REPEAT_SALE_PAIRS_SQL))
     for (lawd_cd,), group in grouped(resales, "lawd_cd").items():
-        pairs = [(quarter(p["previous_date"]), quarter(p["deal_date"]), p["price_ratio"]) for p in group]
+        pairs = [
+            (quarter(p["previous_date"]), quarter(p["deal_date"]), p["price_ratio"]) for p in group
+        ]
         pairs = [pair for pair in pairs if pair[0] != pair[1]]
         if not pairs:
             continue
@@ -97,7 +100,8 @@ def test_hedonic_price_model(spark, dense_dir):
     sales = [sale for sale in sales if sale["build_year"] > 0 and sale["floor"] != 0]
     terms = [[math.log(s["area"]), s["floor"], s["deal_year"] - s["build_year"]] for s in sales]
     _, intercepts = indicators([(sale["lawd_cd"], sale["deal_year"]) for sale in sales])
-    slopes = np.linalg.lstsq(np.hstack([terms, intercepts]), [math.log(s["price"]) for s in sales])[0]
+    observed = [math.log(sale["price"]) for sale in sales]
+    slopes = np.linalg.lstsq(np.hstack([terms, intercepts]), observed)[0]
     expected = [
         {"term": term, "coefficient": float(slope), "trade_count": len(sales)}
         for term, slope in zip(TERMS, slopes)
@@ -210,7 +214,8 @@ def test_segments_are_tight_stable_and_ordered_by_price(spark, ordinary_dir):
     assert len(found) == len(complexes)
     for row in found:
         own = complexes[row["lawd_cd"], row["apt_name"]]
-        means = np.mean([[math.log(s["price"] / s["area"]), s["area"], s["build_year"]] for s in own], 0)
+        features = [[math.log(s["price"] / s["area"]), s["area"], s["build_year"]] for s in own]
+        means = np.mean(features, axis=0)
         assert [row[name] for name in FEATURES] == pytest.approx(means, rel=1e-12)
 
     points = np.array(tuples(found, *FEATURES))

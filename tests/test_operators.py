@@ -58,7 +58,8 @@ def test_running_total_continues_across_ranges(spark):
 def test_with_previous_reaches_across_blocks(spark):
     numbers = sorted(random.Random(1).sample(range(-100, 100), 60))
     table = spark.createDataFrame([("a", n) for n in numbers] + [("b", 5)], "name string, n long")
-    found = tuples(with_previous(table, ["name"], "n", "before", block_bits=2), "name", "n", "before")
+    linked = with_previous(table, ["name"], "n", "before", block_bits=2)
+    found = tuples(linked, "name", "n", "before")
     expected = [("a", n, before) for before, n in pairwise([None, *numbers])] + [("b", 5, None)]
     assert Counter(found) == Counter(expected)
 
@@ -66,7 +67,9 @@ def test_with_previous_reaches_across_blocks(spark):
 @pytest.mark.parametrize("block_bits", [0, 2, 4, 20])
 def test_versions_do_not_depend_on_the_block_size(spark, block_bits):
     rng = random.Random(2)
-    deliveries = [(rng.choice("kkkm"), n, rng.choice("aaaabc"), rng.randrange(50)) for n in range(400)]
+    deliveries = [
+        (rng.choice("kkkm"), n, rng.choice("aaaabc"), rng.randrange(50)) for n in range(400)
+    ]
     expected = []
     for key in "km":
         own = [delivery for delivery in deliveries if delivery[0] == key]
@@ -88,14 +91,16 @@ def test_components_of_a_long_chain_a_star_and_a_second_graph(spark, max_edges):
     edges += [("g", "alone", "alone"), ("h", "n0", "hub"), ("h", "hub", "n0")]
     table = spark.createDataFrame(edges, "graph string, a string, b string")
     members = grouped(rows(connected_components(table, max_edges)), "graph", "component")
-    found = sorted((graph, sorted(row["node"] for row in own)) for (graph, _), own in members.items())
+    found = sorted((own[0]["graph"], sorted(r["node"] for r in own)) for own in members.values())
     assert found == [("g", sorted(["hub", *spokes])), ("g", sorted(chain)), ("h", ["hub", "n0"])]
 
 
 @pytest.mark.parametrize("bands_per_e", [1, 4096])
 def test_continuous_median_within_and_between_bands(spark, bands_per_e):
     rng = random.Random(3)
-    groups = {n: [rng.choice([2.0, rng.lognormvariate(0, 3)]) for _ in range(n)] for n in range(1, 40)}
+    groups = {
+        n: [rng.choice([2.0, rng.lognormvariate(0, 3)]) for _ in range(n)] for n in range(1, 40)
+    }
     pairs = [(group, value) for group, values in groups.items() for value in values]
     table = spark.createDataFrame(pairs, "n int, value double")
     medians = dict(tuples(continuous_median(table, ["n"], "value", bands_per_e), "n", "median"))

@@ -32,7 +32,8 @@ def test_a_live_scan_pages_retries_and_never_reveals_the_key(spark):
     endpoint = fake_service.endpoint(fake_service.flaky)
     wanted = requests(spark, "11110", "11110", "00030", "00104", "00400", "00408", "00500")
     calls = materialize(scan_live(wanted, endpoint, QUICK), "calls")
-    outcomes = tuples(page_outcomes(calls), "lawd_cd", "page_no", "attempts", "status", "item_count")
+    columns = ("lawd_cd", "page_no", "attempts", "status", "item_count")
+    outcomes = tuples(page_outcomes(calls), *columns)
     assert sorted(outcomes) == [
         ("00030", 1, 1, "api_error", 0),
         ("00104", 1, 3, "transport_error", 0),

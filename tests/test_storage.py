@@ -100,7 +100,8 @@ def test_cells_are_aligned_by_row_number_even_in_a_large_document(spark):
         "floor": {str(n): str(n) for n in reversed(range(0, 30_000, 2))},
         "price": {str(n): f'0{n}"' for n in range(30_000)},
     }
-    found = tuples(payload_records(hand_offs(spark, json.dumps(document))), "row_no", "price", "floor")
+    records = payload_records(hand_offs(spark, json.dumps(document)))
+    found = tuples(records, "row_no", "price", "floor")
     assert sorted(found) == [(n, f'0{n}"', None if n % 2 else str(n)) for n in range(30_000)]
 
 

@@ -98,7 +98,8 @@ def test_ingest_updates_a_loaded_table_and_its_views_and_leaves_the_session_alon
 ):
     warehouse.upsert(frame(spark, "raw_trades", [raw_record()]))
     items = [item_xml(reqGbn="직거래", umdNm="나동"), item_xml(dealDay="32")]
-    ingest.ingest_responses(land(spark, tmp_path / "landing", response(1, items)), warehouse).finish()
+    responses = land(spark, tmp_path / "landing", response(1, items))
+    ingest.ingest_responses(responses, warehouse).finish()
     assert tuples(spark.table(DETAIL_VIEW), "req_gbn", "dong") == [("직거래", "가동")]
     rejected = pq.read_table(warehouse.path("quarantine/stream-0/records/v00000001"))
     assert tuples(rejected, "item_no", "reason") == [(2, "bad_date")]
