@@ -28,6 +28,7 @@ from flatledger.schemas import (
 from flatledger.sources.inputs import spread, stream_files
 from flatledger.sources.paging import Endpoint, ScanPolicy
 from flatledger.streaming.ingest import ingest_responses
+from flatledger.streaming.jobs import LIVE_JOBS
 
 SERVICE_KEY_VARIABLE = "FLATLEDGER_SERVICE_KEY"
 
@@ -45,6 +46,14 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, history, args.database)
 
 
+def _filled_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """The warehouse of a command that loads nothing, for which a mistyped path is an error."""
+    warehouse = _warehouse(spark, args)
+    if not (args.history or warehouse.sales_table.exists()):
+        raise SystemExit(f"There is no sales table in {args.warehouse}.")
+    return warehouse
+
+
 def _run_name(args: Namespace) -> str:
     return f"{args.command}-{datetime.now():%Y%m%d%H%M%S}"
 
@@ -58,9 +67,10 @@ def _fetch(spark: SparkSession, args: Namespace) -> extract.Fetch:
         return extract.from_archive(_responses(spark, args.archive))
     if not (args.service_url and os.environ.get(SERVICE_KEY_VARIABLE)):
         raise SystemExit(f"Give --archive, or --service-url with a key in {SERVICE_KEY_VARIABLE}.")
-    endpoint = Endpoint(args.service_url, os.environ[SERVICE_KEY_VARIABLE])
+    endpoint = Endpoint(args.service_url, os.environ[SERVICE_KEY_VARIABLE], args.timeout)
+    policy = ScanPolicy(max_pages=args.max_pages, max_attempts=args.max_attempts, pause=args.pause)
     log_path = _warehouse(spark, args).response_log
-    return extract.from_service(endpoint, log_path, ScanPolicy(pause=args.pause), args.connections)
+    return extract.from_service(endpoint, log_path, policy, args.connections)
 
 
 def _show(args: Namespace, tables: Mapping[str, DataFrame]) -> None:
@@ -131,9 +141,15 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_responses(responses, _warehouse(spark, args), args.interval).finish()
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live result over arriving files, going on from the last stop."""
+    live = LIVE_JOBS[args.name].start(spark, args.data, args.folder, args.interval)
+    _show(args, {args.name: live.finish()})
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Write the monthly summary and each district's highest prices."""
-    _show_reports(args, publish.publish_and_report(_warehouse(spark, args)))
+    _show_reports(args, publish.publish_and_report(_filled_warehouse(spark, args)))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -142,19 +158,19 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
         choices = spark.read.schema(REGION_CHOICES).parquet(args.choices)
     else:
         choices = spark.createDataFrame([(1, args.regions)], REGION_CHOICES)
-    tables = publish.publish_dashboard(_warehouse(spark, args), choices)
+    tables = publish.publish_dashboard(_filled_warehouse(spark, args), choices)
     _show(args, {"Headline cards": tables["cards"].orderBy("choice_id")})
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL query against the three mart views."""
-    _warehouse(spark, args).publish_views()
+    _filled_warehouse(spark, args).publish_views()
     _show(args, {"Result": spark.sql(args.statement)})
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders of the sales table that are no longer read."""
-    for folder in _warehouse(spark, args).sales_table.superseded_folders():
+    for folder in _filled_warehouse(spark, args).sales_table.superseded_folders():
         print(folder)
 
 
@@ -167,18 +183,30 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         _show(args, {args.name: result})
 
 
+def _fetch_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    source = options.add_mutually_exclusive_group()
+    source.add_argument("--service-url", help=f"call this service, with {SERVICE_KEY_VARIABLE}")
+    source.add_argument("--archive", help="take the answers from this response log instead")
+    add = options.add_argument_group("calling the service").add_argument
+    add("--connections", type=int, default=4, help="calls under way at once")
+    add("--pause", type=float, default=ScanPolicy.pause, help="seconds between calls")
+    add("--timeout", type=float, default=Endpoint.timeout, help="seconds to wait for an answer")
+    add("--max-attempts", type=int, default=ScanPolicy.max_attempts, help="calls per page")
+    add("--max-pages", type=int, help="pages per district and month; resume fetches the rest")
+    return options
+
+
 def _parser() -> ArgumentParser:
     stored = ArgumentParser(add_help=False)
     stored.add_argument("warehouse", help="the folder of the sales table and its side tables")
     stored.add_argument("--history", help="Parquet files of earlier sales that start the table")
     stored.add_argument("--database", help="also publish the table and marts in this database")
 
-    fetching = ArgumentParser(add_help=False)
-    source = fetching.add_mutually_exclusive_group()
-    source.add_argument("--service-url", help=f"call this service, with {SERVICE_KEY_VARIABLE}")
-    source.add_argument("--archive", help="take the answers from this response log instead")
-    fetching.add_argument("--pause", type=float, default=ScanPolicy.pause, help="seconds per call")
-    fetching.add_argument("--connections", type=int, default=4, help="calls under way at once")
+    fetching = _fetch_options()
+
+    live = ArgumentParser(add_help=False)
+    live.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
 
     districts = ArgumentParser(add_help=False)
     districts.add_argument("--districts", nargs="+", default=list(DISTRICT_NAMES), metavar="CODE")
@@ -195,8 +223,8 @@ def _parser() -> ArgumentParser:
     command("bootstrap", _bootstrap, stored)
 
     backfill = command("backfill", _backfill, stored, fetching, districts)
-    backfill.add_argument("--start", required=True, metavar="YYYYMM")
-    backfill.add_argument("--end", required=True, metavar="YYYYMM")
+    backfill.add_argument("--start", type=runs.checked_month, required=True, metavar="YYYYMM")
+    backfill.add_argument("--end", type=runs.checked_month, required=True, metavar="YYYYMM")
 
     refresh = command("refresh", _refresh, stored, fetching, districts)
     refresh.add_argument(
@@ -220,9 +248,12 @@ def _parser() -> ArgumentParser:
 
     command("load-staged", _load_staged, stored).add_argument("batches")
 
-    ingest = command("ingest", _ingest, stored)
-    ingest.add_argument("responses")
-    ingest.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
+    command("ingest", _ingest, stored, live).add_argument("responses")
+
+    stream = command("stream", _stream, live)
+    stream.add_argument("name", choices=LIVE_JOBS)
+    stream.add_argument("data", help="the folder of the input tables, to which files are added")
+    stream.add_argument("folder", help="where the job keeps its checkpoint and its result")
 
     command("publish", _publish, stored)
 

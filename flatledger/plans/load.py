@@ -26,16 +26,19 @@ RESPONSE_ORDER = ("run_id", "response_id", "item_no")
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load: its raw records, and the table as read back afterwards."""
+    """A finished load: its raw records and their months, and the table as read back afterwards."""
 
+    warehouse: Warehouse
     raw: DataFrame
+    months: set[int]
     sales: DataFrame
     stored_rows: int
 
     def touched_sales(self) -> DataFrame:
         """The sales that the load inserted or matched, as they are now stored."""
+        stored = self.warehouse.sales_table.read(self.months)
         keys = materialize(storable_records(self.raw).select(*SALE_KEY).distinct(), "keys")
-        return self.sales.join(keys, list(SALE_KEY), "left_semi").select(self.sales.columns)
+        return stored.join(keys, list(SALE_KEY), "left_semi").select(stored.columns)
 
 
 def load_records(
@@ -55,9 +58,9 @@ def load_records(
 
 
 def _apply(warehouse: Warehouse, raw: DataFrame, arrival: Sequence[str], loaded_at: str) -> Load:
-    warehouse.upsert(raw, arrival, loaded_at)
+    months = warehouse.upsert(raw, arrival, loaded_at)
     sales = warehouse.sales()
-    load = Load(raw, sales, sales.count())
+    load = Load(warehouse, raw, months, sales, sales.count())
     log.info("The sales table holds %d rows", load.stored_rows)
     return load
 
@@ -119,7 +122,7 @@ def load_whole_batches(warehouse: Warehouse, run: str, raw: DataFrame) -> DataFr
     )
     failed = checked.join(checked.where(F.col("bad_rows") > 0), "batch_id", "left_semi")
     sound = blocked.join(failed, block, "left_anti")
-    inserted = _inserted_by(warehouse.sales(), sound, "batch_id", "src_seq")
+    inserted = _inserted_by(warehouse.sales_facing(sound), sound, "batch_id", "src_seq")
     outcome = verdicts.join(inserted, "batch_id", "left").fillna({"inserted": 0})
     _, report = concurrently(
         warehouse.spark,
@@ -134,12 +137,13 @@ def load_and_tally_runs(warehouse: Warehouse, run: str, responses: DataFrame) ->
 
     The tally is checked against the count of the written table.
     """
-    before = warehouse.sales()
     records = extract_records(warehouse, run, responses)
+    before = warehouse.sales()
+    inserted = _inserted_by(warehouse.sales_facing(records), records, "run_id", "run_id")
     load, tally = concurrently(
         warehouse.spark,
         lambda: load_records(warehouse, run, records, RESPONSE_ORDER, "fetched_at"),
-        lambda: _tally_runs(before, responses, records),
+        lambda: _tally_runs(before, responses, records, inserted),
     )
     report = warehouse.save(f"reports/{run}/runs", tally)
     (tallied,) = report.agg(F.max("stored_rows")).first()
@@ -148,11 +152,12 @@ def load_and_tally_runs(warehouse: Warehouse, run: str, responses: DataFrame) ->
     return report
 
 
-def _tally_runs(before: DataFrame, responses: DataFrame, records: DataFrame) -> DataFrame:
+def _tally_runs(
+    before: DataFrame, responses: DataFrame, records: DataFrame, inserted: DataFrame
+) -> DataFrame:
     extracted = records.groupBy("run_id").agg(
         F.count("*").alias("extracted"), F.count(rejection_reason()).alias("rejected")
     )
-    inserted = _inserted_by(before, records, "run_id", "run_id")
     counts = (
         responses.select("run_id")
         .unionByName(extracted, allowMissingColumns=True)

@@ -13,15 +13,15 @@ from flatledger.runtime import concurrently
 from flatledger.sources.scratch import materialize
 
 
-def _save_all(
+def _publish_all(
     warehouse: Warehouse, folder: str, **tables: Callable[[], DataFrame]
 ) -> dict[str, DataFrame]:
     """Build and write several tables side by side."""
 
-    def save(name: str) -> DataFrame:
-        return warehouse.save(f"{folder}/{name}", tables[name]())
+    def publish(name: str) -> DataFrame:
+        return warehouse.publish(f"{folder}/{name}", tables[name]())
 
-    written = concurrently(warehouse.spark, *(partial(save, name) for name in tables))
+    written = concurrently(warehouse.spark, *(partial(publish, name) for name in tables))
     return dict(zip(tables, written))
 
 
@@ -29,7 +29,7 @@ def publish_and_report(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Publish the views, then write the ordered summary and each district's top three prices."""
     warehouse.publish_views()
     view = warehouse.spark.table
-    return _save_all(
+    return _publish_all(
         warehouse,
         "reports",
         monthly_summary=lambda: marts.ordered_summary(view(SUMMARY_VIEW)),
@@ -62,8 +62,8 @@ def publish_dashboard(warehouse: Warehouse, choices: DataFrame) -> dict[str, Dat
     warehouse.publish_views()
     detail, summary, ranked = map(warehouse.spark.table, (DETAIL_VIEW, SUMMARY_VIEW, RANK_VIEW))
 
-    def save_lists() -> dict[str, DataFrame]:
-        return _save_all(
+    def publish_lists() -> dict[str, DataFrame]:
+        return _publish_all(
             warehouse,
             "dashboard",
             recent_trades=lambda: panels.recent_trades_by_choice(detail, choices),
@@ -71,9 +71,9 @@ def publish_dashboard(warehouse: Warehouse, choices: DataFrame) -> dict[str, Dat
             top_overall=lambda: panels.top_overall(ranked, choices),
         )
 
-    def save_charts() -> dict[str, DataFrame]:
+    def publish_charts() -> dict[str, DataFrame]:
         months = materialize(summary, "summary")
-        return _save_all(
+        return _publish_all(
             warehouse,
             "dashboard",
             regions=lambda: panels.distinct_regions(months),
@@ -81,5 +81,5 @@ def publish_dashboard(warehouse: Warehouse, choices: DataFrame) -> dict[str, Dat
             unit_price_trend=lambda: panels.unit_price_trend(months, choices),
         )
 
-    charts, lists = concurrently(warehouse.spark, save_charts, save_lists)
+    charts, lists = concurrently(warehouse.spark, publish_charts, publish_lists)
     return charts | lists

@@ -42,6 +42,13 @@ def _record_run(
     return parameters
 
 
+def checked_month(text: str) -> str:
+    """The text itself, if it is a month written as ``YYYYMM``."""
+    if not re.fullmatch(YMD_PATTERN, text):
+        raise ValueError(f"{text!r} is not a month written as YYYYMM")
+    return text
+
+
 def backfill(
     warehouse: Warehouse, fetch: Fetch, lawd_cd_list: Sequence[str], start_ymd: str, end_ymd: str
 ) -> dict[str, DataFrame]:
@@ -49,11 +56,8 @@ def backfill(
 
     Returns the reports. Reversed bounds ask for nothing; a malformed one is an error.
     """
-    for bound in (start_ymd, end_ymd):
-        if not re.fullmatch(YMD_PATTERN, bound):
-            raise ValueError(f"{bound!r} is not a month written as YYYYMM")
-    now = datetime.now()
-    runs = _record_run(warehouse, BACKFILL, now, lawd_cd_list, (start_ymd, end_ymd))
+    now, bounds = datetime.now(), (checked_month(start_ymd), checked_month(end_ymd))
+    runs = _record_run(warehouse, BACKFILL, now, lawd_cd_list, bounds)
     return backfill_runs(warehouse, f"{BACKFILL}-{_run_id(now)}", fetch, runs)
 
 

@@ -8,6 +8,7 @@ from flatledger.functions.housing import (
     SQUARE_METRES_PER_PYEONG,
 )
 from flatledger.operators import marts
+from flatledger.sources.filesystem import glob
 from flatledger.sources.tables import Table
 
 # The names under which the sales and the marts are published.
@@ -59,23 +60,34 @@ def publish_to_session(sales: DataFrame) -> None:
     marts.price_rank(detail).createOrReplaceTempView(RANK_VIEW)
 
 
-def publish_to_catalog(spark: SparkSession, database: str, sales: Table) -> None:
-    """Create or replace lasting views of the sales table and its marts in a catalog database.
+def publish_to_catalog(sales: Table, database: str) -> None:
+    """Create or replace lasting views of the sales table and its marts in a catalog database."""
+    publish_table(sales, database, SALES_VIEW)
+    for name, query in _CATALOG_MARTS.items():
+        _create_view(sales.spark, database, name, query.format(database=database))
+
+
+def publish_table(table: Table, database: str, name: str) -> None:
+    """Point a lasting view at the table's current folders.
 
-    The marts read the view of the sales, which one statement points at the table's current folders.
-    So other applications see a load wholly or not at all.
+    That takes one statement, so other applications see a write wholly or not at all.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"CREATE OR REPLACE VIEW {database}.{SALES_VIEW} AS {_current_rows(sales)}")
-    for name, query in _CATALOG_MARTS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query.format(database=database)}")
+    table.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    _create_view(table.spark, database, name, _current_rows(table))
+
+
+def _create_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    # CREATE OR REPLACE would drop the view first, and a reader could find none.
+    verb = "ALTER" if spark.catalog.tableExists(f"{database}.{name}") else "CREATE"
+    spark.sql(f"{verb} VIEW {database}.{name} AS {query}")
 
 
 def _current_rows(table: Table) -> str:
-    """The query that reads a partitioned table as it is now."""
+    """The query that reads a table as it is now: its folders' names make a partition filter."""
     folders = table.current_folders()
     if not folders:
         return f"SELECT inline(CAST(array() AS array<{table.schema.simpleString()}>))"
-    root = folders[0].rsplit("/", 2)[0] + "/"
-    pattern = root + "{" + ",".join(folder.removeprefix(root) for folder in folders) + "}"
-    return f"SELECT {', '.join(table.schema.names)} FROM {table.file_format}.`{pattern}`"
+    (root,) = glob(table.spark, table.path)
+    current = (folder.removeprefix(f"{root}/").replace("/", " AND ") for folder in folders)
+    columns = ", ".join(table.schema.names)
+    return f"SELECT {columns} FROM {table.file_format}.`{root}` WHERE {' OR '.join(current)}"

@@ -9,6 +9,7 @@ reports/, dashboard/    results for people
 """
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -24,7 +25,7 @@ from flatledger.operators.layout import (
     sales_per_month,
 )
 from flatledger.operators.merge import collapse_deliveries, merge_sales
-from flatledger.plans.views import publish_to_catalog, publish_to_session
+from flatledger.plans.views import publish_table, publish_to_catalog, publish_to_session
 from flatledger.schemas import MONTH_PARTITION, RESPONSES, SALE_KEY
 from flatledger.sources.filesystem import glob
 from flatledger.sources.inputs import input_path, read_responses, warehouse_table
@@ -41,13 +42,20 @@ class BrokenKeyError(ValueError):
     """Rows meant for the sales table have a null in their key, or share a key."""
 
 
+def _check_key(history: DataFrame) -> None:
+    has_null = F.greatest(*(F.isnull(name) for name in SALE_KEY))
+    broken = history.groupBy(*SALE_KEY).count().where(has_null | (F.col("count") > 1))
+    if count := broken.count():
+        raise BrokenKeyError(f"{count} keys of the history are incomplete or repeated")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under ``root``.
 
     ``history`` holds earlier sales. It stands in for the sales table until the first write, which
-    copies it in. If a catalog ``database`` is named, every write also publishes the table and its
-    marts there, for other applications to read.
+    copies it in. If a catalog ``database`` is named, the table, its marts and the reports are
+    also published there, for other applications to read.
     """
 
     spark: SparkSession
@@ -85,6 +93,14 @@ class Warehouse:
         log.info("Wrote %s", self.path(name))
         return written
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """:meth:`save` a table that people read; ``a/b`` appears in the database as ``a_b``."""
+        written = self.save(name, rows)
+        if self.database:
+            table = Table(self.spark, self.path(name), rows.schema)
+            publish_table(table, self.database, name.replace("/", "_"))
+        return written
+
     def quarantine(self, run: str, kind: str, rows: DataFrame) -> DataFrame:
         """Set aside what a run could not use. A rerun replaces its earlier entries."""
         path, tally = self.path(f"quarantine/{run}/{kind}"), Observation()
@@ -97,6 +113,11 @@ class Warehouse:
         """The sales as they are stored now. Later loads do not affect the returned frame."""
         return self._stored(self.sales_table)
 
+    def sales_facing(self, raw: DataFrame) -> DataFrame:
+        """Like :meth:`sales`, but without the stored months in which no raw record falls."""
+        table = self.sales_table
+        return table.read(records_per_month(raw)) if table.exists() else self._stored(table)
+
     def logged_responses(self) -> DataFrame:
         """The calls in the response log, which does not exist until the first answers land."""
         if not glob(self.spark, self.response_log):
@@ -105,14 +126,12 @@ class Warehouse:
 
     def create_sales_table(self) -> None:
         """Create the sales table from the history, whose key is checked first, unless it exists."""
-        if self.sales_table.exists():
-            return
-        history = self.sales()
-        has_null = F.greatest(*(F.isnull(name) for name in SALE_KEY))
-        broken = history.groupBy(*SALE_KEY).count().where(has_null | (F.col("count") > 1))
-        if count := broken.count():
-            raise BrokenKeyError(f"{count} keys of the history are incomplete or repeated")
-        self._write(self.sales_table, self._layout(sales_per_month(history)).deal(history))
+        table = self.sales_table
+        with table.updating():
+            if not table.exists():
+                history = self._stored(table)
+                _check_key(history)
+                self._write(table, self._layout(sales_per_month(history)).deal(history))
 
     def upsert(
         self,
@@ -120,12 +139,13 @@ class Warehouse:
         arrival: Sequence[str] = ("src_seq",),
         loaded_at: str = "load_ts",
         in_any_order: bool = False,
-    ) -> None:
+    ) -> set[int]:
         """Merge the storable raw records into the sales table, creating it if it is absent.
 
         The contract date is part of the key, so only the months of the records are read and
-        rewritten. With ``in_any_order``, the files also keep when each sale first and last arrived,
-        so that a batch that comes late takes its rightful place; :meth:`sales` never shows this.
+        rewritten; they are returned. With ``in_any_order``, the files also keep when each sale
+        first and last arrived, so that a batch that comes late takes its rightful place.
+        :meth:`sales` never shows this.
         """
         table, changes = self.sales_table, collapse_deliveries(raw, arrival, loaded_at)
         if in_any_order:
@@ -133,16 +153,12 @@ class Warehouse:
             table = replace(table, schema=StructType([*table.schema, *arrivals]))
 
         incoming = records_per_month(raw)
-        if not table.exists():
-            stored = self._stored(table)
-        elif incoming:
-            stored = table.read(incoming)
-        else:
-            return
-
-        layout = self._layout(incoming + sales_per_month(stored))
-        in_memory = layout.deal(changes).hint("shuffle_hash")
-        self._write(table, merge_sales(layout.deal(stored), in_memory, key=(*SALE_KEY, SLOT)))
+        with table.updating():
+            if not table.exists():
+                self._merge(table, self._stored(table), changes, incoming)
+            elif incoming:
+                self._merge(table, table.read(incoming), changes, incoming)
+        return set(incoming)
 
     def publish_views(self) -> None:
         """Create or replace the three mart views, which from then on follow the loads."""
@@ -150,7 +166,7 @@ class Warehouse:
         self.spark.conf.set(_PUBLISHED_ROOT, self.root)
         if self.database:
             self.create_sales_table()
-            publish_to_catalog(self.spark, self.database, self.sales_table)
+            publish_to_catalog(self.sales_table, self.database)
 
     def _stored(self, table: Table) -> DataFrame:
         if self.history is None or table.exists():
@@ -160,9 +176,17 @@ class Warehouse:
     def _layout(self, sizes: Mapping[int, int]) -> MonthLayout:
         return MonthLayout.of(sizes, min_slots=self.spark.sparkContext.defaultParallelism)
 
+    def _merge(
+        self, table: Table, stored: DataFrame, changes: DataFrame, incoming: Counter[int]
+    ) -> None:
+        layout = self._layout(incoming + sales_per_month(stored))
+        in_memory = layout.deal(changes).hint("shuffle_hash")
+        self._write(table, merge_sales(layout.deal(stored), in_memory, key=(*SALE_KEY, SLOT)))
+
     def _write(self, table: Table, rows: DataFrame) -> None:
-        table.write(rows.withColumn(MONTH_PARTITION, contract_month()))
+        routed = rows.withColumn(MONTH_PARTITION, contract_month())
+        table.write(routed.sortWithinPartitions(MONTH_PARTITION, "lawd_cd"))
         if self.database:
-            publish_to_catalog(self.spark, self.database, self.sales_table)
+            publish_to_catalog(self.sales_table, self.database)
         if self.spark.conf.get(_PUBLISHED_ROOT, None) == self.root:
             publish_to_session(self.sales())

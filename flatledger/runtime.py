@@ -23,9 +23,13 @@ def ship_with_tasks(module_name: str) -> None:
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Spark recomputes what a lost executor held."""
+    """Cache ``rows`` for the length of a block. Spark recomputes what a lost executor held.
+
+    The cache is filled first, or readers that start together would each compute the rows.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -28,9 +28,13 @@ _BATCH_CHARACTERS = 2**24
 
 @dataclass(frozen=True)
 class ScanPolicy:
-    """How much to ask for, how often to try and how many seconds to wait."""
+    """How much to ask for, how often to try and how many seconds to wait.
+
+    ``max_pages`` rations a daily quota of calls: a request stopped by it stays open, to be resumed.
+    """
 
     page_size: int = PAGE_SIZE
+    max_pages: int | None = None
     max_attempts: int = 3
     pause: float = 0.2
     wait_after_bad_status: float = 1.0
@@ -143,7 +147,7 @@ def walk_pages(
 
     ``is_final`` marks the last call for its page.
     """
-    for page_no in itertools.count(first_page):
+    for page_no in itertools.islice(itertools.count(first_page), policy.max_pages):
         for attempt in itertools.count(1):
             answer = call(page_no, attempt)
             is_final = attempt >= policy.max_attempts or not answer.is_worth_retrying()

@@ -3,16 +3,17 @@
 Overwriting a folder deletes its files before the new ones are in place, so a stop in between loses
 data and a reader sees half a table. Here every write goes to a new numbered folder instead::
 
-    sales/v00000001/deal_ym=202511/   current
-    sales/v00000001/deal_ym=202512/   superseded
-    sales/v00000002/deal_ym=202512/   current
+    apt_trade/version=00000001/deal_ym=202511/   current
+    apt_trade/version=00000001/deal_ym=202512/   superseded
+    apt_trade/version=00000002/deal_ym=202512/   current
 
 A version counts once Spark has marked it with ``_SUCCESS``, and readers take each partition from
 the newest version that has it. Nothing is ever deleted. A table must have one writer at a time.
 """
 
 import posixpath
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,11 @@ from pyspark.sql.types import StructType
 from flatledger.sources.filesystem import glob
 
 _VERSION_DIGITS = 8
-_ANY_VERSION = "v" + "[0-9]" * _VERSION_DIGITS
+_ANY_VERSION = "version=" + "[0-9]" * _VERSION_DIGITS
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Two updates of a table overlapped, so one may have undone the other."""
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -58,18 +63,27 @@ class Table:
             .write.format(self.file_format)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .partitionBy(routing)
-            .save(f"{self.path}/v{version:0{_VERSION_DIGITS}d}")
+            .save(f"{self.path}/version={version:0{_VERSION_DIGITS}d}")
         )
 
+    @contextmanager
+    def updating(self) -> Iterator[None]:
+        """Enclose a read and the write that rests on it; fail if another write came between."""
+        before = set(self._versions())
+        yield
+        if len(set(self._versions()) - before) > 1:
+            raise ConcurrentWriteError(f"Writes to {self.path} overlapped: run both again, in turn")
+
     def replace_rows(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in an unpartitioned table, in place of any rows with the same key.
 
         ``rows`` is computed only once, as the output of a stateful micro-batch must be.
         """
         row = F.struct(*self.schema.names)
-        old, new = self.read().select(*key, row.alias("old")), rows.select(*key, row.alias("new"))
-        merged = new.join(old, list(key), "full").select(F.coalesce("new", "old").alias("row"))
-        self.write(merged.select("row.*"))
+        with self.updating():
+            old = self.read().select(*key, row.alias("old"))
+            both = rows.select(*key, row.alias("new")).join(old, list(key), "full")
+            self.write(both.select(F.coalesce("new", "old").alias("row")).select("row.*"))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions. Later writes do not affect them."""

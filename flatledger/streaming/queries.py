@@ -3,50 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatledger.plans.warehouse import Warehouse
-from flatledger.sources.inputs import read_input, stream_input
+from flatledger.sources.inputs import stream_input
 from flatledger.sources.scratch import scratch_folder
-from flatledger.streaming import feeds, health, ingest, sales
+from flatledger.streaming.ingest import ingest_responses
+from flatledger.streaming.jobs import LIVE_JOBS
+
+
+def _run_to_end(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return LIVE_JOBS[name].start(spark, data_dir, scratch_folder(spark, name)).finish()
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the service's answers into an empty table as they land, and return the table."""
     responses = stream_input(spark, data_dir, "api_responses")
-    return ingest.ingest_responses(responses, Warehouse.temporary(spark)).finish()
+    return ingest_responses(responses, Warehouse.temporary(spark)).finish()
 
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly district summary live over arriving records."""
-    raw = stream_input(spark, data_dir, "raw_trades")
-    return sales.live_monthly_summary(raw, scratch_folder(spark, "summary")).finish()
+    return _run_to_end(spark, data_dir, "monthly_summary")
 
 
 def stream_top_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each district's three highest prices live over arriving records."""
-    raw = stream_input(spark, data_dir, "raw_trades")
-    return sales.live_top_per_region(raw, scratch_folder(spark, "top")).finish()
+    return _run_to_end(spark, data_dir, "top_per_region")
 
 
 def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each arriving sale that beats the stored record of its flat type."""
-    raw = stream_input(spark, data_dir, "raw_trades")
-    trades = read_input(spark, data_dir, "apt_trade")
-    return sales.live_record_alerts(raw, trades, scratch_folder(spark, "alerts")).finish()
+    return _run_to_end(spark, data_dir, "record_alerts")
 
 
 def stream_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair basic and detailed deliveries of one sale that arrive within a week of each other."""
-    basic = stream_input(spark, data_dir, "raw_trades")
-    detail = stream_input(spark, data_dir, "raw_detail_trades")
-    return feeds.live_feed_match(basic, detail, scratch_folder(spark, "pairs")).finish()
+    return _run_to_end(spark, data_dir, "feed_match")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the service's calls, retries and failures by the hour."""
-    responses = stream_input(spark, data_dir, "api_responses")
-    return health.live_fetch_health(responses, scratch_folder(spark, "health")).finish()
+    return _run_to_end(spark, data_dir, "fetch_health")
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each district's failed calls into outages."""
-    responses = stream_input(spark, data_dir, "api_responses")
-    return health.live_failure_bursts(responses, scratch_folder(spark, "bursts")).finish()
+    return _run_to_end(spark, data_dir, "failure_bursts")

@@ -7,6 +7,7 @@ from flatledger.cli import SERVICE_KEY_VARIABLE, main
 from flatledger.plans.sql import MONTHLY_SUMMARY_SQL
 from tests.support import (
     LOADED_AT,
+    arrow_table,
     assert_same_rows,
     item_xml,
     raw_record,
@@ -45,14 +46,25 @@ def test_every_way_of_loading_feeds_one_warehouse(warehouse, tmp_path, capsys):
 
     names = sorted(name for (name,) in tuples(warehouse.sales(), "apt_name"))
     assert names == ["backfilled", "loaded", "old", "refreshed", "staged", "streamed"]
-    assert "loaded" in run("dashboard", "--regions", "종로구")
+    assert "loaded" in run("dashboard", "--regions", "종로구", "--database", "board")
+    assert tuples(warehouse.spark.table("board.dashboard_cards"), "top_apt_name") == [("loaded",)]
     assert "99.0" in run("sql", "SELECT price_eok FROM v_top_ranked_apts WHERE rank_in_sgg = 1")
-    assert "v00000002" in run("superseded")
+    assert "version=00000002" in run("superseded")
 
     main(["query", "complex_top_sale", warehouse.root])
     assert "streamed" in capsys.readouterr().out
 
 
+def test_a_stream_goes_on_from_its_folder(spark, tmp_path, capsys):
+    landing = tmp_path / "api_responses.parquet"
+    landing.mkdir()
+    for number in (1, 2):
+        calls = arrow_table("api_responses", [response(number, [item_xml()] * 111)])
+        pq.write_table(calls, landing / f"{number}.parquet")
+        main(["stream", "fetch_health", str(tmp_path), str(tmp_path / "health")])
+        assert f"|{111 * number} " in capsys.readouterr().out
+
+
 def test_a_named_query_is_written_as_parquet(spark, small_dir, tmp_path):
     main(["query", "monthly_summary", small_dir, "--output", str(tmp_path / "result")])
     assert_same_rows(pq.read_table(tmp_path / "result"), run_sql(small_dir, MONTHLY_SUMMARY_SQL))
@@ -62,3 +74,8 @@ def test_calling_the_service_needs_a_key(warehouse, monkeypatch):
     monkeypatch.delenv(SERVICE_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=SERVICE_KEY_VARIABLE):
         main(["resume", warehouse.root, "--service-url", "https://sales.example/api"])
+
+
+def test_reading_a_mistyped_warehouse_is_an_error(warehouse):
+    with pytest.raises(SystemExit, match="no sales table"):
+        main(["publish", warehouse.root])

@@ -196,6 +196,14 @@ def test_a_failed_batch_leaves_no_trace_in_the_table(spark, warehouse):
     assert tuples(warehouse.sales(), "dong", "req_gbn") == [("가동", "중개거래")]
 
 
+def test_a_report_on_a_later_load_reads_only_its_months(spark, warehouse):
+    load_batch(warehouse, *BATCH)
+    raw = frame(spark, "raw_trades", [BATCH[2], raw_record(20, "2025-12-02")])
+    assert tuples(warehouse.sales_facing(raw), "deal_month") == [("12",)] * 2
+    report = load.load_whole_batches(warehouse, "test", raw)
+    assert tuples(report, "status", "record_count", "inserted") == [("loaded", 2, 1)]
+
+
 def test_screening_accounts_for_every_record(spark, warehouse):
     accepted, rejected = load.screen_records(warehouse, "test", frame(spark, "raw_trades", BATCH))
     both = tuples(accepted, "src_seq") + tuples(rejected, "src_seq")

@@ -28,6 +28,12 @@ def test_each_outcome_is_followed_by_its_wait():
     assert waits == [1.0, 1.5, 0.2, 0.2]
 
 
+def test_a_ration_of_pages_counts_from_the_first_page_asked_for():
+    full = Answer(http_status=200, item_count=1000)
+    calls = walk_pages(lambda *call: full, ScanPolicy(max_pages=2, pause=0), first_page=4)
+    assert tuples(calls, "page_no") == [(4,), (5,)]
+
+
 def test_a_live_scan_pages_retries_and_never_reveals_the_key(spark):
     endpoint = fake_service.endpoint(fake_service.flaky)
     wanted = requests(spark, "11110", "11110", "00030", "00104", "00400", "00408", "00500")

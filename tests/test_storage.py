@@ -1,7 +1,6 @@
 """Stored tables, scratch space and JSON hand-offs."""
 
 import json
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from flatledger.schemas import LONG, RAW_COLUMNS, TEXT, struct_of
 from flatledger.sources.scratch import materialize, scratch_root
 from flatledger.sources.staging import payload_records, stage_batch, unreadable_payloads
-from flatledger.sources.tables import Table
+from flatledger.sources.tables import ConcurrentWriteError, Table
 from tests.support import LOADED_AT, assert_same_rows, frame, raw_record, tuples
 
 NOTES = struct_of(id=LONG, note=TEXT)
@@ -21,6 +20,10 @@ def notes(spark, count, note):
     return spark.range(count).withColumns({"note": F.lit(note), "part": F.col("id")})
 
 
+def superseded(table):
+    return [folder.split(f"{table.path}/")[1] for folder in table.superseded_folders()]
+
+
 def test_a_write_replaces_only_its_partitions_and_earlier_readers_see_no_change(spark, tmp_path):
     table = Table(spark, str(tmp_path), NOTES, partition="part")
     assert not table.exists() and table.read().columns == NOTES.names and table.read().isEmpty()
@@ -30,9 +33,9 @@ def test_a_write_replaces_only_its_partitions_and_earlier_readers_see_no_change(
     assert sorted(tuples(table.read(), "id", "note")) == [(0, "new"), (1, "old")]
     assert tuples(table.read([1, 9]), "id") == [(1,)]
     assert tuples(earlier, "note") == [("old",), ("old",)]
-    assert [Path(f).parts[-2:] for f in table.superseded_folders()] == [("v00000001", "part=0")]
+    assert superseded(table) == ["version=00000001/part=0"]
     table.write(notes(spark, 2, "newest"))
-    assert [Path(f).name for f in table.superseded_folders()] == ["v00000001", "v00000002"]
+    assert superseded(table) == ["version=00000001", "version=00000002"]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -46,6 +49,14 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert sorted(tuples(table.read(), "id", "note")) == [(0, "new"), (1, "old")]
 
 
+def test_an_update_that_another_write_overtakes_is_reported(spark, tmp_path):
+    table = Table(spark, str(tmp_path), NOTES)
+    with pytest.raises(ConcurrentWriteError), table.updating():
+        stale = table.read()
+        table.write(notes(spark, 1, "other"))
+        table.write(stale)
+
+
 def session_like(master, folder):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)

@@ -1,5 +1,6 @@
 """Streams that are cut, shuffled, stopped and replayed end where one pass over the input ends."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,8 +10,9 @@ import pytest
 from flatledger.plans.views import DETAIL_VIEW
 from flatledger.plans.warehouse import Warehouse
 from flatledger.schemas import RESPONSES
-from flatledger.sources.inputs import read_input, stream_files, stream_input
-from flatledger.streaming import feeds, health, ingest, queries, sales
+from flatledger.sources.inputs import stream_files
+from flatledger.streaming import health, ingest, queries
+from flatledger.streaming.jobs import LIVE_JOBS, LiveJob
 from tests.support import (
     LOADED_AT,
     arrow_table,
@@ -26,19 +28,11 @@ from tests.support import (
 PARTS = 3
 
 
-def ingest_into(responses, folder):
-    return ingest.ingest_responses(responses, Warehouse(responses.sparkSession, folder))
+def ingest_into(responses, folder, interval):
+    return ingest.ingest_responses(responses, Warehouse(responses.sparkSession, folder), interval)
 
 
-CASES = [
-    (queries.stream_response_ingest, ingest_into, ["api_responses"], []),
-    (queries.stream_fetch_health, health.live_fetch_health, ["api_responses"], []),
-    (queries.stream_failure_bursts, health.live_failure_bursts, ["api_responses"], []),
-    (queries.stream_monthly_summary, sales.live_monthly_summary, ["raw_trades"], []),
-    (queries.stream_top_per_region, sales.live_top_per_region, ["raw_trades"], []),
-    (queries.stream_record_alerts, sales.live_record_alerts, ["raw_trades"], ["apt_trade"]),
-    (queries.stream_feed_match, feeds.live_feed_match, ["raw_trades", "raw_detail_trades"], []),
-]
+JOBS = LIVE_JOBS | {"response_ingest": LiveJob(ingest_into, ("api_responses",))}
 
 
 def forget_last_commit(folder):
@@ -48,26 +42,22 @@ def forget_last_commit(folder):
     commit.with_name(f".{commit.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(
-    ("one_pass", "job", "streamed", "fixed"), CASES, ids=[case[0].__name__ for case in CASES]
-)
-def test_restarts_and_replays_change_nothing(
-    spark, awkward_dir, tmp_path, one_pass, job, streamed, fixed
-):
-    folder = str(tmp_path / "job")
+@pytest.mark.parametrize("name", JOBS)
+def test_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_path, name):
+    job, folder = JOBS[name], str(tmp_path / "job")
     for part in range(PARTS):
-        for name in streamed:
-            table = pq.read_table(f"{awkward_dir}/{name}.parquet")
-            landing = tmp_path / f"{name}.parquet"
+        for streamed in job.streamed:
+            table = pq.read_table(f"{awkward_dir}/{streamed}.parquet")
+            landing = tmp_path / f"{streamed}.parquet"
             landing.mkdir(exist_ok=True)
             pq.write_table(table[part::PARTS], landing / f"{part}.parquet")
-        inputs = [stream_input(spark, str(tmp_path), name) for name in streamed]
-        inputs += [read_input(spark, awkward_dir, name) for name in fixed]
-        result = rows(job(*inputs, folder).finish())
+        for fixed in job.fixed:
+            shutil.copy(f"{awkward_dir}/{fixed}.parquet", tmp_path)
+        result = rows(job.start(spark, str(tmp_path), folder).finish())
         if part == 1:
             forget_last_commit(folder)
     assert result
-    assert_same_rows(result, one_pass(spark, awkward_dir))
+    assert_same_rows(result, getattr(queries, f"stream_{name}")(spark, awkward_dir))
 
 
 def land(spark, folder, call):
@@ -101,6 +91,6 @@ def test_ingest_updates_a_loaded_table_and_its_views_and_leaves_the_session_alon
     responses = land(spark, tmp_path / "landing", response(1, items))
     ingest.ingest_responses(responses, warehouse).finish()
     assert tuples(spark.table(DETAIL_VIEW), "req_gbn", "dong") == [("직거래", "가동")]
-    rejected = pq.read_table(warehouse.path("quarantine/stream-0/records/v00000001"))
+    rejected = pq.read_table(warehouse.path("quarantine/stream-0/records/version=00000001"))
     assert tuples(rejected, "item_no", "reason") == [(2, "bad_date")]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
