@@ -10,18 +10,21 @@ from flatledger.functions.numbers import sum_if
 from flatledger.operators.marts import valid_trades
 from flatledger.operators.merge import first_arrivals
 from flatledger.operators.ordering import so_far
-from flatledger.operators.quantiles import value_at, value_positions
+from flatledger.operators.quantiles import value_at, with_positions
 from flatledger.sources.scratch import materialize
 
 LOOKBACKS = (30, 60, 90, 180, 365)
 
 
 def reporting_lag(trades: DataFrame) -> DataFrame:
-    """The exact median, 90th percentile and maximum of the days from contract to first load."""
+    """The exact median, 90th percentile and maximum of the days from contract to first load.
+
+    Rows are counted per number of days, so the calendar bounds what is ordered.
+    """
     group, size = ["lawd_cd", "deal_year"], F.col("group_size")
     lags = trades.withColumn("days", F.datediff(F.col("created_at").cast("date"), "deal_date"))
     return (
-        value_positions(lags, group, "days")
+        with_positions(lags.groupBy(*group, "days").count(), group, "days")
         .groupBy(*group)
         .agg(
             F.max(size).alias("row_count"),

@@ -1,68 +1,112 @@
-"""Mean unit prices after repeatedly removing extreme sales (sigma clipping)."""
+"""Mean unit prices after repeatedly removing extreme sales (sigma clipping).
 
+Unit prices are whole numbers. So the work is done on one count per distinct price, and with
+Python's integers, which decide every removal exactly.
+"""
+
+import itertools
 import math
+import sys
 from bisect import bisect_left, bisect_right
-from itertools import accumulate
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from flatledger.market.sales import market_sales
+from flatledger.operators.quantiles import MAX_VALUES_PER_TASK, has_few_values
 from flatledger.runtime import ship_with_tasks
+from flatledger.schemas import DOUBLE, INT, LONG, TEXT, struct_of
+from flatledger.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
 MAX_DEVIATIONS = 3
 
 _GROUP = ["lawd_cd", "deal_year"]
-_RESULT = (
-    "lawd_cd string, deal_year int, "
-    "trade_count long, kept_count long, rounds int, unit_price double"
+_RESULT = struct_of(
+    lawd_cd=TEXT, deal_year=INT, trade_count=LONG, kept_count=LONG, rounds=INT, unit_price=DOUBLE
 )
 
+# Gives the count, sum and sum of squares of the values between two bounds, ends included.
+Sums = Callable[[float, float], tuple[int, int, int]]
+
 
-def clipped_unit_price(trades: DataFrame) -> DataFrame:
+def clipped_unit_price(trades: DataFrame, max_values: int = MAX_VALUES_PER_TASK) -> DataFrame:
     """Each district's yearly mean unit price once no sale is over three deviations from it.
 
-    Unit prices are whole numbers, so a task gets one count per distinct price instead of the sales.
+    A group with up to ``max_values`` distinct prices is finished in one task. A wider one stays
+    spread out and takes one Spark job per step.
     """
-    counts = market_sales(trades).groupBy(*_GROUP, "unit_price").count()
-    return counts.groupBy(*_GROUP).applyInArrow(_clip_group, _RESULT)
-
-
-def _clip_group(histogram: pa.Table) -> pa.Table:
-    histogram = histogram.sort_by("unit_price")
-    values, counts = histogram["unit_price"].to_numpy(), histogram["count"].to_numpy().tolist()
-    if math.isfinite(values[-1]):
-        kept, removals, mean = clip([int(value) for value in values.tolist()], counts)
-    else:
-        kept, removals, mean = sum(counts), 0, math.inf
-    return (
-        histogram.select(_GROUP)
-        .slice(0, 1)
-        .append_column("trade_count", pa.array([sum(counts)], pa.int64()))
-        .append_column("kept_count", pa.array([kept], pa.int64()))
-        .append_column("rounds", pa.array([removals], pa.int32()))
-        .append_column("unit_price", pa.array([mean], pa.float64()))
-    )
-
-
-def clip(values: list[int], counts: list[int]) -> tuple[int, int, float]:
-    """Clip ascending values until none goes: the count kept, the removals made, and the mean.
-
-    What remains is always a slice, so each step needs only prefix sums. With ``n`` values of sum
-    ``s`` and square sum ``q``, a value ``v`` stays if ``(n v - s)² ≤ 9 (n q - s²)``, which integers
-    decide exactly.
+    finite = F.least("unit_price", F.lit(sys.float_info.max))
+    sales = market_sales(trades).withColumn("unit_price", finite)
+    counts = sales.groupBy(*_GROUP, "unit_price").count()
+    if has_few_values(sales, "unit_price", max_values):
+        return _clip_in_tasks(counts)
+
+    counts = materialize(counts, "prices")
+    wide = materialize(counts.groupBy(*_GROUP).count().where(F.col("count") > max_values), "wide")
+    clipped = []
+    for district, year, _ in wide.collect():
+        own = counts.where((F.col("lawd_cd") == district) & (F.col("deal_year") == year))
+        clipped.append((district, year, *clip(partial(_sums_across_tasks, own))))
+    narrow = _clip_in_tasks(counts.join(wide, _GROUP, "left_anti"))
+    return narrow.union(trades.sparkSession.createDataFrame(clipped, _RESULT))
+
+
+def clip(sums: Sums) -> tuple[int, int, int, float]:
+    """Clip until nothing goes: the counts before and after, the removals made, and the mean.
+
+    Among ``n`` values of sum ``s`` and square sum ``q``, a value ``v`` stays if
+    ``(n v - s)² ≤ 9 (n q - s²)``.
     """
-    sizes = [0, *accumulate(counts)]
-    sums = [0, *accumulate(value * count for value, count in zip(values, counts))]
-    squares = [0, *accumulate(value * value * count for value, count in zip(values, counts))]
-    start, end, removals = 0, len(values), 0
-    while True:
-        n, s, q = (prefix[end] - prefix[start] for prefix in (sizes, sums, squares))
+    lowest, highest = -math.inf, math.inf
+    total, _, _ = kept = sums(lowest, highest)
+    for removals in itertools.count():
+        n, s, q = kept
         reach = math.isqrt(MAX_DEVIATIONS**2 * (n * q - s * s))
-        lowest, highest = -((reach - s) // n), (s + reach) // n
-        kept = bisect_left(values, lowest, start, end), bisect_right(values, highest, start, end)
-        if kept == (start, end):
-            return n, removals, s / n
-        (start, end), removals = kept, removals + 1
+        lowest, highest = max(lowest, -((reach - s) // n)), min(highest, (s + reach) // n)
+        kept = sums(lowest, highest)
+        if kept == (n, s, q):
+            return total, n, removals, s / n
+
+
+def prefix_sums(histogram: pa.Table | pa.RecordBatch) -> Sums:
+    """The :data:`Sums` of rows of ``unit_price`` and ``count`` that are held in memory."""
+    ascending = histogram.sort_by("unit_price")
+    values = [int(value) for value in ascending["unit_price"].to_numpy().tolist()]
+    counts = ascending["count"].to_numpy().tolist()
+    prefixes = [
+        [0, *itertools.accumulate(value**power * count for value, count in zip(values, counts))]
+        for power in range(3)
+    ]
+
+    def between(lowest: float, highest: float) -> tuple[int, int, int]:
+        start, end = bisect_left(values, lowest), bisect_right(values, highest)
+        return tuple(prefix[end] - prefix[start] for prefix in prefixes)
+
+    return between
+
+
+def _clip_in_tasks(counts: DataFrame) -> DataFrame:
+    schema = to_arrow_schema(_RESULT)
+
+    def clip_group(histogram: pa.Table) -> pa.Table:
+        row = (*(histogram[name][0].as_py() for name in _GROUP), *clip(prefix_sums(histogram)))
+        return pa.table([[value] for value in row], schema=schema)
+
+    return counts.groupBy(*_GROUP).applyInArrow(clip_group, _RESULT)
+
+
+def _sums_across_tasks(counts: DataFrame, lowest: float, highest: float) -> tuple[int, int, int]:
+    """:data:`Sums` from one row per task. They travel as text, since they outgrow a long."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [prefix_sums(batch)(lowest, highest) for batch in batches]:
+            yield pa.record_batch([[str(sum(terms))] for terms in zip(*parts)], ["n", "s", "q"])
+
+    parts = counts.mapInArrow(add_up, "n string, s string, q string").collect()
+    return tuple(sum(map(int, terms)) for terms in zip(*parts))

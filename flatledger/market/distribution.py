@@ -1,17 +1,25 @@
 """How prices are spread: exact and approximate quantiles, and the sales far from the middle."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions.dates import month_label
 from flatledger.functions.text import or_blank
 from flatledger.market.sales import COMPLEX, market_sales, named_sales
-from flatledger.operators.quantiles import quantile, value_positions, with_positions
+from flatledger.operators.quantiles import (
+    MAX_VALUES_PER_TASK,
+    has_few_values,
+    quantile,
+    value_positions,
+    with_positions,
+)
 from flatledger.schemas import SALE_KEY
 from flatledger.sources.scratch import materialize
 
 PERCENTS = (10, 25, 50, 75, 90, 99)
 
+_COMPLEX_YEAR = [*COMPLEX, "deal_year"]
+
 
 def price_quartiles(trades: DataFrame) -> DataFrame:
     """The exact quartiles of price and the median unit price of each district and month."""
@@ -64,29 +72,63 @@ def approx_price_quantiles(trades: DataFrame, rank_error: float = 0.0005) -> Dat
     )
 
 
-def price_outliers(trades: DataFrame, min_sales: int = 5, max_mads: float = 5.0) -> DataFrame:
+def price_outliers(
+    trades: DataFrame,
+    min_sales: int = 5,
+    max_mads: float = 5.0,
+    max_values: int = MAX_VALUES_PER_TASK,
+) -> DataFrame:
     """Likely typos and off-market deals: sales far from their complex's yearly median unit price.
 
     Distance is measured in ``mad``, the median absolute deviation, which outliers cannot inflate.
+    Unit prices are whole numbers and usually few. If there are over ``max_values``, one complex
+    might have them all, and the medians are found band by band instead.
     """
     sales = named_sales(trades)
-    group = [*COMPLEX, "deal_year"]
-    deviation = F.abs(F.col("unit_price") - F.col("median_unit_price"))
-    centred = (
-        value_positions(sales, group, "unit_price")
-        .where(F.col("group_size") >= min_sales)
-        .withColumn("median_unit_price", quantile("unit_price", 0.5, Window.partitionBy(*group)))
-        .withColumn("deviation", deviation)
-    )
+    if has_few_values(sales, "unit_price", max_values):
+        deviations = _deviations_by_group(sales, min_sales)
+    else:
+        deviations = _deviations_by_band(sales, min_sales, max_values)
+
     limit = max_mads * F.col("mad")
     with_outliers = (
-        with_positions(centred, group, "deviation")
-        .groupBy(*group, "median_unit_price")
+        deviations.groupBy(*_COMPLEX_YEAR, "median_unit_price")
         .agg(quantile("deviation", 0.5).alias("mad"), F.max("deviation").alias("widest"))
         .where((F.col("mad") > 0) & (F.col("widest") > limit))
     )
     return (
-        sales.join(materialize(with_outliers, "medians"), group)
-        .where(deviation > limit)
+        sales.join(materialize(with_outliers, "medians"), _COMPLEX_YEAR)
+        .where(_deviation() > limit)
         .select(*SALE_KEY, "unit_price", "median_unit_price", "mad")
     )
+
+
+def _deviation() -> Column:
+    return F.abs(F.col("unit_price") - F.col("median_unit_price"))
+
+
+def _deviations_by_group(sales: DataFrame, min_sales: int) -> DataFrame:
+    """The positions of each group's deviations from its median, found without a further shuffle."""
+    counts = sales.groupBy(*_COMPLEX_YEAR, "unit_price").count()
+    median = quantile("unit_price", 0.5, Window.partitionBy(*_COMPLEX_YEAR))
+    centred = (
+        with_positions(counts, _COMPLEX_YEAR, "unit_price")
+        .where(F.col("group_size") >= min_sales)
+        .withColumn("median_unit_price", median)
+        .withColumn("deviation", _deviation())
+    )
+    return with_positions(centred, _COMPLEX_YEAR, "deviation")
+
+
+def _deviations_by_band(sales: DataFrame, min_sales: int, band_width: int) -> DataFrame:
+    """The same as :func:`_deviations_by_group`, for groups with any number of unit prices."""
+    medians = (
+        value_positions(sales, _COMPLEX_YEAR, "unit_price", band_width)
+        .where(F.col("group_size") >= min_sales)
+        .groupBy(*_COMPLEX_YEAR)
+        .agg(quantile("unit_price", 0.5).alias("median_unit_price"))
+    )
+    centred = sales.join(materialize(medians, "medians"), _COMPLEX_YEAR)
+    return value_positions(
+        centred.withColumn("deviation", _deviation()), medians.columns, "deviation", band_width
+    )

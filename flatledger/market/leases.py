@@ -16,7 +16,7 @@ from flatledger.functions.text import or_blank
 from flatledger.market.sales import FLAT_TYPE, named_sales
 from flatledger.operators.asof import with_latest_high
 from flatledger.operators.cleaning import computed_once, raw_deal_date
-from flatledger.operators.quantiles import continuous_median, quantile, value_positions
+from flatledger.operators.quantiles import continuous_median
 from flatledger.sources.scratch import materialize
 
 
@@ -96,22 +96,22 @@ def lease_ratio_trend(gaps: DataFrame) -> DataFrame:
         F.count("gap").alias("matched_count"),
         F.count_if(F.col("gap") <= 0).alias("no_gap_count"),
     )
-    matched = leases.where(F.isnotnull("gap"))
-    median_gaps = (
-        value_positions(matched, group, "gap")
+
+    def median_of(measure: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col("median")))
+
+    values = leases.unpivot(group, ["gap", "deposit_ratio"], "measure", "value").dropna()
+    medians = (
+        continuous_median(values, [*group, "measure"], "value")
         .groupBy(*group)
-        .agg(quantile("gap", 0.5).alias("median_gap"))
+        .agg(median_of("gap").alias("median_gap"), median_of("deposit_ratio").alias("median_ratio"))
     )
-    return (
-        counts.join(median_gaps, group, "left")
-        .join(continuous_median(matched, group, "deposit_ratio"), group, "left")
-        .select(
-            "lawd_cd",
-            month_label("month").alias("ym"),
-            "lease_count",
-            "matched_count",
-            "median_gap",
-            F.col("median").alias("median_ratio"),
-            "no_gap_count",
-        )
+    return counts.join(medians, group, "left").select(
+        "lawd_cd",
+        month_label("month").alias("ym"),
+        "lease_count",
+        "matched_count",
+        "median_gap",
+        "median_ratio",
+        "no_gap_count",
     )

@@ -1,8 +1,9 @@
 """Exact quantiles from counts of values, so that no group is ever gathered row by row.
 
-Whole-number measures such as prices and days take few distinct values, however many rows there
-are: count them with :func:`value_positions` and aggregate with :func:`quantile`. Measures that
-may differ in every row go through :func:`continuous_median`, which narrows the search first.
+A group is cut into bands of values. Each band is ordered on its own, and only the bands' totals
+meet in one task. For whole-number measures such as prices, number the values with
+:func:`value_positions` and aggregate with :func:`quantile`. Measures that may differ in every row
+go through :func:`continuous_median`, which orders only the band that holds the middle.
 """
 
 from collections.abc import Sequence
@@ -10,12 +11,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flatledger.functions.numbers import or_zero
 from flatledger.operators.ordering import so_far
 from flatledger.sources.scratch import materialize
 
+# How many distinct values of one group a task may be given to order.
+MAX_VALUES_PER_TASK = 2**18
+
+# Less than the natural logarithm of any positive double.
+_BELOW_ANY_LOG = -750.0
+
+
+def has_few_values(rows: DataFrame, value: str, limit: int = MAX_VALUES_PER_TASK) -> bool:
+    """Whether one task could take all distinct values, and so those of any group. Scans once."""
+    (distinct,) = rows.agg(F.approx_count_distinct(value)).first()
+    return distinct <= limit
+
 
 def with_positions(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """To rows of ``value`` and ``count``, add its ``last_position`` and the ``group_size``."""
+    """To rows of ``value`` and ``count``, add its ``last_position`` and the ``group_size``.
+
+    Each group is ordered in one task, so the caller must know that it has few values.
+    """
     ascending = Window.partitionBy(*group).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return counts.withColumns(
@@ -26,9 +43,25 @@ def with_positions(counts: DataFrame, group: Sequence[str], value: str) -> DataF
     )
 
 
-def value_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, as :func:`with_positions` describes."""
-    return with_positions(rows.groupBy(*group, value).count(), group, value)
+def _band_offsets(band_counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    placed = with_positions(band_counts, group, "band")
+    return placed.withColumn("rows_before", F.col("last_position") - F.col("count"))
+
+
+def _positions_in_bands(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    within_band = F.sum("count").over(so_far(Window.partitionBy(*group, "band").orderBy(value)))
+    return counts.withColumn("last_position", F.col("rows_before") + within_band)
+
+
+def value_positions(
+    rows: DataFrame, group: Sequence[str], value: str, band_width: int = MAX_VALUES_PER_TASK
+) -> DataFrame:
+    """One row per group and distinct value, with the columns that :func:`with_positions` adds."""
+    band = [*group, "band"]
+    banded = rows.withColumn("band", F.floor(F.col(value) / band_width))
+    offsets = _band_offsets(banded.groupBy(*band).count(), group).drop("count", "last_position")
+    counts = banded.groupBy(*band, value).count().join(offsets, band, "left")
+    return _positions_in_bands(counts, group, value)
 
 
 def value_at(value: str, position: Column, over: WindowSpec | None = None) -> Column:
@@ -55,19 +88,18 @@ def log_band(value: Column | str, bands_per_e: int) -> Column:
 
 def middle_bands(band_counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Of rows of ``band`` and ``count``, the one or two per group that hold its median."""
-    before, size = F.col("last_position") - F.col("count"), F.col("group_size")
+    size = F.col("group_size")
     return (
-        with_positions(band_counts, group, "band")
-        .where((before * 2 <= size) & (F.col("last_position") * 2 >= size))
-        .select(*group, "band", before.alias("rows_before"), "group_size")
+        _band_offsets(band_counts, group)
+        .where((F.col("rows_before") * 2 <= size) & (F.col("last_position") * 2 >= size))
+        .select(*group, "band", "rows_before", "group_size")
     )
 
 
 def median_of_bands(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each group's ``median`` and ``group_size``, from value counts joined to its middle bands."""
-    within_band = F.sum("count").over(so_far(Window.partitionBy(*group, "band").orderBy(value)))
     return (
-        counts.withColumn("last_position", F.col("rows_before") + within_band)
+        _positions_in_bands(counts, group, value)
         .groupBy(*group)
         .agg(quantile(value, 0.5).alias("median"), F.max("group_size").alias("group_size"))
     )
@@ -76,12 +108,13 @@ def median_of_bands(counts: DataFrame, group: Sequence[str], value: str) -> Data
 def continuous_median(
     rows: DataFrame, group: Sequence[str], value: str, bands_per_e: int = 4096
 ) -> DataFrame:
-    """Each group's exact ``median`` of a positive ``value``, and its ``group_size``.
+    """Each group's exact ``median`` of ``value``, and its ``group_size``.
 
     One pass counts the rows in narrow bands; a second sorts only the values of the middle band.
     """
     band = [*group, "band"]
-    banded = rows.select(*group, value, log_band(value, bands_per_e).alias("band"))
+    magnitude = log_band(F.abs(value), bands_per_e) - _BELOW_ANY_LOG * bands_per_e
+    banded = rows.select(*group, value, or_zero(F.signum(value) * magnitude).alias("band"))
     middle = materialize(middle_bands(banded.groupBy(*band).count(), group), "bands")
     # Spark applies the semi-join ahead of the count whenever it can broadcast the middle bands.
     counts = banded.groupBy(*band, value).count().join(middle, band, "left_semi")

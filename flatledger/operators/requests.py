@@ -12,7 +12,7 @@ from flatledger.functions.dates import (
 )
 from flatledger.schemas import REQUEST_KEY
 from flatledger.sources.paging import PAGE_SIZE
-from flatledger.sources.responses import is_accepted
+from flatledger.sources.responses import is_accepted, pages_named
 
 BACKFILL = "backfill"
 SCHEDULED = "scheduled"
@@ -72,18 +72,17 @@ def open_requests(requests: DataFrame, calls: DataFrame, page_size: int = PAGE_S
     Every request calls for page 1 and every full page for the next. Among the pages called for, the
     first that is not full decides: the request is finished if that page was accepted.
     """
-    page, is_full = F.col("page_no"), F.col("item_count") >= page_size
+    is_full = F.col("item_count") >= page_size
     call = F.struct("response_id", "status", is_accepted().alias("done"), is_full.alias("full"))
-    own_and_next = F.array_compact(F.array(page, F.when(is_full, F.try_add(page, F.lit(1)))))
     mentions = (
-        calls.where(page >= 1)
-        .select("*", F.posexplode(own_and_next).alias("ahead", "next_page"))
-        .select(*REQUEST_KEY, "next_page", F.when(F.col("ahead") == 0, call).alias("call"))
+        calls.where(F.col("page_no") >= 1)
+        .select("*", pages_named(page_size))
+        .select(*REQUEST_KEY, "page", F.when(F.col("ahead") == 0, call).alias("call"))
     )
-    first_pages = requests.select(*REQUEST_KEY, F.lit(1).alias("next_page"))
+    first_pages = requests.select(*REQUEST_KEY, F.lit(1).alias("page"))
     pages = (
         mentions.unionByName(first_pages, allowMissingColumns=True)
-        .groupBy(*REQUEST_KEY, "next_page")
+        .groupBy(*REQUEST_KEY, F.col("page").alias("next_page"))
         .agg(
             F.count("call").alias("calls_made"),
             F.coalesce(F.max("call")["status"], F.lit("not_requested")).alias("last_status"),

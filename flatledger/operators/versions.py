@@ -19,17 +19,34 @@ def value_versions(
 ) -> DataFrame:
     """One row per key and ``version_no``, with ``valid_from``, ``valid_to`` and ``deliveries``.
 
-    One key may hold much of the input, so runs are found within blocks of the unique ``sequence``.
-    Only the first and last run of each block are then brought together by key: they may continue
-    across blocks, and they tell the runs between them where their numbering starts.
+    A key's deliveries are ordered by the unique ``sequence`` in one task, unless they are more than
+    a block can hold. Such busy keys are found first and worked through block by block.
     """
     deliveries = rows.select(
         *key,
+        F.xxhash64(*key).alias("key_hash"),
         F.shiftright(sequence, block_bits).alias("block"),
         F.col(sequence).alias("position"),
         F.col(time).alias("valid_from"),
         F.struct(*values).alias("state"),
     )
+    sizes = deliveries.groupBy("key_hash").count()
+    busy = materialize(sizes.where(F.col("count") > 2**block_bits), "busy")
+    quiet = deliveries.join(busy, "key_hash", "left_anti").withColumn("block", F.lit(0))
+    versions = _runs_within_blocks(quiet, key).withColumnRenamed("run_no", "version_no")
+    if not busy.isEmpty():
+        of_busy = _versions_across_blocks(deliveries.join(busy, "key_hash", "left_semi"), key)
+        versions = versions.select(of_busy.columns).union(of_busy)
+    return versions.select(
+        *key, F.col("version_no").cast("int"), "state.*", "valid_from", "valid_to", "deliveries"
+    )
+
+
+def _versions_across_blocks(deliveries: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Find runs within blocks, and bring together by key only each block's first and last run.
+
+    Those may continue across blocks, and they tell the runs between them where numbering starts.
+    """
     runs = materialize(_runs_within_blocks(deliveries, key), "runs")
     is_outer = (F.col("run_no") == 1) | F.col("ends_block")
     outer = _number_outer_runs(runs.where(is_outer), key)
@@ -47,9 +64,7 @@ def value_versions(
         .join(block_starts, [*key, "block"])
         .withColumn("version_no", F.col("versions_before") + F.col("run_no"))
     )
-    return joined_up.unionByName(inner.select(joined_up.columns)).select(
-        *key, F.col("version_no").cast("int"), "state.*", "valid_from", "valid_to", "deliveries"
-    )
+    return joined_up.union(inner.select(joined_up.columns))
 
 
 def _runs_within_blocks(deliveries: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -65,8 +65,13 @@ Caller = Callable[[int, int], Answer]
 
 def recorded_caller(request: dict, policy: ScanPolicy) -> Caller:
     """Answer from the request's ``recording``. A call that was never recorded times out."""
-    answers = {(call["page_no"], call["attempt"]): call["answer"] for call in request["recording"]}
-    return lambda page_no, attempt: Answer(**answers.get((page_no, attempt), {}))
+    answers = {
+        (page["page"], attempt): Answer(**answer)
+        for page in request["recording"]
+        for attempt, answer in enumerate(page["answers"], 1)
+        if answer
+    }
+    return lambda page_no, attempt: answers.get((page_no, attempt), Answer())
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,13 @@ def is_accepted() -> Column:
     return F.col("status") == ACCEPTED
 
 
+def pages_named(page_size: int) -> Column:
+    """Generate a gated call's own ``page`` with ``ahead`` 0, and after a full page the next."""
+    page = F.col("page_no")
+    following = F.when(F.col("item_count") >= page_size, F.try_add(page, F.lit(1)))
+    return F.posexplode(F.array_compact(F.array(page, following))).alias("ahead", "page")
+
+
 def gate_responses(responses: DataFrame) -> DataFrame:
     """Replace ``body`` with ``status``, ``result_code``, ``result_msg`` and ``item_count``.
 

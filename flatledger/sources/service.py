@@ -21,7 +21,7 @@ from flatledger.sources.paging import (
     recorded_caller,
     scan_batches,
 )
-from flatledger.sources.responses import gate_responses
+from flatledger.sources.responses import gate_responses, pages_named
 
 CALLS = StructType([*RESPONSES, *struct_of(status=TEXT, item_count=INT, is_final=BOOLEAN)])
 
@@ -58,18 +58,24 @@ def scan_live(
 def scan_recorded(responses: DataFrame, policy: ScanPolicy = ScanPolicy()) -> DataFrame:
     """Replay every request of a response log, without waiting.
 
-    A call that was logged twice gets its first answer. Bodies are judged before the shuffle, so a
-    task receives only a few numbers for each attempt at each page.
+    A call that was logged twice gets its first answer. Bodies are judged before the shuffle, and
+    only the first page and those after a full one can be asked for. So a request's recording is a
+    few numbers for every thousand records, however many calls it has in the log.
     """
-    reachable = F.col("attempt").between(1, policy.max_attempts)
-    call = F.when(reachable, F.struct("page_no", "attempt", "answer"))
     answer = F.struct("response_id", "http_status", "error_kind", "status", "item_count")
+    first_answers = [
+        F.min(F.when((F.col("ahead") == 0) & (F.col("attempt") == attempt), answer))
+        for attempt in range(1, policy.max_attempts + 1)
+    ]
+    is_reachable = (F.col("page") == 1) | (F.col("ahead") == 1)
+    recording = F.collect_list(F.when(is_reachable, F.struct("page", "answers")))
     recordings = (
         gate_responses(responses.drop("fetched_at"))
-        .groupBy(*REQUEST_KEY, "page_no", "attempt")
-        .agg(F.min(answer).alias("answer"))
+        .select("*", pages_named(policy.page_size))
+        .groupBy(*REQUEST_KEY, "page")
+        .agg(F.array(*first_answers).alias("answers"), F.max("ahead").alias("ahead"))
         .groupBy(*REQUEST_KEY)
-        .agg(F.collect_list(call).alias("recording"), F.lit(1).alias("next_page"))
+        .agg(recording.alias("recording"), F.lit(1).alias("next_page"))
     )
     no_waits = replace(policy, pause=0, wait_after_bad_status=0, wait_after_no_answer=0)
     return _scan(recordings, recorded_caller, no_waits)

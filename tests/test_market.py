@@ -10,6 +10,9 @@ import pytest
 
 from flatledger.audits import queries as audits
 from flatledger.market import queries as market
+from flatledger.market.clipping import clipped_unit_price
+from flatledger.market.distribution import price_outliers
+from flatledger.sources.inputs import read_input
 from tests.by_hand import clip_by_hand, grouped, valid_sales
 from tests.support import assert_same_rows, read_table, rows
 
@@ -41,6 +44,14 @@ def test_clipped_unit_price(spark, data_dir, sales):
     assert_same_rows(market.clipped_unit_price(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(("analyse", "max_values"), [(clipped_unit_price, 60), (price_outliers, 3)])
+def test_groups_too_wide_for_one_task_give_the_same_result(spark, awkward_dir, analyse, max_values):
+    trades = read_input(spark, awkward_dir, "apt_trade")
+    years = grouped(valid_sales(rows(trades)), "lawd_cd", "deal_year").values()
+    assert max(len({sale["unit_price"] for sale in year}) for year in years) > max_values
+    assert_same_rows(analyse(trades, max_values=max_values), analyse(trades), tolerance=0)
+
+
 def test_complex_name_variants(spark, data_dir):
     trades = [t | {"key": name_key(t["apt_name"])} for t in read_table(data_dir, "apt_trade")]
     expected = []

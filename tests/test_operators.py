@@ -6,13 +6,14 @@ from collections import Counter
 from datetime import date, timedelta
 from itertools import accumulate, groupby, pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from flatledger.market.clipping import clip
+from flatledger.market.clipping import clip, prefix_sums
 from flatledger.operators.components import connected_components
 from flatledger.operators.layout import MonthLayout, sales_per_month
 from flatledger.operators.ordering import (
@@ -21,7 +22,7 @@ from flatledger.operators.ordering import (
     running_total,
     with_previous,
 )
-from flatledger.operators.quantiles import continuous_median
+from flatledger.operators.quantiles import continuous_median, quantile, value_positions
 from flatledger.operators.trailing import trailing_medians
 from flatledger.operators.versions import value_versions
 from tests.by_hand import clip_by_hand, grouped
@@ -64,7 +65,7 @@ def test_with_previous_reaches_across_blocks(spark):
     assert Counter(found) == Counter(expected)
 
 
-@pytest.mark.parametrize("block_bits", [0, 2, 4, 20])
+@pytest.mark.parametrize("block_bits", [0, 2, 4, 7, 20])
 def test_versions_do_not_depend_on_the_block_size(spark, block_bits):
     rng = random.Random(2)
     deliveries = [
@@ -95,12 +96,23 @@ def test_components_of_a_long_chain_a_star_and_a_second_graph(spark, max_edges):
     assert found == [("g", sorted(["hub", *spokes])), ("g", sorted(chain)), ("h", ["hub", "n0"])]
 
 
+@pytest.mark.parametrize("band_width", [1, 7, 1000])
+def test_quartiles_do_not_depend_on_the_band_width(spark, band_width):
+    rng = random.Random(5)
+    groups = {n: [rng.randint(-30, 30) for _ in range(n)] for n in range(2, 40)}
+    pairs = [(group, value) for group, values in groups.items() for value in values]
+    placed = value_positions(spark.createDataFrame(pairs, "n int, v int"), ["n"], "v", band_width)
+    quartiles = F.array(*(quantile("v", fraction) for fraction in (0.25, 0.5, 0.75)))
+    found = dict(placed.groupBy("n").agg(quartiles).collect())
+    assert found == {n: statistics.quantiles(own, method="inclusive") for n, own in groups.items()}
+
+
 @pytest.mark.parametrize("bands_per_e", [1, 4096])
 def test_continuous_median_within_and_between_bands(spark, bands_per_e):
     rng = random.Random(3)
-    groups = {
-        n: [rng.choice([2.0, rng.lognormvariate(0, 3)]) for _ in range(n)] for n in range(1, 40)
-    }
+    draws = [-2.0, 0.0, 2.0, 2.0] * 20 + [1e-300, -1e-300]
+    draws += [rng.choice([-1, 1]) * rng.lognormvariate(0, 3) for _ in range(80)]
+    groups = {n: rng.choices(draws, k=n) for n in range(1, 40)}
     pairs = [(group, value) for group, values in groups.items() for value in values]
     table = spark.createDataFrame(pairs, "n int, value double")
     medians = dict(tuples(continuous_median(table, ["n"], "value", bands_per_e), "n", "median"))
@@ -129,16 +141,24 @@ def test_trailing_medians_cover_exactly_the_days_before(spark, bands_per_e):
     assert sorted(found) == sorted((*question, *answer) for question, answer in expected.items())
 
 
-@given(st.dictionaries(st.integers(0, 30) | st.integers(0, 10**20), st.integers(1, 25), min_size=1))
+def clipped(counts):
+    histogram = {"unit_price": [float(value) for value in counts], "count": list(counts.values())}
+    return clip(prefix_sums(pa.table(histogram)))
+
+
+WHOLE_DOUBLES = st.integers(0, 30) | st.integers(0, 10**20).map(float).map(int)
+
+
+@given(st.dictionaries(WHOLE_DOUBLES, st.integers(1, 25), min_size=1))
 def test_clip_agrees_with_exact_fractions(counts):
-    values = sorted(counts)
-    kept, removals = clip_by_hand(list(Counter(counts).elements()))
-    assert clip(values, [counts[v] for v in values]) == (len(kept), removals, sum(kept) / len(kept))
+    values = list(Counter(counts).elements())
+    kept, removals = clip_by_hand(values)
+    assert clipped(counts) == (len(values), len(kept), removals, sum(kept) / len(kept))
 
 
 def test_clip_keeps_a_value_at_exactly_three_deviations():
-    assert clip([0, 7], [9, 1])[:2] == (10, 0)
-    assert clip([0, 7], [10, 1])[:2] == (10, 1)
+    assert clipped({0: 9, 7: 1})[:3] == (10, 10, 0)
+    assert clipped({0: 10, 7: 1})[:3] == (11, 10, 1)
 
 
 def test_layout_fills_slots_evenly_and_keeps_small_months_together(spark):

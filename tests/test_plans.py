@@ -6,12 +6,15 @@ import pytest
 
 from flatledger.audits import queries as audits
 from flatledger.market import queries as market
+from flatledger.market.comparables import comparable_sales
+from flatledger.operators import marts
 from flatledger.operators.cleaning import storable_records
 from flatledger.operators.layout import SLOT, MonthLayout, sales_per_month
 from flatledger.operators.merge import merge_sales
 from flatledger.plans import queries as jobs
 from flatledger.schemas import SALE_KEY
 from flatledger.sources.inputs import read_input
+from tests.support import frame, settings, stored_sale
 
 
 def plan_of(result, capsys):
@@ -62,3 +65,21 @@ def test_the_top_ten_is_cut_before_the_shuffle(spark, small_dir, capsys):
 )
 def test_grids_and_range_matches_use_no_product_join(spark, small_dir, capsys, query):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(query(spark, small_dir), capsys))
+
+
+EAGER_SPLITTING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+}
+
+
+@pytest.mark.parametrize(
+    "analyse", [comparable_sales, lambda sales: marts.price_rank(marts.trade_detail(sales))]
+)
+def test_a_join_back_to_the_sales_is_split_where_one_key_is_hot(spark, capsys, analyse):
+    one_day = [stored_sale(floor=floor) for floor in range(5000)]
+    with settings(spark, EAGER_SPLITTING):
+        result = analyse(frame(spark, "apt_trade", one_day).repartition(8))
+        assert len(result.collect()) == len(one_day)
+        assert "skew=true" in plan_of(result, capsys)
