@@ -91,5 +91,4 @@ def rejection_reason() -> Column:
 
 def rejected_records(raw: DataFrame) -> DataFrame:
     """The raw records that :func:`storable_records` leaves out, as they came, with a ``reason``."""
-    judged = raw.select("*", computed_once(rejection_reason().alias("reason")))
-    return judged.where(F.isnotnull("reason"))
+    return raw.where(rejection_reason().isNotNull()).withColumn("reason", rejection_reason())

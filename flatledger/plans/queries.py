@@ -15,7 +15,7 @@ from flatledger.plans.runs import Refresh, backfill_runs
 from flatledger.plans.summary import refresh_summary
 from flatledger.plans.warehouse import Warehouse
 from flatledger.schemas import RAW_COLUMNS
-from flatledger.sources.inputs import read_input, read_responses, spread
+from flatledger.sources.inputs import read_feed, read_input, read_responses, spread
 from flatledger.sources.responses import gate_responses
 from flatledger.sources.service import page_outcomes, scan_recorded
 from flatledger.sources.staging import stage_batch
@@ -122,7 +122,7 @@ def clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the raw records that cannot be stored, and return them with the reason."""
-    raw = read_input(spark, data_dir, "raw_trades")
+    raw = read_feed(spark, data_dir)
     _, rejected = load.screen_records(Warehouse.temporary(spark), "basic", raw)
     return rejected.select("src_seq", "batch_id", "reason", *RAW_COLUMNS)
 
@@ -136,13 +136,13 @@ def table_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the basic feed into the sales table, and return the whole table."""
-    raw = read_input(spark, data_dir, "raw_trades")
+    raw = read_feed(spark, data_dir)
     return load.load_records(_warehouse_with_history(spark, data_dir), "basic", raw).sales
 
 
 def detail_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the detailed feed, with its buyer and seller types, and return the sales it touched."""
-    raw = read_input(spark, data_dir, "raw_detail_trades")
+    raw = read_feed(spark, data_dir, "raw_detail_trades")
     warehouse = _warehouse_with_history(spark, data_dir)
     return load.load_records(warehouse, "detail", raw).touched_sales()
 
@@ -156,7 +156,7 @@ def staged_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each batch of the basic feed wholly or not at all, and report on each."""
-    raw = read_input(spark, data_dir, "raw_trades")
+    raw = read_feed(spark, data_dir)
     return load.load_whole_batches(_warehouse_with_history(spark, data_dir), "strict", raw)
 
 
@@ -168,7 +168,7 @@ def extract_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a stored monthly summary for the basic feed, and return the rows that gain sales."""
-    raw = read_input(spark, data_dir, "raw_trades")
+    raw = read_feed(spark, data_dir)
     return refresh_summary(_warehouse_with_history(spark, data_dir), raw)
 
 

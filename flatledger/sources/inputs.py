@@ -37,13 +37,13 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """A scan of whole documents in enough partitions to keep the cores parsing.
+    """A scan of texts in enough partitions, by its unique ``key``, to keep every core parsing.
 
-    Documents compress so well that input worth parsing in parallel may fill only a few file splits.
-    A scan whose splits occupy over half of the cores is not shuffled.
+    Text compresses so well that input worth parsing in parallel may fill only a few file splits.
+    A scan with enough splits of its own is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores, key)
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,11 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, "api_responses"), "response_id")
 
 
+def read_feed(spark: SparkSession, data_dir: str, name: str = "raw_trades") -> DataFrame:
+    """A feed of raw sale records, spread for parsing."""
+    return spread(read_input(spark, data_dir, name), "src_seq")
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files that land under ``path``, however old, in micro-batches of bounded size."""
     return (
