@@ -9,7 +9,13 @@ from flatledger.operators.cleaning import storable_records
 from flatledger.operators.ordering import with_previous
 from flatledger.operators.requests import open_requests
 from flatledger.schemas import SALE_KEY
-from flatledger.sources.responses import gate_responses, is_accepted, raw_records, unpack_responses
+from flatledger.sources.responses import (
+    gate_responses,
+    gated_calls,
+    is_accepted,
+    raw_records,
+    unpack_responses,
+)
 from flatledger.sources.scratch import materialize
 
 _CELL = ["lawd_cd", "deal_ymd"]
@@ -83,7 +89,7 @@ def withdrawn_sales(responses: DataFrame) -> DataFrame:
     """
     needed = responses.select(*_SNAPSHOT, "page_no", "response_id", "http_status", "body")
     unpacked = materialize(unpack_responses(needed), "items")
-    calls = unpacked.where(F.isnull("item_no") | (F.col("item_no") == 1))
+    calls = gated_calls(unpacked)
     complete = calls.join(open_requests(calls, calls), _SNAPSHOT, "left_anti")
     checks = complete.groupBy(*_CELL).agg(F.max("run_id").alias("checked_run_id"))
     return (

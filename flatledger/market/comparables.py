@@ -1,4 +1,4 @@
-"""Judge each sale against recent sales of similar size in its neighbourhood."""
+"""Compare each sale with recent sales of similar size in its neighbourhood."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

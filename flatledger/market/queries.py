@@ -128,7 +128,7 @@ def floor_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every sale against recent sales of similar size in its neighbourhood."""
+    """Compare every sale with recent sales of similar size in its neighbourhood."""
     return comparables.comparable_sales(read_input(spark, data_dir, "apt_trade"))
 
 

@@ -13,6 +13,7 @@ from flatledger.functions.dates import (
 from flatledger.schemas import REQUEST_KEY
 from flatledger.sources.paging import PAGE_SIZE
 from flatledger.sources.responses import is_accepted, pages_named
+from flatledger.sources.service import first_page
 
 BACKFILL = "backfill"
 SCHEDULED = "scheduled"
@@ -69,8 +70,8 @@ def unusable_runs(runs: DataFrame) -> DataFrame:
 def open_requests(requests: DataFrame, calls: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The requests that their gated ``calls`` leave unfinished, with the page to go on from.
 
-    Every request calls for page 1 and every full page for the next. Among the pages called for, the
-    first that is not full decides: the request is finished if that page was accepted.
+    Every request calls for its first page and every full page for the next. Among the pages called
+    for, the first that is not full decides: the request is finished if that page was accepted.
     """
     is_full = F.col("item_count") >= page_size
     call = F.struct("response_id", "status", is_accepted().alias("done"), is_full.alias("full"))
@@ -79,7 +80,7 @@ def open_requests(requests: DataFrame, calls: DataFrame, page_size: int = PAGE_S
         .select("*", pages_named(page_size))
         .select(*REQUEST_KEY, "page", F.when(F.col("ahead") == 0, call).alias("call"))
     )
-    first_pages = requests.select(*REQUEST_KEY, F.lit(1).alias("page"))
+    first_pages = requests.select(*REQUEST_KEY, first_page(requests).alias("page"))
     pages = (
         mentions.unionByName(first_pages, allowMissingColumns=True)
         .groupBy(*REQUEST_KEY, F.col("page").alias("next_page"))

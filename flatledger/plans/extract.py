@@ -1,7 +1,8 @@
 """The extract stage: from runs to requests, from requests to responses, from those to records."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from flatledger.operators.requests import (
     unusable_runs,
 )
 from flatledger.plans.warehouse import Warehouse
-from flatledger.runtime import concurrently
+from flatledger.runtime import meanwhile
 from flatledger.schemas import REQUEST_KEY, RESPONSES
 from flatledger.sources.paging import Endpoint, ScanPolicy
 from flatledger.sources.responses import (
     gate_responses,
+    gated_calls,
     raw_records,
     refused_responses,
     unpack_responses,
@@ -75,12 +77,8 @@ def plan_requests(
     warehouse: Warehouse, run: str, runs: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Write the requests of ``runs``, setting aside the runs whose bounds cannot be used."""
-    requests, _ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.save(f"staging/{run}/requests", request_grid(runs, lookback_days)),
-        lambda: warehouse.quarantine(run, "runs", unusable_runs(runs)),
-    )
-    return requests
+    with meanwhile(warehouse.spark, lambda: warehouse.quarantine(run, "runs", unusable_runs(runs))):
+        return warehouse.save(f"staging/{run}/requests", request_grid(runs, lookback_days))
 
 
 def plan_resume(warehouse: Warehouse, run: str, runs: DataFrame, responses: DataFrame) -> DataFrame:
@@ -90,24 +88,37 @@ def plan_resume(warehouse: Warehouse, run: str, runs: DataFrame, responses: Data
     return warehouse.save(f"staging/{run}/requests", open_requests(requests, calls))
 
 
-def extract_records(warehouse: Warehouse, run: str, responses: DataFrame) -> DataFrame:
-    """The raw records in ``responses``, with ``run_id`` and ``fetched_at``.
+@contextmanager
+def extracted_records(
+    warehouse: Warehouse, run: str, responses: DataFrame, requests: DataFrame | None = None
+) -> Iterator[DataFrame]:
+    """Give a block the raw records in ``responses``, with ``run_id`` and ``fetched_at``.
 
-    Each body is parsed once. Refused and unreadable responses are set aside and stop nothing.
+    Each body is parsed once. Failures stop nothing: while the block runs, refused and unreadable
+    responses are set aside, and so are any of the ``requests`` that remain unfinished.
     """
     unpacked = materialize(unpack_responses(responses), "items")
-    warehouse.quarantine(run, "responses", refused_responses(unpacked))
-    return raw_records(unpacked, "run_id", "fetched_at")
+
+    def report_responses() -> None:
+        warehouse.quarantine(run, "responses", refused_responses(unpacked))
+
+    def report_requests() -> None:
+        warehouse.quarantine(run, "requests", open_requests(requests, gated_calls(unpacked)))
+
+    reports = [report_responses] if requests is None else [report_responses, report_requests]
+    with meanwhile(warehouse.spark, *reports):
+        yield raw_records(unpacked, "run_id", "fetched_at")
 
 
 def extract_batch(warehouse: Warehouse, run: str, responses: DataFrame) -> DataFrame:
     """Write the raw batch in ``responses``, with its column profile and records per district."""
-    batch = warehouse.save(f"staging/{run}/records", extract_records(warehouse, run, responses))
-    count, _, _ = concurrently(
-        warehouse.spark,
-        batch.count,
-        lambda: warehouse.save(f"reports/{run}/batch_profile", batch_profile(batch)),
-        lambda: warehouse.save(f"reports/{run}/region_counts", region_counts(batch)),
-    )
-    log.info("Extracted %d records", count)
-    return batch
+    with (
+        extracted_records(warehouse, run, responses) as records,
+        meanwhile(
+            warehouse.spark,
+            lambda: log.info("Extracted %d records", records.count()),
+            lambda: warehouse.save(f"reports/{run}/batch_profile", batch_profile(records)),
+            lambda: warehouse.save(f"reports/{run}/region_counts", region_counts(records)),
+        ),
+    ):
+        return warehouse.save(f"staging/{run}/records", records)

@@ -11,9 +11,9 @@ from flatledger.functions.numbers import or_zero
 from flatledger.operators.cleaning import rejected_records, rejection_reason, storable_records
 from flatledger.operators.merge import first_arrivals
 from flatledger.operators.ordering import BLOCK_BITS, running_total
-from flatledger.plans.extract import extract_records
+from flatledger.plans.extract import extracted_records
 from flatledger.plans.warehouse import Warehouse
-from flatledger.runtime import concurrently
+from flatledger.runtime import concurrently, meanwhile
 from flatledger.schemas import SALE_KEY
 from flatledger.sources.scratch import materialize
 from flatledger.sources.staging import payload_records, unreadable_payloads
@@ -49,12 +49,9 @@ def load_records(
     loaded_at: str = "load_ts",
 ) -> Load:
     """Merge raw records of either feed in ``arrival`` order, setting aside those without a key."""
-    load, _ = concurrently(
-        warehouse.spark,
-        lambda: _apply(warehouse, raw, arrival, loaded_at),
-        lambda: warehouse.quarantine(run, "records", rejected_records(raw)),
-    )
-    return load
+    rejected = rejected_records(raw)
+    with meanwhile(warehouse.spark, lambda: warehouse.quarantine(run, "records", rejected)):
+        return _apply(warehouse, raw, arrival, loaded_at)
 
 
 def _apply(warehouse: Warehouse, raw: DataFrame, arrival: Sequence[str], loaded_at: str) -> Load:
@@ -65,20 +62,20 @@ def _apply(warehouse: Warehouse, raw: DataFrame, arrival: Sequence[str], loaded_
     return load
 
 
-def load_responses(warehouse: Warehouse, run: str, responses: DataFrame) -> Load:
-    """Extract the records in ``responses`` and merge them, dated by when they were fetched."""
-    records = extract_records(warehouse, run, responses)
-    return load_records(warehouse, run, records, RESPONSE_ORDER, "fetched_at")
+def load_responses(
+    warehouse: Warehouse, run: str, responses: DataFrame, requests: DataFrame | None = None
+) -> Load:
+    """Merge the records in ``responses`` to any ``requests``, dated by when they were fetched."""
+    with extracted_records(warehouse, run, responses, requests) as records:
+        return load_records(warehouse, run, records, RESPONSE_ORDER, "fetched_at")
 
 
 def load_payloads(warehouse: Warehouse, run: str, staged: DataFrame) -> Load:
     """Merge batches handed over as column-wise JSON, setting aside the unreadable ones."""
-    records, _ = concurrently(
-        warehouse.spark,
-        lambda: materialize(payload_records(staged), "records"),
-        lambda: warehouse.quarantine(run, "payloads", unreadable_payloads(staged)),
-    )
-    return load_records(warehouse, run, records, ("stage_id", "row_no"), "staged_at")
+    unreadable = unreadable_payloads(staged)
+    with meanwhile(warehouse.spark, lambda: warehouse.quarantine(run, "payloads", unreadable)):
+        records = materialize(payload_records(staged), "records")
+        return load_records(warehouse, run, records, ("stage_id", "row_no"), "staged_at")
 
 
 def screen_records(warehouse: Warehouse, run: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -124,12 +121,8 @@ def load_whole_batches(warehouse: Warehouse, run: str, raw: DataFrame) -> DataFr
     sound = blocked.join(failed, block, "left_anti")
     inserted = _inserted_by(warehouse.sales_facing(sound), sound, "batch_id", "src_seq")
     outcome = verdicts.join(inserted, "batch_id", "left").fillna({"inserted": 0})
-    _, report = concurrently(
-        warehouse.spark,
-        lambda: _apply(warehouse, sound, ("src_seq",), "load_ts"),
-        lambda: warehouse.save(f"reports/{run}/batches", outcome),
-    )
-    return report
+    with meanwhile(warehouse.spark, lambda: _apply(warehouse, sound, ("src_seq",), "load_ts")):
+        return warehouse.save(f"reports/{run}/batches", outcome)
 
 
 def load_and_tally_runs(warehouse: Warehouse, run: str, responses: DataFrame) -> DataFrame:
@@ -137,15 +130,16 @@ def load_and_tally_runs(warehouse: Warehouse, run: str, responses: DataFrame) ->
 
     The tally is checked against the count of the written table.
     """
-    records = extract_records(warehouse, run, responses)
-    before = warehouse.sales()
-    inserted = _inserted_by(warehouse.sales_facing(records), records, "run_id", "run_id")
-    load, tally = concurrently(
-        warehouse.spark,
-        lambda: load_records(warehouse, run, records, RESPONSE_ORDER, "fetched_at"),
-        lambda: _tally_runs(before, responses, records, inserted),
-    )
-    report = warehouse.save(f"reports/{run}/runs", tally)
+    with extracted_records(warehouse, run, responses) as records:
+        before = warehouse.sales()
+        inserted = _inserted_by(warehouse.sales_facing(records), records, "run_id", "run_id")
+        load, report = concurrently(
+            warehouse.spark,
+            lambda: load_records(warehouse, run, records, RESPONSE_ORDER, "fetched_at"),
+            lambda: warehouse.save(
+                f"reports/{run}/runs", _tally_runs(before, responses, records, inserted)
+            ),
+        )
     (tallied,) = report.agg(F.max("stored_rows")).first()
     if tallied not in (None, load.stored_rows):
         raise RuntimeError(f"Runs account for {tallied} rows, but {load.stored_rows} are stored")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from flatledger.functions.dates import YMD_PATTERN
 from flatledger.operators.requests import BACKFILL, LOOKBACK_DAYS, SCHEDULED
-from flatledger.plans.extract import Fetch, extract_records, plan_requests, plan_resume
+from flatledger.plans.extract import Fetch, extracted_records, plan_requests, plan_resume
 from flatledger.plans.load import Load, load_records, load_responses
 from flatledger.plans.publish import publish_and_report
 from flatledger.plans.warehouse import Warehouse
@@ -65,7 +65,8 @@ def backfill_runs(
     warehouse: Warehouse, run: str, fetch: Fetch, runs: DataFrame
 ) -> dict[str, DataFrame]:
     """:func:`backfill` for a whole table of runs, in one merge."""
-    load_responses(warehouse, run, fetch(plan_requests(warehouse, run, runs)))
+    requests = plan_requests(warehouse, run, runs)
+    load_responses(warehouse, run, fetch(requests), requests)
     return publish_and_report(warehouse)
 
 
@@ -74,7 +75,8 @@ def resume(
 ) -> Load:
     """Fetch and load what ``runs``, or the warehouse's own, owe after the ``logged`` calls."""
     stopped = warehouse.run_log.read() if runs is None else runs
-    return load_responses(warehouse, run, fetch(plan_resume(warehouse, run, stopped, logged)))
+    requests = plan_resume(warehouse, run, stopped, logged)
+    return load_responses(warehouse, run, fetch(requests), requests)
 
 
 @dataclass(frozen=True)
@@ -105,9 +107,9 @@ class Refresh:
     def extract(self, fetch: Fetch) -> None:
         """Fetch the months of the lookback and stage their records as JSON."""
         requests = plan_requests(self.warehouse, self.name, self.runs, self.lookback_days)
-        records = extract_records(self.warehouse, self.name, fetch(requests))
         started = self.runs.select("run_id", self.runs["started_at"].cast("string"))
-        self._hand_off().write(records.join(started, "run_id"))
+        with extracted_records(self.warehouse, self.name, fetch(requests), requests) as records:
+            self._hand_off().write(records.join(started, "run_id"))
 
     def load(self) -> Load:
         """Merge the staged records, dated by the start of their run."""

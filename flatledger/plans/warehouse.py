@@ -4,7 +4,7 @@ apt_trade/              the sales table, partitioned by contract month
 fetch_runs/             the parameters of every extract run
 api_responses.parquet/  the log of calls to the sales service
 staging/<run>/          raw batches on their way from extract to load
-quarantine/<run>/       responses, payloads and records that could not be used
+quarantine/<run>/       failed requests, and responses and records that could not be used
 reports/, dashboard/    results for people
 """
 
@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -103,9 +103,9 @@ class Warehouse:
 
     def quarantine(self, run: str, kind: str, rows: DataFrame) -> DataFrame:
         """Set aside what a run could not use. A rerun replaces its earlier entries."""
-        path, tally = self.path(f"quarantine/{run}/{kind}"), Observation()
-        written = store(rows.observe(tally, F.count("*").alias("count")), path)
-        if count := tally.get["count"]:
+        path = self.path(f"quarantine/{run}/{kind}")
+        written = store(rows, path)
+        if count := written.count():
             log.warning("Set aside %d %s in %s", count, kind, path)
         return written
 

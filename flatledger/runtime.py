@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import lru_cache, wraps
 
@@ -34,12 +34,20 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run independent steps side by side and return their results in order.
+@contextmanager
+def meanwhile(spark: SparkSession, *steps: Callable[[], object]) -> Iterator[list[Future]]:
+    """Run independent steps beside a block, so that small ones fill the cores that it leaves idle.
 
-    A small step then fills the cores that a large one leaves idle. If a step fails, its error is
-    raised once the others have ended.
+    The block ends only when all steps have, and then raises the error of any that failed.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [future.result() for future in futures]
+        yield futures
+    for future in futures:
+        future.result()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side and return their results in order."""
+    with meanwhile(spark, *steps) as futures:
+        return [future.result() for future in futures]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 
 from flatledger.runtime import ship_with_tasks
-from flatledger.sources.xml_reader import HTTP_OK, TRANSPORT_ERROR, judge_answer
+from flatledger.sources.xml_reader import HTTP_OK, TRANSPORT_ERROR, read_answer
 
 ship_with_tasks(__name__)
 
@@ -96,7 +96,7 @@ class Endpoint:
                 "pageNo": page_no,
             }
             http_status, error_kind, body = self._get(query)
-            verdict = judge_answer(http_status, body)
+            verdict = read_answer(http_status, body)
             return Answer(
                 response_id=_new_response_id(),
                 http_status=http_status,

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from flatledger.functions.text import clean_text, strip_thousands, zero_pad
 from flatledger.schemas import INT, RAW_COLUMNS, TEXT, struct_of
-from flatledger.sources.xml_reader import ACCEPTED, ITEM_TAGS, judge_batches
+from flatledger.sources.xml_reader import ACCEPTED, ITEM_TAGS, read_answers
 
 _VERDICT = struct_of(status=TEXT, result_code=TEXT, result_msg=TEXT, item_count=INT)
 _ITEMS = struct_of(items=ArrayType(struct_of(**dict.fromkeys(ITEM_TAGS, TEXT))))
@@ -33,7 +33,7 @@ def gate_responses(responses: DataFrame) -> DataFrame:
     never mistaken for a month without sales. All other columns pass through.
     """
     schema = StructType([*responses.drop("body").schema, *_VERDICT])
-    return responses.mapInArrow(partial(judge_batches, unpack=False), schema)
+    return responses.mapInArrow(partial(read_answers, unpack=False), schema)
 
 
 def response_items(responses: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def response_items(responses: DataFrame) -> DataFrame:
     """
     gated = StructType([*responses.drop("body").schema, *_VERDICT])
     return (
-        responses.mapInArrow(partial(judge_batches, unpack=True), StructType([*gated, *_ITEMS]))
+        responses.mapInArrow(partial(read_answers, unpack=True), StructType([*gated, *_ITEMS]))
         .select(*gated.names, F.posexplode_outer("items").alias("index", "item"))
         .select(*gated.names, (F.col("index") + 1).alias("item_no"), "item.*")
     )
@@ -68,6 +68,12 @@ def raw_records(unpacked: DataFrame, *carry: str) -> DataFrame:
     return items.select(*carry, "response_id", "item_no", *RAW_COLUMNS)
 
 
+def gated_calls(unpacked: DataFrame) -> DataFrame:
+    """One row per response, as :func:`gate_responses` gives it."""
+    first_rows = unpacked.where(F.isnull("item_no") | (F.col("item_no") == 1))
+    return first_rows.drop("item_no", *ITEM_TAGS)
+
+
 def refused_responses(unpacked: DataFrame) -> DataFrame:
     """The responses that gave no usable answer."""
-    return unpacked.where(~is_accepted()).drop("item_count", "item_no", *ITEM_TAGS)
+    return gated_calls(unpacked).where(~is_accepted()).drop("item_count")

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,10 +26,14 @@ from flatledger.sources.responses import gate_responses, pages_named
 CALLS = StructType([*RESPONSES, *struct_of(status=TEXT, item_count=INT, is_final=BOOLEAN)])
 
 
+def first_page(requests: DataFrame) -> Column:
+    """The page at which a request starts: 1, unless the list of requests has a ``next_page``."""
+    return F.col("next_page") if "next_page" in requests.columns else F.lit(1)
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with the ``next_page`` at which it starts: 1 unless the list says more."""
-    page = F.col("next_page") if "next_page" in requests.columns else F.lit(1)
-    return requests.groupBy(*REQUEST_KEY).agg(F.min(page).alias("next_page"))
+    """Each request once, with the ``next_page`` at which it starts."""
+    return requests.groupBy(*REQUEST_KEY).agg(F.min(first_page(requests)).alias("next_page"))
 
 
 def _scan(requests: DataFrame, connect: Callable, policy: ScanPolicy) -> DataFrame:
@@ -58,7 +62,7 @@ def scan_live(
 def scan_recorded(responses: DataFrame, policy: ScanPolicy = ScanPolicy()) -> DataFrame:
     """Replay every request of a response log, without waiting.
 
-    A call that was logged twice gets its first answer. Bodies are judged before the shuffle, and
+    A call that was logged twice gets its first answer. Bodies are gated before the shuffle, and
     only the first page and those after a full one can be asked for. So a request's recording is a
     few numbers for every thousand records, however many calls it has in the log.
     """

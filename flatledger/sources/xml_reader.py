@@ -1,4 +1,4 @@
-"""Judge and unpack single answers of the sales service. This code runs in executor tasks.
+"""Classify and unpack single answers of the sales service. This code runs in executor tasks.
 
 Spark's ``from_xml`` needs the path to the items, which differs between the service's envelopes,
 and its ``xpath`` functions fail the job on a broken body. So a real XML parser reads the bodies,
@@ -51,7 +51,7 @@ class Verdict(NamedTuple):
     items: tuple[ElementTree.Element, ...] = ()
 
 
-def judge_answer(http_status: int | None, body: str | None) -> Verdict:
+def read_answer(http_status: int | None, body: str | None) -> Verdict:
     """Classify one answer by the first thing that went wrong with it."""
     if http_status is None:
         return Verdict(TRANSPORT_ERROR)
@@ -68,13 +68,13 @@ def judge_answer(http_status: int | None, body: str | None) -> Verdict:
     return Verdict(ACCEPTED, code, message, tuple(root.iterfind(".//item")))
 
 
-def judge_batches(batches: Iterator[pa.RecordBatch], unpack: bool) -> Iterator[pa.RecordBatch]:
+def read_answers(batches: Iterator[pa.RecordBatch], unpack: bool) -> Iterator[pa.RecordBatch]:
     """Replace each batch's ``body`` with its verdict and, if ``unpack``, the texts of its items."""
     for batch in batches:
         statuses, codes, messages, counts, offsets = [], [], [], [], [0]
         texts = {tag: [] for tag in ITEM_TAGS.values()} if unpack else {}
         for http_status, body in zip(batch["http_status"].to_pylist(), batch["body"]):
-            verdict = judge_answer(http_status, body.as_py())
+            verdict = read_answer(http_status, body.as_py())
             statuses.append(verdict.status)
             codes.append(verdict.result_code)
             messages.append(verdict.result_msg)
@@ -83,7 +83,7 @@ def judge_batches(batches: Iterator[pa.RecordBatch], unpack: bool) -> Iterator[p
             for tag, column in texts.items():
                 column.extend([item.findtext(tag) for item in verdict.items])
 
-        judged = (
+        gated = (
             batch.drop_columns("body")
             .append_column("status", pa.array(statuses, pa.string()))
             .append_column("result_code", pa.array(codes, pa.string()))
@@ -93,5 +93,5 @@ def judge_batches(batches: Iterator[pa.RecordBatch], unpack: bool) -> Iterator[p
         if unpack:
             fields = [pa.array(column, pa.string()) for column in texts.values()]
             items = pa.StructArray.from_arrays(fields, names=list(ITEM_TAGS))
-            judged = judged.append_column("items", pa.ListArray.from_arrays(offsets, items))
-        yield judged
+            gated = gated.append_column("items", pa.ListArray.from_arrays(offsets, items))
+        yield gated

@@ -248,9 +248,13 @@ def test_a_live_backfill_survives_failures_and_is_resumed(spark, warehouse):
     assert tuples(reports["monthly_summary"], "sgg_nm", "trade_count") == [("종로구", 5)] * 2
     logged = spark.read.schema(RESPONSES).parquet(log_path)
     assert logged.count() == 2 + 6
+    (backfill,) = Path(warehouse.path("quarantine")).glob("backfill-*")
+    owed = written(warehouse, f"quarantine/{backfill.name}/requests")
+    assert tuples(owed, "lawd_cd", "calls_made", "last_status") == [("00500", 3, "http_error")] * 2
 
     assert runs.resume(warehouse, "resume", fetch(fake_service.healthy), logged).stored_rows == 20
     assert spark.read.schema(RESPONSES).parquet(log_path).count() == 2 + 6 + 2
+    assert not written(warehouse, "quarantine/resume/requests")
 
 
 def test_a_backfill_that_stopped_before_its_first_answer_is_resumed(warehouse):
@@ -266,6 +270,17 @@ def test_a_backfill_that_stopped_before_its_first_answer_is_resumed(warehouse):
         assert (resumed.stored_rows, warehouse.logged_responses().count()) == (5, 1)
 
 
+def test_a_request_that_is_resumed_at_a_later_page_is_finished_by_it(spark, warehouse):
+    pages = [response(1, ["<item/>"] * 1000), response(2, [item_xml()], page_no=2)]
+    bounds = {"lawd_cd_list": ["11110"], "start_ymd": "202601", "end_ymd": "202601"}
+    stopped = frame(spark, "fetch_runs", [{"run_id": 1, "run_kind": "backfill", **bounds}])
+    fetch = extract.from_archive(frame(spark, "api_responses", pages))
+    logged = frame(spark, "api_responses", pages[:1])
+    resumed = runs.resume(warehouse, "resume", fetch, logged, stopped)
+    assert tuples(resumed.raw, "response_id") == [(2,)]
+    assert not written(warehouse, "quarantine/resume/requests")
+
+
 def test_a_backfill_of_nothing_is_no_error_but_a_malformed_bound_is(spark, warehouse):
     fetch = extract.from_archive(frame(spark, "api_responses", [response(1, [item_xml()])]))
     reports = runs.backfill(warehouse, fetch, ["11110"], "202602", "202601")
