@@ -6,7 +6,7 @@ with ``''``. So replaying a load, or cutting it into consecutive batches, gives
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators.cleaning import storable_records
@@ -70,15 +70,14 @@ def merge_sales(
     ``last_arrival`` as well, those decide instead, and batches may be merged in any order.
     ``key`` may add columns that follow from the sale key and by which both sides are partitioned.
     """
-    is_first, is_last = F.isnull("old.present"), F.isnotnull("new.present")
+    is_first, is_last = "old.present IS NULL", "new.present IS NOT NULL"
     if "first_arrival" in stored.columns:
-        is_first |= F.col("new.first_arrival") < F.col("old.first_arrival")
-        is_last &= F.coalesce(F.col("new.last_arrival") >= F.col("old.last_arrival"), F.lit(True))
+        is_first += " OR new.first_arrival < old.first_arrival"
+        is_last += " AND (old.last_arrival IS NULL OR new.last_arrival >= old.last_arrival)"
 
-    def merged(name: str) -> Column:
+    def merged(name: str) -> str:
         takes_new = is_last if name in (*MUTABLE_COLUMNS, "last_arrival") else is_first
-        return F.when(takes_new, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+        return f"if({takes_new}, new.{name}, old.{name}) AS {name}"
 
-    return side_by_side(stored, changes, "full" if insert else "left", key).select(
-        [name if name in key else merged(name) for name in stored.columns]
-    )
+    both = side_by_side(stored, changes, "full" if insert else "left", key)
+    return both.selectExpr([name if name in key else merged(name) for name in stored.columns])

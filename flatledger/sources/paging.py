@@ -8,7 +8,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -103,7 +103,7 @@ class Endpoint:
                 error_kind=error_kind,
                 status=verdict.status,
                 item_count=len(verdict.items),
-                fetched_at=datetime.now(UTC).replace(tzinfo=None),
+                fetched_at=datetime.now(),
                 body=body,
             )
 
