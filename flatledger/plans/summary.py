@@ -50,6 +50,15 @@ def refresh_summary(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def _in_months_of(sales: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Narrow the sales with lists of years and months, which let the scan skip other files."""
-    years, months = arrived.agg(F.collect_set("deal_year"), F.collect_set("deal_month")).first()
-    return sales.where(F.col("deal_year").isin(years) & F.col("deal_month").isin(months))
+    """The sales that may share a group or a key with the arrived ones; the scan skips the rest.
+
+    Groups go by the stored year and month, and keys by the date. A history may spell them apart.
+    """
+    years, months, first, last = arrived.agg(
+        F.collect_set("deal_year"),
+        F.collect_set("deal_month"),
+        F.min("deal_date").cast("string"),
+        F.max("deal_date").cast("string"),
+    ).first()
+    in_groups = F.col("deal_year").isin(years) & F.col("deal_month").isin(months)
+    return sales.where(in_groups | F.col("deal_date").between(first, last))

@@ -221,6 +221,12 @@ def test_the_stored_summary_stays_true_before_and_after_each_load(spark, warehou
     assert_same_rows(summary_table(warehouse).read(), expected)
 
 
+def test_a_sale_stored_with_an_unpadded_month_is_not_added_to_the_summary_again(spark, tmp_path):
+    history = frame(spark, "apt_trade", [stored_sale("2026-01-05", deal_month="1")])
+    raw = frame(spark, "raw_trades", [raw_record(day="2026-01-05")])
+    assert refresh_summary(Warehouse(spark, str(tmp_path), history), raw).isEmpty()
+
+
 def test_an_extract_without_records_reports_its_failures_and_keeps_its_schema(spark, warehouse):
     responses = frame(spark, "api_responses", [response(1), response(2, http_status=503)])
     batch = extract.extract_batch(warehouse, "test", responses)
