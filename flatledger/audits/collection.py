@@ -90,7 +90,8 @@ def withdrawn_sales(responses: DataFrame) -> DataFrame:
     needed = responses.select(*_SNAPSHOT, "page_no", "response_id", "http_status", "body")
     unpacked = materialize(unpack_responses(needed), "items")
     calls = gated_calls(unpacked)
-    complete = calls.join(open_requests(calls, calls), _SNAPSHOT, "left_anti")
+    fetches = calls.select(*_SNAPSHOT).distinct()
+    complete = fetches.join(open_requests(fetches, calls), _SNAPSHOT, "left_anti")
     checks = complete.groupBy(*_CELL).agg(F.max("run_id").alias("checked_run_id"))
     return (
         storable_records(raw_records(unpacked, "run_id", "deal_ymd"))

@@ -43,10 +43,13 @@ def live_top_per_region(raw: DataFrame, folder: str, interval: str | None = None
     table = Table(raw.sparkSession, f"{folder}/result", _TOP_SALES)
 
     def challenge(arrived: DataFrame, _: int) -> None:
-        with persisted(arrived):
-            field = marts.with_measures(arrived.unionByName(table.read().select(*SALE_KEY)))
-            top = field.join(marts.top_prices(field), ["sgg_nm", "price"])
-            table.write(top.select(_TOP_SALES.names).distinct())
+        field = marts.with_measures(arrived.unionByName(table.read().select(*SALE_KEY)))
+        # With the few prices cached, Spark knows their size and does not shuffle the sales.
+        with (
+            persisted(field.select(*SALE_KEY, "sgg_nm")) as sales,
+            persisted(marts.top_prices(sales)) as prices,
+        ):
+            table.write(sales.join(prices, ["sgg_nm", "price"]).distinct())
 
     writer = _valid_keys(raw).writeStream.foreachBatch(challenge)
     return LiveResult(start(raw.sparkSession, writer, folder, interval), table.read)
@@ -57,8 +60,9 @@ def live_record_alerts(
 ) -> LiveResult:
     """Write one alert per arriving sale above the highest price of its flat type in ``trades``.
 
-    The highest prices are fixed when the job first starts. The join runs per micro-batch, where
-    Spark can split a busy flat type over many tasks, which it cannot do in a stateful plan.
+    The highest prices are fixed when the job first starts. Copies of a sale are combined before the
+    join. It runs per micro-batch, where Spark can split a busy flat type over many tasks, which it
+    cannot do in a stateful plan.
     """
     spark = raw.sparkSession
     stored = named_sales(trades).groupBy(*FLAT_TYPE).agg(F.max("price").alias("stored_high"))
@@ -69,11 +73,10 @@ def live_record_alerts(
 
     def raise_alerts(arrived: DataFrame, batch_id: int) -> None:
         records = (
-            named_sales(arrived)
+            named_sales(arrived.distinct())
             .join(highs.read(), list(FLAT_TYPE))
             .where(F.col("price") > F.col("stored_high"))
             .select(*SALE_KEY, "stored_high")
-            .distinct()
         )
         fresh = new_sales(alerts.read(), records).withColumns(
             {"price_ratio": F.col("price") / F.col("stored_high"), "micro_batch": F.lit(batch_id)}
