@@ -46,7 +46,7 @@ def unreadable_payloads(staged: DataFrame) -> DataFrame:
     return parse_payloads(staged).where(F.col("cells").isNull()).drop("cells")
 
 
-def _aligned(cells: Column, row_numbers: Column) -> Column:
+def _sorted_entries(cells: Column, row_numbers: Column) -> Column:
     """A column's cells in the order of the sorted ``row_numbers``, with null for absent ones.
 
     Sorting spares a large document a search of the whole column for every cell.
@@ -58,13 +58,15 @@ def _aligned(cells: Column, row_numbers: Column) -> Column:
     return F.sort_array(F.concat(F.map_entries(cells), absent))
 
 
-def _texts(entries: Column) -> Column:
-    """The texts of aligned cells, one per row number even where a column repeats the number."""
+def _texts(entries: Column, row_numbers: Column) -> Column:
+    """The texts of sorted entries, one per row number even where a column repeats the number."""
 
     def is_last_of_its_row(entry: Column, index: Column) -> Column:
         return ~entry["key"].eqNullSafe(F.get(entries, index + 1)["key"])
 
-    return F.coalesce(F.filter(entries, is_last_of_its_row)["value"], F.array())
+    has_repeats = F.size(entries) > F.size(row_numbers)
+    single = F.when(has_repeats, F.filter(entries, is_last_of_its_row)).otherwise(entries)
+    return F.coalesce(single["value"], F.array())
 
 
 def payload_records(staged: DataFrame) -> DataFrame:
@@ -72,14 +74,15 @@ def payload_records(staged: DataFrame) -> DataFrame:
 
     Absent columns and cells are null and unknown columns are dropped. Nothing is shuffled.
     """
-    origin = staged.drop("payload").columns
     cells, rows = F.col("cells"), F.col("row_no")
     row_numbers = F.array_distinct(F.flatten(F.transform(F.map_values(cells), F.map_keys)))
-    columns = (
+    known = F.transform(F.lit(list(LOADER_COLUMNS)), lambda name: F.try_element_at(cells, name))
+    entries = F.transform(known, lambda column: _sorted_entries(column, rows))
+    fields = [F.col("texts")[index].alias(name) for index, name in enumerate(LOADER_COLUMNS)]
+    return (
         parse_payloads(staged)
         .withColumn("row_no", F.sort_array(row_numbers))
-        .withColumns({name: _aligned(cells[name], rows) for name in LOADER_COLUMNS})
-        .withColumns({name: _texts(F.col(name)) for name in LOADER_COLUMNS})
+        .withColumn("texts", F.transform(entries, lambda column: _texts(column, rows)))
+        .select(*staged.drop("payload").columns, F.inline(F.arrays_zip("row_no", *fields)))
+        .withColumn("row_no", rows.cast("long"))
     )
-    records = columns.select(*origin, F.inline(F.arrays_zip("row_no", *LOADER_COLUMNS)))
-    return records.withColumn("row_no", rows.cast("long"))
