@@ -27,6 +27,7 @@ from flatledger.schemas import (
 )
 from flatledger.sources.inputs import spread, stream_files
 from flatledger.sources.paging import Endpoint, ScanPolicy
+from flatledger.sources.tables import superseded_under
 from flatledger.streaming.ingest import ingest_responses
 from flatledger.streaming.jobs import LIVE_JOBS
 
@@ -169,8 +170,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of the sales table that are no longer read."""
-    for folder in _filled_warehouse(spark, args).sales_table.superseded_folders():
+    """List the folders that are no longer read, for a retention job to expire."""
+    for folder in superseded_under(spark, args.folder):
         print(folder)
 
 
@@ -262,7 +263,7 @@ def _parser() -> ArgumentParser:
     filters.add_argument("--regions", nargs="*", metavar="NAME", help="all, if not given")
 
     command("sql", _sql, stored).add_argument("statement")
-    command("superseded", _superseded, stored)
+    command("superseded", _superseded).add_argument("folder", help="of a warehouse or a stream")
 
     query = command("query", _query)
     query.formatter_class = argparse.RawDescriptionHelpFormatter

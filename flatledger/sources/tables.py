@@ -136,3 +136,11 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path, rows.schema)
     table.write(rows)
     return table.read()
+
+
+def superseded_under(spark: SparkSession, root: str) -> Iterator[str]:
+    """The :meth:`Table.superseded_folders` of every table up to three levels below ``root``."""
+    versions = glob(spark, root + "/{*,*/*,*/*/*}/" + _ANY_VERSION)
+    for path in sorted({posixpath.dirname(version) for version in versions}):
+        any_partition = "*" if glob(spark, f"{path}/{_ANY_VERSION}/*=*") else None
+        yield from Table(spark, path, StructType(), any_partition).superseded_folders()

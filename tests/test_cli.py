@@ -49,7 +49,10 @@ def test_every_way_of_loading_feeds_one_warehouse(warehouse, tmp_path, capsys):
     assert "loaded" in run("dashboard", "--regions", "종로구", "--database", "board")
     assert tuples(warehouse.spark.table("board.dashboard_cards"), "top_apt_name") == [("loaded",)]
     assert "99.0" in run("sql", "SELECT price_eok FROM v_top_ranked_apts WHERE rank_in_sgg = 1")
-    assert "version=00000002" in run("superseded")
+    superseded = run("superseded")
+    assert "apt_trade/version=00000002" in superseded
+    assert "apt_trade/version=00000001" not in superseded
+    assert "reports/monthly_summary/version=00000001" in superseded
 
     main(["query", "complex_top_sale", warehouse.root])
     assert "streamed" in capsys.readouterr().out

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flatledger.schemas import LONG, RAW_COLUMNS, TEXT, struct_of
 from flatledger.sources.scratch import materialize, scratch_root
 from flatledger.sources.staging import payload_records, stage_batch, unreadable_payloads
-from flatledger.sources.tables import ConcurrentWriteError, Table
+from flatledger.sources.tables import ConcurrentWriteError, Table, superseded_under
 from tests.support import LOADED_AT, assert_same_rows, frame, raw_record, tuples
 
 NOTES = struct_of(id=LONG, note=TEXT)
@@ -24,6 +24,16 @@ def superseded(table):
     return [folder.split(f"{table.path}/")[1] for folder in table.superseded_folders()]
 
 
+def test_superseded_folders_are_found_for_every_kind_of_table(spark, tmp_path):
+    whole = Table(spark, f"{tmp_path}/a/b/c", NOTES)
+    parts = Table(spark, f"{tmp_path}/d", NOTES, partition="part")
+    for table in (whole, parts):
+        table.write(notes(spark, 2, "old"))
+        table.write(notes(spark, 1, "new"))
+    found = [folder.split(f"{tmp_path}/")[1] for folder in superseded_under(spark, str(tmp_path))]
+    assert found == ["a/b/c/version=00000001", "d/version=00000001/part=0"]
+
+
 def test_a_write_replaces_only_its_partitions_and_earlier_readers_see_no_change(spark, tmp_path):
     table = Table(spark, str(tmp_path), NOTES, partition="part")
     assert not table.exists() and table.read().columns == NOTES.names and table.read().isEmpty()
