@@ -44,9 +44,12 @@ _CATALOG_MARTS = {
     """,
     RANK_VIEW: f"""
         FROM {{database}}.{DETAIL_VIEW}
-        |> SELECT DISTINCT sgg_nm, price
-        |> EXTEND bigint(rank() OVER (PARTITION BY sgg_nm ORDER BY price DESC)) AS rank_in_sgg
-        |> RIGHT JOIN {{database}}.{DETAIL_VIEW} USING (sgg_nm, price)
+        |> AGGREGATE bit_or(1L << (price & 63)) AS bits GROUP BY sgg_nm, price >> 6 AS block
+        |> EXTEND sum(bit_count(bits)) OVER (PARTITION BY sgg_nm ORDER BY block DESC)
+            - bit_count(bits) AS above
+        |> RIGHT JOIN (FROM {{database}}.{DETAIL_VIEW} |> EXTEND price >> 6 AS block)
+            USING (sgg_nm, block)
+        |> EXTEND above + bit_count(bits >>> (price & 63)) AS rank_in_sgg
         |> SELECT {", ".join(marts.RANK_MART)}
     """,
 }
