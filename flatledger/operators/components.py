@@ -1,4 +1,4 @@
-"""Connected components of many separate graphs of names.
+"""Connected components of many separate graphs of names or numbers.
 
 Large graphs are shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database
 connected component analysis", 2020), which takes a logarithmic number of steps even on long
@@ -29,8 +29,9 @@ def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_TASK)
         edges = _simplified(_follow(_follow(edges, leaders, "a"), leaders, "b"))
         steps.append(leaders)
 
+    node = edges.schema["a"].dataType.simpleString()
     labels = edges.groupBy("graph").applyInArrow(
-        _union_find, "graph string, node string, component string"
+        _union_find, f"graph string, node {node}, component {node}"
     )
     for leaders in reversed(steps):
         of_leaders = labels.withColumnRenamed("node", "leader")

@@ -4,6 +4,7 @@ import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import lru_cache, wraps
 
 from pyspark import SparkContext, cloudpickle, inheritable_thread_target
@@ -41,7 +42,8 @@ def meanwhile(spark: SparkSession, *steps: Callable[[], object]) -> Iterator[lis
     The block ends only when all steps have, and then raises the error of any that failed.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         yield futures
     for future in futures:
         future.result()

@@ -1,5 +1,7 @@
 """The few file system calls that jobs need, on any storage that Spark can read."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -14,10 +16,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a new folder that is removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
+    """Create a new folder that goes when the application ends, or when the result is called."""
     filesystem, path = _resolve(spark, location)
     if filesystem.exists(path):
         raise FileExistsError(location)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
+
+    def free() -> None:
+        filesystem.delete(path, True)
+        filesystem.cancelDeleteOnExit(path)
+
+    return free
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with the file system and working folder that Spark would assume."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flatledger.sources.filesystem import make_temporary_folder
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -25,9 +31,11 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
+    """A new, empty folder on shared storage that lasts as long as its scope or application."""
     folder = f"{scratch_root(spark)}/flatledger-{label}-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, folder)
+    free = make_temporary_folder(spark, folder)
+    if scope := _SCOPE.get():
+        scope.callback(free)
     return folder
 
 
@@ -41,3 +49,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Free the scratch folders that a block makes as soon as it ends.
+
+    The block is given a form of :func:`materialize` for the results that must outlast it.
+    """
+    keep = partial(copy_context().run, materialize)
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield keep

@@ -138,6 +138,12 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """What :func:`store` last finished writing at ``path``, if anything."""
+    folders = Table(spark, path, StructType()).current_folders()
+    return spark.read.parquet(*folders) if folders else None
+
+
 def superseded_under(spark: SparkSession, root: str) -> Iterator[str]:
     """The :meth:`Table.superseded_folders` of every table up to three levels below ``root``."""
     versions = glob(spark, root + "/{*,*/*,*/*/*}/" + _ANY_VERSION)
