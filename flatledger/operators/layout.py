@@ -9,7 +9,7 @@ writes few files.
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -30,6 +30,22 @@ def contract_month(date: Column | str = "deal_date") -> Column:
     return F.year(date) * 100 + F.month(date)
 
 
+def month_folder() -> Column:
+    """A sale's partition: its contract month, negated if its own year and month spell another.
+
+    Only a history can hold such rows. Keeping them apart lets a folder's name stand for the year
+    and month of all the others.
+    """
+    spelt = F.format_string("%02d", F.month("deal_date"))
+    agrees = (F.col("deal_year") == F.year("deal_date")) & (F.col("deal_month") == spelt)
+    return F.when(agrees, contract_month()).otherwise(-F.abs(contract_month()))
+
+
+def folders_of(months: Iterable[int]) -> set[int]:
+    """The partitions in which the sales of some contract months may lie."""
+    return {folder for month in months for folder in (month, -month)}
+
+
 def sales_per_month(sales: DataFrame) -> Counter[int]:
     """How many sales each contract month has. The calendar bounds the result."""
     return Counter(dict(sales.groupBy(contract_month()).count().collect()))

@@ -61,23 +61,63 @@ def side_by_side(
     return old.join(new, list(key), how)
 
 
+def in_order_of_arrival(changes: DataFrame, marks: DataFrame, stored: DataFrame) -> DataFrame:
+    """Tell which of the collapsed ``changes`` hold the first or last delivery of their sale so far.
+
+    ``marks`` has the key, ``first_arrival`` and ``last_arrival`` of earlier results. Those two are
+    brought up to date, and ``is_first``, ``is_last`` and ``is_new_mark`` are added. A sale that was
+    ``stored`` before it had any mark came first, and its ``first_arrival`` stays null.
+    """
+    earlier = marks.groupBy(*SORT_KEY).agg(
+        F.min("first_arrival").alias("first_mark"), F.max("last_arrival").alias("last_mark")
+    )
+    known = _matching(stored, changes).select(*SORT_KEY, F.lit(True).alias("was_stored"))
+    is_ours = F.isnotnull("first_mark") | F.isnull("was_stored")
+    first = F.when(is_ours, F.least("first_mark", "first_arrival"))
+    last = F.greatest("last_mark", "last_arrival")
+    placed = {
+        "first_arrival": first,
+        "last_arrival": last,
+        "is_first": first.eqNullSafe(F.col("first_arrival")),
+        "is_last": last == F.col("last_arrival"),
+        "is_new_mark": F.struct(first, last) != F.struct("first_mark", "last_mark"),
+    }
+    both = changes.join(earlier, list(SORT_KEY), "left").join(known, list(SORT_KEY), "left")
+    return both.withColumns(placed).drop("first_mark", "last_mark", "was_stored")
+
+
+def _matching(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows of the changes. If those are few, Spark does not shuffle the table for it."""
+    return stored.join(changes.select(*SORT_KEY), list(SORT_KEY), "left_semi")
+
+
+def _merged(name: str, changes: DataFrame) -> str:
+    """SQL for a column of :func:`side_by_side` after the change."""
+    is_placed = "is_last" in changes.columns
+    if name in MUTABLE_COLUMNS:
+        overwrites = "new.is_last" if is_placed else "new.present"
+    else:
+        overwrites = "new.is_first" if is_placed else "false"
+    return f"if(old.present IS NULL OR {overwrites}, new.{name}, old.{name})"
+
+
+def effective_changes(stored: DataFrame, changes: DataFrame, place: str) -> DataFrame:
+    """The changes that insert a sale or alter one, with the ``place`` of any stored row."""
+    columns = (*MUTABLE_COLUMNS, *(INSERT_ONLY_COLUMNS if "is_first" in changes.columns else ()))
+    is_same = " AND ".join(f"{_merged(name, changes)} <=> old.{name}" for name in columns)
+    both = side_by_side(_matching(stored, changes), changes, "right")
+    return both.where(f"old.present IS NULL OR NOT ({is_same})").select("new.*", f"old.{place}")
+
+
 def merge_sales(
     stored: DataFrame, changes: DataFrame, insert: bool = True, key: Sequence[str] = SORT_KEY
 ) -> DataFrame:
     """``stored`` after the collapsed ``changes``; without ``insert``, only known sales change.
 
-    Changes count as later than what is stored. If ``stored`` has ``first_arrival`` and
-    ``last_arrival`` as well, those decide instead, and batches may be merged in any order.
+    Changes count as later than what is stored, unless :func:`in_order_of_arrival` has placed them.
     ``key`` may add columns that follow from the sale key and by which both sides are partitioned.
     """
-    is_first, is_last = "old.present IS NULL", "new.present IS NOT NULL"
-    if "first_arrival" in stored.columns:
-        is_first += " OR new.first_arrival < old.first_arrival"
-        is_last += " AND (old.last_arrival IS NULL OR new.last_arrival >= old.last_arrival)"
-
-    def merged(name: str) -> str:
-        takes_new = is_last if name in (*MUTABLE_COLUMNS, "last_arrival") else is_first
-        return f"if({takes_new}, new.{name}, old.{name}) AS {name}"
-
     both = side_by_side(stored, changes, "full" if insert else "left", key)
-    return both.selectExpr([name if name in key else merged(name) for name in stored.columns])
+    return both.selectExpr(
+        [name if name in key else f"{_merged(name, changes)} AS {name}" for name in stored.columns]
+    )

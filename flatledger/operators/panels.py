@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions.dates import year_month_label
+from flatledger.functions.housing import DISTRICT_NAMES
 from flatledger.functions.numbers import or_zero
 from flatledger.operators.ordering import number_rows
 
 TOP_SALES = 10
+_LANES = 256
+_MAX_NAMED_REGIONS = 1000
 
 _TOP_COLUMNS = ("sgg_nm", "apt_name", "area_pyeong", "price_eok", "deal_date")
 _LIST_COLUMNS = ("deal_date", "sgg_nm", "dong", "apt_name", "area_pyeong", "floor", "price_eok")
@@ -25,23 +28,41 @@ def distinct_regions(mart: DataFrame) -> DataFrame:
     return mart.select("sgg_nm").distinct()
 
 
+def chosen_regions(choices: DataFrame) -> list[str] | None:
+    """The districts that any filter selects; ``None`` for all, or for too many to name."""
+    names = choices.select(F.explode(F.coalesce(F.array_compact("sgg_names"), F.lit([None]))))
+    chosen = [name for (name,) in names.distinct().take(_MAX_NAMED_REGIONS)]
+    return None if None in chosen or len(chosen) == _MAX_NAMED_REGIONS else sorted(chosen)
+
+
 def in_regions(mart: DataFrame, names: Sequence[str] | None) -> DataFrame:
-    """A mart under one filter: all of it for ``None``, none of it for an empty list."""
-    return mart if names is None else mart.where(F.col("sgg_nm").isin(list(names)))
+    """A mart under one filter: all of it for ``None``, none of it for an empty list.
+
+    Where the mart has district codes they are filtered too, which the scan can do.
+    """
+    if names is None:
+        return mart
+    named = mart.where(F.col("sgg_nm").isin(list(names)))
+    codes = [code for code, name in DISTRICT_NAMES.items() if name in names] + list(names)
+    return named.where(F.col("lawd_cd").isin(codes)) if "lawd_cd" in mart.columns else named
 
 
 def for_each_choice(mart: DataFrame, choices: DataFrame) -> DataFrame:
     """Each row of a mart once for every filter that selects it, behind its ``choice_id``.
 
-    A null ``scope`` stands for all districts on both sides, which keeps this an equi-join.
+    A row is offered under its district's name, and without a name under one of several lanes, all
+    of which a filter for every district takes. That keeps this an equi-join with no key for all.
     """
-    everywhere = F.lit(None).cast("string")
-    scopes = F.coalesce(F.array_distinct(F.array_compact("sgg_names")), F.array(everywhere))
-    wanted = choices.select("choice_id", F.explode(scopes).alias("wanted_scope"))
-    offered = mart.withColumn("scope", F.explode(F.array("sgg_nm", everywhere)))
-    return offered.join(wanted, F.col("scope").eqNullSafe(F.col("wanted_scope"))).select(
-        "choice_id", *mart.columns
-    )
+
+    def scope(name: Column | None, lane: Column | int) -> Column:
+        return F.struct(F.lit(name).cast("string").alias("name"), F.lit(lane).alias("lane"))
+
+    named = F.transform(F.array_distinct(F.array_compact("sgg_names")), lambda name: scope(name, 0))
+    lanes = F.transform(F.sequence(F.lit(0), F.lit(_LANES - 1)), lambda lane: scope(None, lane))
+    wanted = choices.select("choice_id", F.explode(F.coalesce(named, lanes)).alias("scope"))
+    own = scope(F.col("sgg_nm"), 0), scope(None, F.pmod(F.hash("sgg_nm"), F.lit(_LANES)))
+    offered = mart.withColumn("scope", F.explode(F.array(*own)))
+    return offered.join(wanted, "scope").select("choice_id", *mart.columns)
 
 
 def headline_cards(detail: DataFrame, choices: DataFrame) -> DataFrame:
@@ -111,19 +132,17 @@ def top_overall(sales: DataFrame, choices: DataFrame, count: int = TOP_SALES) ->
     return top.select("choice_id", "position", *_TOP_COLUMNS)
 
 
-def _newest_first() -> list[Column | str]:
-    return [F.desc("deal_date"), *_LIST_COLUMNS[1:]]
-
-
 def recent_trades(detail: DataFrame) -> DataFrame:
     """Every sale, numbered from the newest for paging."""
     # Area and price tell apart sales that look alike, so that ranges can be cut between them.
     listed = detail.select(*_LIST_COLUMNS, "area", "price")
-    numbered = number_rows(listed, [*_newest_first(), "area", "price"], "position")
-    return numbered.select("position", *_LIST_COLUMNS)
+    newest_first = [F.desc("deal_date"), *listed.columns[1:]]
+    return number_rows(listed, newest_first, "position").select("position", *_LIST_COLUMNS)
 
 
 def recent_trades_by_choice(detail: DataFrame, choices: DataFrame) -> DataFrame:
-    """Per filter: every chosen sale, newest first."""
-    chosen = for_each_choice(detail.select(*_LIST_COLUMNS), choices)
-    return chosen.orderBy("choice_id", *_newest_first())
+    """Per filter: every chosen sale, with a ``position`` that orders them from the newest.
+
+    The sales are numbered once for all filters, so a filter's positions have gaps.
+    """
+    return for_each_choice(recent_trades(detail), choices)

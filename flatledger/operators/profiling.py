@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatledger.schemas import RAW_COLUMNS
+from flatledger.functions.numbers import or_zero, sum_if
+from flatledger.schemas import RAW_COLUMNS, REQUEST_KEY
+from flatledger.sources.responses import is_accepted
 
 
 def batch_profile(batch: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
@@ -30,6 +32,34 @@ def region_counts(batch: DataFrame) -> DataFrame:
     return counts.withColumn("position", F.row_number().over(largest_first))
 
 
+def fetch_profile(requests: DataFrame, unpacked: DataFrame) -> DataFrame:
+    """What each run's requests for a district came to, numbered from the most records.
+
+    A request has failed unless its last call was accepted, and one listed twice counts twice.
+    ``blank_cells`` counts the empty texts in the records.
+    """
+    is_record = F.isnotnull("item_no")
+    blanks = sum((F.col(name) == "").cast("int") for name in RAW_COLUMNS)
+    outcomes = unpacked.groupBy(*REQUEST_KEY).agg(
+        F.max_by(is_accepted(), F.col("page_no") * 2**32 + F.col("attempt")).alias("succeeded"),
+        F.count_if(~is_record | (F.col("item_no") == 1)).alias("calls"),
+        F.count_if(is_record).alias("record_count"),
+        sum_if(is_record, blanks).alias("blank_cells"),
+    )
+    summed = ("calls", "record_count", "blank_cells")
+    largest_first = Window.partitionBy("run_id").orderBy(F.desc("record_count"), "lawd_cd")
+    return (
+        requests.join(outcomes, list(REQUEST_KEY), "left")
+        .groupBy("run_id", "lawd_cd")
+        .agg(
+            F.count("*").alias("request_count"),
+            (F.count("*") - F.count_if("succeeded")).alias("failed_requests"),
+            *(or_zero(F.sum(name)).alias(name) for name in summed),
+        )
+        .withColumn("position", F.row_number().over(largest_first))
+    )
+
+
 def month_inventory(trades: DataFrame) -> DataFrame:
     """The rows, districts and total price stored for each month, hidden rows included."""
     return trades.groupBy("deal_year", "deal_month").agg(

@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.operators.profiling import batch_profile, region_counts
+from flatledger.operators.profiling import batch_profile, fetch_profile, region_counts
 from flatledger.operators.requests import (
     LOOKBACK_DAYS,
     open_requests,
@@ -15,7 +16,7 @@ from flatledger.operators.requests import (
     unusable_runs,
 )
 from flatledger.plans.warehouse import Warehouse
-from flatledger.runtime import meanwhile
+from flatledger.runtime import concurrently, meanwhile
 from flatledger.schemas import REQUEST_KEY, RESPONSES
 from flatledger.sources.paging import Endpoint, ScanPolicy
 from flatledger.sources.responses import (
@@ -25,9 +26,8 @@ from flatledger.sources.responses import (
     refused_responses,
     unpack_responses,
 )
-from flatledger.sources.scratch import materialize
-from flatledger.sources.service import distinct_requests, scan_live
-from flatledger.sources.tables import empty_frame
+from flatledger.sources.scratch import materialize, scratch_folder, scratch_scope
+from flatledger.sources.service import distinct_requests, scan_live, scan_recorded
 
 log = logging.getLogger(__name__)
 
@@ -45,14 +45,15 @@ def from_service(
     """
 
     def fetch(requests: DataFrame) -> DataFrame:
-        answers = empty_frame(requests.sparkSession, RESPONSES)
-        for (month,) in sorted(requests.select("deal_ymd").distinct().collect()):
+        spark = requests.sparkSession
+        folder, reader = scratch_folder(spark, "responses"), spark.read.schema(RESPONSES)
+        months = sorted(requests.select("deal_ymd").distinct().collect())
+        for number, (month,) in enumerate(months):
             of_month = requests.where(F.col("deal_ymd") == month)
             calls = scan_live(of_month, endpoint, policy, connections).select(RESPONSES.names)
-            landed = materialize(calls, "responses")
-            landed.write.mode("append").parquet(log_path)
-            answers = answers.union(landed)
-        return answers
+            calls.write.parquet(f"{folder}/{number}")
+            reader.parquet(f"{folder}/{number}").write.mode("append").parquet(log_path)
+        return reader.parquet(folder, recursiveFileLookup=True)
 
     return fetch
 
@@ -73,6 +74,17 @@ def from_archive(responses: DataFrame) -> Fetch:
     return fetch
 
 
+def from_recording(responses: DataFrame, policy: ScanPolicy = ScanPolicy()) -> Fetch:
+    """Let a response log play the service, page by page. A call that it lacks times out."""
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        calls = materialize(scan_recorded(responses, policy, requests), "calls")
+        unanswered = calls.where(F.isnull("response_id")).select(responses.columns)
+        return responses.join(calls, "response_id", "left_semi").unionByName(unanswered)
+
+    return fetch
+
+
 def plan_requests(
     warehouse: Warehouse, run: str, runs: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
@@ -81,6 +93,7 @@ def plan_requests(
         return warehouse.save(f"staging/{run}/requests", request_grid(runs, lookback_days))
 
 
+@scratch_scope()
 def plan_resume(warehouse: Warehouse, run: str, runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Write the requests that ``runs`` still owe, as a list for any :data:`Fetch` to start from."""
     requests = materialize(request_grid(runs), "requests")
@@ -97,6 +110,14 @@ def extracted_records(
     Each body is parsed once. Failures stop nothing: while the block runs, refused and unreadable
     responses are set aside, and so are any of the ``requests`` that remain unfinished.
     """
+    with _unpacked(warehouse, run, responses, requests) as unpacked:
+        yield raw_records(unpacked, "run_id", "fetched_at")
+
+
+@contextmanager
+def _unpacked(
+    warehouse: Warehouse, run: str, responses: DataFrame, requests: DataFrame | None
+) -> Iterator[DataFrame]:
     unpacked = materialize(unpack_responses(responses), "items")
 
     def report_responses() -> None:
@@ -107,18 +128,39 @@ def extracted_records(
 
     reports = [report_responses] if requests is None else [report_responses, report_requests]
     with meanwhile(warehouse.spark, *reports):
-        yield raw_records(unpacked, "run_id", "fetched_at")
+        yield unpacked
 
 
+@scratch_scope()
 def extract_batch(warehouse: Warehouse, run: str, responses: DataFrame) -> DataFrame:
     """Write the raw batch in ``responses``, with its column profile and records per district."""
-    with (
-        extracted_records(warehouse, run, responses) as records,
-        meanwhile(
-            warehouse.spark,
-            lambda: log.info("Extracted %d records", records.count()),
-            lambda: warehouse.save(f"reports/{run}/batch_profile", batch_profile(records)),
-            lambda: warehouse.save(f"reports/{run}/region_counts", region_counts(records)),
-        ),
-    ):
-        return warehouse.save(f"staging/{run}/records", records)
+    with extracted_records(warehouse, run, responses) as records:
+        return _save_batch(warehouse, run, records)["records"]
+
+
+@scratch_scope()
+def profile_runs(
+    warehouse: Warehouse, run: str, fetch: Fetch, runs: DataFrame
+) -> dict[str, DataFrame]:
+    """Fetch what ``runs`` ask for and describe it, touching neither the sales table nor a view.
+
+    Returns the ``records``, their ``batch_profile`` and ``region_counts``, and the
+    ``fetch_profile`` of each run and district.
+    """
+    requests = plan_requests(warehouse, run, runs)
+    with _unpacked(warehouse, run, fetch(requests), requests) as unpacked:
+        records = raw_records(unpacked, "run_id", "fetched_at")
+        return _save_batch(warehouse, run, records, fetch_profile=fetch_profile(requests, unpacked))
+
+
+def _save_batch(
+    warehouse: Warehouse, run: str, records: DataFrame, **reports: DataFrame
+) -> dict[str, DataFrame]:
+    reports |= {"batch_profile": batch_profile(records), "region_counts": region_counts(records)}
+    written = concurrently(
+        warehouse.spark,
+        partial(warehouse.save, f"staging/{run}/records", records),
+        *(partial(warehouse.save, f"reports/{run}/{name}", rows) for name, rows in reports.items()),
+        lambda: log.info("Extracted %d records", records.count()),
+    )
+    return dict(zip(["records", *reports], written))

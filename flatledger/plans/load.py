@@ -12,11 +12,11 @@ from flatledger.operators.cleaning import rejected_records, rejection_reason, st
 from flatledger.operators.merge import first_arrivals
 from flatledger.operators.ordering import BLOCK_BITS, running_total
 from flatledger.plans.extract import extracted_records
-from flatledger.plans.warehouse import Warehouse
+from flatledger.plans.warehouse import BrokenKeyError, Warehouse
 from flatledger.runtime import concurrently, meanwhile
-from flatledger.schemas import SALE_KEY
-from flatledger.sources.scratch import materialize
-from flatledger.sources.staging import payload_records, unreadable_payloads
+from flatledger.schemas import LONG, SALE_KEY, TEXT, struct_of
+from flatledger.sources.scratch import materialize, scratch_scope
+from flatledger.sources.staging import ROW_ORDER, payload_records, unreadable_payloads
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ class Load:
 
     def touched_sales(self) -> DataFrame:
         """The sales that the load inserted or matched, as they are now stored."""
-        stored = self.warehouse.sales_table.read(self.months)
+        stored = self.warehouse.sales_in(self.months)
         keys = materialize(storable_records(self.raw).select(*SALE_KEY).distinct(), "keys")
         return stored.join(keys, list(SALE_KEY), "left_semi").select(stored.columns)
 
@@ -75,7 +75,22 @@ def load_payloads(warehouse: Warehouse, run: str, staged: DataFrame) -> Load:
     unreadable = unreadable_payloads(staged)
     with meanwhile(warehouse.spark, lambda: warehouse.quarantine(run, "payloads", unreadable)):
         records = materialize(payload_records(staged), "records")
-        return load_records(warehouse, run, records, ("stage_id", "row_no"), "staged_at")
+        return load_records(warehouse, run, records, ("stage_id", *ROW_ORDER), "staged_at")
+
+
+def load_onto_history(warehouse: Warehouse, run: str, raw: DataFrame) -> DataFrame:
+    """Make the first load of a warehouse with a history, and report on it in one row.
+
+    A history with a broken key is no error here: it is ``refused``, and nothing is stored.
+    """
+    try:
+        status, counts = "loaded", (0, 0, load_records(warehouse, run, raw).stored_rows)
+    except BrokenKeyError as refusal:
+        status, counts = "refused", (refusal.keyless_rows, refusal.repeated_keys, 0)
+    names = ("offered_rows", "keyless_rows", "repeated_keys", "stored_rows")
+    schema = struct_of(status=TEXT, **dict.fromkeys(names, LONG))
+    report = warehouse.spark.createDataFrame([(status, warehouse.history.count(), *counts)], schema)
+    return warehouse.save(f"reports/{run}/history", report)
 
 
 def screen_records(warehouse: Warehouse, run: str, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,6 +109,7 @@ def _inserted_by(stored: DataFrame, raw: DataFrame, source: str, order: str) ->
     return firsts.groupBy(source).agg(F.count("*").alias("inserted"))
 
 
+@scratch_scope()
 def load_whole_batches(warehouse: Warehouse, run: str, raw: DataFrame) -> DataFrame:
     """Merge only the batches in which every record can be stored, and report on each batch.
 
@@ -125,6 +141,7 @@ def load_whole_batches(warehouse: Warehouse, run: str, raw: DataFrame) -> DataFr
         return warehouse.save(f"reports/{run}/batches", outcome)
 
 
+@scratch_scope()
 def load_and_tally_runs(warehouse: Warehouse, run: str, responses: DataFrame) -> DataFrame:
     """Load a log of many runs in one merge, and report what loading them in turn would have done.
 

@@ -6,11 +6,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatledger.functions.housing import DIRECT_DEAL
 from flatledger.operators import marts, panels
-from flatledger.plans.views import DETAIL_VIEW, RANK_VIEW, SUMMARY_VIEW
+from flatledger.plans.views import DETAIL_VIEW, RANK_VIEW, SUMMARY_VIEW, publish_to_session
 from flatledger.plans.warehouse import Warehouse
-from flatledger.runtime import concurrently
-from flatledger.sources.scratch import materialize
+from flatledger.runtime import concurrently, meanwhile
+from flatledger.sources.scratch import materialize, scratch_scope
 
 
 def _publish_all(
@@ -26,14 +27,20 @@ def _publish_all(
 
 
 def publish_and_report(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Publish the views, then write the ordered summary and each district's top three prices."""
-    warehouse.publish_views()
-    view = warehouse.spark.table
+    """Publish the views of a warehouse, and :func:`write_reports` on its sales."""
+    warehouse.create_sales_table()
+    with meanwhile(warehouse.spark, warehouse.publish_views):
+        return write_reports(warehouse, marts.trade_detail(warehouse.sales()))
+
+
+@scratch_scope()
+def write_reports(warehouse: Warehouse, detail: DataFrame) -> dict[str, DataFrame]:
+    """Write the ordered summary and each district's top three prices."""
     return _publish_all(
         warehouse,
         "reports",
-        monthly_summary=lambda: marts.ordered_summary(view(SUMMARY_VIEW)),
-        top_per_region=lambda: marts.top_per_region(view(DETAIL_VIEW)),
+        monthly_summary=lambda: marts.ordered_summary(marts.monthly_summary(detail)),
+        top_per_region=lambda: marts.top_per_region(detail),
     )
 
 
@@ -57,10 +64,36 @@ def view_totals(spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.unionByName, totals)
 
 
-def publish_dashboard(warehouse: Warehouse, choices: DataFrame) -> dict[str, DataFrame]:
-    """Write the cards, charts and lists of every district filter. The sales are only read."""
-    warehouse.publish_views()
-    detail, summary, ranked = map(warehouse.spark.table, (DETAIL_VIEW, SUMMARY_VIEW, RANK_VIEW))
+def district_totals(spark: SparkSession) -> DataFrame:
+    """What the three views now hold for each district, side by side."""
+    is_direct = F.col("req_gbn") == DIRECT_DEAL
+    measures = {
+        DETAIL_VIEW: {"detail_rows": F.count("*"), "direct_rows": F.count_if(is_direct)},
+        SUMMARY_VIEW: {"summary_rows": F.count("*"), "summary_trades": F.sum("trade_count")},
+        RANK_VIEW: {"last_rank": F.max("rank_in_sgg")},
+    }
+    totals = (
+        spark.table(view).groupBy("sgg_nm").agg(*(total.alias(name) for name, total in own.items()))
+        for view, own in measures.items()
+    )
+    return reduce(lambda left, right: left.join(right, "sgg_nm"), totals)
+
+
+@scratch_scope()
+def publish_dashboard(
+    warehouse: Warehouse, choices: DataFrame, data_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """Write the cards, charts and lists of every district filter.
+
+    The sales, those of ``data_dir`` or else the warehouse's own, are only read. All but the list of
+    districts on offer starts from just those that some filter selects.
+    """
+    spark, names = warehouse.spark, panels.chosen_regions(choices)
+    publish_to_session(spark, data_dir or warehouse.root)
+    detail, summary, ranked = (
+        panels.in_regions(spark.table(view), names)
+        for view in (DETAIL_VIEW, SUMMARY_VIEW, RANK_VIEW)
+    )
 
     def publish_lists() -> dict[str, DataFrame]:
         return _publish_all(
@@ -76,7 +109,7 @@ def publish_dashboard(warehouse: Warehouse, choices: DataFrame) -> dict[str, Dat
         return _publish_all(
             warehouse,
             "dashboard",
-            regions=lambda: panels.distinct_regions(months),
+            regions=lambda: panels.distinct_regions(spark.table(DETAIL_VIEW)),
             volume_trend=lambda: panels.volume_trend(months, choices),
             unit_price_trend=lambda: panels.unit_price_trend(months, choices),
         )

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from flatledger.functions.text import zero_pad
 from flatledger.operators import cleaning, marts, panels, profiling
 from flatledger.operators.requests import BACKFILL, SCHEDULED
-from flatledger.plans import extract, load, publish
+from flatledger.plans import extract, load, publish, views
 from flatledger.plans.runs import Refresh, backfill_runs
 from flatledger.plans.summary import refresh_summary
 from flatledger.plans.warehouse import Warehouse
+from flatledger.runtime import sibling_session
 from flatledger.schemas import RAW_COLUMNS
 from flatledger.sources.inputs import read_feed, read_input, read_responses, spread
 from flatledger.sources.responses import gate_responses
+from flatledger.sources.scratch import scratch_folder
 from flatledger.sources.service import page_outcomes, scan_recorded
 from flatledger.sources.staging import stage_batch
+from flatledger.sources.tables import store, stored
 
 
 def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -82,6 +85,13 @@ def batch_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.select("response_id", "item_no", *RAW_COLUMNS)
 
 
+def fetch_and_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every run's requests from the logged answers, load nothing, and say what came back."""
+    fetch = extract.from_recording(read_responses(spark, data_dir))
+    runs = read_input(spark, data_dir, "fetch_runs")
+    return extract.profile_runs(Warehouse.temporary(spark), "profile", fetch, runs)["fetch_profile"]
+
+
 def extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the requests that stopped or failed runs still owe, and the page each goes on from."""
     runs, responses = read_input(spark, data_dir, "fetch_runs"), read_responses(spark, data_dir)
@@ -174,10 +184,27 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three views and their reports, and total each view per district."""
-    publish.publish_and_report(_warehouse_with_history(spark, data_dir))
+    views.publish_to_session(spark, data_dir)
+    publish.write_reports(Warehouse.temporary(spark), spark.table(views.DETAIL_VIEW))
     return publish.view_totals(spark)
 
 
+def lasting_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, load and read in three sessions, and total the views before and after the load."""
+    root, readings = scratch_folder(spark, "warehouse"), scratch_folder(spark, "readings")
+    publisher, writer, reader = (sibling_session(spark) for _ in range(3))
+
+    def read_views(stage: str) -> DataFrame:
+        store(publish.district_totals(reader), f"{readings}/{stage}")
+        return stored(spark, f"{readings}/{stage}").select(F.lit(stage).alias("stage"), "*")
+
+    Warehouse(publisher, root, read_input(publisher, data_dir, "apt_trade")).publish_views()
+    views.attach(reader, root)
+    before = read_views("before")
+    load.load_records(Warehouse(writer, root), "basic", read_feed(writer, data_dir))
+    return before.union(read_views("after"))
+
+
 def trade_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every valid sale with its district name, local units and building age."""
     return _detail(spark, data_dir)
@@ -200,8 +227,8 @@ def top_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's tables for every district filter, and return the headline cards."""
-    warehouse = _warehouse_with_history(spark, data_dir)
-    return publish.publish_dashboard(warehouse, _choices(spark, data_dir))["cards"]
+    choices = _choices(spark, data_dir)
+    return publish.publish_dashboard(Warehouse.temporary(spark), choices, data_dir)["cards"]
 
 
 def top_overall(spark: SparkSession, data_dir: str) -> DataFrame:

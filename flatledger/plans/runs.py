@@ -5,18 +5,34 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatledger.functions.dates import YMD_PATTERN
-from flatledger.operators.requests import BACKFILL, LOOKBACK_DAYS, SCHEDULED
-from flatledger.plans.extract import Fetch, extracted_records, plan_requests, plan_resume
+from flatledger.functions.housing import DISTRICT_NAMES
+from flatledger.operators.cleaning import raw_deal_date, storable_records
+from flatledger.operators.layout import contract_month
+from flatledger.operators.merge import new_sales
+from flatledger.operators.requests import (
+    BACKFILL,
+    LOOKBACK_DAYS,
+    SCHEDULED,
+    open_requests,
+    request_grid,
+)
+from flatledger.plans.extract import Fetch, extracted_records, plan_requests, profile_runs
 from flatledger.plans.load import Load, load_records, load_responses
 from flatledger.plans.publish import publish_and_report
 from flatledger.plans.warehouse import Warehouse
-from flatledger.schemas import FETCH_RUNS, INT, LONG, RAW_COLUMNS, TEXT, struct_of
+from flatledger.runtime import concurrently
+from flatledger.schemas import FETCH_RUNS, INT, LONG, RAW_COLUMNS, REQUEST_KEY, TEXT, struct_of
+from flatledger.sources.responses import gated_calls, raw_records, unpack_responses
+from flatledger.sources.scratch import materialize, scratch_scope
 from flatledger.sources.staging import staging_area
 from flatledger.sources.tables import Table
 
+_RUN_KEY = ["run_id", "run_kind"]
+
 # The run time travels as text, because JSON timestamps are written only to the millisecond.
 _HAND_OFF = struct_of(
     started_at=TEXT, response_id=LONG, item_no=INT, **dict.fromkeys(RAW_COLUMNS, TEXT)
@@ -27,19 +43,16 @@ def _run_id(started_at: datetime) -> int:
     return int(f"{started_at:%Y%m%d%H%M%S}")
 
 
-def _record_run(
-    warehouse: Warehouse,
+def _parameters(
+    spark: SparkSession,
     kind: str,
     started_at: datetime,
     lawd_cd_list: Sequence[str],
     bounds: tuple[str | None, str | None] = (None, None),
 ) -> DataFrame:
-    """Note a run's parameters before it starts, so that it can be resumed, and return them."""
-    wall_clock = started_at.replace(tzinfo=None)
-    run = (_run_id(started_at), kind, wall_clock, list(lawd_cd_list), *bounds)
-    parameters = warehouse.spark.createDataFrame([run], FETCH_RUNS)
-    warehouse.run_log.replace_rows(parameters, ["run_id", "run_kind"])
-    return parameters
+    """One run as a row of the run log."""
+    run = (_run_id(started_at), kind, started_at.replace(tzinfo=None), list(lawd_cd_list), *bounds)
+    return spark.createDataFrame([run], FETCH_RUNS)
 
 
 def checked_month(text: str) -> str:
@@ -57,10 +70,21 @@ def backfill(
     Returns the reports. Reversed bounds ask for nothing; a malformed one is an error.
     """
     now, bounds = datetime.now(), (checked_month(start_ymd), checked_month(end_ymd))
-    runs = _record_run(warehouse, BACKFILL, now, lawd_cd_list, bounds)
+    runs = _parameters(warehouse.spark, BACKFILL, now, lawd_cd_list, bounds)
+    warehouse.run_log.replace_rows(runs, _RUN_KEY)
     return backfill_runs(warehouse, f"{BACKFILL}-{_run_id(now)}", fetch, runs)
 
 
+def profile(
+    warehouse: Warehouse, fetch: Fetch, lawd_cd_list: Sequence[str], start_ymd: str, end_ymd: str
+) -> dict[str, DataFrame]:
+    """Fetch what :func:`backfill` would and only describe it. It is not a run to be resumed."""
+    now, bounds = datetime.now(), (checked_month(start_ymd), checked_month(end_ymd))
+    runs = _parameters(warehouse.spark, BACKFILL, now, lawd_cd_list, bounds)
+    return profile_runs(warehouse, f"profile-{_run_id(now)}", fetch, runs)
+
+
+@scratch_scope()
 def backfill_runs(
     warehouse: Warehouse, run: str, fetch: Fetch, runs: DataFrame
 ) -> dict[str, DataFrame]:
@@ -73,10 +97,36 @@ def backfill_runs(
 def resume(
     warehouse: Warehouse, run: str, fetch: Fetch, logged: DataFrame, runs: DataFrame | None = None
 ) -> Load:
-    """Fetch and load what ``runs``, or the warehouse's own, owe after the ``logged`` calls."""
+    """Finish ``runs``, or the warehouse's own, after the ``logged`` calls, and publish.
+
+    Only the pages still owed are fetched. The logged ones are loaded with them, since a run may
+    have stopped before its load.
+    """
     stopped = warehouse.run_log.read() if runs is None else runs
-    requests = plan_resume(warehouse, run, stopped, logged)
-    return load_responses(warehouse, run, fetch(requests), requests)
+    answered = materialize(unpack_responses(logged.join(stopped, "run_id", "left_semi")), "logged")
+    planned = materialize(request_grid(stopped), "requests")
+    calls = gated_calls(answered).join(planned, list(REQUEST_KEY), "left_semi")
+    owed = warehouse.save(f"staging/{run}/requests", open_requests(planned, calls))
+    recovered = _not_overtaken(warehouse, raw_records(answered, "run_id", "fetched_at"))
+    with extracted_records(warehouse, run, fetch(owed), owed) as fetched:
+        records = materialize(recovered, "recovered").withColumn("is_fresh", F.lit(False))
+        records = records.unionByName(fetched.withColumn("is_fresh", F.lit(True)))
+        order = ("is_fresh", "response_id", "item_no")
+        load = load_records(warehouse, run, records, order, "fetched_at")
+    publish_and_report(warehouse)
+    return load
+
+
+def _not_overtaken(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """The logged records that can be loaded without undoing newer deliveries.
+
+    One whose month has been loaded since it was fetched may add its sale, but not change it.
+    """
+    times = (F.lit(part) for entry in warehouse.load_times().items() for part in entry)
+    loaded_at = F.create_map(*times).cast("map<int, timestamp_ntz>")
+    is_older = (F.col("fetched_at") < loaded_at[contract_month(raw_deal_date())]).eqNullSafe(True)
+    older = storable_records(records.where(is_older).withColumn("raw", F.struct("*")))
+    return records.where(~is_older).unionByName(new_sales(warehouse.sales(), older).select("raw.*"))
 
 
 @dataclass(frozen=True)
@@ -97,16 +147,28 @@ class Refresh:
         cls,
         warehouse: Warehouse,
         run_time: datetime,
-        lawd_cd_list: Sequence[str],
+        lawd_cd_list: Sequence[str] | None = None,
         lookback_days: int = LOOKBACK_DAYS,
     ) -> "Refresh":
-        """The refresh of some districts that is due at ``run_time``, which also names its files."""
-        runs = _record_run(warehouse, SCHEDULED, run_time, lawd_cd_list)
+        """The refresh that is due at ``run_time``, which also names its files. Nothing is written.
+
+        Without districts, it has those that an earlier extract of it recorded, or the usual ones.
+        """
+        if lawd_cd_list is None:
+            is_this = (F.col("run_id") == _run_id(run_time)) & (F.col("run_kind") == SCHEDULED)
+            recorded = warehouse.run_log.read().where(is_this).first()
+            lawd_cd_list = recorded["lawd_cd_list"] if recorded else DISTRICT_NAMES
+        runs = _parameters(warehouse.spark, SCHEDULED, run_time, lawd_cd_list)
         return cls(warehouse, f"{SCHEDULED}-{_run_id(run_time)}", runs, lookback_days)
 
+    @scratch_scope()
     def extract(self, fetch: Fetch) -> None:
-        """Fetch the months of the lookback and stage their records as JSON."""
-        requests = plan_requests(self.warehouse, self.name, self.runs, self.lookback_days)
+        """Record the run, fetch the months of its lookback and stage their records as JSON."""
+        requests, _ = concurrently(
+            self.warehouse.spark,
+            lambda: plan_requests(self.warehouse, self.name, self.runs, self.lookback_days),
+            lambda: self.warehouse.run_log.replace_rows(self.runs, _RUN_KEY),
+        )
         started = self.runs.select("run_id", self.runs["started_at"].cast("string"))
         with extracted_records(self.warehouse, self.name, fetch(requests), requests) as records:
             self._hand_off().write(records.join(started, "run_id"))

@@ -124,6 +124,16 @@ SELECT {SUMMARY_COLUMNS}, count(*) FILTER (is_new) AS added_trades
 FROM {sales("merged")} GROUP BY ALL HAVING bool_or(is_new)
 """
 
+LASTING_MARTS_SQL = f"""
+SELECT stage, sgg_nm, count(*) AS detail_rows, count(*) FILTER (req_gbn = '직거래') AS direct_rows,
+    count(DISTINCT (deal_year, deal_month)) AS summary_rows, count(*) AS summary_trades,
+    count(DISTINCT price) AS last_rank
+FROM (
+    SELECT 'before' AS stage, * FROM {SALES}
+    UNION ALL BY NAME SELECT 'after' AS stage, * FROM {sales(upserted())}
+) GROUP BY ALL
+"""
+
 PUBLISH_MARTS_SQL = f"""
 WITH totals AS (
     SELECT sgg_nm, count(*) AS sale_count, count(DISTINCT (deal_year, deal_month)) AS month_count,

@@ -1,6 +1,10 @@
-"""Publish the three marts under their names, for one session or for all that share a catalog."""
+"""Publish the sales and the three marts under their names.
 
-from pyspark.sql import DataFrame, SparkSession
+The views are SQL text that looks up the table's current files each time it is run. So they show
+every load, whoever made it, and no writer has to know about them.
+"""
+
+from pyspark.sql import SparkSession
 
 from flatledger.functions.housing import (
     DISTRICT_NAMES,
@@ -8,7 +12,10 @@ from flatledger.functions.housing import (
     SQUARE_METRES_PER_PYEONG,
 )
 from flatledger.operators import marts
-from flatledger.sources.filesystem import glob
+from flatledger.schemas import MONTH_PARTITION, SALES
+from flatledger.sources.filesystem import qualified
+from flatledger.sources.inputs import input_path, warehouse_table
+from flatledger.sources.journal import Journal
 from flatledger.sources.tables import Table
 
 # The names under which the sales and the marts are published.
@@ -19,10 +26,10 @@ RANK_VIEW = "v_top_ranked_apts"
 
 _NAMED_CODES = ", ".join(f"'{code}', '{name}'" for code, name in DISTRICT_NAMES.items())
 
-# A catalog stores views as text, so the marts are stated here once more. Tests keep the two equal.
-_CATALOG_MARTS = {
+# Views are stored as text, so the marts are stated here once more. Tests keep the two equal.
+_MARTS = {
     DETAIL_VIEW: f"""
-        FROM {{database}}.{SALES_VIEW}
+        FROM {{prefix}}{SALES_VIEW}
         |> WHERE price > 0 AND area > 0
         |> EXTEND price / {PRICE_UNITS_PER_EOK}D AS eok,
             area / {SQUARE_METRES_PER_PYEONG}D AS pyeong
@@ -31,66 +38,102 @@ _CATALOG_MARTS = {
             round(pyeong * 10) / 10 AS area_pyeong,
             round(try_divide(price, pyeong)) AS price_per_pyeong,
             try_subtract(deal_year, build_year) AS building_age
-        |> SELECT {", ".join(marts.DETAIL_MART)}
-    """,
+        |> SELECT {", ".join(marts.DETAIL_MART)}""",
     SUMMARY_VIEW: f"""
-        FROM {{database}}.{DETAIL_VIEW}
+        FROM {{prefix}}{DETAIL_VIEW}
         |> AGGREGATE count(*) AS trade_count,
             round(avg(price)) AS avg_price,
             round(avg(price_per_pyeong)) AS avg_price_per_pyeong,
             max(price) AS max_price,
             min(price) AS min_price
-            GROUP BY {", ".join(marts.SUMMARY_KEY)}
-    """,
+            GROUP BY {", ".join(marts.SUMMARY_KEY)}""",
     RANK_VIEW: f"""
-        FROM {{database}}.{DETAIL_VIEW}
-        |> AGGREGATE bit_or(1L << (price & 63)) AS bits GROUP BY sgg_nm, price >> 6 AS block
+        WITH sales AS (FROM {{prefix}}{DETAIL_VIEW} |> EXTEND price >> 6 AS block)
+        FROM sales
+        |> AGGREGATE bit_or(1L << (price & 63)) AS bits GROUP BY sgg_nm, block
         |> EXTEND sum(bit_count(bits)) OVER (PARTITION BY sgg_nm ORDER BY block DESC)
             - bit_count(bits) AS above
-        |> RIGHT JOIN (FROM {{database}}.{DETAIL_VIEW} |> EXTEND price >> 6 AS block)
-            USING (sgg_nm, block)
+        |> RIGHT JOIN sales USING (sgg_nm, block)
         |> EXTEND above + bit_count(bits >>> (price & 63)) AS rank_in_sgg
-        |> SELECT {", ".join(marts.RANK_MART)}
-    """,
+        |> SELECT {", ".join(marts.RANK_MART)}""",
+}
+
+_LABELS_OF_FOLDER = {
+    "deal_year": f"int({MONTH_PARTITION} div 100) AS deal_year",
+    "deal_month": f"lpad(string({MONTH_PARTITION} % 100), 2, '0') AS deal_month",
 }
+_NO_SALES = f"SELECT inline(CAST(array() AS array<{SALES.simpleString()}>))"
+_END_OF_STATEMENT = ";\n\n"
+
 
+def publish_to_session(spark: SparkSession, data_dir: str) -> None:
+    """Create or replace the views in one session, over a warehouse or a folder of input tables."""
+    _run(spark, _script(spark, data_dir))
 
-def publish_to_session(sales: DataFrame) -> None:
-    """Create or replace the marts over ``sales`` as temporary views."""
-    detail = marts.trade_detail(sales)
-    detail.createOrReplaceTempView(DETAIL_VIEW)
-    marts.monthly_summary(detail).createOrReplaceTempView(SUMMARY_VIEW)
-    marts.price_rank(detail).createOrReplaceTempView(RANK_VIEW)
 
+def publish_to_warehouse(spark: SparkSession, root: str) -> None:
+    """Keep the views in the warehouse as a script, for :func:`attach` or ``spark-sql -i``."""
+    script, kept = _script(spark, root), _kept_script(spark, root)
+    if kept.read() != script:
+        kept.write(script)
 
-def publish_to_catalog(sales: Table, database: str) -> None:
-    """Create or replace lasting views of the sales table and its marts in a catalog database."""
-    publish_table(sales, database, SALES_VIEW)
-    for name, query in _CATALOG_MARTS.items():
-        _create_view(sales.spark, database, name, query.format(database=database))
+
+def attach(spark: SparkSession, root: str) -> None:
+    """Make the views published in a warehouse readable by name. Nothing is written."""
+    if not (script := _kept_script(spark, root).read()):
+        raise FileNotFoundError(f"No views have been published in {root}")
+    _run(spark, script)
+
+
+def publish_to_catalog(spark: SparkSession, root: str, database: str) -> None:
+    """Create or replace the views of a warehouse in a catalog database."""
+    _create_view(spark, database, SALES_VIEW, _sales_query(spark, root))
+    for name, query in _MARTS.items():
+        _create_view(spark, database, name, query.format(prefix=f"{database}."))
 
 
 def publish_table(table: Table, database: str, name: str) -> None:
-    """Point a lasting view at the table's current folders.
+    """Create or replace a view of a side table in a catalog database."""
+    _create_view(table.spark, database, name, table.following_query())
+
 
-    That takes one statement, so other applications see a write wholly or not at all.
-    """
-    table.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    _create_view(table.spark, database, name, _current_rows(table))
+def _sales_query(spark: SparkSession, data_dir: str) -> str:
+    """The current sales. Years and months come from folder names, so filters on them skip files."""
+    table, columns = warehouse_table(spark, data_dir, "apt_trade"), ", ".join(SALES.names)
+    if not table.exists():
+        files = qualified(spark, input_path(data_dir, "apt_trade"))
+        return f"SELECT {columns} FROM parquet.`{files}`"
+    labelled = ", ".join(_LABELS_OF_FOLDER.get(name, name) for name in SALES.names)
+    return f"""
+        WITH sales AS ({table.following_query()})
+        SELECT {labelled} FROM sales WHERE {MONTH_PARTITION} > 0
+        UNION ALL SELECT {columns} FROM sales WHERE {MONTH_PARTITION} <= 0"""
+
+
+def _script(spark: SparkSession, data_dir: str) -> str:
+    """Spark lists a view's files to define it, so the marts are defined over no sales at first."""
+    definitions = [
+        (SALES_VIEW, _NO_SALES),
+        *((name, query.format(prefix="")) for name, query in _MARTS.items()),
+        (SALES_VIEW, _sales_query(spark, data_dir)),
+    ]
+    return "".join(
+        f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}{_END_OF_STATEMENT}"
+        for name, query in definitions
+    )
+
+
+def _kept_script(spark: SparkSession, root: str) -> Journal:
+    return Journal(spark, f"{root}/views", "sql")
+
+
+def _run(spark: SparkSession, script: str) -> None:
+    for statement in filter(None, script.split(_END_OF_STATEMENT)):
+        spark.sql(statement)
 
 
 def _create_view(spark: SparkSession, database: str, name: str, query: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     # CREATE OR REPLACE would drop the view first, and a reader could find none.
     verb = "ALTER" if spark.catalog.tableExists(f"{database}.{name}") else "CREATE"
     spark.sql(f"{verb} VIEW {database}.{name} AS {query}")
-
-
-def _current_rows(table: Table) -> str:
-    """The query that reads a table as it is now: its folders' names make a partition filter."""
-    folders = table.current_folders()
-    if not folders:
-        return f"SELECT inline(CAST(array() AS array<{table.schema.simpleString()}>))"
-    (root,) = glob(table.spark, table.path)
-    current = (folder.removeprefix(f"{root}/").replace("/", " AND ") for folder in folders)
-    columns = ", ".join(table.schema.names)
-    return f"SELECT {columns} FROM {table.file_format}.`{root}` WHERE {' OR '.join(current)}"

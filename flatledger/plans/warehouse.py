@@ -1,6 +1,9 @@
 """The folder in which jobs keep the sales table and everything they write beside it::
 
 apt_trade/              the sales table, partitioned by contract month
+arrivals/               when each streamed sale first and last arrived
+loads.log/              when each month was last loaded
+views/                  the definitions of the published views
 fetch_runs/             the parameters of every extract run
 api_responses.parquet/  the log of calls to the sales service
 staging/<run>/          raw batches on their way from extract to load
@@ -8,45 +11,49 @@ quarantine/<run>/       failed requests, and responses and records that could no
 reports/, dashboard/    results for people
 """
 
+import json
 import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from flatledger.operators.layout import (
     SLOT,
     MonthLayout,
     contract_month,
+    folders_of,
+    month_folder,
     records_per_month,
     sales_per_month,
 )
-from flatledger.operators.merge import collapse_deliveries, merge_sales
-from flatledger.plans.views import publish_table, publish_to_catalog, publish_to_session
-from flatledger.schemas import MONTH_PARTITION, RESPONSES, SALE_KEY
+from flatledger.operators.merge import (
+    collapse_deliveries,
+    effective_changes,
+    in_order_of_arrival,
+    merge_sales,
+)
+from flatledger.plans import views
+from flatledger.runtime import concurrently
+from flatledger.schemas import MONTH_PARTITION, RESPONSES, SALE_KEY, SALES
 from flatledger.sources.filesystem import glob
 from flatledger.sources.inputs import input_path, read_responses, warehouse_table
-from flatledger.sources.scratch import scratch_folder
+from flatledger.sources.journal import Journal
+from flatledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from flatledger.sources.tables import Table, empty_frame, store
 
 log = logging.getLogger(__name__)
 
-# The session setting that notes whose marts the session's temporary views show.
-_PUBLISHED_ROOT = "flatledger.views.warehouse"
-
 
 class BrokenKeyError(ValueError):
-    """Rows meant for the sales table have a null in their key, or share a key."""
+    """A history has rows with a null in their key, or keys that occur more than once."""
 
-
-def _check_key(history: DataFrame) -> None:
-    has_null = F.greatest(*(F.isnull(name) for name in SALE_KEY))
-    broken = history.groupBy(*SALE_KEY).count().where(has_null | (F.col("count") > 1))
-    if count := broken.count():
-        raise BrokenKeyError(f"{count} keys of the history are incomplete or repeated")
+    def __init__(self, keyless_rows: int, repeated_keys: int):
+        super().__init__(f"{keyless_rows} keyless rows and {repeated_keys} repeated keys")
+        self.keyless_rows, self.repeated_keys = keyless_rows, repeated_keys
 
 
 @dataclass(frozen=True)
@@ -54,8 +61,8 @@ class Warehouse:
     """The tables under ``root``.
 
     ``history`` holds earlier sales. It stands in for the sales table until the first write, which
-    copies it in. If a catalog ``database`` is named, the table, its marts and the reports are
-    also published there, for other applications to read.
+    checks its key and copies it in. If a catalog ``database`` is named, the views and the reports
+    are also published there.
     """
 
     spark: SparkSession
@@ -98,7 +105,7 @@ class Warehouse:
         written = self.save(name, rows)
         if self.database:
             table = Table(self.spark, self.path(name), rows.schema)
-            publish_table(table, self.database, name.replace("/", "_"))
+            views.publish_table(table, self.database, name.replace("/", "_"))
         return written
 
     def quarantine(self, run: str, kind: str, rows: DataFrame) -> DataFrame:
@@ -111,12 +118,21 @@ class Warehouse:
 
     def sales(self) -> DataFrame:
         """The sales as they are stored now. Later loads do not affect the returned frame."""
-        return self._stored(self.sales_table)
+        table = self.sales_table
+        return table.read() if self.history is None or table.exists() else self.history.to(SALES)
 
-    def sales_facing(self, raw: DataFrame) -> DataFrame:
-        """Like :meth:`sales`, but without the stored months in which no raw record falls."""
+    def sales_in(self, months: Collection[int]) -> DataFrame:
+        """Like :meth:`sales`, but without reading the stored files of other contract months."""
         table = self.sales_table
-        return table.read(records_per_month(raw)) if table.exists() else self._stored(table)
+        return table.read(folders_of(months)) if table.exists() else self.sales()
+
+    def sales_facing(self, raw: DataFrame) -> DataFrame:
+        """:meth:`sales_in` the months of some raw records."""
+        return self.sales_in(records_per_month(raw)) if self.sales_table.exists() else self.sales()
+
+    def load_times(self) -> dict[int, str]:
+        """The local time at which a load last delivered sales of each contract month."""
+        return {int(month): time for month, time in json.loads(self._loads.read() or "{}").items()}
 
     def logged_responses(self) -> DataFrame:
         """The calls in the response log, which does not exist until the first answers land."""
@@ -129,9 +145,7 @@ class Warehouse:
         table = self.sales_table
         with table.updating():
             if not table.exists():
-                history = self._stored(table)
-                _check_key(history)
-                self._write(table, self._layout(sales_per_month(history)).deal(history))
+                self._write(self._layout(self._checked_history()).deal(self.sales()))
 
     def upsert(
         self,
@@ -142,51 +156,87 @@ class Warehouse:
     ) -> set[int]:
         """Merge the storable raw records into the sales table, creating it if it is absent.
 
-        The contract date is part of the key, so only the months of the records are read and
-        rewritten; they are returned. With ``in_any_order``, the files also keep when each sale
-        first and last arrived, so that a batch that comes late takes its rightful place.
-        :meth:`sales` never shows this.
+        The contract date is part of the key, so only the months of the records are read; they are
+        returned. New sales go to new files, and a month is rewritten only if a stored sale of it
+        changes. With ``in_any_order``, a side table keeps when each sale first and last arrived, so
+        that a batch that comes late takes its rightful place.
         """
-        table, changes = self.sales_table, collapse_deliveries(raw, arrival, loaded_at)
-        if in_any_order:
-            arrivals = changes.select("first_arrival", "last_arrival").schema
-            table = replace(table, schema=StructType([*table.schema, *arrivals]))
 
-        incoming = records_per_month(raw)
-        with table.updating():
+        def collapse() -> tuple[DataFrame, Counter[int]]:
+            collapsed = materialize(collapse_deliveries(raw, arrival, loaded_at), "changes")
+            return collapsed, sales_per_month(collapsed)
+
+        table = self.sales_table
+        with scratch_scope(), table.updating():
+            (changes, incoming), copied = concurrently(self.spark, collapse, self._checked_history)
+            if in_any_order and incoming:
+                changes = self._place_arrivals(changes, incoming)
             if not table.exists():
-                self._merge(table, self._stored(table), changes, incoming)
+                self._write(self._merge(self.sales(), changes, incoming + copied))
             elif incoming:
-                self._merge(table, table.read(incoming), changes, incoming)
+                self._write_changes(changes, incoming)
+        if incoming:
+            now = dict.fromkeys(incoming, datetime.now().isoformat())
+            self._loads.write(json.dumps(self.load_times() | now))
         return set(incoming)
 
     def publish_views(self) -> None:
-        """Create or replace the three mart views, which from then on follow the loads."""
-        publish_to_session(self.sales())
-        self.spark.conf.set(_PUBLISHED_ROOT, self.root)
+        """Publish the views here and in this session, creating the sales table if it is absent."""
+        self.create_sales_table()
+        self.sales_table.declare_schema()
+        views.publish_to_warehouse(self.spark, self.root)
+        views.attach(self.spark, self.root)
         if self.database:
-            self.create_sales_table()
-            publish_to_catalog(self.sales_table, self.database)
+            views.publish_to_catalog(self.spark, self.root, self.database)
+
+    @property
+    def _loads(self) -> Journal:
+        return Journal(self.spark, self.path("loads.log"))
+
+    def _checked_history(self) -> Counter[int]:
+        """The sales per month of a history that is still to be copied in, if its key is sound.
 
-    def _stored(self, table: Table) -> DataFrame:
-        if self.history is None or table.exists():
-            return table.read()
-        return self.history.to(table.schema)
+        Otherwise its keyless rows and repeated keys are set aside, and it is refused.
+        """
+        if self.history is None or self.sales_table.exists():
+            return Counter()
+        history, is_keyless = self.sales(), F.greatest(*map(F.isnull, SALE_KEY))
+        keys, is_repeated = history.groupBy(*SALE_KEY).count(), ~is_keyless & (F.col("count") > 1)
+        tallies = F.sum("count"), F.max(is_keyless | is_repeated)
+        months = keys.groupBy(contract_month()).agg(*tallies).collect()
+        if any(is_broken for _, _, is_broken in months):
+            raise BrokenKeyError(
+                self.quarantine("history", "keyless_rows", history.where(is_keyless)).count(),
+                self.quarantine("history", "repeated_keys", keys.where(is_repeated)).count(),
+            )
+        return Counter({month: sales for month, sales, _ in months})
+
+    def _place_arrivals(self, changes: DataFrame, months: Collection[int]) -> DataFrame:
+        """Place the changes among earlier arrivals. Marks are written first, so a rerun is safe."""
+        schema = changes.select(*SALE_KEY, "first_arrival", "last_arrival").schema
+        marks = Table(self.spark, self.path("arrivals"), schema, MONTH_PARTITION)
+        placed = in_order_of_arrival(changes, marks.read(months), self.sales_in(months))
+        placed = materialize(placed, "placed")
+        new_marks = placed.where("is_new_mark").withColumn(MONTH_PARTITION, contract_month())
+        marks.write(new_marks.hint("rebalance", MONTH_PARTITION), replacing=())
+        return placed
+
+    def _write_changes(self, changes: DataFrame, months: Collection[int]) -> None:
+        facing = self.sales_in(months).withColumn(MONTH_PARTITION, month_folder())
+        changes = materialize(effective_changes(facing, changes, MONTH_PARTITION), "effective")
+        if sizes := sales_per_month(changes):
+            (altered,) = changes.agg(F.collect_set(MONTH_PARTITION)).first()
+            stored = self.sales_table.read(altered)
+            self._write(self._merge(stored, changes, sizes + sales_per_month(stored)), altered)
 
     def _layout(self, sizes: Mapping[int, int]) -> MonthLayout:
         return MonthLayout.of(sizes, min_slots=self.spark.sparkContext.defaultParallelism)
 
-    def _merge(
-        self, table: Table, stored: DataFrame, changes: DataFrame, incoming: Counter[int]
-    ) -> None:
-        layout = self._layout(incoming + sales_per_month(stored))
+    def _merge(self, stored: DataFrame, changes: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+        layout = self._layout(sizes)
         in_memory = layout.deal(changes).hint("shuffle_hash")
-        self._write(table, merge_sales(layout.deal(stored), in_memory, key=(*SALE_KEY, SLOT)))
+        return merge_sales(layout.deal(stored), in_memory, key=(*SALE_KEY, SLOT))
 
-    def _write(self, table: Table, rows: DataFrame) -> None:
-        routed = rows.withColumn(MONTH_PARTITION, contract_month())
-        table.write(routed.sortWithinPartitions(MONTH_PARTITION, "lawd_cd"))
-        if self.database:
-            publish_to_catalog(self.sales_table, self.database)
-        if self.spark.conf.get(_PUBLISHED_ROOT, None) == self.root:
-            publish_to_session(self.sales())
+    def _write(self, rows: DataFrame, replacing: Collection[int] = ()) -> None:
+        routed = rows.withColumn(MONTH_PARTITION, month_folder())
+        self.sales_table.write(routed.sortWithinPartitions(MONTH_PARTITION, "lawd_cd"), replacing)

@@ -53,3 +53,12 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side and return their results in order."""
     with meanwhile(spark, *steps) as futures:
         return [future.result() for future in futures]
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session with the settings of ``spark``, but none of its temporary views."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        if sibling.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling

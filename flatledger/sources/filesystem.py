@@ -1,6 +1,9 @@
 """The few file system calls that jobs need, on any storage that Spark can read."""
 
+import posixpath
+import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +19,30 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last of those paths, if there is any."""
+    filesystem, path = _resolve(spark, pattern)
+    matches = filesystem.globStatus(path)
+    return matches[-1].getPath().toString() if matches else None
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_new_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file, which gets its name only once it is whole."""
+    filesystem, path = _resolve(spark, location)
+    _, draft = _resolve(spark, f"{posixpath.dirname(location)}/_{uuid.uuid4().hex}")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if filesystem.exists(path) or not filesystem.rename(draft, path):
+        raise FileExistsError(location)
+
+
 def make_temporary_folder(spark: SparkSession, location: str) -> Callable[[], None]:
     """Create a new folder that goes when the application ends, or when the result is called."""
     filesystem, path = _resolve(spark, location)

@@ -1,7 +1,9 @@
 """The conversation with the sales service about one district and month. Runs in executor tasks."""
 
+import codecs
 import http.client
 import itertools
+import re
 import time
 import urllib.error
 import urllib.parse
@@ -24,17 +26,14 @@ MAX_CONNECTIONS = 1024
 
 _PASSING_FAULTS = ("timeout", "connection")
 _BATCH_CHARACTERS = 2**24
+_DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.-]+)""")
 
 
 @dataclass(frozen=True)
 class ScanPolicy:
-    """How much to ask for, how often to try and how many seconds to wait.
-
-    ``max_pages`` rations a daily quota of calls: a request stopped by it stays open, to be resumed.
-    """
+    """How much to ask for, how often to try and how many seconds to wait."""
 
     page_size: int = PAGE_SIZE
-    max_pages: int | None = None
     max_attempts: int = 3
     pause: float = 0.2
     wait_after_bad_status: float = 1.0
@@ -67,7 +66,7 @@ def recorded_caller(request: dict, policy: ScanPolicy) -> Caller:
     """Answer from the request's ``recording``. A call that was never recorded times out."""
     answers = {
         (page["page"], attempt): Answer(**answer)
-        for page in request["recording"]
+        for page in request["recording"] or ()
         for attempt, answer in enumerate(page["answers"], 1)
         if answer
     }
@@ -117,7 +116,7 @@ class Endpoint:
                 headers={"User-Agent": "Mozilla/5.0 (compatible; flatledger)"},
             )
             with self.open_url(address, timeout=self.timeout) as reply:
-                return reply.status, None, self._redact(reply.read().decode("utf-8", "replace"))
+                return reply.status, None, self._redact(decode_body(reply.read()))
         except urllib.error.HTTPError as refusal:
             return refusal.code, None, None
         except (OSError, http.client.HTTPException, ValueError) as fault:
@@ -129,6 +128,20 @@ class Endpoint:
         return body
 
 
+def decode_body(data: bytes) -> str:
+    """An answer's text in the encoding that it declares, or else in UTF-8.
+
+    Bytes that do not decode would turn into wrong names, and so into new sales. Such a body gets a
+    NUL in front, which XML forbids, so it is malformed both now and when it is read from the log.
+    """
+    declared = _DECLARED_ENCODING.match(data)
+    is_wide = data.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE))
+    try:
+        return data.decode(declared[1].decode() if declared else "utf-16" if is_wide else "utf-8")
+    except (UnicodeError, LookupError):
+        return "\0" + data.decode(errors="backslashreplace")
+
+
 def _fault_kind(fault: Exception) -> str:
     cause = fault.reason if isinstance(fault, urllib.error.URLError) else fault
     if isinstance(cause, TimeoutError):
@@ -152,7 +165,7 @@ def walk_pages(
 
     ``is_final`` marks the last call for its page.
     """
-    for page_no in itertools.islice(itertools.count(first_page), policy.max_pages):
+    for page_no in itertools.count(first_page):
         for attempt in itertools.count(1):
             answer = call(page_no, attempt)
             is_final = attempt >= policy.max_attempts or not answer.is_worth_retrying()

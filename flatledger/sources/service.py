@@ -59,8 +59,10 @@ def scan_live(
     return _scan(spread, endpoint.caller, replace(policy, pause=policy.pause * connections))
 
 
-def scan_recorded(responses: DataFrame, policy: ScanPolicy = ScanPolicy()) -> DataFrame:
-    """Replay every request of a response log, without waiting.
+def scan_recorded(
+    responses: DataFrame, policy: ScanPolicy = ScanPolicy(), requests: DataFrame | None = None
+) -> DataFrame:
+    """Replay ``requests``, or every request that it has, against a response log without waiting.
 
     A call that was logged twice gets its first answer. Bodies are gated before the shuffle, and
     only the first page and those after a full one can be asked for. So a request's recording is a
@@ -81,6 +83,9 @@ def scan_recorded(responses: DataFrame, policy: ScanPolicy = ScanPolicy()) -> Da
         .groupBy(*REQUEST_KEY)
         .agg(recording.alias("recording"), F.lit(1).alias("next_page"))
     )
+    if requests is not None:
+        answers = recordings.drop("next_page")
+        recordings = distinct_requests(requests).join(answers, list(REQUEST_KEY), "left")
     no_waits = replace(policy, pause=0, wait_after_bad_status=0, wait_after_no_answer=0)
     return _scan(recordings, recorded_caller, no_waits)
 

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from flatledger.schemas import LOADER_COLUMNS
 from flatledger.sources.tables import Table
 
+# Orders the records of a payload by their row numbers, however many digits those have.
+ROW_ORDER = ("row_digits", "row_no")
+
 
 def staging_area(spark: SparkSession, path: str, schema: StructType) -> Table:
     """The JSON files of one hand-off. Reading with ``schema`` keeps ``'01'`` from becoming 1."""
@@ -31,7 +34,8 @@ def _object_of(key: str, value: str) -> str:
 
 # ``from_json`` checks the syntax, but would turn any value into text and ignore trailing input.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_CELLS = _object_of(r'"\d{1,18}"', rf"(?:{_STRING}|null)")
+_ROW_NUMBER = r'"(?:\d|\\u003\d)++"'
+_CELLS = _object_of(_ROW_NUMBER, rf"(?:{_STRING}|null)")
 _COLUMN_WISE_DOCUMENT = rf"\A\s*+{_object_of(_STRING, _CELLS)}\s*+\z"
 
 
@@ -72,7 +76,8 @@ def _texts(entries: Column, row_numbers: Column) -> Column:
 def payload_records(staged: DataFrame) -> DataFrame:
     """One raw record per ``row_no`` found under any column of a readable payload.
 
-    Absent columns and cells are null and unknown columns are dropped. Nothing is shuffled.
+    The number stays text, without leading zeros. Absent columns and cells are null and unknown
+    columns are dropped. Nothing is shuffled.
     """
     cells, rows = F.col("cells"), F.col("row_no")
     row_numbers = F.array_distinct(F.flatten(F.transform(F.map_values(cells), F.map_keys)))
@@ -84,5 +89,6 @@ def payload_records(staged: DataFrame) -> DataFrame:
         .withColumn("row_no", F.sort_array(row_numbers))
         .withColumn("texts", F.transform(entries, lambda column: _texts(column, rows)))
         .select(*staged.drop("payload").columns, F.inline(F.arrays_zip("row_no", *fields)))
-        .withColumn("row_no", rows.cast("long"))
+        .withColumn("row_no", F.regexp_replace(rows, r"^0+(?=\d)", ""))
+        .withColumn("row_digits", F.length(rows))
     )

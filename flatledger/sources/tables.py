@@ -1,17 +1,21 @@
 """Tables of plain files that can be rewritten safely.
 
 Overwriting a folder deletes its files before the new ones are in place, so a stop in between loses
-data and a reader sees half a table. Here every write goes to a new numbered folder instead::
+data and a reader sees half a table. Here every write goes to a new numbered folder instead, and
+takes effect by listing the folders that then make up the table::
 
     apt_trade/version=00000001/deal_ym=202511/   current
     apt_trade/version=00000001/deal_ym=202512/   superseded
-    apt_trade/version=00000002/deal_ym=202512/   current
+    apt_trade/version=00000002/deal_ym=202511/   current: adds rows to its month
+    apt_trade/version=00000002/deal_ym=202512/   current: replaces its month
+    apt_trade.log/00000002.json                  the list of these three
 
-A version counts once Spark has marked it with ``_SUCCESS``, and readers take each partition from
-the newest version that has it. Nothing is ever deleted. A table must have one writer at a time.
+Nothing is ever deleted. A table must have one writer at a time.
 """
 
+import json
 import posixpath
+from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatledger.sources.filesystem import glob
+from flatledger.sources.filesystem import glob, last_match, qualified
+from flatledger.sources.journal import ANY_NUMBER, DIGITS, Journal
 
-_VERSION_DIGITS = 8
-_ANY_VERSION = "version=" + "[0-9]" * _VERSION_DIGITS
+# A partition that additions have spread over this many folders is gathered into one again.
+MAX_FOLDERS_PER_PARTITION = 16
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -36,9 +41,18 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
+def _version(number: int) -> str:
+    return f"version={number:0{DIGITS}d}"
+
+
+def _value(folder: str) -> int:
+    """The number with which the name of a version or a partition ends."""
+    return int(folder.rpartition("=")[2])
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``, rewritten as a whole or, if ``partition`` is named, by partition.
+    """A table at ``path``, written as a whole or, if ``partition`` is named, by that number.
 
     The partition column only routes rows to folders: writers supply it and readers do not see it.
     """
@@ -51,27 +65,39 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._versions())
+        return self._log.number() > 0
+
+    def write(self, rows: DataFrame, replacing: Collection[int] | None = None) -> None:
+        """Replace the table, or the partitions that occur in ``rows``, all at once.
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the table, or the partitions that occur in ``rows``, all at once."""
-        taken = self._attempts()
-        version = int(taken[-1][-_VERSION_DIGITS:]) + 1 if taken else 1
+        If ``replacing`` names partitions, just those are emptied, and all rows are added.
+        """
         routing = [self.partition] if self.partition else []
-        (
-            rows.select(*self.schema.names, *routing)
-            .write.format(self.file_format)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(routing)
-            .save(f"{self.path}/version={version:0{_VERSION_DIGITS}d}")
-        )
+        rows = rows.select(*self.schema.names, *routing)
+        if replacing is not None:
+            folders = Counter(map(_value, self._current()))
+            crowded = {part for part in folders if folders[part] >= MAX_FOLDERS_PER_PARTITION}
+            if gathered := crowded.difference(replacing):
+                rows = rows.union(self._scan(self._current(gathered)).select(rows.columns))
+            replacing = crowded.union(replacing)
+
+        taken = last_match(self.spark, f"{self.path}/version={ANY_NUMBER}")
+        version = _version(_value(taken) + 1 if taken else 1)
+        rows.write.format(self.file_format).partitionBy(routing).save(f"{self.path}/{version}")
+        current = [version]
+        if self.partition:
+            written = glob(self.spark, f"{self.path}/{version}/{self.partition}=*")
+            gone = set(map(_value, written)) if replacing is None else replacing
+            current = [folder for folder in self._current() if _value(folder) not in gone]
+            current += [f"{version}/{posixpath.basename(folder)}" for folder in written]
+        self._log.write(json.dumps({"folders": current}))
 
     @contextmanager
     def updating(self) -> Iterator[None]:
         """Enclose a read and the write that rests on it; fail if another write came between."""
-        before = set(self._versions())
+        before = self._log.number()
         yield
-        if len(set(self._versions()) - before) > 1:
+        if self._log.number() > before + 1:
             raise ConcurrentWriteError(f"Writes to {self.path} overlapped: run both again, in turn")
 
     def replace_rows(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -87,48 +113,65 @@ class Table:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions. Later writes do not affect them."""
-        folders = self.current_folders()
-        if partitions is not None:
-            wanted = {f"{self.partition}={value}" for value in partitions}
-            folders = [folder for folder in folders if posixpath.basename(folder) in wanted]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.option("mode", "FAILFAST").load(folders)
+        if folders := self._current(partitions):
+            return self._scan(folders).select(self.schema.names)
+        return empty_frame(self.spark, self.schema)
+
+    def partitions(self) -> set[int]:
+        """The partitions that hold rows."""
+        return set(map(_value, self._current()))
 
     def current_folders(self) -> list[str]:
         """The folders that hold the rows as they are now."""
-        oldest_first = self._written_folders()
-        if self.partition is None:
-            return oldest_first[-1:]
-        return list({posixpath.basename(folder): folder for folder in oldest_first}.values())
+        root = qualified(self.spark, self.path)
+        return [f"{root}/{folder}" for folder in self._current()]
+
+    def following_query(self) -> str:
+        """SQL that gives the current rows and their partition whenever and wherever it is run.
+
+        The list of folders becomes a partition filter. It is named first so that Spark finds it
+        before the files, which are then all there even if a write finishes meanwhile.
+        """
+        root, routing = qualified(self.spark, self.path), [self.partition] if self.partition else []
+        layout = "/".join([f"version=%0{DIGITS}d", *(f"{name}=%d" for name in routing)])
+        folder = f"format_string('{layout}', {', '.join(['version', *routing])})"
+        return f"""
+            WITH listed AS (SELECT max_by(folders, _metadata.file_name) FROM json.`{root}.log`)
+            SELECT {", ".join([*self.schema.names, *routing])} FROM {self.file_format}.`{root}`
+            WHERE array_contains((TABLE listed), {folder})"""
+
+    def declare_schema(self) -> None:
+        """Give a partitioned table without rows an empty file, which tells SQL its columns."""
+        if not self._current():
+            folder = f"{self.path}/{_version(0)}/{self.partition}=0"
+            empty_frame(self.spark, self.schema).write.save(folder, self.file_format, "ignore")
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced or unfinished writes, for a retention job to expire.
 
         The newest version is never among them: it may be under way, and it carries the numbering.
         """
+        versions = f"{self.path}/version={ANY_NUMBER}"
+        older = set(filter(_value, glob(self.spark, versions)[:-1]))
+        partitions = glob(self.spark, f"{versions}/*=*")
         # What is current is listed last, so that a write finishing meanwhile is not named.
-        older, written = set(self._attempts()[:-1]), set(self._written_folders())
         current = set(self.current_folders())
-        in_use = current | {posixpath.dirname(folder) for folder in current}
-        unused, replaced = older - in_use, written - current
-        return sorted(unused | {f for f in replaced if posixpath.dirname(f) not in unused})
+        partly_current = older & {posixpath.dirname(folder) for folder in current}
+        replaced = {folder for folder in partitions if posixpath.dirname(folder) in partly_current}
+        return sorted((older - partly_current | replaced) - current)
 
-    def _attempts(self) -> list[str]:
-        return glob(self.spark, f"{self.path}/{_ANY_VERSION}")
+    @property
+    def _log(self) -> Journal:
+        return Journal(self.spark, f"{self.path}.log")
 
-    def _versions(self) -> list[str]:
-        markers = glob(self.spark, f"{self.path}/{_ANY_VERSION}/_SUCCESS")
-        return [posixpath.dirname(marker) for marker in markers]
+    def _current(self, partitions: Collection[int] | None = None) -> list[str]:
+        folders = json.loads(self._log.read() or "{}").get("folders", [])
+        return [folder for folder in folders if partitions is None or _value(folder) in partitions]
 
-    def _written_folders(self) -> list[str]:
-        versions = self._versions()
-        if self.partition is None:
-            return versions
-        folders = glob(self.spark, f"{self.path}/{_ANY_VERSION}/{self.partition}=*")
-        finished = set(versions)
-        return [folder for folder in folders if posixpath.dirname(folder) in finished]
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.options(mode="FAILFAST", basePath=self.path).load(paths)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -145,8 +188,7 @@ def stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def superseded_under(spark: SparkSession, root: str) -> Iterator[str]:
-    """The :meth:`Table.superseded_folders` of every table up to three levels below ``root``."""
-    versions = glob(spark, root + "/{*,*/*,*/*/*}/" + _ANY_VERSION)
-    for path in sorted({posixpath.dirname(version) for version in versions}):
-        any_partition = "*" if glob(spark, f"{path}/{_ANY_VERSION}/*=*") else None
-        yield from Table(spark, path, StructType(), any_partition).superseded_folders()
+    """The folders and lists that no table up to three levels below ``root`` reads any more."""
+    for log in glob(spark, root + "/{*,*/*,*/*/*}.log"):
+        yield from Table(spark, log.removesuffix(".log"), StructType()).superseded_folders()
+        yield from Journal(spark, log).superseded()

@@ -172,7 +172,8 @@ def mart_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the whole monthly summary under every district filter."""
     trades, choices = read_inputs(spark, data_dir, "apt_trade", "region_choices")
-    return panels.for_each_choice(marts.monthly_summary(marts.trade_detail(trades)), choices)
+    detail = panels.in_regions(marts.trade_detail(trades), panels.chosen_regions(choices))
+    return panels.for_each_choice(marts.monthly_summary(detail), choices)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def ingest_responses(
     """Keep the sales table and its views current with a stream of responses.
 
     Records take effect in order of ``response_id`` and ``item_no``, whichever lands first. The
-    table itself is the only state.
+    table and its arrival marks are the only state.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:

@@ -30,13 +30,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def test_data_dir():
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no folder of tables")
 
 
 @pytest.fixture(scope="session")
-def ordinary_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_dir(test_data_dir):
+    return f"{test_data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def ordinary_dir(test_data_dir):
+    return f"{test_data_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -77,7 +77,8 @@ def assert_same_rows(actual, expected, tolerance=1e-11):
 
     def same(a, b):
         if isinstance(a, float) and isinstance(b, float):
-            return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance / 10)
+            both_nan = math.isnan(a) and math.isnan(b)
+            return both_nan or math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance / 10)
         return a == b
 
     actual, expected = sorted(rows(actual), key=order), sorted(rows(expected), key=order)

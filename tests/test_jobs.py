@@ -1,5 +1,6 @@
 """What the batch jobs leave behind: tables, quarantine, views and reports, also after a stop."""
 
+import shutil
 from datetime import datetime
 from operator import itemgetter
 from pathlib import Path
@@ -7,14 +8,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from flatledger.operators import panels
+from flatledger.operators import marts, panels
 from flatledger.plans import extract, load, publish, runs
 from flatledger.plans.summary import refresh_summary, summary_table
-from flatledger.plans.views import DETAIL_VIEW, RANK_VIEW, SALES_VIEW, SUMMARY_VIEW
+from flatledger.plans.views import DETAIL_VIEW, RANK_VIEW, SALES_VIEW, SUMMARY_VIEW, attach
 from flatledger.plans.warehouse import BrokenKeyError, Warehouse
 from flatledger.schemas import RAW_COLUMNS, RESPONSES, SALES
 from flatledger.sources.inputs import read_input
 from flatledger.sources.paging import ScanPolicy
+from flatledger.sources.tables import superseded_under
 from tests import by_hand, fake_service
 from tests.support import (
     assert_same_rows,
@@ -86,7 +88,7 @@ def test_a_worked_batch_through_load_reports_and_dashboard(spark, warehouse):
         (1, 2, 30.0, 7500, 30.0, "D", "용산구"),
         (2, 0, 0, 0, None, None, None),
     ]
-    listed = written(warehouse, "dashboard/recent_trades")
+    listed = rows(tables["recent_trades"].orderBy("choice_id", "position"))
     assert [row["deal_date"].day for row in listed] == [9, 5, 31, 1, 15, 3, 2]
     sizes = {"regions": 3, "volume_trend": 4, "unit_price_trend": 4, "top_overall": 7}
     assert {name: tables[name].count() for name in sizes} == sizes
@@ -108,6 +110,16 @@ def test_a_later_delivery_changes_only_mutable_columns_and_only_its_month(wareho
     assert [month.name for month in versions(warehouse)[-1].glob("deal_ym=*")] == ["deal_ym=202601"]
 
 
+def test_a_load_writes_only_new_sales_and_the_months_of_changed_ones(warehouse):
+    load_batch(warehouse, *BATCH)
+    load_batch(warehouse, *BATCH)
+    assert len(versions(warehouse)) == 1
+    added, revised = raw_record(20, floor="7"), BATCH[2] | {"src_seq": 21, "req_gbn": "직거래"}
+    assert load_batch(warehouse, *BATCH, added, revised).stored_rows == 11
+    rewritten = tuples(written(warehouse, "apt_trade"), "deal_month", "floor")
+    assert sorted(rewritten) == [("01", 7), ("12", -1), ("12", 2)]
+
+
 def test_an_empty_batch_creates_an_absent_table_and_otherwise_writes_nothing(warehouse):
     assert load_batch(warehouse).stored_rows == 0
     assert len(versions(warehouse)) == 1
@@ -132,7 +144,7 @@ def test_a_rerun_after_a_stop_in_mid_write_loses_and_doubles_nothing(warehouse):
     before = rows(load_batch(warehouse, *BATCH[:4]).sales)
     after = rows(load_batch(warehouse, *BATCH[2:]).sales)
     stopped = versions(warehouse)[-1]
-    (stopped / "_SUCCESS").unlink()
+    max(Path(f"{warehouse.sales_table.path}.log").glob("*.json")).unlink()
     next(stopped.glob("deal_ym=202601/*.parquet")).unlink()
     assert_same_rows(warehouse.sales(), before)
     assert_same_rows(load_batch(warehouse, *BATCH[2:]).sales, after)
@@ -147,18 +159,49 @@ def test_views_follow_later_loads_of_their_own_table_only(spark, warehouse, tmp_
     assert sizes == [8, 5, 8]
 
 
-def test_catalog_views_equal_the_marts_and_show_loads_to_another_session(
+def test_views_equal_the_marts_after_a_load_by_a_writer_that_knows_nothing_of_them(
     spark, awkward_dir, tmp_path
 ):
-    history = read_input(spark, awkward_dir, "apt_trade")
-    warehouse, reader = Warehouse(spark, str(tmp_path), history, "housing"), spark.newSession()
+    history, root = read_input(spark, awkward_dir, "apt_trade"), str(tmp_path)
+    warehouse, reader = Warehouse(spark, root, history, "housing"), spark.newSession()
     warehouse.publish_views()
+    attach(reader, root)
     assert_same_rows(reader.table(f"housing.{SALES_VIEW}"), history)
-    assert load_batch(warehouse, *BATCH).stored_rows > history.count()
-    for view in (DETAIL_VIEW, SUMMARY_VIEW, RANK_VIEW):
-        lasting = reader.table(f"housing.{view}")
-        assert lasting.dtypes == spark.table(view).dtypes
-        assert_same_rows(lasting, spark.table(view), tolerance=0)
+
+    writer = Warehouse(spark.newSession(), root)
+    assert load_batch(writer, *BATCH).stored_rows > history.count()
+    load_batch(writer, raw_record(req_gbn="직거래"))
+    for path in superseded_under(spark, root):
+        expired = Path(path.removeprefix("file:"))
+        (shutil.rmtree if expired.is_dir() else Path.unlink)(expired)
+
+    detail = marts.trade_detail(warehouse.sales())
+    expected = {
+        SALES_VIEW: warehouse.sales(),
+        DETAIL_VIEW: detail,
+        SUMMARY_VIEW: marts.monthly_summary(detail),
+        RANK_VIEW: marts.price_rank(detail),
+    }
+    for name, mart in expected.items():
+        for view in (spark.table(name), reader.table(name), reader.table(f"housing.{name}")):
+            assert view.dtypes == mart.dtypes
+            assert_same_rows(view, mart, tolerance=0)
+
+
+def test_views_show_years_and_months_as_stored_even_if_the_date_differs(spark, tmp_path):
+    odd = [stored_sale(floor=1, deal_month="1"), stored_sale(floor=2, deal_year=1999)]
+    history = frame(spark, "apt_trade", [stored_sale(), *odd])
+    warehouse = Warehouse(spark, str(tmp_path), history)
+    warehouse.publish_views()
+    assert_same_rows(spark.table(SALES_VIEW), history)
+    load_batch(warehouse, raw_record(day="2025-01-05", floor="1", req_gbn="직거래"))
+    assert tuples(spark.table(DETAIL_VIEW).where("deal_month = '1'"), "req_gbn") == [("직거래",)]
+    assert spark.table(SALES_VIEW).count() == 3
+
+
+def test_attaching_needs_published_views(spark, warehouse):
+    with pytest.raises(FileNotFoundError):
+        attach(spark, warehouse.root)
 
 
 def test_catalog_views_of_an_empty_table_keep_their_types(spark, tmp_path):
@@ -186,7 +229,15 @@ def test_a_history_with_a_broken_key_is_refused(spark, tmp_path, second):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), history)
     with pytest.raises(BrokenKeyError):
         warehouse.create_sales_table()
-    assert not versions(warehouse)
+    with pytest.raises(BrokenKeyError):
+        load_batch(warehouse, BATCH[0])
+    report = load.load_onto_history(warehouse, "test", frame(spark, "raw_trades", BATCH))
+    keyless, repeated = (
+        len(written(warehouse, f"quarantine/history/{name}"))
+        for name in ("keyless_rows", "repeated_keys")
+    )
+    assert tuples(report, *report.columns) == [("refused", 2, keyless, repeated, 0)]
+    assert keyless + repeated == 1 and not versions(warehouse)
 
 
 def test_a_failed_batch_leaves_no_trace_in_the_table(spark, warehouse):
@@ -276,6 +327,56 @@ def test_a_backfill_that_stopped_before_its_first_answer_is_resumed(warehouse):
         assert (resumed.stored_rows, warehouse.logged_responses().count()) == (5, 1)
 
 
+def live_fetch(warehouse, months=None):
+    """Fetch from a healthy service; with ``months``, stop once just those have been logged."""
+    service = fake_service.endpoint(fake_service.healthy)
+    fetch = extract.from_service(service, warehouse.response_log, NO_WAITS)
+
+    def stopping(requests):
+        fetch(requests.where(requests["deal_ymd"].isin(months)))
+        raise InterruptedError
+
+    return stopping if months else fetch
+
+
+@pytest.mark.parametrize("fetched", [["202511", "202512"], ["202511", "202512", "202601"]])
+def test_a_backfill_stopped_before_its_load_ends_like_an_unbroken_one(spark, tmp_path, fetched):
+    unbroken, stopped = (Warehouse(spark, str(tmp_path / name)) for name in ("one", "other"))
+    for warehouse in (unbroken, stopped):
+        load_batch(warehouse, raw_record(day="2025-11-05", floor="1", req_gbn="to be revised"))
+    runs.backfill(unbroken, live_fetch(unbroken), ["11110"], "202511", "202601")
+    with pytest.raises(InterruptedError):
+        runs.backfill(stopped, live_fetch(stopped, fetched), ["11110"], "202511", "202601")
+    runs.resume(stopped, "resume", live_fetch(stopped), stopped.logged_responses())
+
+    assert stopped.logged_responses().count() == 3
+    assert_same_rows(stopped.sales().drop("created_at"), unbroken.sales().drop("created_at"))
+    for report in ("reports/monthly_summary", "reports/top_per_region"):
+        assert written(stopped, report) == written(unbroken, report)
+
+
+def test_resuming_an_old_run_adds_its_sales_but_undoes_no_newer_delivery(warehouse):
+    with pytest.raises(InterruptedError):
+        runs.backfill(warehouse, live_fetch(warehouse, ["202601"]), ["11110"], "202601", "202601")
+    load_batch(warehouse, raw_record(floor="1", req_gbn="직거래"))
+    for _ in range(2):
+        runs.resume(warehouse, "resume", live_fetch(warehouse), warehouse.logged_responses())
+    kinds = sorted(tuples(warehouse.sales(), "floor", "req_gbn"))
+    assert kinds == [(1, "직거래"), *((floor, "중개거래") for floor in range(2, 6))]
+    assert len(versions(warehouse)) == 2
+
+
+def test_profiling_a_live_fetch_loads_nothing(warehouse):
+    service = fake_service.endpoint(fake_service.flaky)
+    fetch = extract.from_service(service, warehouse.response_log, NO_WAITS)
+    found = runs.profile(warehouse, fetch, ["11110", "00500"], "202512", "202601")
+    districts = found["fetch_profile"].orderBy("position")
+    columns = ("lawd_cd", "failed_requests", "calls", "record_count")
+    assert tuples(districts, *columns) == [("11110", 0, 2, 10), ("00500", 2, 6, 0)]
+    assert not warehouse.sales_table.exists()
+    assert runs.resume(warehouse, "resume", fetch, warehouse.logged_responses()).stored_rows == 0
+
+
 def test_a_request_that_is_resumed_at_a_later_page_is_finished_by_it(spark, warehouse):
     pages = [response(1, ["<item/>"] * 1000), response(2, [item_xml()], page_no=2)]
     bounds = {"lawd_cd_list": ["11110"], "start_ymd": "202601", "end_ymd": "202601"}
@@ -283,7 +384,7 @@ def test_a_request_that_is_resumed_at_a_later_page_is_finished_by_it(spark, ware
     fetch = extract.from_archive(frame(spark, "api_responses", pages))
     logged = frame(spark, "api_responses", pages[:1])
     resumed = runs.resume(warehouse, "resume", fetch, logged, stopped)
-    assert tuples(resumed.raw, "response_id") == [(2,)]
+    assert sorted(tuples(resumed.raw, "response_id")) == [(1,)] * 1000 + [(2,)]
     assert not written(warehouse, "quarantine/resume/requests")
 
 
@@ -315,3 +416,8 @@ def test_each_stage_of_a_refresh_can_be_retried_alone(spark, warehouse):
     refresh().publish()
     assert tuples(spark.table(SUMMARY_VIEW), "sgg_nm", "trade_count") == [("03110", 1)]
     assert tuples(written(warehouse, f"quarantine/{refresh().name}/records"), "item_no") == [(2,)]
+
+    retried = runs.Refresh.at(warehouse, run_time)
+    runs.Refresh.at(warehouse, run_time, ["99999"]).publish()
+    assert tuples(warehouse.run_log.read(), "lawd_cd_list") == [(["03110"],)]
+    assert tuples(retried.runs, "lawd_cd_list") == [(["03110"],)]

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flatledger.operators.merge import collapse_deliveries, merge_sales
+from flatledger.operators.merge import collapse_deliveries, in_order_of_arrival, merge_sales
 from flatledger.schemas import SALES
 from tests.by_hand import Ledger
 from tests.support import assert_same_rows, frame, raw_record
@@ -31,6 +31,7 @@ def test_batches_and_replays_leave_what_single_records_would(spark, in_any_order
     early, late = (
         collapse_deliveries(frame(spark, "raw_trades", part)) for part in (feed[:cut], feed[cut:])
     )
-    stored, batch = (late, early) if in_any_order else (early.select(SALES.names), late)
-    replayed = merge_sales(merge_sales(stored, batch), batch)
+    overtaken = in_order_of_arrival(early, marks=late, stored=late)
+    stored, batch = (late, overtaken) if in_any_order else (early, late)
+    replayed = merge_sales(merge_sales(stored.select(SALES.names), batch), batch)
     assert_same_rows(replayed.select(SALES.names), expected.values())

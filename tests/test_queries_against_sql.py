@@ -29,6 +29,7 @@ CASES = [
     (jobs.strict_batch_load, jobs_sql.STRICT_BATCH_LOAD_SQL),
     (jobs.incremental_summary_refresh, jobs_sql.INCREMENTAL_SUMMARY_REFRESH_SQL),
     (jobs.publish_marts, jobs_sql.PUBLISH_MARTS_SQL),
+    (jobs.lasting_marts, jobs_sql.LASTING_MARTS_SQL),
     (jobs.trade_detail, jobs_sql.TRADE_DETAIL_SQL),
     (jobs.monthly_summary, jobs_sql.MONTHLY_SUMMARY_SQL),
     (jobs.price_rank, jobs_sql.PRICE_RANK_SQL),

@@ -3,8 +3,9 @@
 from flatledger.sources.paging import Answer, ScanPolicy, walk_pages
 from flatledger.sources.scratch import materialize
 from flatledger.sources.service import page_outcomes, scan_live
+from flatledger.sources.xml_reader import read_answer
 from tests import fake_service
-from tests.support import rows, tuples
+from tests.support import body_xml, item_xml, rows, tuples
 
 QUICK = ScanPolicy(page_size=2, pause=0, wait_after_bad_status=0, wait_after_no_answer=0)
 
@@ -28,10 +29,27 @@ def test_each_outcome_is_followed_by_its_wait():
     assert waits == [1.0, 1.5, 0.2, 0.2]
 
 
-def test_a_ration_of_pages_counts_from_the_first_page_asked_for():
-    full = Answer(http_status=200, item_count=1000)
-    calls = walk_pages(lambda *call: full, ScanPolicy(max_pages=2, pause=0), first_page=4)
-    assert tuples(calls, "page_no") == [(4,), (5,)]
+def test_paging_goes_on_for_as_long_as_pages_are_full():
+    def call(page_no, attempt):
+        return Answer(http_status=200, item_count=1000 if page_no < 5000 else 0)
+
+    calls = walk_pages(call, ScanPolicy(pause=0), first_page=4)
+    assert [call["page_no"] for call in calls] == list(range(4, 5001))
+
+
+def test_a_body_is_read_in_its_own_encoding_and_damaged_bytes_make_it_malformed():
+    def answer_to(data):
+        service = fake_service.endpoint(lambda *_, timeout: fake_service.Reply(data))
+        return service.caller({"lawd_cd": "11110", "deal_ymd": "202601"}, QUICK)(1, 1)
+
+    body = body_xml([item_xml(aptNm="한강")])
+    declared = f'<?xml version="1.0" encoding="EUC-KR"?>{body}'.encode("euc-kr")
+    for data in (body.encode(), body.encode("utf-8-sig"), body.encode("utf-16"), declared):
+        assert answer_to(data).status == "accepted" and "한강" in answer_to(data).body
+    # Damaged for the test: a letter of the name has lost its last byte.
+    damaged = answer_to(body.encode().replace("강".encode(), "강".encode()[:2]))
+    assert (damaged.status, damaged.item_count) == ("malformed", 0)
+    assert read_answer(200, damaged.body).status == "malformed"
 
 
 def test_a_live_scan_pages_retries_and_never_reveals_the_key(spark):

@@ -7,9 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from flatledger.runtime import concurrently
 from flatledger.schemas import LONG, RAW_COLUMNS, TEXT, struct_of
-from flatledger.sources.scratch import materialize, scratch_root
-from flatledger.sources.staging import payload_records, stage_batch, unreadable_payloads
+from flatledger.sources import tables
+from flatledger.sources.filesystem import glob
+from flatledger.sources.scratch import materialize, scratch_root, scratch_scope
+from flatledger.sources.staging import ROW_ORDER, payload_records, stage_batch, unreadable_payloads
 from flatledger.sources.tables import ConcurrentWriteError, Table, superseded_under
 from tests.support import LOADED_AT, assert_same_rows, frame, raw_record, tuples
 
@@ -31,7 +34,12 @@ def test_superseded_folders_are_found_for_every_kind_of_table(spark, tmp_path):
         table.write(notes(spark, 2, "old"))
         table.write(notes(spark, 1, "new"))
     found = [folder.split(f"{tmp_path}/")[1] for folder in superseded_under(spark, str(tmp_path))]
-    assert found == ["a/b/c/version=00000001", "d/version=00000001/part=0"]
+    assert found == [
+        "a/b/c/version=00000001",
+        "a/b/c.log/00000001.json",
+        "d/version=00000001/part=0",
+        "d.log/00000001.json",
+    ]
 
 
 def test_a_write_replaces_only_its_partitions_and_earlier_readers_see_no_change(spark, tmp_path):
@@ -48,6 +56,18 @@ def test_a_write_replaces_only_its_partitions_and_earlier_readers_see_no_change(
     assert superseded(table) == ["version=00000001", "version=00000002"]
 
 
+def test_rows_can_be_added_to_partitions_whose_folders_stay_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 3)
+    table = Table(spark, str(tmp_path / "notes"), NOTES, partition="part")
+    table.write(notes(spark, 3, "first"))
+    for number in range(4):
+        table.write(notes(spark, 1, f"added {number}"), replacing=[2])
+    expected = [*((0, f"added {number}") for number in range(4)), (0, "first"), (1, "first")]
+    assert sorted(tuples(table.read(), "id", "note")) == expected
+    assert sorted(tuples(spark.sql(table.following_query()), "id", "note")) == expected
+    assert len(table.current_folders()) == 3
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), NOTES)
     table.write(notes(spark, 2, "old"))
@@ -81,6 +101,14 @@ def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert files and all(scratch_root(spark) in file for file in files)
 
 
+def test_a_scope_frees_its_scratch_but_not_what_it_keeps(spark):
+    with scratch_scope() as keep:
+        (passing,) = concurrently(spark, lambda: materialize(spark.range(3), "passing"))
+        kept, file = keep(passing, "kept"), passing.inputFiles()[0]
+        assert glob(spark, file)
+    assert not glob(spark, file) and kept.count() == 3
+
+
 def test_staging_again_replaces_the_batch_and_an_empty_one_keeps_its_schema(spark, tmp_path):
     records = [raw_record(2**63 - 1, lawd_cd="03110", area="84.90000", price="NaN", dong=None)]
     batch = frame(spark, "raw_trades", records).select("src_seq", *RAW_COLUMNS)
@@ -122,11 +150,17 @@ def test_cells_are_aligned_by_row_number_even_in_a_large_document(spark):
         "price": {str(n): f'0{n}"' for n in range(30_000)},
     }
     records = payload_records(hand_offs(spark, json.dumps(document)))
-    found = tuples(records, "row_no", "price", "floor")
-    assert sorted(found) == [(n, f'0{n}"', None if n % 2 else str(n)) for n in range(30_000)]
+    found = tuples(records.orderBy(*ROW_ORDER), "row_no", "price", "floor")
+    assert found == [(str(n), f'0{n}"', None if n % 2 else str(n)) for n in range(30_000)]
 
 
 def test_a_repeated_row_number_does_not_shift_the_cells_after_it(spark):
     payload = '{"price":{"0":"5","0":"5","1":"6"},"floor":{"0":"1","1":"2"}}'
     found = tuples(payload_records(hand_offs(spark, payload)), "price", "floor")
     assert found == [("5", "1"), ("6", "2")]
+
+
+def test_row_numbers_may_be_escaped_or_of_any_length(spark):
+    payload = f'{{"price":{{"{10**40}":"4","\\u00310":"3","009":"2","0":"1"}}}}'
+    records = payload_records(hand_offs(spark, payload)).orderBy(*ROW_ORDER)
+    assert tuples(records, "price") == [("1",), ("2",), ("3",), ("4",)]
