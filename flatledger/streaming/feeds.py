@@ -13,12 +13,23 @@ from flatledger.streaming.control import LiveResult, start
 MAX_DAYS_APART = 7
 
 
-def match_feeds(basic: DataFrame, detail: DataFrame, days: int = MAX_DAYS_APART) -> DataFrame:
+def _in_bundles(rows: DataFrame, key: list[str], size: int) -> DataFrame:
+    """Up to ``size`` rows of a key as one, whose other columns are arrays."""
+    others = rows.drop(*key).columns
+    starts = F.explode(F.sequence(F.lit(1), F.size(others[0]), F.lit(size)))
+    cut = (F.slice(name, F.col("start"), size).alias(name) for name in others)
+    return combine_copies(rows, key).withColumn("start", starts).select(*key, *cut)
+
+
+def match_feeds(
+    basic: DataFrame, detail: DataFrame, days: int = MAX_DAYS_APART, bundle: int = 1024
+) -> DataFrame:
     """Each pair of a basic and a detailed delivery of one sale, loaded at most ``days`` apart.
 
     Works on streams and on tables. The span around a detailed delivery touches exactly two periods
     of twice that length. Joining on the period too spreads a much-repeated sale over time, and
-    keeps deliveries that lie far apart from being compared at all.
+    keeps deliveries that lie far apart from being compared at all. The join pairs bundles of
+    deliveries, and those pairs are dealt out anew before they are expanded.
     """
     span = F.lit(timedelta(days=days))
 
@@ -45,8 +56,9 @@ def match_feeds(basic: DataFrame, detail: DataFrame, days: int = MAX_DAYS_APART)
     key = [*SALE_KEY, "period"]
     basic_columns, detail_columns = basic_rows.drop(*key).columns, detail_rows.drop(*key).columns
     return (
-        combine_copies(basic_rows, key)
-        .join(combine_copies(detail_rows, key), key)
+        _in_bundles(basic_rows, key, bundle)
+        .join(_in_bundles(detail_rows, key, bundle), key)
+        .repartition(F.col("basic_seq")[0], F.col("detail_seq")[0])
         .select(*detail_columns, F.inline(F.arrays_zip(*basic_columns)))
         .select(*basic_columns, F.inline(F.arrays_zip(*detail_columns)))
         .where(F.col("basic_loaded").between(loaded - span, loaded + span))

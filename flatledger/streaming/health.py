@@ -1,14 +1,20 @@
 """Watch the sales service through the stream of logged calls."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from flatledger.operators.layout import contract_month
+from flatledger.operators.ordering import so_far
+from flatledger.runtime import persisted
+from flatledger.schemas import LONG, struct_of
 from flatledger.sources import xml_reader
 from flatledger.sources.responses import gate_responses
 from flatledger.sources.tables import Table
 from flatledger.streaming.control import LiveResult, keep_current, start
 
 BURST_GAP = "5 minutes"
+_BATCH = struct_of(batch_id=LONG)
 
 _COUNTED_STATUSES = {
     "accepted": xml_reader.ACCEPTED,
@@ -61,11 +67,51 @@ def live_failure_bursts(
 ) -> LiveResult:
     """Keep :func:`failure_bursts` in ``folder``.
 
-    A late failure can unite two bursts already written, so the list is replaced, not added to.
+    The stored bursts are the only state, kept by the month in which they end. A micro-batch is
+    united with those that end late enough to reach it, and only months that change are rewritten.
+    Each burst notes the last micro-batch in it, so one that is run again is not counted twice.
     """
-    spark, bursts = responses.sparkSession, failure_bursts(responses)
-    table = Table(spark, f"{folder}/result", bursts.schema)
-    writer = bursts.writeStream.outputMode("complete").foreachBatch(
-        lambda current, _: table.write(current)
+    spark, columns = responses.sparkSession, failure_bursts(responses).schema
+    table = Table(spark, f"{folder}/result", StructType([*columns, *_BATCH]), "month")
+
+    def add_failures(calls: DataFrame, batch_id: int) -> None:
+        is_new = F.col("batch_id") == batch_id
+        with persisted(failure_bursts(calls).withColumn("batch_id", F.lit(batch_id))) as arrived:
+            (since,) = arrived.agg(F.min(contract_month(F.col("first_at") - _gap()))).first()
+            if since is None:
+                return
+            recent = table.read({month for month in table.partitions() if month >= since})
+            if not recent.where(is_new).isEmpty():
+                return
+            with persisted(_united(recent.union(arrived))) as united:
+                changed = united.where(is_new).select(F.explode("months")).distinct()
+                months = [month for (month,) in changed.collect()]
+                rewritten = united.where(F.col("month").isin(months))
+                table.write(rewritten.hint("rebalance", "month"), replacing=months)
+
+    writer = responses.drop("body").writeStream.foreachBatch(add_failures)
+    return LiveResult(start(spark, writer, folder, interval), lambda: table.read().drop("batch_id"))
+
+
+def _gap() -> Column:
+    return F.expr(f"INTERVAL {BURST_GAP}")
+
+
+def _united(bursts: DataFrame) -> DataFrame:
+    """Unite bursts within the gap of each other, noting the ``months`` in which the parts ended."""
+    in_time = Window.partitionBy("lawd_cd").orderBy("first_at", "batch_id")
+    reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        bursts.withColumn("begins", F.col("first_at") > reached + _gap())
+        .withColumn("burst", F.count_if("begins").over(so_far(in_time)))
+        .groupBy("lawd_cd", "burst")
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("failures").alias("failures"),
+            F.sum("timeouts").alias("timeouts"),
+            F.max("batch_id").alias("batch_id"),
+            F.collect_set(contract_month("last_at")).alias("months"),
+        )
+        .withColumn("month", contract_month("last_at"))
     )
-    return LiveResult(start(spark, writer, folder, interval), table.read)

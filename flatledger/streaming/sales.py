@@ -8,9 +8,10 @@ from flatledger.functions.text import zero_pad
 from flatledger.market.sales import FLAT_TYPE, named_sales
 from flatledger.operators import marts
 from flatledger.operators.cleaning import storable_records
+from flatledger.operators.layout import contract_month, sales_per_month
 from flatledger.operators.merge import new_sales
 from flatledger.runtime import persisted
-from flatledger.schemas import DOUBLE, INT, LONG, SALE_KEY, SALES, TEXT, struct_of
+from flatledger.schemas import DOUBLE, INT, LONG, MONTH_PARTITION, SALE_KEY, SALES, TEXT, struct_of
 from flatledger.sources.tables import Table
 from flatledger.streaming.combine import combine_copies
 from flatledger.streaming.control import LiveResult, keep_current, start
@@ -62,26 +63,27 @@ def live_record_alerts(
 
     The highest prices are fixed when the job first starts. Copies of a sale are combined before the
     join. It runs per micro-batch, where Spark can split a busy flat type over many tasks, which it
-    cannot do in a stateful plan.
+    cannot do in a stateful plan. Earlier alerts are read only for the months of the new ones.
     """
     spark = raw.sparkSession
     stored = named_sales(trades).groupBy(*FLAT_TYPE).agg(F.max("price").alias("stored_high"))
     highs = Table(spark, f"{folder}/stored_highs", stored.schema)
     if not highs.exists():
         highs.write(stored)
-    alerts = Table(spark, f"{folder}/result", _ALERTS, partition="micro_batch")
+    alerts = Table(spark, f"{folder}/result", _ALERTS, MONTH_PARTITION)
 
-    def raise_alerts(arrived: DataFrame, batch_id: int) -> None:
+    def raise_alerts(arrived: DataFrame, _: int) -> None:
         records = (
             named_sales(arrived.distinct())
             .join(highs.read(), list(FLAT_TYPE))
             .where(F.col("price") > F.col("stored_high"))
             .select(*SALE_KEY, "stored_high")
         )
-        fresh = new_sales(alerts.read(), records).withColumns(
-            {"price_ratio": F.col("price") / F.col("stored_high"), "micro_batch": F.lit(batch_id)}
-        )
-        alerts.write(fresh)
+        ratio = F.col("price") / F.col("stored_high")
+        with persisted(records):
+            fresh = new_sales(alerts.read(sales_per_month(records)), records)
+            routed = fresh.withColumns({"price_ratio": ratio, MONTH_PARTITION: contract_month()})
+            alerts.write(routed.hint("rebalance", MONTH_PARTITION), replacing=())
 
     writer = _valid_keys(raw).writeStream.foreachBatch(raise_alerts)
     return LiveResult(start(spark, writer, folder, interval), alerts.read)

@@ -1,17 +1,18 @@
 """Streams that are cut, shuffled, stopped and replayed end where one pass over the input ends."""
 
 import shutil
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from flatledger.plans.views import DETAIL_VIEW
 from flatledger.plans.warehouse import Warehouse
-from flatledger.schemas import RESPONSES
+from flatledger.schemas import RESPONSES, SALES
 from flatledger.sources.inputs import stream_files
-from flatledger.streaming import health, ingest, queries
+from flatledger.streaming import feeds, health, ingest, queries
 from flatledger.streaming.jobs import LIVE_JOBS, LiveJob
 from tests.support import (
     LOADED_AT,
@@ -22,7 +23,10 @@ from tests.support import (
     raw_record,
     response,
     rows,
+    settings,
+    stored_sale,
     tuples,
+    write_table,
 )
 
 PARTS = 3
@@ -94,3 +98,69 @@ def test_ingest_updates_a_loaded_table_and_its_views_and_leaves_the_session_alon
     rejected = pq.read_table(warehouse.path("quarantine/stream-0/records/version=00000001"))
     assert tuples(rejected, "item_no", "reason") == [(2, "bad_date")]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_batch_load_does_not_make_ingest_forget_what_came_last(spark, warehouse, tmp_path):
+    def deliver(number):
+        call = response(number, [item_xml(reqGbn=f"type {number}", umdNm=f"dong {number}")])
+        ingest.ingest_responses(land(spark, tmp_path / "landing", call), warehouse).finish()
+
+    deliver(2)
+    for kind in ("first", "revised"):
+        warehouse.upsert(frame(spark, "raw_trades", [raw_record(floor="1", req_gbn=kind)]))
+    deliver(1)
+    streamed = warehouse.sales().where("floor = 12")
+    assert tuples(streamed, "req_gbn", "dong") == [("type 2", "dong 1")]
+    files = list(Path(warehouse.sales_table.path).glob("**/*.parquet"))
+    assert files and all(pq.read_schema(file).names == SALES.names for file in files)
+
+
+def run_hiding(spark, tmp_path, name, early, late, hidden):
+    """Run a job on two batches, the second with the files of one partition made unreadable.
+
+    Returns the partitions that the second batch wrote.
+    """
+    job, result = LIVE_JOBS[name], tmp_path / "job" / "result"
+    landing = tmp_path / f"{job.streamed[0]}.parquet"
+    landing.mkdir()
+    for number, batch in enumerate((early, late)):
+        pq.write_table(arrow_table(job.streamed[0], batch), landing / f"{number}.parquet")
+        job.start(spark, str(tmp_path), str(result.parent)).query.awaitTermination()
+        (file,) = result.glob(f"*/{hidden}/*.parquet")
+        file.write_text("damaged for the test")
+    return [folder.name for folder in result.glob("version=00000002/*=*")]
+
+
+def test_a_late_alert_reads_and_writes_only_its_own_month(spark, tmp_path):
+    write_table(tmp_path, "apt_trade", [stored_sale(price=1)])
+    early = [raw_record(1, "2025-11-05"), raw_record(2, "2026-01-05")]
+    late = [early[0], raw_record(3, "2025-11-06")]
+    written = run_hiding(spark, tmp_path, "record_alerts", early, late, "deal_ym=202601")
+    assert written == ["deal_ym=202511"]
+    assert pq.read_table(tmp_path / "job/result/version=00000002").num_rows == 1
+
+
+def test_a_failure_reads_no_earlier_month_and_rewrites_only_its_own(spark, tmp_path):
+    calls = [
+        response(number, http_status=500, fetched_at=LOADED_AT + timedelta(days=days))
+        for number, days in enumerate([-40, 0, 40, 1])
+    ]
+    written = run_hiding(spark, tmp_path, "failure_bursts", calls[:3], calls[3:], "month=202512")
+    assert written == ["month=202602"]
+
+
+def test_a_burst_that_runs_into_the_next_month_moves_there(spark, tmp_path):
+    for number, minutes in enumerate([-2, 3]):
+        at = datetime(2026, 2, 1) + timedelta(minutes=minutes)
+        calls = land(spark, tmp_path / "landing", response(number, http_status=500, fetched_at=at))
+        bursts = health.live_failure_bursts(calls, str(tmp_path / "job")).finish()
+    assert tuples(bursts, "failures", "last_at") == [(2, at)]
+
+
+def test_the_pairs_of_a_hot_sale_are_made_by_many_tasks(spark):
+    copies = [raw_record(number) for number in range(100)]
+    basic, detail = (frame(spark, name, copies) for name in ("raw_trades", "raw_detail_trades"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pairs = feeds.match_feeds(basic.coalesce(1), detail.coalesce(1), bundle=8)
+        shares = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 100 * 100 and max(shares) < 2500
