@@ -85,11 +85,12 @@ def withdrawn_sales(responses: DataFrame) -> DataFrame:
     """The sales that the latest complete fetch of their district and month no longer lists.
 
     The service drops a cancelled or corrected sale, but loads never delete, so these rows still
-    count in the marts. A fetch that failed or stopped on any page proves nothing and is ignored.
+    count in the marts. A fetch that failed or stopped on any page proves nothing and is ignored,
+    and so is an answer with neither a result code nor items, such as a gateway's fault.
     """
     needed = responses.select(*_SNAPSHOT, "page_no", "response_id", "http_status", "body")
     unpacked = materialize(unpack_responses(needed), "items")
-    calls = gated_calls(unpacked)
+    calls = gated_calls(unpacked).where((F.col("result_code") != "") | (F.col("item_count") > 0))
     fetches = calls.select(*_SNAPSHOT).distinct()
     complete = fetches.join(open_requests(fetches, calls), _SNAPSHOT, "left_anti")
     checks = complete.groupBy(*_CELL).agg(F.max("run_id").alias("checked_run_id"))

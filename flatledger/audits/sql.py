@@ -98,7 +98,7 @@ WITH aged AS (
     SELECT lawd_cd, ym, age, count(*) AS trade_count FROM aged WHERE age < 365 GROUP BY ALL
 ), known AS (
     SELECT lawd_cd, ym, trade_count, (
-        SELECT avg((delay <= recent.age)::INT) FROM aged WHERE aged.age >= 365 AND delay <= 365
+        SELECT avg((delay <= recent.age)::INT) FROM aged WHERE aged.age >= 365
     ) AS share_known
     FROM recent
 )

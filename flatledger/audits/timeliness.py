@@ -80,7 +80,8 @@ def volume_nowcast(trades: DataFrame, settle_days: int = 365) -> DataFrame:
     """The number of sales that each district's recent months should reach once late ones are in.
 
     A month is settled ``settle_days`` after its first day. ``share_known`` is how much of the
-    settled months had been loaded when they were as old as this one is at the latest load.
+    settled months had been loaded when they were as old as this one is at the latest load, out of
+    all their sales, however late those came.
     """
     load_date = F.col("created_at").cast("date")
     arrivals = materialize(
@@ -96,8 +97,7 @@ def volume_nowcast(trades: DataFrame, settle_days: int = 365) -> DataFrame:
     in_the_end = F.sum("count").over(Window.partitionBy())
     # One row per day of age: those at which settled months gained sales, and those asked about.
     shares = (
-        aged.where(delay <= settle_days)
-        .groupBy(F.when(is_settled, delay).otherwise(F.col("age")).alias("age"))
+        aged.groupBy(F.when(is_settled, delay).otherwise(F.col("age")).alias("age"))
         .agg(sum_if(is_settled, "count").alias("count"))
         .select("age", F.try_divide(by_then, in_the_end).alias("share"))
     )

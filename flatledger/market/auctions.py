@@ -21,41 +21,48 @@ def auction_appraisal_ratio(lots: DataFrame, trades: DataFrame, days: int = 365)
     Comparables have the lot's district, name however spelt, and size in whole square metres, and
     sold 1 to ``days`` days before the bidding.
     """
-    latest = materialize(_latest_biddings(lots), "lots")
+    return with_market_prices(latest_biddings(lots.drop("notice")), trades, days).select(
+        "lot_id", "round_no", "comp_count", "market_price", "appraisal_ratio", "min_bid_ratio"
+    )
+
+
+def latest_biddings(lots: DataFrame) -> DataFrame:
+    """One row per lot: that of its highest ``round_no``."""
+    terms = lots.drop("lot_id", "round_no").columns
+    latest = lots.groupBy("lot_id").agg(F.max(F.struct("round_no", *terms)).alias("latest"))
+    return latest.select("lot_id", "latest.*")
+
+
+def name_keys(rows: DataFrame) -> DataFrame:
+    """The ``name_key`` of each distinct ``apt_name``, too dear to compute for every row."""
+    return rows.select("apt_name").distinct().withColumn("name_key", name_key("apt_name"))
+
+
+def with_market_prices(lots: DataFrame, trades: DataFrame, days: int = 365) -> DataFrame:
+    """Add the measures of :func:`auction_appraisal_ratio` to :func:`latest_biddings`."""
+    has_size = (F.col("area") > 0) & (F.col("area") < math.inf)
+    sized = {"area_m2": F.when(has_size, whole_area()), "day": F.unix_date("bid_date")}
+    lots = materialize(lots.drop("notice").withColumns(sized), "lots")
+    spellings = trades.select("apt_name").union(lots.select("apt_name"))
+    names = materialize(name_keys(spellings), "names")
+    lots = lots.join(names, "apt_name", "left")
     sales = (
         market_sales(trades)
-        .withColumns({"name_key": name_key("apt_name"), "day": F.unix_date("deal_date")})
-        .where(F.col("name_key") != "")
+        .join(names.where(F.col("name_key") != ""), "apt_name")
+        .withColumn("day", F.unix_date("deal_date"))
     )
-    prices = trailing_medians(latest.dropna(subset="day"), sales, _LIKE_FLATS, "price", days)
+    prices = trailing_medians(lots.dropna(subset="day"), sales, _LIKE_FLATS, "price", days)
 
     def over_market(amount: str) -> Column:
         return F.when(F.col(amount) > 0, F.col(amount) / (WON_PER_PRICE_UNIT * F.col("median")))
 
-    return latest.join(prices, [*_LIKE_FLATS, "day"], "left").select(
-        "lot_id",
-        "round_no",
-        or_zero("group_size").alias("comp_count"),
-        F.col("median").alias("market_price"),
-        over_market("appraisal_won").alias("appraisal_ratio"),
-        over_market("min_bid_won").alias("min_bid_ratio"),
-    )
-
-
-def _latest_biddings(lots: DataFrame) -> DataFrame:
-    terms = ("lawd_cd", "apt_name", "area", "bid_date", "appraisal_won", "min_bid_won")
-    has_size = (F.col("area") > 0) & (F.col("area") < math.inf)
-    return (
-        lots.groupBy("lot_id")
-        .agg(F.max(F.struct("round_no", *terms)).alias("latest"))
-        .select("lot_id", "latest.*")
-        .withColumns(
-            {
-                "name_key": name_key("apt_name"),
-                "area_m2": F.when(has_size, whole_area()),
-                "day": F.unix_date("bid_date"),
-            }
-        )
+    return lots.join(prices, [*_LIKE_FLATS, "day"], "left").withColumns(
+        {
+            "comp_count": or_zero("group_size"),
+            "market_price": F.col("median"),
+            "appraisal_ratio": over_market("appraisal_won"),
+            "min_bid_ratio": over_market("min_bid_won"),
+        }
     )
 
 

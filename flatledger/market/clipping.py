@@ -2,6 +2,10 @@
 
 Unit prices are whole numbers. So the work is done on one count per distinct price, and with
 Python's integers, which decide every removal exactly.
+
+Clipping eats into a group from its ends. A *pass* therefore brings together only the prices at the
+ends of each part of a group, and the totals of the *core* between them. That serves for as many
+rounds as leave the cores uncut, and the groups that need more go through another pass together.
 """
 
 import itertools
@@ -9,69 +13,100 @@ import math
 import sys
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
+from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from flatledger.market.sales import market_sales
-from flatledger.operators.quantiles import MAX_VALUES_PER_TASK, has_few_values
 from flatledger.runtime import ship_with_tasks
 from flatledger.schemas import DOUBLE, INT, LONG, TEXT, struct_of
-from flatledger.sources.scratch import materialize
+from flatledger.sources.scratch import materialize, scratch_scope
 
 ship_with_tasks(__name__)
 
 MAX_DEVIATIONS = 3
+_LARGEST = sys.float_info.max
 
 _GROUP = ["lawd_cd", "deal_year"]
-_RESULT = struct_of(
-    lawd_cd=TEXT, deal_year=INT, trade_count=LONG, kept_count=LONG, rounds=INT, unit_price=DOUBLE
+_PROGRESS = struct_of(
+    trade_count=LONG, kept_count=LONG, rounds=INT, unit_price=DOUBLE, lowest=DOUBLE, highest=DOUBLE
+)
+_STATE = struct_of(lawd_cd=TEXT, deal_year=INT, progress=_PROGRESS)
+# A core's lowest and highest price and its three sums travel as text, since they outgrow a long.
+_PARTS = struct_of(
+    **{field.name: field.dataType for field in _STATE},
+    ends=ArrayType(struct_of(unit_price=DOUBLE, count=LONG)),
+    core=ArrayType(TEXT),
 )
 
-# Gives the count, sum and sum of squares of the values between two bounds, ends included.
-Sums = Callable[[float, float], tuple[int, int, int]]
+# Gives the count, sum and sum of squares of the values between two bounds, ends included, or None
+# if it cannot tell.
+Sums = Callable[[float, float], tuple[int, int, int] | None]
 
 
-def clipped_unit_price(trades: DataFrame, max_values: int = MAX_VALUES_PER_TASK) -> DataFrame:
-    """Each district's yearly mean unit price once no sale is over three deviations from it.
+class Progress(NamedTuple):
+    """How far a group has been clipped. It has a ``unit_price`` once a round removes nothing."""
 
-    A group with up to ``max_values`` distinct prices is finished in one task. A wider one stays
-    spread out and takes one Spark job per step.
-    """
-    finite = F.least("unit_price", F.lit(sys.float_info.max))
-    sales = market_sales(trades).withColumn("unit_price", finite)
-    counts = sales.groupBy(*_GROUP, "unit_price").count()
-    if has_few_values(sales, "unit_price", max_values):
-        return _clip_in_tasks(counts)
+    trade_count: int = 0
+    kept_count: int = 0
+    rounds: int = 0
+    unit_price: float | None = None
+    lowest: float = 0.0
+    highest: float = _LARGEST
 
-    counts = materialize(counts, "prices")
-    wide = materialize(counts.groupBy(*_GROUP).count().where(F.col("count") > max_values), "wide")
-    clipped = []
-    for district, year, _ in wide.collect():
-        own = counts.where((F.col("lawd_cd") == district) & (F.col("deal_year") == year))
-        clipped.append((district, year, *clip(partial(_sums_across_tasks, own))))
-    narrow = _clip_in_tasks(counts.join(wide, _GROUP, "left_anti"))
-    return narrow.union(trades.sparkSession.createDataFrame(clipped, _RESULT))
 
+def clipped_unit_price(trades: DataFrame, max_values: int = 512) -> DataFrame:
+    """Each district's yearly mean unit price once no sale is over three deviations from it.
 
-def clip(sums: Sums) -> tuple[int, int, int, float]:
-    """Clip until nothing goes: the counts before and after, the removals made, and the mean.
+    A batch of distinct prices sends on ``max_values`` of them per group at most.
+    """
+    sales = market_sales(trades).withColumn("unit_price", F.least("unit_price", F.lit(_LARGEST)))
+    is_finished, passes = F.isnotnull("progress.unit_price"), []
+    with scratch_scope() as keep:
+        counts = materialize(sales.groupBy(*_GROUP, "unit_price").count(), "prices")
+        remaining = counts.withColumn("progress", F.lit(None).cast(_PROGRESS))
+        while True:
+            ordered = remaining.sortWithinPartitions(*_GROUP, "unit_price")
+            parts = ordered.mapInArrow(partial(_parts, max_values=max_values), _PARTS)
+            state = keep(parts.groupBy(*_GROUP).applyInArrow(_advance, _STATE), "clipped")
+            passes.append(state.where(is_finished))
+            if (unfinished := state.where(~is_finished)).isEmpty():
+                break
+            is_kept = "unit_price BETWEEN progress.lowest AND progress.highest"
+            remaining = counts.join(unfinished, _GROUP).where(is_kept)
+    return reduce(DataFrame.union, passes).select(*_GROUP, "progress.*").drop("lowest", "highest")
+
+
+def clip(sums: Sums, so_far: Progress = Progress()) -> Progress:
+    """Go on clipping until nothing goes, or until ``sums`` cannot tell.
 
     Among ``n`` values of sum ``s`` and square sum ``q``, a value ``v`` stays if
     ``(n v - s)² ≤ 9 (n q - s²)``.
     """
-    lowest, highest = -math.inf, math.inf
-    total, _, _ = kept = sums(lowest, highest)
-    for removals in itertools.count():
+    while kept := sums(so_far.lowest, so_far.highest):
         n, s, q = kept
+        if n == so_far.kept_count:
+            return so_far._replace(unit_price=s / n)
         reach = math.isqrt(MAX_DEVIATIONS**2 * (n * q - s * s))
-        lowest, highest = max(lowest, -((reach - s) // n)), min(highest, (s + reach) // n)
-        kept = sums(lowest, highest)
-        if kept == (n, s, q):
-            return total, n, removals, s / n
+        so_far = Progress(
+            trade_count=max(so_far.trade_count, n),
+            kept_count=n,
+            rounds=so_far.rounds + (n < so_far.kept_count),
+            lowest=-_float_at_most(min(-so_far.lowest, (reach - s) // n)),
+            highest=_float_at_most(min(so_far.highest, (s + reach) // n)),
+        )
+    return so_far
+
+
+def _float_at_most(bound: int | float) -> float:
+    nearest = float(bound)
+    return nearest if nearest <= bound else math.nextafter(nearest, -math.inf)
 
 
 def prefix_sums(histogram: pa.Table | pa.RecordBatch) -> Sums:
@@ -91,22 +126,35 @@ def prefix_sums(histogram: pa.Table | pa.RecordBatch) -> Sums:
     return between
 
 
-def _clip_in_tasks(counts: DataFrame) -> DataFrame:
-    schema = to_arrow_schema(_RESULT)
-
-    def clip_group(histogram: pa.Table) -> pa.Table:
-        row = (*(histogram[name][0].as_py() for name in _GROUP), *clip(prefix_sums(histogram)))
-        return pa.table([[value] for value in row], schema=schema)
-
-    return counts.groupBy(*_GROUP).applyInArrow(clip_group, _RESULT)
-
-
-def _sums_across_tasks(counts: DataFrame, lowest: float, highest: float) -> tuple[int, int, int]:
-    """:data:`Sums` from one row per task. They travel as text, since they outgrow a long."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := [prefix_sums(batch)(lowest, highest) for batch in batches]:
-            yield pa.record_batch([[str(sum(terms))] for terms in zip(*parts)], ["n", "s", "q"])
-
-    parts = counts.mapInArrow(add_up, "n string, s string, q string").collect()
-    return tuple(sum(map(int, terms)) for terms in zip(*parts))
+def _parts(batches: Iterator[pa.RecordBatch], max_values: int) -> Iterator[pa.RecordBatch]:
+    """Reduce each group's sorted prices in a batch to their ends and their core."""
+    for batch in batches:
+        columns = (batch[name].to_pylist() for name in (*_GROUP, "unit_price", "count"))
+        parts, row, half = [], 0, max_values // 2
+        for group, own in itertools.groupby(zip(*columns), itemgetter(0, 1)):
+            prices = [price[2:] for price in own]
+            part = dict(zip(_GROUP, group), progress=batch["progress"][row].as_py(), ends=prices)
+            row += len(prices)
+            if len(prices) > max_values:
+                core = [(int(price), count) for price, count in prices[half : len(prices) - half]]
+                totals = (sum(price**power * count for price, count in core) for power in range(3))
+                part["core"] = [str(number) for number in (core[0][0], core[-1][0], *totals)]
+                del prices[half : len(prices) - half]
+            parts.append(part)
+        yield pa.RecordBatch.from_pylist(parts, to_arrow_schema(_PARTS))
+
+
+def _advance(parts: pa.Table) -> pa.Table:
+    """Clip one group as far as its parts allow."""
+    of_ends = prefix_sums(pa.Table.from_struct_array(parts["ends"].combine_chunks().flatten()))
+    cores = [list(map(int, core)) for core in parts["core"].drop_null().to_pylist()]
+
+    def sums(lowest: float, highest: float) -> tuple[int, int, int] | None:
+        reached = [core for core in cores if lowest <= core[1] and core[0] <= highest]
+        if any(low < lowest or highest < high for low, high, *_ in reached):
+            return None
+        return tuple(map(sum, zip(of_ends(lowest, highest), *(core[2:] for core in reached))))
+
+    (state,) = parts.select(_STATE.names).slice(0, 1).to_pylist()
+    progress = clip(sums, Progress(**state["progress"] or {}))
+    return pa.Table.from_pylist([state | {"progress": progress._asdict()}], to_arrow_schema(_STATE))

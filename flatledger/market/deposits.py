@@ -1,6 +1,9 @@
-"""Leases against the going deposit: that of the latest deposit-only lease of a like flat."""
+"""Leases against the going deposit: that of the latest other deposit-only lease of a like flat.
 
-from pyspark.sql import DataFrame
+That lease counts however old it is, and results say how old their evidence was on average.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions.dates import month_label, month_number
@@ -13,36 +16,52 @@ from flatledger.sources.scratch import materialize
 
 LEASE_TERM_MONTHS = 24
 
-# An older lease says too little about the market of the day.
-MAX_DAYS_OLD = 180
-
 
 def _with_going_deposit(rows: DataFrame, leases: DataFrame) -> DataFrame:
-    """Add ``going_deposit`` on each row's ``deal_date``, null without a recent like lease."""
-    evidence = leases.where(is_deposit_only() & (F.col("apt_name") != ""))
-    is_recent = F.datediff("deal_date", "latest.deal_date") <= MAX_DAYS_OLD
-    matched = with_latest_high(rows, evidence, FLAT_TYPE, "deal_date", "deposit")
-    return matched.withColumn("going_deposit", F.when(is_recent, F.col("latest.deposit")))
+    """Add ``going_deposit`` on each lease's ``as_of`` date, and its age as ``evidence_days``.
+
+    Of one day's leases the highest counts. Each such lease carries the one that would count without
+    it, which stands in when a lease finds itself.
+    """
+    lease = F.struct("deal_date", "deposit", "lease_id")
+    highest_first = Window.partitionBy(*FLAT_TYPE, "deal_date").orderBy(lease.desc())
+    runner_up = F.lag(lease).over(Window.partitionBy(*FLAT_TYPE).orderBy(lease))
+    evidence = (
+        leases.where(is_deposit_only() & (F.col("apt_name") != ""))
+        .withColumn("place", F.row_number().over(highest_first))
+        .where("place <= 2")
+        .withColumn("pair", F.struct(lease.alias("best"), runner_up.alias("next")))
+        .where("place = 1")
+        .withColumnRenamed("deal_date", "as_of")
+    )
+    best = F.col("latest.pair.best")
+    going = F.when(best["lease_id"] == F.col("lease_id"), F.col("latest.pair.next")).otherwise(best)
+    age = F.datediff("as_of", going["deal_date"])
+    matched = with_latest_high(rows, evidence, FLAT_TYPE, "as_of", "pair")
+    return matched.withColumns({"going_deposit": going["deposit"], "evidence_days": age})
 
 
 def deposit_shortfall(raw_leases: DataFrame, term_months: int = LEASE_TERM_MONTHS) -> DataFrame:
     """Per district and month, the deposit-only leases that ran out above the going deposit.
 
     A landlord repays one tenant with the next one's deposit, and must find any shortfall. Leases
-    that run past the date of the last one on record are left out.
+    that run past the date of the last one on record have not ended. ``unpriced_count`` counts the
+    ended ones for which there is no going deposit.
     """
     leases = materialize(clean_leases(raw_leases).where(is_deposit_only()), "leases")
     last_date = leases.agg(F.max("deal_date")).scalar()
-    at_term = leases.withColumn("deal_date", F.add_months("deal_date", term_months))
+    at_term = leases.withColumn("as_of", F.add_months("deal_date", term_months))
     shortfall = F.col("deposit") - F.col("going_deposit")
     return (
-        _with_going_deposit(at_term.where(F.col("deal_date") <= last_date), leases)
-        .groupBy("lawd_cd", month_number("deal_date").alias("ym"))
+        _with_going_deposit(at_term.where(F.col("as_of") <= last_date), leases)
+        .groupBy("lawd_cd", month_number("as_of").alias("ym"))
         .agg(
             F.count("*").alias("ended_count"),
             F.count("going_deposit").alias("priced_count"),
             F.count_if(shortfall > 0).alias("short_count"),
             sum_if(shortfall > 0, shortfall).alias("total_shortfall"),
+            F.count_if(F.isnull("going_deposit")).alias("unpriced_count"),
+            F.avg("evidence_days").alias("mean_evidence_days"),
         )
         .withColumn("ym", month_label("ym"))
     )
@@ -52,18 +71,27 @@ def rent_conversion_rate(raw_leases: DataFrame) -> DataFrame:
     """Each district's yearly median of what tenants pay in rent for the deposit they are spared.
 
     A lease's rate is a year's rent over the amount by which its deposit is below the going one.
+    Every lease with a rent is counted once: in ``lease_count`` if it has a rate, in
+    ``unpriced_count`` without a going deposit, and in ``unspared_count`` if it is not below that.
     """
-    leases = materialize(clean_leases(raw_leases), "leases")
+    leases, group = materialize(clean_leases(raw_leases), "leases"), ["lawd_cd", "deal_year"]
     rented = leases.where((F.col("monthly_rent") > 0) & (F.col("deposit") >= 0))
     spared = F.col("going_deposit") - F.col("deposit")
-    rates = (
-        _with_going_deposit(rented, leases)
-        .where(spared > 0)
-        .select(
-            "lawd_cd",
-            F.year("deal_date").alias("deal_year"),
-            (12.0 * F.col("monthly_rent") / spared).alias("rate"),
-        )
+    rates = _with_going_deposit(rented.withColumn("as_of", F.col("deal_date")), leases).select(
+        "lawd_cd",
+        F.year("deal_date").alias("deal_year"),
+        spared.alias("spared"),
+        F.when(spared > 0, 12.0 * F.col("monthly_rent") / spared).alias("rate"),
+        F.when(spared > 0, F.col("evidence_days")).alias("evidence_days"),
+    )
+    rates = materialize(rates, "rates")
+    counts = rates.groupBy(*group).agg(
+        F.count("rate").alias("lease_count"),
+        F.count_if(F.isnull("spared")).alias("unpriced_count"),
+        F.count_if(F.col("spared") <= 0).alias("unspared_count"),
+        F.avg("evidence_days").alias("mean_evidence_days"),
+    )
+    medians = continuous_median(rates.dropna(subset="rate"), group, "rate")
+    return counts.join(medians, group, "left").select(
+        *group, F.col("median").alias("median_rate"), *counts.columns[len(group) :]
     )
-    medians = continuous_median(materialize(rates, "rates"), ["lawd_cd", "deal_year"], "rate")
-    return medians.withColumnsRenamed({"median": "median_rate", "group_size": "lease_count"})

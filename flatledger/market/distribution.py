@@ -1,18 +1,12 @@
 """How prices are spread: exact and approximate quantiles, and the sales far from the middle."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.functions.dates import month_label
 from flatledger.functions.text import or_blank
 from flatledger.market.sales import COMPLEX, market_sales, named_sales
-from flatledger.operators.quantiles import (
-    MAX_VALUES_PER_TASK,
-    has_few_values,
-    quantile,
-    value_positions,
-    with_positions,
-)
+from flatledger.operators.quantiles import MAX_VALUES_PER_TASK, quantile, value_positions
 from flatledger.schemas import SALE_KEY
 from flatledger.sources.scratch import materialize
 
@@ -81,15 +75,10 @@ def price_outliers(
     """Likely typos and off-market deals: sales far from their complex's yearly median unit price.
 
     Distance is measured in ``mad``, the median absolute deviation, which outliers cannot inflate.
-    Unit prices are whole numbers and usually few. If there are over ``max_values``, one complex
-    might have them all, and the medians are found band by band instead.
+    Both medians are found in bands of ``max_values`` prices, so a huge complex is shared out.
     """
     sales = named_sales(trades)
-    if has_few_values(sales, "unit_price", max_values):
-        deviations = _deviations_by_group(sales, min_sales)
-    else:
-        deviations = _deviations_by_band(sales, min_sales, max_values)
-
+    deviations = _deviations(sales, min_sales, max_values)
     limit = max_mads * F.col("mad")
     with_outliers = (
         deviations.groupBy(*_COMPLEX_YEAR, "median_unit_price")
@@ -107,21 +96,8 @@ def _deviation() -> Column:
     return F.abs(F.col("unit_price") - F.col("median_unit_price"))
 
 
-def _deviations_by_group(sales: DataFrame, min_sales: int) -> DataFrame:
-    """The positions of each group's deviations from its median, found without a further shuffle."""
-    counts = sales.groupBy(*_COMPLEX_YEAR, "unit_price").count()
-    median = quantile("unit_price", 0.5, Window.partitionBy(*_COMPLEX_YEAR))
-    centred = (
-        with_positions(counts, _COMPLEX_YEAR, "unit_price")
-        .where(F.col("group_size") >= min_sales)
-        .withColumn("median_unit_price", median)
-        .withColumn("deviation", _deviation())
-    )
-    return with_positions(centred, _COMPLEX_YEAR, "deviation")
-
-
-def _deviations_by_band(sales: DataFrame, min_sales: int, band_width: int) -> DataFrame:
-    """The same as :func:`_deviations_by_group`, for groups with any number of unit prices."""
+def _deviations(sales: DataFrame, min_sales: int, band_width: int) -> DataFrame:
+    """The positions of each group's deviations from its median."""
     medians = (
         value_positions(sales, _COMPLEX_YEAR, "unit_price", band_width)
         .where(F.col("group_size") >= min_sales)

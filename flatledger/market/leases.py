@@ -20,12 +20,13 @@ from flatledger.operators.quantiles import continuous_median
 from flatledger.sources.scratch import materialize
 
 
-def clean_leases(raw_leases: DataFrame) -> DataFrame:
-    """Each lease with a date and an area once, typed as leniently as sales are."""
+def dated_leases(raw_leases: DataFrame) -> DataFrame:
+    """Each lease with a date once, typed as leniently as sales are."""
     typed = raw_leases.select(
         "lease_id",
         "lawd_cd",
         or_blank("apt_name").alias("apt_name"),
+        or_blank("dong").alias("dong"),
         lenient_int(F.col("floor")).alias("floor"),
         computed_once(
             lenient_double(F.col("area")).alias("area"),
@@ -34,8 +35,16 @@ def clean_leases(raw_leases: DataFrame) -> DataFrame:
             lenient_int(F.col("monthly_rent")).alias("monthly_rent"),
         ),
     )
-    usable = typed.where(F.isnotnull("deal_date") & (F.col("area") > 0))
-    return usable.withColumn("area_m2", whole_area()).drop("area").distinct()
+    return typed.where(F.isnotnull("deal_date")).distinct()
+
+
+def _with_size(leases: DataFrame) -> DataFrame:
+    return leases.where(F.col("area") > 0).withColumn("area_m2", whole_area()).drop("area", "dong")
+
+
+def clean_leases(raw_leases: DataFrame) -> DataFrame:
+    """The :func:`dated_leases` that have an area, with that in whole square metres."""
+    return _with_size(dated_leases(raw_leases))
 
 
 def is_deposit_only() -> Column:
@@ -54,8 +63,13 @@ def _with_latest_sale(leases: DataFrame, trades: DataFrame, alike: Sequence[str]
 
 def lease_gap(raw_leases: DataFrame, trades: DataFrame) -> DataFrame:
     """Each deposit-only lease with its gap and ratio to the latest sale price of a like flat."""
+    return gaps_to_latest_sale(dated_leases(raw_leases), trades)
+
+
+def gaps_to_latest_sale(dated: DataFrame, trades: DataFrame) -> DataFrame:
+    """:func:`lease_gap` from the result of :func:`dated_leases`."""
     deposit, sale_price = F.col("deposit"), F.col("sale_price")
-    leases = clean_leases(raw_leases).where(is_deposit_only())
+    leases = _with_size(dated).where(is_deposit_only())
     return _with_latest_sale(leases, trades, FLAT_TYPE).select(
         "lease_id",
         "lawd_cd",

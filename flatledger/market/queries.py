@@ -12,8 +12,10 @@ from flatledger.market import (
     deposits,
     distribution,
     leases,
+    mart,
     trends,
 )
+from flatledger.plans.warehouse import Warehouse
 from flatledger.sources.inputs import read_input, read_inputs
 
 
@@ -168,3 +170,10 @@ def auction_appraisal_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def auction_markdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many auction lots come up again after each bidding, and how much cheaper."""
     return auctions.auction_markdowns(read_input(spark, data_dir, "auction_lots"))
+
+
+def market_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refine the low-rise, lease and auction feeds, and set them beside the monthly sales."""
+    trades = read_input(spark, data_dir, "apt_trade")
+    feeds = read_inputs(spark, data_dir, "raw_villa_trades", "raw_leases", "auction_lots")
+    return mart.build_market_mart(Warehouse.temporary(spark), trades, *feeds)

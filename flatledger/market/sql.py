@@ -275,31 +275,37 @@ WHERE floor <> 0 AND lease_date - deal_date BETWEEN 0 AND 90
 QUALIFY row_number() OVER (PARTITION BY lease_id ORDER BY deal_date DESC, price DESC) = 1
 """
 
-_GOING_DEPOSIT = f"""(
-    SELECT first(other.deposit ORDER BY other.lease_date DESC, other.deposit DESC)
+_GOING = f"""(
+    SELECT first({{'deposit': other.deposit, 'age': own.asked_date - other.lease_date}}
+        ORDER BY other.lease_date DESC, other.deposit DESC)
     FROM {_DEPOSIT_ONLY_LEASES} other
     WHERE other.lawd_cd = own.lawd_cd AND other.apt_name = own.apt_name AND other.apt_name <> ''
-        AND other.area_m2 = own.area_m2 AND own.asked_date - other.lease_date BETWEEN 0 AND 180
+        AND other.area_m2 = own.area_m2 AND other.lease_date <= own.asked_date
+        AND other.lease_id <> own.lease_id
 )"""
 
 DEPOSIT_SHORTFALL_SQL = f"""
 WITH own AS (
     SELECT *, (lease_date + INTERVAL 24 MONTH)::DATE AS asked_date FROM {_DEPOSIT_ONLY_LEASES}
     QUALIFY asked_date <= max(lease_date) OVER ()
-)
+), priced AS (SELECT *, {_GOING} AS going FROM own)
 SELECT lawd_cd, strftime(asked_date, '%Y-%m') AS ym, count(*) AS ended_count,
     count(shortfall) AS priced_count, count(*) FILTER (shortfall > 0) AS short_count,
-    sum(greatest(shortfall, 0))::BIGINT AS total_shortfall
-FROM (SELECT *, deposit - {_GOING_DEPOSIT} AS shortfall FROM own) GROUP BY ALL
+    sum(greatest(shortfall, 0))::BIGINT AS total_shortfall,
+    count(*) - count(shortfall) AS unpriced_count, avg(going.age) AS mean_evidence_days
+FROM (SELECT *, deposit - going.deposit AS shortfall FROM priced) GROUP BY ALL
 """
 
 RENT_CONVERSION_RATE_SQL = f"""
 WITH own AS (
     SELECT *, lease_date AS asked_date FROM {_LEASES} WHERE monthly_rent > 0 AND deposit >= 0
-)
+), priced AS (SELECT *, {_GOING} AS going FROM own)
 SELECT lawd_cd, year(lease_date)::INT AS deal_year,
-    median(12e0 * monthly_rent / spared) AS median_rate, count(*) AS lease_count
-FROM (SELECT *, {_GOING_DEPOSIT} - deposit AS spared FROM own) WHERE spared > 0 GROUP BY ALL
+    median(12e0 * monthly_rent / spared) FILTER (spared > 0) AS median_rate,
+    count(*) FILTER (spared > 0) AS lease_count, count(*) - count(spared) AS unpriced_count,
+    count(*) FILTER (spared <= 0) AS unspared_count,
+    avg(going.age) FILTER (spared > 0) AS mean_evidence_days
+FROM (SELECT *, going.deposit - deposit AS spared FROM priced) GROUP BY ALL
 """
 
 AUCTION_MARKDOWNS_SQL = """

@@ -87,7 +87,12 @@ def rolling_unit_price(trades: DataFrame, spans: tuple[int, ...] = (30, 90)) ->
 def villa_apartment_trend(raw_villas: DataFrame, trades: DataFrame) -> DataFrame:
     """The monthly volume and unit price of low-rise flats beside those of apartments."""
     villas = storable_records(raw_villas).select(*SALE_KEY).distinct()
-    both = villas.withColumn("is_villa", F.lit(True)).unionByName(
+    return villas_beside_apartments(villas, trades)
+
+
+def villas_beside_apartments(villas: DataFrame, trades: DataFrame) -> DataFrame:
+    """:func:`villa_apartment_trend` from typed sales of low-rise flats, each given once."""
+    both = villas.select(*SALE_KEY, F.lit(True).alias("is_villa")).unionByName(
         trades.select(*SALE_KEY, F.lit(False).alias("is_villa"))
     )
     villa, unit_price = F.col("is_villa"), F.col("unit_price")

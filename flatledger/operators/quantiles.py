@@ -8,7 +8,7 @@ go through :func:`continuous_median`, which orders only the band that holds the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions.numbers import or_zero
@@ -22,12 +22,6 @@ MAX_VALUES_PER_TASK = 2**18
 _BELOW_ANY_LOG = -750.0
 
 
-def has_few_values(rows: DataFrame, value: str, limit: int = MAX_VALUES_PER_TASK) -> bool:
-    """Whether one task could take all distinct values, and so those of any group. Scans once."""
-    (distinct,) = rows.agg(F.approx_count_distinct(value)).first()
-    return distinct <= limit
-
-
 def with_positions(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """To rows of ``value`` and ``count``, add its ``last_position`` and the ``group_size``.
 
@@ -64,20 +58,17 @@ def value_positions(
     return _positions_in_bands(counts, group, value)
 
 
-def value_at(value: str, position: Column, over: WindowSpec | None = None) -> Column:
-    """Aggregate, or window function if ``over`` is given: the value at a position, from 1."""
-    found = F.min(F.when(F.col("last_position") >= position, F.col(value)))
-    return found if over is None else found.over(over)
+def value_at(value: str, position: Column) -> Column:
+    """Aggregate: the value at a position, from 1."""
+    return F.min(F.when(F.col("last_position") >= position, F.col(value)))
 
 
-def quantile(value: str, fraction: float, over: WindowSpec | None = None) -> Column:
+def quantile(value: str, fraction: float) -> Column:
     """Like :func:`value_at`, at ``fraction`` of the way and interpolated between neighbours."""
     place = (F.col("group_size") - 1) * fraction
-    lower = value_at(value, F.floor(place) + 1, over).cast("double")
-    upper = value_at(value, F.ceil(place) + 1, over).cast("double")
-    weight = place - F.floor(place)
-    if over is None:
-        weight = F.max(weight)
+    lower = value_at(value, F.floor(place) + 1).cast("double")
+    upper = value_at(value, F.ceil(place) + 1).cast("double")
+    weight = F.max(place - F.floor(place))
     return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
 
 

@@ -4,7 +4,7 @@ import math
 import statistics
 import unicodedata
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import ChainMap, Counter
 
 import pytest
 
@@ -12,9 +12,12 @@ from flatledger.audits import queries as audits
 from flatledger.market import queries as market
 from flatledger.market.clipping import clipped_unit_price
 from flatledger.market.distribution import price_outliers
-from flatledger.sources.inputs import read_input
+from flatledger.market.mart import build_market_mart
+from flatledger.market.sql import LEASE_RATIO_TREND_SQL, VILLA_APARTMENT_TREND_SQL
+from flatledger.sources.inputs import read_input, read_inputs
+from flatledger.sources.tables import stored
 from tests.by_hand import clip_by_hand, grouped, valid_sales
-from tests.support import assert_same_rows, read_table, rows
+from tests.support import assert_same_rows, read_table, rows, run_sql, tuples
 
 
 @pytest.fixture
@@ -140,3 +143,44 @@ def test_approx_active_complexes_are_within_five_percent(spark, data_dir, sales)
                 if 0 <= own[0]["month"] - sale["month"] < span
             }
             assert abs(row[estimate] - len(complexes)) <= max(0.05 * len(complexes), 2)
+
+
+def test_the_market_mart_sets_the_single_analyses_side_by_side(spark, data_dir):
+    counts = ("apt_count", "villa_count", "lease_count", "lot_count", "priced_lots")
+    measures = ("apt_unit_price", "villa_unit_price", "median_gap", "median_appraisal_ratio")
+    nothing = dict.fromkeys(counts, 0) | dict.fromkeys(("lawd_cd", "ym", *measures))
+    parts = [*rows(run_sql(data_dir, VILLA_APARTMENT_TREND_SQL))]
+    parts += rows(run_sql(data_dir, LEASE_RATIO_TREND_SQL))
+
+    appraised = market.auction_appraisal_ratio(spark, data_dir)
+    biddings = grouped(read_table(data_dir, "auction_lots"), "lot_id", "round_no")
+    lots = [
+        {"lawd_cd": lot["lawd_cd"], "ym": lot["bid_date"].isoformat()[:7], "ratio": ratio}
+        for *bidding, ratio in tuples(appraised, "lot_id", "round_no", "appraisal_ratio")
+        for lot in biddings[tuple(bidding)][:1]
+        if lot["lawd_cd"] is not None and lot["bid_date"]
+    ]
+    for own in grouped(lots, "lawd_cd", "ym").values():
+        ratios = [lot["ratio"] for lot in own if lot["ratio"] is not None]
+        median = {"median_appraisal_ratio": statistics.median(ratios) if ratios else None}
+        parts.append(own[0] | {"lot_count": len(own), "priced_lots": len(ratios)} | median)
+
+    merged = [ChainMap(*own, nothing) for own in grouped(parts, "lawd_cd", "ym").values()]
+    expected = [{name: row[name] for name in nothing} for row in merged]
+    assert_same_rows(market.market_mart_build(spark, data_dir), expected)
+
+
+def test_feeds_delivered_twice_leave_the_same_layers(spark, awkward_dir, warehouse):
+    trades = read_input(spark, awkward_dir, "apt_trade")
+    feeds = read_inputs(spark, awkward_dir, "raw_villa_trades", "raw_leases", "auction_lots")
+    layers = ["marts/market"] + [
+        f"{layer}/{feed}"
+        for layer in ("refined", "quarantine/market")
+        for feed in ("villas", "leases", "lots")
+    ]
+    build_market_mart(warehouse, trades, *feeds)
+    once = [rows(stored(spark, warehouse.path(layer))) for layer in layers]
+    build_market_mart(warehouse, trades, *(feed.union(feed) for feed in feeds))
+    for layer, expected in zip(layers, once):
+        assert expected
+        assert_same_rows(stored(spark, warehouse.path(layer)), expected)

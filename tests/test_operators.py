@@ -143,7 +143,7 @@ def test_trailing_medians_cover_exactly_the_days_before(spark, bands_per_e):
 
 def clipped(counts):
     histogram = {"unit_price": [float(value) for value in counts], "count": list(counts.values())}
-    return clip(prefix_sums(pa.table(histogram)))
+    return clip(prefix_sums(pa.table(histogram)))[:4]
 
 
 WHOLE_DOUBLES = st.integers(0, 30) | st.integers(0, 10**20).map(float).map(int)

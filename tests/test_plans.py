@@ -6,12 +6,15 @@ import pytest
 
 from flatledger.audits import queries as audits
 from flatledger.market import queries as market
+from flatledger.market.auctions import name_keys
 from flatledger.market.comparables import comparable_sales
-from flatledger.operators import marts
+from flatledger.operators import marts, panels
 from flatledger.operators.cleaning import storable_records
 from flatledger.operators.layout import SLOT, MonthLayout, sales_per_month
 from flatledger.operators.merge import merge_sales
 from flatledger.plans import queries as jobs
+from flatledger.plans.views import DETAIL_VIEW, SUMMARY_VIEW
+from flatledger.plans.warehouse import Warehouse
 from flatledger.schemas import SALE_KEY
 from flatledger.sources.inputs import read_input
 from tests.support import frame, settings, stored_sale
@@ -28,6 +31,22 @@ def test_the_summary_reads_few_columns_and_filters_in_the_scan(spark, small_dir,
     assert "struct<lawd_cd:string,price:int,deal_year:int,deal_month:string,area:double>" in plan
 
 
+def test_a_views_month_and_district_are_chosen_in_the_scan(spark, small_dir, tmp_path, capsys):
+    Warehouse(spark, str(tmp_path), read_input(spark, small_dir, "apt_trade")).publish_views()
+    for view in (SUMMARY_VIEW, DETAIL_VIEW):
+        month = spark.table(view).where("deal_year = 2024 AND deal_month = '03'")
+        panels.in_regions(month, ["용산구"]).explain("formatted")
+        plan = capsys.readouterr().out
+        assert re.search(r"PartitionFilters: .*deal_ym.* = 2024\).*deal_ym.* = 03\)", plan)
+    assert re.search(r"PushedFilters: .*In\(lawd_cd, \[11170", plan)
+
+
+def test_names_are_normalised_after_they_are_made_distinct(spark, small_dir, capsys):
+    name_keys(read_input(spark, small_dir, "apt_trade")).explain("formatted")
+    before_the_shuffle, _, after_it = capsys.readouterr().out.rpartition("Exchange")
+    assert "java_method" in after_it and "java_method" not in before_the_shuffle
+
+
 def test_filtering_clean_records_does_not_parse_them_again(spark, small_dir, capsys):
     plan = plan_of(storable_records(read_input(spark, small_dir, "raw_trades")), capsys)
     assert not re.search(r"Filter .*RLIKE", plan)

@@ -8,12 +8,13 @@ import pytest
 
 from flatledger.audits import queries as audits
 from flatledger.plans import queries as jobs
-from flatledger.schemas import REQUEST_KEY, SALE_KEY
+from flatledger.plans.sql import REQUEST_GRID_SQL
+from flatledger.schemas import RAW_COLUMNS, REQUEST_KEY, SALE_KEY
 from flatledger.steps import queries as steps
 from flatledger.streaming import queries as streams
 from tests import by_hand
 from tests.by_hand import Ledger, grouped, request_of, requests_of
-from tests.support import assert_same_rows, read_table, rows, tuples
+from tests.support import assert_same_rows, read_table, rows, run_sql, tuples
 
 
 @pytest.fixture
@@ -48,29 +49,58 @@ def test_batch_extract(spark, data_dir, responses):
     assert_same_rows(jobs.batch_extract(spark, data_dir), expected)
 
 
-def test_api_scan(spark, data_dir, responses):
-    recorded = grouped(responses, *REQUEST_KEY, "page_no", "attempt")
+def pages_of(request, recorded):
+    """The number, attempts and last answer of each page that a request asks for."""
     silence = {
         "response_id": None,
         "http_status": None,
         "error_kind": "timeout",
         "status": "transport_error",
         "item_count": 0,
+        "records": [],
     }
-    expected = []
-    for request in set(map(request_of, responses)):
-        for page_no in count(1):
-            for attempt in (1, 2, 3):
-                answer = recorded.get((*request, page_no, attempt), [silence])[0]
-                is_lasting = answer["error_kind"] not in ("timeout", "connection")
-                if answer["http_status"] == 200 or (answer["http_status"] is None and is_lasting):
-                    break
-            expected.append(
-                dict(zip(REQUEST_KEY, request), page_no=page_no, attempts=attempt)
-                | {name: answer[name] for name in ("response_id", "status", "item_count")}
-            )
-            if answer["item_count"] < 1000:
+    for page_no in count(1):
+        for attempt in (1, 2, 3):
+            answer = recorded.get((*request, page_no, attempt), [silence])[0]
+            is_lasting = answer["error_kind"] not in ("timeout", "connection")
+            if answer["http_status"] == 200 or (answer["http_status"] is None and is_lasting):
                 break
+        yield page_no, attempt, answer
+        if answer["item_count"] < 1000:
+            break
+
+
+def test_fetch_and_profile(spark, data_dir, responses):
+    recorded, expected = grouped(responses, *REQUEST_KEY, "page_no", "attempt"), []
+    grid = rows(run_sql(data_dir, REQUEST_GRID_SQL))
+    for (run_id, lawd_cd), requests in grouped(grid, "run_id", "lawd_cd").items():
+        fetches = [list(pages_of(request_of(request), recorded)) for request in requests]
+        records = [record for pages in fetches for page in pages for record in page[2]["records"]]
+        counts = {
+            "request_count": len(requests),
+            "failed_requests": sum(pages[-1][2]["status"] != "accepted" for pages in fetches),
+            "calls": sum(attempts for pages in fetches for _, attempts, _ in pages),
+            "record_count": len(records),
+            "blank_cells": sum(record[name] == "" for record in records for name in RAW_COLUMNS),
+        }
+        expected.append({"run_id": run_id, "lawd_cd": lawd_cd} | counts)
+    expected.sort(key=lambda row: (-row["record_count"], row["lawd_cd"]))
+    numbered = [
+        row | {"position": position}
+        for own in grouped(expected, "run_id").values()
+        for position, row in enumerate(own, 1)
+    ]
+    assert_same_rows(jobs.fetch_and_profile(spark, data_dir), numbered)
+
+
+def test_api_scan(spark, data_dir, responses):
+    recorded = grouped(responses, *REQUEST_KEY, "page_no", "attempt")
+    expected = [
+        dict(zip(REQUEST_KEY, request), page_no=page_no, attempts=attempts)
+        | {name: answer[name] for name in ("response_id", "status", "item_count")}
+        for request in set(map(request_of, responses))
+        for page_no, attempts, answer in pages_of(request, recorded)
+    ]
     assert_same_rows(jobs.api_scan(spark, data_dir), expected)
 
 
@@ -175,8 +205,9 @@ def test_withdrawn_sales(spark, data_dir, responses):
                 return bool(sizes)
 
     accepted = [response for response in responses if response["status"] == "accepted"]
+    proving = [response for response in accepted if response["result_code"] or response["records"]]
     expected = []
-    for (_, deal_ymd), calls in grouped(accepted, "lawd_cd", "deal_ymd").items():
+    for (_, deal_ymd), calls in grouped(proving, "lawd_cd", "deal_ymd").items():
         complete = [run for (run,), own in grouped(calls, "run_id").items() if is_complete(own)]
         last_seen = {
             by_hand.key_of(by_hand.clean(record)): call["run_id"]

@@ -41,7 +41,22 @@ def test_a_lease_falls_short_if_the_going_deposit_has_dropped_by_its_end(spark):
         lease("2025-03-25", 99000),
     )
     shortfalls = deposit_shortfall(let)
-    assert tuples(shortfalls, *shortfalls.columns) == [("11110", "2025-03", 3, 2, 1, 8000)]
+    assert tuples(shortfalls, *shortfalls.columns) == [("11110", "2025-03", 3, 2, 1, 8000, 1, 14)]
+
+
+def test_an_ended_lease_is_priced_by_another_however_old_but_never_by_itself(spark):
+    let = leases(
+        spark,
+        lease("2021-01-10", 20000),
+        lease("2023-01-10", 45000),
+        lease("2023-02-10", 70000),
+        lease("2023-02-10", 60000),
+        lease("2025-02-10", 1, apt_name="elsewhere"),
+    )
+    found = tuples(deposit_shortfall(let), "ym", "total_shortfall", "mean_evidence_days")
+    assert sorted(found) == [("2023-01", 0, 0), ("2025-01", 0, 700), ("2025-02", 10000, 731)]
+    found = tuples(deposit_shortfall(let.where("lease_id != 3")), "ym", "total_shortfall")
+    assert max(found) == ("2025-02", 25000)
 
 
 def test_the_conversion_rate_is_a_years_rent_over_the_deposit_spared(spark):
@@ -51,8 +66,10 @@ def test_the_conversion_rate_is_a_years_rent_over_the_deposit_spared(spark):
         lease("2025-02-01", 26000, monthly_rent=100),
         lease("2025-02-01", 50000, monthly_rent=100),
         lease("2025-12-01", 10000, monthly_rent=100),
+        lease("2025-12-01", 10000, monthly_rent=100, apt_name="elsewhere"),
     )
-    assert tuples(rent_conversion_rate(let), "median_rate", "lease_count") == [(0.05, 1)]
+    rates = rent_conversion_rate(let)
+    assert tuples(rates, *rates.columns) == [("11110", 2025, 0.04, 2, 1, 1, (31 + 334) / 2)]
 
 
 def test_a_markdown_compares_a_lot_with_its_next_bidding(spark):
@@ -67,7 +84,7 @@ def test_a_markdown_compares_a_lot_with_its_next_bidding(spark):
 
 
 def test_a_young_month_is_scaled_by_how_settled_months_filled_up(spark):
-    loads = [datetime(2023, 1, 20), *[datetime(2023, 1, 21)] * 3]
+    loads = [datetime(2023, 1, 20), *[datetime(2023, 1, 21)] * 2, datetime(2024, 9, 1)]
     settled = [stored_sale("2023-01-05", floor=n, created_at=at) for n, at in enumerate(loads)]
     young = stored_sale("2025-06-05", created_at=datetime(2025, 6, 20))
     nowcast = volume_nowcast(frame(spark, "apt_trade", [*settled, young]))
@@ -81,7 +98,11 @@ def test_only_a_complete_fetch_shows_that_a_sale_is_withdrawn(spark):
         response(2, [kept], run_id=2),
         response(3, run_id=3, http_status=503),
         response(4, ["<item/>"] * 1000, run_id=4),
+        response(5, run_id=5, body="<gateway><fault>ROUTE CLOSED</fault></gateway>"),
     ]
     withdrawn = withdrawn_sales(frame(spark, "api_responses", calls))
     found = tuples(withdrawn, "apt_name", "last_seen_run_id", "checked_run_id")
     assert found == [("dropped", 1, 2)]
+
+    emptied = withdrawn_sales(frame(spark, "api_responses", [*calls, response(6, run_id=6)]))
+    assert sorted(tuples(emptied, "apt_name", "checked_run_id")) == [("dropped", 6), ("kept", 6)]
