@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatledger.catalog import named_queries
 from flatledger.functions.housing import DISTRICT_NAMES
+from flatledger.market.mart import build_market_mart
 from flatledger.operators.marts import ordered_summary
 from flatledger.operators.profiling import month_inventory
 from flatledger.operators.requests import LOOKBACK_DAYS
-from flatledger.plans import extract, load, publish, runs
+from flatledger.plans import extract, load, publish, runs, views
 from flatledger.plans.summary import refresh_summary
 from flatledger.plans.warehouse import Warehouse
 from flatledger.schemas import (
@@ -25,8 +26,9 @@ from flatledger.schemas import (
     SALES,
     STAGED_BATCHES,
 )
-from flatledger.sources.inputs import spread, stream_files
+from flatledger.sources.inputs import read_inputs, spread, stream_files
 from flatledger.sources.paging import Endpoint, ScanPolicy
+from flatledger.sources.scratch import scratch_scope
 from flatledger.sources.tables import superseded_under
 from flatledger.streaming.ingest import ingest_responses
 from flatledger.streaming.jobs import LIVE_JOBS
@@ -39,7 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flatledger").setLevel(logging.INFO)
-    args.job(SparkSession.builder.appName("flatledger").getOrCreate(), args)
+    with scratch_scope():
+        args.job(SparkSession.builder.appName("flatledger").getOrCreate(), args)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -52,6 +55,7 @@ def _filled_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     warehouse = _warehouse(spark, args)
     if not (args.history or warehouse.sales_table.exists()):
         raise SystemExit(f"There is no sales table in {args.warehouse}.")
+    warehouse.create_sales_table()
     return warehouse
 
 
@@ -69,7 +73,12 @@ def _fetch(spark: SparkSession, args: Namespace) -> extract.Fetch:
     if not (args.service_url and os.environ.get(SERVICE_KEY_VARIABLE)):
         raise SystemExit(f"Give --archive, or --service-url with a key in {SERVICE_KEY_VARIABLE}.")
     endpoint = Endpoint(args.service_url, os.environ[SERVICE_KEY_VARIABLE], args.timeout)
-    policy = ScanPolicy(max_pages=args.max_pages, max_attempts=args.max_attempts, pause=args.pause)
+    policy = ScanPolicy(
+        max_attempts=args.max_attempts,
+        pause=args.pause,
+        wait_after_bad_status=args.wait_after_bad_status,
+        wait_after_no_answer=args.wait_after_no_answer,
+    )
     log_path = _warehouse(spark, args).response_log
     return extract.from_service(endpoint, log_path, policy, args.connections)
 
@@ -99,6 +108,14 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     _show_reports(args, runs.backfill(warehouse, fetch, args.districts, args.start, args.end))
 
 
+def _profile(spark: SparkSession, args: Namespace) -> None:
+    """Fetch a range of months and describe what came back, loading nothing."""
+    warehouse, fetch = _warehouse(spark, args), _fetch(spark, args)
+    found = runs.profile(warehouse, fetch, args.districts, args.start, args.end)
+    districts = found["fetch_profile"].orderBy("position")
+    _show(args, {"Columns": found["batch_profile"], "Districts": districts})
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Fetch and load the recent months again, wholly or one stage at a time."""
     refresh = runs.Refresh.at(_warehouse(spark, args), args.at, args.districts, args.lookback_days)
@@ -111,7 +128,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
-    """Fetch and load what stopped or failed runs still owe."""
+    """Finish stopped or failed runs, fetching only what they still owe."""
     warehouse, fetch = _warehouse(spark, args), _fetch(spark, args)
     stopped = spark.read.schema(FETCH_RUNS).parquet(args.runs) if args.runs else None
     logged = _responses(spark, args.responses) if args.responses else warehouse.logged_responses()
@@ -163,14 +180,23 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     _show(args, {"Headline cards": tables["cards"].orderBy("choice_id")})
 
 
+def _market(spark: SparkSession, args: Namespace) -> None:
+    """Refine the low-rise, lease and auction feeds, and write the monthly market mart."""
+    warehouse = _filled_warehouse(spark, args)
+    output = Warehouse(spark, args.output or warehouse.root, database=args.database)
+    feeds = read_inputs(spark, args.feeds, "raw_villa_trades", "raw_leases", "auction_lots")
+    mart = build_market_mart(output, warehouse.sales(), *feeds)
+    _show(args, {"Market": mart.orderBy("lawd_cd", "ym")})
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL query against the three mart views."""
-    _filled_warehouse(spark, args).publish_views()
+    views.publish_to_session(spark, _filled_warehouse(spark, args).root)
     _show(args, {"Result": spark.sql(args.statement)})
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that are no longer read, for a retention job to expire."""
+    """List the paths that are no longer read, for a retention job to expire."""
     for folder in superseded_under(spark, args.folder):
         print(folder)
 
@@ -194,7 +220,9 @@ def _fetch_options() -> ArgumentParser:
     add("--pause", type=float, default=ScanPolicy.pause, help="seconds between calls")
     add("--timeout", type=float, default=Endpoint.timeout, help="seconds to wait for an answer")
     add("--max-attempts", type=int, default=ScanPolicy.max_attempts, help="calls per page")
-    add("--max-pages", type=int, help="pages per district and month; resume fetches the rest")
+    retry = {"type": float, "metavar": "SECONDS", "help": "before the next attempt"}
+    add("--wait-after-bad-status", default=ScanPolicy.wait_after_bad_status, **retry)
+    add("--wait-after-no-answer", default=ScanPolicy.wait_after_no_answer, **retry)
     return options
 
 
@@ -209,8 +237,10 @@ def _parser() -> ArgumentParser:
     live = ArgumentParser(add_help=False)
     live.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
 
-    districts = ArgumentParser(add_help=False)
-    districts.add_argument("--districts", nargs="+", default=list(DISTRICT_NAMES), metavar="CODE")
+    ranged = ArgumentParser(add_help=False)
+    ranged.add_argument("--districts", nargs="+", default=list(DISTRICT_NAMES), metavar="CODE")
+    ranged.add_argument("--start", type=runs.checked_month, required=True, metavar="YYYYMM")
+    ranged.add_argument("--end", type=runs.checked_month, required=True, metavar="YYYYMM")
 
     parser = ArgumentParser("flatledger", description="Collect, store and analyse housing sales.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -223,11 +253,11 @@ def _parser() -> ArgumentParser:
 
     command("bootstrap", _bootstrap, stored)
 
-    backfill = command("backfill", _backfill, stored, fetching, districts)
-    backfill.add_argument("--start", type=runs.checked_month, required=True, metavar="YYYYMM")
-    backfill.add_argument("--end", type=runs.checked_month, required=True, metavar="YYYYMM")
+    command("backfill", _backfill, stored, fetching, ranged)
+    command("profile", _profile, stored, fetching, ranged)
 
-    refresh = command("refresh", _refresh, stored, fetching, districts)
+    refresh = command("refresh", _refresh, stored, fetching)
+    refresh.add_argument("--districts", nargs="+", metavar="CODE", help="a retry keeps its own")
     refresh.add_argument(
         "--at",
         type=datetime.fromisoformat,
@@ -262,6 +292,10 @@ def _parser() -> ArgumentParser:
     filters.add_argument("--choices", help="Parquet files of saved filters")
     filters.add_argument("--regions", nargs="*", metavar="NAME", help="all, if not given")
 
+    market = command("market", _market, stored)
+    market.add_argument("feeds", help="the folder of raw_villa_trades, raw_leases and auction_lots")
+    market.add_argument("--output", help="where to write, if not to the warehouse")
+
     command("sql", _sql, stored).add_argument("statement")
     command("superseded", _superseded).add_argument("folder", help="of a warehouse or a stream")
 

@@ -49,6 +49,9 @@ def test_every_way_of_loading_feeds_one_warehouse(warehouse, tmp_path, capsys):
     assert "loaded" in run("dashboard", "--regions", "종로구", "--database", "board")
     assert tuples(warehouse.spark.table("board.dashboard_cards"), "top_apt_name") == [("loaded",)]
     assert "99.0" in run("sql", "SELECT price_eok FROM v_top_ranked_apts WHERE rank_in_sgg = 1")
+    assert "apt_trade/version" not in run("superseded")
+    revised = raw_record(apt_name="backfilled", req_gbn="")
+    run("load", write_table(tmp_path, "raw_trades", [revised]))
     superseded = run("superseded")
     assert "apt_trade/version=00000002" in superseded
     assert "apt_trade/version=00000001" not in superseded
@@ -58,6 +61,14 @@ def test_every_way_of_loading_feeds_one_warehouse(warehouse, tmp_path, capsys):
     assert "streamed" in capsys.readouterr().out
 
 
+def test_a_fetch_is_profiled_and_a_market_mart_built(warehouse, awkward_dir, tmp_path, capsys):
+    archive = write_table(tmp_path, "api_responses", [response(1, [item_xml()] * 77)])
+    main(["profile", warehouse.root, "--archive", archive, "--start", "202601", "--end", "202601"])
+    assert "|77 " in capsys.readouterr().out and not warehouse.sales_table.exists()
+    main(["market", warehouse.root, awkward_dir, "--history", f"{awkward_dir}/apt_trade.parquet"])
+    assert "median_appraisal_ratio" in capsys.readouterr().out
+
+
 def test_a_stream_goes_on_from_its_folder(spark, tmp_path, capsys):
     landing = tmp_path / "api_responses.parquet"
     landing.mkdir()
