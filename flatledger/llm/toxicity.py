@@ -30,28 +30,34 @@ from flatledger.sources.scratch import materialize
 
 THRESHOLD = 0.3
 STEM_BYTES = range(4, 9)
-# The weight of the prior, as the number of documents that it adds to each term's count.
-PRIOR_DOCUMENTS = 2.0
+# The weight of the prior, as the number of uses that it adds to each term.
+PRIOR_USES = 2.0
 # What a term needs to enter the lexicon: log-odds, and a log-likelihood ratio against chance.
 MIN_LOG_ODDS, MIN_SIGNIFICANCE = 2.0, 7.0
 OTHER_WORD_SCORE = -0.03
 
+# Stands in for a count of 0 under a logarithm.
+_HARDLY_ANY = 1e-9
 _COPY_BANDS = hyperminhash.Banding(width=4, count=16)
 _SCAN = "n_words long, passages array<struct<start: long, stop: long, log_odds: double>>"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Sorted term hashes with the number of toxic and clean examples that hold each."""
+    """Sorted term hashes with their uses in toxic and in clean examples.
+
+    A word counts once per example however often it is repeated there, and a stem once per word.
+    """
 
     terms: np.ndarray
     toxic: np.ndarray
     clean: np.ndarray
     toxic_share: float
 
-    def log_odds(self, less_toxic: float = 0, less_clean: float = 0) -> np.ndarray:
-        """Each term's score, or 0 if it is not significant, with some examples left out."""
-        toxic, clean = (self.toxic - less_toxic).clip(1e-9), (self.clean - less_clean).clip(1e-9)
+    def log_odds(self, term: np.ndarray, less_toxic=0, less_clean=0) -> np.ndarray:
+        """The scores of terms by number, 0 unless significant, with some uses left out."""
+        toxic = (self.toxic[term] - less_toxic).clip(_HARDLY_ANY)
+        clean = (self.clean[term] - less_clean).clip(_HARDLY_ANY)
         odds, significance = _contrast(toxic, clean, self.toxic_share, np.log)
         return np.where((odds >= MIN_LOG_ODDS) & (significance >= MIN_SIGNIFICANCE), odds, 0)
 
@@ -162,16 +168,16 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 def _contrast(toxic, clean, share: float, log):
     """A term's smoothed log-odds and its log-likelihood ratio, for arrays or for columns."""
-    odds = (toxic / share + PRIOR_DOCUMENTS) / (clean / (1 - share) + PRIOR_DOCUMENTS)
+    odds = (toxic / share + PRIOR_USES) / (clean / (1 - share) + PRIOR_USES)
     both = toxic + clean
     return log(odds), toxic * log(toxic / both / share) + clean * log(clean / both / (1 - share))
 
 
 def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    """The terms that are significant, or may become so once a clean example is left out."""
+    """The terms that are significant, or may become so once a clean use is left out."""
     weights = dict(examples.groupBy("toxic").sum("weight").collect())
     share = (weights.get(1, 0) + 1) / (sum(weights.values()) + 2)
-    toxic, clean = F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(1e-9))
+    toxic, clean = F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(_HARDLY_ANY))
     odds, significance = _contrast(toxic, clean, share, F.log)
     found = (
         map_batches(examples, _count_terms, "term long, toxic float, clean float")
@@ -204,30 +210,32 @@ def _count_terms(batches: Batches) -> Batches:
     for batch in pieces(batches, 4 * PIECE_BYTES):
         words = folded_words(batch["text"])
         number, kinds = _terms(words)
-        row = arrays.owners(words.counts)
-        toxic, weight = batch["toxic"].to_numpy(), batch["weight"].to_numpy()
+        pairs = np.sort(number << 32 | arrays.owners(words.counts))
+        word, row = np.divmod(pairs[arrays.runs(pairs)[0]], 2**32)
+        toxic, weight = batch["toxic"].to_numpy()[row], batch["weight"].to_numpy()[row]
+        uses = np.bincount(word, weight * toxic), np.bincount(word, weight * (1 - toxic))
         for which, hashes in kinds:
-            term_of = np.full(len(kinds[0][0]), -1)
-            terms, term_of[which] = np.unique(hashes, return_inverse=True)
-            pairs = np.sort(term_of[number] << 32 | row)
-            pairs = pairs[arrays.runs(pairs)[0]]
-            term, holder = np.divmod(pairs[pairs >= 0], 2**32)
-            counts = {
-                name: np.bincount(term, (weight * (toxic == label))[holder]).astype(np.float32)
-                for name, label in (("toxic", 1), ("clean", 0))
-            }
-            yield pa.record_batch({"term": terms.view(np.int64), **counts})
+            terms, term = np.unique(hashes, return_inverse=True)
+            counts = (np.bincount(term, of_word[which]).astype(np.float32) for of_word in uses)
+            yield pa.record_batch([terms.view(np.int64), *counts], ["term", "toxic", "clean"])
 
 
 def _word_scores(words: Words, lexicon: Lexicon, left_out: np.ndarray) -> np.ndarray:
-    """Each word's best log-odds, without one example of its text's label unless that is -1."""
+    """Each word's best log-odds, without its own text's uses under that text's label, if not -1."""
     number, kinds = _terms(words)
-    by_label = np.stack([lexicon.log_odds(0, 1), lexicon.log_odds(1, 0), lexicon.log_odds()])
-    best = np.zeros((len(by_label), len(kinds[0][0])))
+    row, scores = arrays.owners(words.counts), np.zeros(len(number))
     for which, hashes in kinds:
-        known, term = arrays.look_up(lexicon.terms, hashes)
-        best[:, which[known]] = np.maximum(best[:, which[known]], by_label[:, term])
-    return best[np.repeat(left_out, words.counts), number]
+        known, found = arrays.look_up(lexicon.terms, hashes)
+        term_of = np.full(len(kinds[0][0]), -1)
+        term_of[which[known]] = found
+        hits = np.flatnonzero((term_of >= 0)[number])
+        term, label = term_of[number[hits]], left_out[row[hits]]
+        once = np.unique(number[hits] << 32 | row[hits], return_index=True)[1]
+        term_in_text = np.unique(term << 32 | row[hits], return_inverse=True)[1]
+        own = np.bincount(term_in_text[once])[term_in_text]
+        odds = lexicon.log_odds(term, own * (label == 1), own * (label == 0))
+        scores[hits] = np.maximum(scores[hits], odds)
+    return scores
 
 
 def _scan(batch: pa.RecordBatch, lexicon) -> pa.StructArray:
