@@ -43,15 +43,17 @@ def components_within_groups(
         ordered = dealt.sortWithinPartitions("group", "tile", "node")
         return map_batches(ordered, partial(_spanning_links, comparer=comparer), "a long, b long")
 
+    members = materialize(members.select("group", "node", "weight", "group_weight"), "members")
     blocks = F.ceil(F.col("group_weight") / capacity)
     lot = _lot(blocks * _SHARED_ONE_IN)
     tiles = F.when(lot == 0, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(lot % blocks))
     labels = _components(link(members.select("group", "node", F.explode(tiles).alias("tile"))))
 
     split = members.where(blocks > 1)
-    if split.isEmpty() or (meetings := _meetings(split, labels, capacity)).isEmpty():
+    if split.isEmpty():
         return labels
-    return _components(link(meetings).union(labels))
+    meetings = materialize(_meetings(split, labels, capacity), "meetings")
+    return labels if meetings.isEmpty() else _components(link(meetings).union(labels))
 
 
 def _lot(choices: Column) -> Column:
