@@ -21,12 +21,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from flatledger.llm import files, warc_records
 from flatledger.llm.documents import ordered_id, text_of
-from flatledger.llm.tasks import PIECE_BYTES, Batches, map_batches, pieces, tidy_steps
+from flatledger.llm.tasks import (
+    PIECE_BYTES,
+    Batches,
+    map_batches,
+    partitions_for,
+    pieces,
+    tidy_steps,
+    total,
+)
 from flatledger.llm.warc_records import RESPONSE, REVISIT, DamagedRecordError
 from flatledger.sources.scratch import materialize
 
-# A task reads within stretches of an archive this long, so a large one is shared out.
-_STRETCH_BYTES = 2**25
+# How many compressed bytes of records a task fetches at most, however they lie in the archives.
+_TASK_BYTES = 2**27
 _DESCRIPTION = {
     "page_id": pa.int64(),
     "url": pa.string(),
@@ -97,9 +105,10 @@ def read_records(
     the full payload, but a null ``payload``. One read bridges gaps of ``max_gap`` bytes and takes
     ``max_read`` at most, or a single longer record. A damaged record fails the job.
     """
+    tasks = partitions_for(selected.sparkSession, total(selected, F.col("length")), _TASK_BYTES)
     ranges = (
         selected.select("file", "offset", "length", "payload_digest")
-        .repartition("file", F.floor(F.col("offset") / _STRETCH_BYTES))
+        .repartitionByRange(tasks, "file", "offset")
         .sortWithinPartitions("file", "offset")
     )
     folder = files.data_folder(selected.sparkSession, path)
