@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flatledger.llm import arrays
 from flatledger.llm.documents import valid_text, with_results
-from flatledger.llm.pretokens import BYTE_ALPHABET, ENCODER_PIECE_BYTES, ByteLevelEncoder
+from flatledger.llm.pretokens import BYTE_ALPHABET, ByteLevelEncoder
 from flatledger.llm.tasks import computed
 
 # Stands past both ends of a pre-token and where a symbol has been merged away; it is in no pair.
@@ -92,7 +92,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec, decode: bool = False
     """
     returns = "ids array<int>, n_tokens long" + ", decoded string" * decode
     work = partial(_encode, codec=docs.sparkSession.sparkContext.broadcast(codec), decode=decode)
-    return with_results(docs, computed(work, returns, ENCODER_PIECE_BYTES, text=valid_text()))
+    return with_results(docs, computed(work, returns, text=valid_text()))
 
 
 def decode_documents(rows: DataFrame, codec: BytePairCodec) -> DataFrame:

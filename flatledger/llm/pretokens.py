@@ -10,8 +10,8 @@ import json
 import os
 import re
 from abc import ABC, abstractmethod
-from array import array
 from collections.abc import Collection
+from functools import cached_property
 from itertools import count
 from pathlib import Path
 
@@ -19,12 +19,11 @@ import numpy as np
 import pyarrow as pa
 
 from flatledger.llm import arrays
+from flatledger.llm.memo import Memo
 from flatledger.llm.words import SPACE, character_classes, is_continuation
 
-# Larger pieces than usual, since each distinct pre-token of a piece costs a step in Python.
-ENCODER_PIECE_BYTES = 2**22
-# A worker remembers this many pre-tokens, of up to this many bytes: about 120 MB.
-MEMO_ENTRIES, MEMO_BYTES = 690_000, 32
+# Each Python worker keeps a memo of this many slots: 48 MB for ids of 16 bits.
+MEMO_SLOTS = 2**20
 
 # The endings that the pattern splits off with their apostrophe.
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
@@ -91,7 +90,6 @@ class ByteLevelEncoder(ABC):
         _require_plain_byte_level(spec)
         self.added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         self.vocabulary_size = max([*spec["model"]["vocab"].values(), *self.added.values()]) + 1
-        self._memo: dict[bytes, bytes] = {}
         self._load(spec)
 
     @abstractmethod
@@ -107,21 +105,18 @@ class ByteLevelEncoder(ABC):
         data, offsets = arrays.flatten_bytes(texts)
         edges = pretoken_edges(data, offsets, self.added)
         pretokens = arrays.as_strings(data, edges, pa.binary()).dictionary_encode()
-        known, distinct = self._memo.get, pretokens.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([known(one) or self._learn(one) for one in distinct], pa.large_binary())
+        ids, lists = arrays.flatten_lists(self._memo.ids_of(pretokens.dictionary, self._ids_of))
+        # As strings of bytes, the lists are copied in one step each.
+        packed = arrays.as_strings(ids.astype(np.int32), 4 * lists, pa.binary())
         ids, id_offsets = arrays.flatten_bytes(packed.take(pretokens.indices))
         return ids.view(np.int32), id_offsets[np.searchsorted(edges, offsets)] // 4
 
-    def _learn(self, pretoken: bytes) -> bytes:
-        """Encode and remember. A full memo forgets its newer half, which holds the rarer words."""
-        ids = [self.added[pretoken]] if pretoken in self.added else self.encode_pretoken(pretoken)
-        packed, memo = array("i", ids).tobytes(), self._memo
-        if len(memo) >= MEMO_ENTRIES:
-            for _ in range(MEMO_ENTRIES // 2):
-                memo.popitem()
-        if len(pretoken) <= MEMO_BYTES:
-            memo[pretoken] = packed
-        return packed
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo(MEMO_SLOTS, np.min_scalar_type(self.vocabulary_size - 1))
+
+    def _ids_of(self, pretoken: bytes) -> list[int]:
+        return [self.added[pretoken]] if pretoken in self.added else self.encode_pretoken(pretoken)
 
 
 def _require_plain_byte_level(spec: dict) -> None:

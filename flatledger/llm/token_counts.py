@@ -19,11 +19,12 @@ from sentencepiece import SentencePieceProcessor
 
 from flatledger.llm import arrays
 from flatledger.llm.documents import valid_text, with_results
-from flatledger.llm.pretokens import ENCODER_PIECE_BYTES
 from flatledger.llm.tasks import computed
 
 # A worker starts a new trie once its own has this many nodes: about 130 MB.
 MAX_NODES = 1_000_000
+# Larger pieces than usual, since each distinct pre-token of a piece costs a walk down the trie.
+_PIECE_BYTES = 2**22
 # How SentencePiece spells a space, and how far below the rarest piece it scores other characters.
 _SPACE, _UNKNOWN_PENALTY = "▁", 10
 # Scores are whole multiples of this, so that ties do not hang on the order of additions.
@@ -136,7 +137,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     spaced = F.concat(F.lit(" "), F.nullif(text, F.lit("")))
     work = partial(_count, model=docs.sparkSession.sparkContext.broadcast(model))
     returns = "n_tokens long, log_probability double"
-    return with_results(docs, computed(work, returns, ENCODER_PIECE_BYTES, text=spaced))
+    return with_results(docs, computed(work, returns, _PIECE_BYTES, text=spaced))
 
 
 def _count(batch: pa.RecordBatch, model) -> pa.StructArray:

@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from flatledger.llm import arrays, files
 from flatledger.llm.documents import KEY, keyed_texts, text_of, valid_text
 from flatledger.llm.elias_fano import EliasFano
-from flatledger.llm.pretokens import BYTE_ALPHABET, ENCODER_PIECE_BYTES, ByteLevelEncoder
+from flatledger.llm.pretokens import BYTE_ALPHABET, ByteLevelEncoder
 from flatledger.llm.tasks import (
     Batches,
     cuts,
@@ -136,19 +136,23 @@ def _write_shards(batches: Batches, folder: str, encoder, end_id: int, shard_tok
 
     def encoded() -> Iterable[tuple]:
         tokens = 0
-        for batch in pieces(batches, ENCODER_PIECE_BYTES):
+        for batch in pieces(batches):
             ids, offsets = encoder.encode(batch["text"])
             ids = np.insert(ids.astype(f"<u{width}"), offsets[1:], end_id)
-            yield tokens // shard_tokens, batch, ids, np.diff(offsets) + 1
+            offsets += np.arange(len(offsets))
+            sequence = (tokens + offsets[:-1]) // shard_tokens
+            for first, count in zip(*arrays.runs(sequence)):
+                edges = offsets[first : first + count + 1]
+                yield sequence[first], batch.slice(first, count), ids[edges[0] : edges[-1]], edges
             tokens += len(ids)
 
     for sequence, parts in groupby(encoded(), itemgetter(0)):
         name, doc_ids, lengths, nulls = files.new_name(sequence), [], [], 0
         with files.create(f"{folder}/{name}.ids") as stream:
-            for _, batch, ids, counts in parts:
+            for _, batch, ids, edges in parts:
                 stream.write(ids)
                 doc_ids.append(batch["doc"].to_numpy().copy())
-                lengths.append(counts)
+                lengths.append(np.diff(edges))
                 nulls += batch["unnamed"].true_count
         doc_ids, boundaries = np.concatenate(doc_ids), arrays.offsets_of(np.concatenate(lengths))
         with files.create(f"{folder}/{name}.idx") as stream:

@@ -81,14 +81,14 @@ def test_awkward_rows_come_back_in_order_of_id(spark, library, encoder, tmp_path
 
 
 def test_a_trainer_reads_single_documents_of_listed_shards(spark, library, encoder, tmp_path):
-    corpus = [(number, f"{number} {prose('page', 200) * 700}") for number in range(12)]
+    corpus = [(number, prose(number, 80)) for number in range(12)]
     with support.settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         write_token_files(documents(spark, corpus), str(tmp_path), encoder, 0, shard_tokens=1000)
     # Made up for the test: what a task that died would leave behind.
     (tmp_path / "data" / "000000-0000-lost.ids").write_bytes(b"half a file")
 
     shards = rows(spark.read.parquet(f"{tmp_path}/manifest").orderBy("place"))
-    assert len(shards) > 1 and read_token_files(spark, str(tmp_path)).count() == 12
+    assert len(shards) > 2 and read_token_files(spark, str(tmp_path)).count() == 12
     second, number = TokenShard(f"{tmp_path}/data/{shards[1]['name']}"), shards[0]["n_docs"] + 1
     assert second.doc_ids(1, 2).to_pylist() == [number]
     assert library.decode(second.tokens(1, 2)[0][:-1].tolist()) == corpus[number][1]

@@ -63,7 +63,7 @@ def test_every_character_is_split_as_by_the_library(library):
 
 
 def test_a_huge_pretoken_and_a_full_memo_change_nothing(library, monkeypatch):
-    monkeypatch.setattr(pretokens, "MEMO_ENTRIES", 50)
+    monkeypatch.setattr(pretokens, "MEMO_SLOTS", 50)
     fresh, texts = BytePairCodec(tokenizer_file(BYTE_PAIR_FILE)), ["ab" * 100_000, prose(1, 900)]
     for _ in range(2):
         assert encoded(fresh, texts) == [library.encode(text).ids for text in texts]
