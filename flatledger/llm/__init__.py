@@ -2,7 +2,7 @@
 
 Filtering: ``toxicity``, ``decontamination``. Removing copies: ``near_duplicates``,
 ``repeated_words``, ``repeated_bytes``. Tokens: ``bpe``, ``token_counts``, ``token_files``. Web
-archives: ``warc``. Vectors: ``search``. ``queries`` and ``stages`` apply them to stored tables.
+archives: ``warc``. Vectors: ``search``. ``queries`` applies them to stored tables.
 
 Operators take *documents*: any DataFrame with an integer ``doc_id`` and a ``text``. Unless an
 operator says otherwise:

@@ -46,6 +46,11 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(begins))
 
 
+def ranks(values: np.ndarray) -> np.ndarray:
+    """How many distinct values are below each."""
+    return np.unique(values, return_inverse=True)[1]
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each slice, 0 for an empty one."""
     return np.diff(np.insert(np.cumsum(values), 0, 0)[offsets])

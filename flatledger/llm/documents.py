@@ -24,7 +24,7 @@ def valid_text(name: str = "text") -> Column:
 
 
 def _key() -> list[Column]:
-    return [ordered_id("doc_id").alias("doc"), F.hash(text_of()).alias("variant")]
+    return [ordered_id("doc_id").alias("doc"), F.xxhash64(text_of()).alias("variant")]
 
 
 def keyed_texts(docs: DataFrame, *further: str) -> DataFrame:

@@ -74,6 +74,6 @@ def _ranks_of_what_follows(parse: np.ndarray, is_last: np.ndarray) -> np.ndarray
     following = np.where(is_last, end, np.arange(1, end + 1))
     ranks, ahead = np.append(parse, 0), np.append(following, end)
     while (ahead < end).any():
-        ranks = np.unique(ranks << 32 | ranks[ahead], return_inverse=True)[1]
+        ranks = arrays.ranks(ranks << 32 | ranks[ahead])
         ahead = ahead[ahead]
     return ranks[following]

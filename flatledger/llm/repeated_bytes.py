@@ -35,7 +35,7 @@ from flatledger.sources.scratch import materialize
 WINDOWS_PER_TASK = 2**23
 # Periodic text meets the same anchor again and again; one fragment takes this much of it.
 _FRAGMENT_WINDOWS = 4096
-_FRAGMENTS = "seed long, bytes binary, doc long, variant int, start long"
+_FRAGMENTS = "seed long, bytes binary, doc long, variant long, start long"
 _RESULTS = f"text binary, n_bytes long, n_removed long, removed {repeats.RANGES}"
 
 
@@ -48,10 +48,10 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Cut from ``text`` each UTF-8 byte in a string of ``length`` bytes that also starts earlier.
 
-    Earlier means under a lower ``doc_id``, or under the same one at a lower offset. So the first
-    copy stays, and rows that repeat an id and text are all cut alike and not for each other's sake.
-    Strings never cross documents, may overlap, and are judged on the input. ``seed`` is the length
-    of an anchor and changes only the cost.
+    Earlier means under a lower ``doc_id``, or in the same document at a lower offset, so the first
+    copy stays. Repeats of a row are one document and are all cut alike; different texts with one id
+    follow each other in the order of their hashes. Strings never cross documents, may overlap, and
+    are judged on the input. ``seed`` is the length of an anchor and changes only the cost.
 
     With ``whole_characters`` a character that is only partly repeated stays. Without it the cut is
     exact, and ``text`` is binary because it may no longer be valid UTF-8. ``report`` adds
@@ -74,7 +74,7 @@ def _later_windows(docs: DataFrame, length: int, seed: int) -> DataFrame:
         candidates = materialize(screened, "candidates")
         windows = repeats.count_windows(candidates)
 
-        texts = keyed_texts(docs).join(candidates, KEY)
+        texts = keyed_texts(docs).dropDuplicates(KEY).join(candidates, KEY)
         fragments = map_batches(texts, partial(_fragments, **sizes), _FRAGMENTS)
         ranges = partitions_for(spark, windows, WINDOWS_PER_TASK)
         ordered = (
@@ -125,7 +125,8 @@ def _search_block(block: pa.RecordBatch, length: int):
 
     row = arrays.owners(np.diff(offsets))[order]
     origins = offsets[:-1] - block["start"].to_numpy()
-    document = np.unique(block["doc"].to_numpy(), return_inverse=True)[1]
+    doc, variant = (arrays.ranks(block[name].to_numpy()) for name in KEY)
+    document = arrays.ranks(doc << 32 | variant)
     place = ((document << 32) - origins)[row] + order
     is_copy = place > np.repeat(np.minimum.reduceat(place, firsts), copies)
     marked = np.zeros(len(data), bool)

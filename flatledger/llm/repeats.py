@@ -21,7 +21,7 @@ from flatledger.llm import arrays
 from flatledger.llm.documents import KEY, keyed_texts
 from flatledger.llm.tasks import Batches, map_batches, partitions_for, pieces, total
 
-SPAN = np.dtype([("doc", "i8"), ("variant", "i4"), ("start", "i4"), ("stop", "i4")])
+SPAN = np.dtype([("doc", "i8"), ("variant", "i8"), ("start", "i4"), ("stop", "i4")])
 SIGHTING = np.dtype([("fingerprint", "u8"), ("route", "u4"), ("span", SPAN)])
 NO_SPANS, _NO_SIGHTINGS = np.empty(0, SPAN), np.empty(0, SIGHTING)
 
@@ -32,7 +32,7 @@ RECORDS_PER_TASK = 2**20
 # Anchors are found for this many windows at a time, however long the text.
 _WINDOWS_AT_ONCE = 2**15
 _PACKED = "bucket int, settled boolean, records binary"
-_SPANS = "doc long, variant int, starts array<int>, stops array<int>, windows long"
+_SPANS = "doc long, variant long, starts array<int>, stops array<int>, windows long"
 
 # From a piece of the input to spans that are known to be wanted, and sightings still to be judged.
 type Search = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -130,12 +130,11 @@ def sift_repeated(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sift_later(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Want every span whose fingerprint is also sighted under a lower id or an earlier start."""
-    spans = sightings["span"]
-    ordered = sightings.take(np.lexsort((spans["start"], spans["doc"], sightings["fingerprint"])))
-    spans, first = ordered["span"], np.repeat(*arrays.runs(ordered["fingerprint"]))
-    later = (spans["doc"] != spans["doc"][first]) | (spans["start"] != spans["start"][first])
-    return spans.compress(later), ordered.compress(~later)
+    """Want every span but the first, by key and start, of those with the same fingerprint."""
+    places = (sightings["span"][name] for name in ("start", "variant", "doc"))
+    ordered = sightings.take(np.lexsort((*places, sightings["fingerprint"])))
+    firsts, copies = arrays.runs(ordered["fingerprint"])
+    return ordered.take(arrays.spanned(firsts + 1, firsts + copies))["span"], ordered.take(firsts)
 
 
 def find_spans(rows: DataFrame, search: Search, sift: Sift, sightings: float) -> DataFrame:

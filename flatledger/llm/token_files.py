@@ -101,7 +101,9 @@ def write_token_files(
     ordered = (
         keyed_texts(docs, "doc_id")
         .select(F.isnull("doc_id").alias("unnamed"), *KEY, valid_text().alias("text"))
-        .repartitionByRange(tasks, *order)
+        # Lets the copies of a much-repeated row be shared out too.
+        .withColumn("source", F.spark_partition_id())
+        .repartitionByRange(tasks, *order, "source")
         .sortWithinPartitions(order)
     )
     write = partial(

@@ -231,7 +231,7 @@ def _word_scores(words: Words, lexicon: Lexicon, left_out: np.ndarray) -> np.nda
         hits = np.flatnonzero((term_of >= 0)[number])
         term, label = term_of[number[hits]], left_out[row[hits]]
         once = np.unique(number[hits] << 32 | row[hits], return_index=True)[1]
-        term_in_text = np.unique(term << 32 | row[hits], return_inverse=True)[1]
+        term_in_text = arrays.ranks(term << 32 | row[hits])
         own = np.bincount(term_in_text[once])[term_in_text]
         odds = lexicon.log_odds(term, own * (label == 1), own * (label == 0))
         scores[hits] = np.maximum(scores[hits], odds)

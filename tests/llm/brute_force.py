@@ -6,6 +6,8 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations, groupby
 
+from xxhash import xxh64
+
 
 def _last(doc_id):
     return math.inf if doc_id is None else doc_id
@@ -45,15 +47,14 @@ def without_repeated_words(rows, window):
 
 
 def without_repeated_bytes(rows, length):
+    def key(doc_id, data):
+        return _last(doc_id), int.from_bytes(xxh64(data, seed=42).digest(), signed=True)
+
     encoded, earliest = [(doc_id, (text or "").encode()) for doc_id, text in rows], {}
-    for doc_id, data in encoded:
-        for at in range(len(data) - length + 1):
-            window, place = data[at : at + length], (_last(doc_id), at)
-            earliest[window] = min(earliest.get(window, place), place)
-    for doc_id, data in encoded:
-        gone = [False] * len(data)
+    for doc_id, data in sorted(encoded, key=lambda row: key(*row)):
+        document, gone = key(doc_id, data), [False] * len(data)
         for at in range(len(data) - length + 1):
-            if earliest[data[at : at + length]] < (_last(doc_id), at):
+            if earliest.setdefault(data[at : at + length], (document, at)) != (document, at):
                 gone[at : at + length] = [True] * length
         yield {
             "doc_id": doc_id,

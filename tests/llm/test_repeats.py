@@ -88,6 +88,12 @@ def test_a_hot_line_is_judged_across_the_ranges_that_it_spreads_over(spark):
     assert_same_rows(cut, brute_force.without_repeated_bytes(corpus, 100))
 
 
+def test_many_texts_under_one_id_are_kept_apart(spark):
+    texts = spark.range(150_000).selectExpr("7 AS doc_id", "id", "concat('text ', id) AS text")
+    cut = remove_repeated_words(texts.union(texts.where("id % 2 = 0")), window=2)
+    assert cut.where("n_removed != if(id % 2 = 0, 2, 0)").isEmpty()
+
+
 def test_a_partly_repeated_character_stays_whole(spark):
     corpus = [(1, "é0123456789😀"), (2, "©0123456789😁")]
     cut = remove_repeated_bytes(documents(spark, corpus), length=10).orderBy("doc_id")
