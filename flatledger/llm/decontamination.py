@@ -3,12 +3,12 @@
 The items go into a BM25 index whose terms are pairs of neighbouring words, in lower case and
 without punctuation. Every passage of every document is a query, and block-max WAND retrieves all
 items above the threshold. The text around those passages is then compared with the item's question
-and answer. The corpus is never shuffled: the index goes to it, in shards of bounded size.
+and answer. The index goes to the corpus, in shards of bounded size with one pass for each.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.llm import arrays
-from flatledger.llm.documents import valid_text, with_results
+from flatledger.llm.documents import KEY, keyed_rows, unwrap, valid_text
 from flatledger.llm.tasks import computed, tidy_steps, with_group_totals
 from flatledger.llm.wand import InvertedIndex
 from flatledger.llm.words import folded_words
@@ -85,35 +85,47 @@ def find_contamination(
     About ``shard_words`` words of items are collected and broadcast at a time. BM25's statistics
     cover all items, so the result does not depend on it.
     """
-    leaks = _leaks(items, rule, shard_words)
-    flag = F.size(leaks) > 0
-    return with_results(docs, F.struct(flag.alias("contaminated"), leaks.alias("leaks")))
+    flag = (F.size("leaks") > 0).alias("contaminated")
+    return unwrap(_with_leaks(docs, items, rule, shard_words), F.struct(flag, "leaks"))
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), shard_words: int = 2**20
 ) -> DataFrame:
     """The documents without any such leak, unchanged."""
-    return docs.where(F.size(_leaks(items, rule, shard_words)) == 0)
+    return _with_leaks(docs, items, rule, shard_words).where(F.size("leaks") == 0).select("row.*")
 
 
-def _leaks(items: DataFrame, rule: LeakRule, shard_words: int) -> Column:
+def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, shard_words: int) -> DataFrame:
+    """Each document as ``row``, with its ``leaks``. Those of any further shards are joined in."""
     spark, id_type = items.sparkSession, items.schema["item_id"].dataType.simpleString()
     returns = (
         f"array<struct<item_id: {id_type}, score: double, question_overlap: double,"
         " answer_overlap: double, verdict: string>>"
     )
-    with tidy_steps(spark):
-        entries = _entries(items)
+    with tidy_steps(spark) as keep:
+        entries, rows = _entries(items), keyed_rows(docs)
         count, terms = entries.agg(F.count("*"), F.sum(F.size("terms"))).first()
         postings = _bm25_postings(entries, count, (terms or 1) / (count or 1))
-        shards, found = math.ceil((terms or 1) / shard_words), []
-        for number in range(shards):
+        shards = math.ceil((terms or 1) / shard_words)
+
+        def leaks_in(number: int) -> Column:
             is_here = F.pmod(F.xxhash64("entry"), F.lit(shards)) == number
             shard = _build_shard(entries.where(is_here), postings.where(is_here), rule)
             work = partial(_search, shard=spark.sparkContext.broadcast(shard), rule=rule)
-            found.append(computed(work, returns, text=valid_text()))
-    return F.sort_array(F.concat(*found))
+            return computed(work, returns, text=valid_text("row.text"))
+
+        further = [
+            materialize(rows.select(*KEY, F.explode(leaks_in(number)).alias("leak")), "leaks")
+            for number in range(1, shards)
+        ]
+        leaks = leaks_in(0)
+        if further:
+            listed = F.collect_list("leak").alias("further")
+            found = reduce(DataFrame.union, further).distinct().groupBy(KEY).agg(listed)
+            rows = rows.join(keep(found, "leaks"), KEY, "left")
+            leaks = F.concat(leaks, F.coalesce("further", F.array()))
+    return rows.select("row", F.sort_array(F.array_distinct(leaks)).alias("leaks"))
 
 
 def _entries(items: DataFrame) -> DataFrame:
