@@ -38,6 +38,12 @@ def open_for_ranges(location: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
+def open_for_scan(location: str) -> pa.NativeFile:
+    """Open a file for reading its bytes as they are, from start to end."""
+    filesystem, path = _resolve(location)
+    return filesystem.open_input_stream(path, compression=None, buffer_size=2**23)
+
+
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith("file:"):
         return fs.LocalFileSystem(), location.removeprefix("file:")

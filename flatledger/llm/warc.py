@@ -90,6 +90,19 @@ def write_archives(
         map_batches(records, write, from_arrow_schema(_INDEX)).write.parquet(f"{path}/index")
 
 
+def index_archives(spark: SparkSession, path: str) -> None:
+    """Write the index of a collection whose ``data`` came from elsewhere, such as a crawler.
+
+    Each archive is scanned once, by one task. Its responses and revisits are indexed, with a null
+    ``page_id`` unless they carry one.
+    """
+    folder = files.data_folder(spark, path)
+    listed = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz")
+    names = listed.select(F.substring_index("path", "/", -1).alias("file"))
+    entries = map_batches(names, partial(_scan_files, folder=folder), from_arrow_schema(_INDEX))
+    entries.write.parquet(f"{path}/index")
+
+
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of a collection."""
     return spark.read.parquet(f"{path}/index")
@@ -193,6 +206,17 @@ def _write_files(batches: Batches, folder: str, date: str, file_bytes: int, leve
         yield from _batches(entries, _INDEX)
 
 
+def _scan_files(batches: Batches, folder: str) -> Batches:
+    def entries() -> Iterator[dict]:
+        for archive in _rows(batches):
+            with files.open_for_scan(f"{folder}/{archive['file']}") as stream:
+                for offset, length, content in warc_records.members(stream):
+                    if record := warc_records.parse_record(content):
+                        yield record | archive | {"offset": offset, "length": length}
+
+    return _batches(entries(), _INDEX)
+
+
 def _read_ranges(batches: Batches, folder: str, max_gap: int, max_read: int) -> Batches:
     def records() -> Iterator[dict]:
         for entries in coalesce_ranges(_rows(batches), max_gap, max_read):
@@ -201,8 +225,8 @@ def _read_ranges(batches: Batches, folder: str, max_gap: int, max_read: int) ->
                 data = stream.read_at(_end(entries[-1]) - start, start)
             for entry in entries:
                 member = data[entry["offset"] - start : _end(entry) - start]
-                record = warc_records.parse_record(member)
-                if record["payload_digest"] != entry["payload_digest"]:
+                record = warc_records.parse_record(warc_records.inflate(member))
+                if not record or record["payload_digest"] != entry["payload_digest"]:
                     raise DamagedRecordError(f"{name} at {entry['offset']} differs from the index")
                 yield record
 

@@ -2,14 +2,18 @@
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
+from collections.abc import Iterator
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
+_SCAN_BYTES = 2**16
+_BASE32_SHA1 = re.compile("sha1:([A-Z2-7]{32})")
 # The standard's name for a revisit whose payload is that of an earlier record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The characters that may stand in a URI as they are, besides letters and digits.
@@ -64,26 +68,54 @@ def page_record(page: dict, digest: str, place: str, date: str, level: int) -> b
     return _member(fields, _head("HTTP/1.1 200 OK", http) + (b"" if original else payload), level)
 
 
-def parse_record(member: bytes) -> dict:
-    """What :func:`page_record` wrote, once its length and digest have been checked."""
+def members(stream) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and content of each gzip member of an archive, holding one at a time."""
+    offset, pending = 0, b""
+    while pending := pending or stream.read(_SCAN_BYTES):
+        inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+        while not inflater.eof:
+            if not (chunk := pending or stream.read(_SCAN_BYTES)):
+                raise DamagedRecordError(f"The record at {offset} is cut off")
+            parts.append(inflater.decompress(chunk))
+            pending = inflater.unused_data
+            length += len(chunk) - len(pending)
+        yield offset, length, b"".join(parts)
+        offset += length
+
+
+def inflate(member: bytes) -> bytes:
+    """The content of one gzip member."""
     try:
-        fields, rest = _split(zlib.decompress(member, _GZIP))
-        length = int(fields["Content-Length"])
-        http, payload = _split(rest[:length])
-        kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    except (zlib.error, KeyError, ValueError) as error:
-        raise DamagedRecordError(f"Not a page's record: {error}") from error
-    if rest[length:] != _BLANK_LINE or kind == RESPONSE and payload_digest(payload) != digest:
-        raise DamagedRecordError(f"{fields['WARC-Record-ID']} has the wrong length or digest")
-    page_id, refers_to = fields.get("Page-ID"), fields.get("Refers-To-Page-ID")
+        return zlib.decompress(member, _GZIP)
+    except zlib.error as error:
+        raise DamagedRecordError(str(error)) from error
+
+
+def parse_record(record: bytes) -> dict | None:
+    """A response or revisit, once its length and any SHA-1 are checked; None for other types."""
+    fields, rest = _split(record)
+    length, kind = _number(fields, "content-length"), fields.get("warc-type")
+    if not record.startswith(b"WARC/") or rest[length:] != _BLANK_LINE:
+        raise DamagedRecordError("A gzip member does not hold exactly one record")
+    if kind not in (RESPONSE, REVISIT):
+        return None
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http, payload = _split(rest[:length]) if is_http else ({}, rest[:length])
+    stated = _BASE32_SHA1.fullmatch(fields.get("warc-payload-digest", ""))
+    if kind == REVISIT:
+        payload, size, digest = None, _number(http, "content-length"), stated and stated[1]
+    else:
+        size, digest = len(payload), payload_digest(payload)
+    if stated and stated[1] != digest:
+        raise DamagedRecordError(f"{fields.get('warc-record-id')} has the wrong digest")
     return {
-        "page_id": page_id and int(page_id),
-        "url": fields["WARC-Target-URI"],
+        "page_id": _number(fields, "page-id"),
+        "url": fields.get("warc-target-uri", "").strip("<>"),
         "record_type": kind,
-        "refers_to": refers_to and int(refers_to),
-        "payload_bytes": int(http["Content-Length"]),
+        "refers_to": _number(fields, "refers-to-page-id"),
+        "payload_bytes": size,
         "payload_digest": digest,
-        "payload": payload if kind == RESPONSE else None,
+        "payload": payload,
     }
 
 
@@ -106,5 +138,12 @@ def _member(fields: dict, block: bytes, level: int) -> bytes:
 
 
 def _split(message: bytes) -> tuple[dict[str, str], bytes]:
+    """A message's fields, by their names in lower case, and its body."""
     head, _, body = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), body
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, body
+
+
+def _number(fields: dict[str, str], name: str) -> int | None:
+    text = fields.get(name, "")
+    return int(text) if text.removeprefix("-").isdecimal() else None

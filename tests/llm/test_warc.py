@@ -3,12 +3,14 @@
 import base64
 import gzip
 import hashlib
+import io
 import re
 
 import pytest
 from pyspark.errors import PythonException
 
 from flatledger.llm import queries, warc
+from flatledger.llm.warc_records import DamagedRecordError, members
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, read_table, rows, tuples
 
@@ -78,6 +80,36 @@ def test_archives_can_be_read_from_end_to_end_without_the_index(collection):
     assert len(ids) == len(kinds) == len(archives) + len(PAGES)
 
 
+def test_scanning_the_archives_rebuilds_the_index(spark, collection, tmp_path):
+    (tmp_path / "data").symlink_to(collection / "data")
+    warc.index_archives(spark, str(tmp_path))
+    rebuilt, written = (warc.read_index(spark, str(path)) for path in (tmp_path, collection))
+    assert_same_rows(rebuilt.drop("url"), written.drop("url"))
+
+
+def crawled(kind, url, block, more=""):
+    """A record made up for the test, as another program might write it."""
+    head = f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Target-URI: <{url}>\r\n{more}"
+    head += f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
+    return gzip.compress(f"{head}{block}\r\n\r\n".encode())
+
+
+def test_a_crawlers_archive_is_indexed_and_read(spark, tmp_path):
+    answer = "HTTP/1.1 200 OK\r\nServer: made-up\r\n\r\n"
+    records = [
+        crawled("request", "a:1", "GET / HTTP/1.1\r\n\r\n"),
+        crawled("response", "a:1", f"{answer}<p>"),
+        crawled("revisit", "a:2", answer, f"WARC-Payload-Digest: sha1:{digest('<p>')}\r\n"),
+    ]
+    (tmp_path / "data").mkdir()
+    (tmp_path / "data" / "a crawl.warc.gz").write_bytes(b"".join(records))
+    warc.index_archives(spark, str(tmp_path))
+    pages = warc.read_pages(warc.read_index(spark, str(tmp_path)), str(tmp_path))
+    assert sorted(tuples(pages, "url", "html")) == [("a:1", "<p>"), ("a:2", "<p>")]
+    with pytest.raises(DamagedRecordError, match="cut off"):
+        list(members(io.BytesIO(b"".join(records)[:-5])))
+
+
 def test_near_ranges_are_read_together_within_the_limits():
     ranges = [("a", 0, 10), ("a", 10, 10), ("a", 25, 5), ("a", 36, 4), ("a", 40, 99), ("b", 139, 1)]
     entries = [dict(zip(("file", "offset", "length"), one)) for one in ranges]
