@@ -21,7 +21,7 @@ from flatledger.llm.pretokens import tokenizer_file
 from flatledger.llm.repeated_bytes import remove_repeated_bytes
 from flatledger.llm.tasks import tidy_steps
 from flatledger.llm.toxicity import drop_toxic
-from flatledger.sources.scratch import scratch_folder
+from flatledger.sources.scratch import materialize
 from flatledger.sources.tables import store, stored
 
 
@@ -67,16 +67,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents and return the result of the last.
 
-    Each stage is stored under ``output``, or in scratch space without one. Running again with the
-    same ``output`` goes on after the last stage that finished there.
+    Each stage is stored under ``output``, and running again with the same one goes on after the
+    last stage that finished there. Without it, only the last stage is kept, in scratch space.
     """
-    output = output or scratch_folder(spark, "corpus")
     docs = inputs.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        if (done := stored(spark, f"{output}/{name}")) is None:
-            with tidy_steps(spark):
-                done = store(stage(spark, docs, sf_dir), f"{output}/{name}")
-        docs = done
+    with tidy_steps(spark) as keep:
+        for name, stage in STAGES:
+            if not output:
+                write = keep if name == STAGES[-1][0] else materialize
+                docs = write(stage(spark, docs, sf_dir), name)
+            elif (finished := stored(spark, f"{output}/{name}")) is not None:
+                docs = finished
+            else:
+                docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
 
