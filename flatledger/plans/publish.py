@@ -88,8 +88,9 @@ def publish_dashboard(
     The sales, those of ``data_dir`` or else the warehouse's own, are only read. All but the list of
     districts on offer starts from just those that some filter selects.
     """
-    spark, names = warehouse.spark, panels.chosen_regions(choices)
-    publish_to_session(spark, data_dir or warehouse.root)
+    spark = warehouse.spark
+    with meanwhile(spark, lambda: publish_to_session(spark, data_dir or warehouse.root)):
+        names = panels.chosen_regions(choices)
     detail, summary, ranked = (
         panels.in_regions(spark.table(view), names)
         for view in (DETAIL_VIEW, SUMMARY_VIEW, RANK_VIEW)

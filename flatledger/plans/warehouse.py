@@ -157,9 +157,9 @@ class Warehouse:
         """Merge the storable raw records into the sales table, creating it if it is absent.
 
         The contract date is part of the key, so only the months of the records are read; they are
-        returned. New sales go to new files, and a month is rewritten only if a stored sale of it
-        changes. With ``in_any_order``, a side table keeps when each sale first and last arrived, so
-        that a batch that comes late takes its rightful place.
+        returned. New sales go to new files, and a district's month is rewritten only if a stored
+        sale of it changes. With ``in_any_order``, a side table keeps when each sale first and last
+        arrived, so that a batch that comes late takes its rightful place.
         """
 
         def collapse() -> tuple[DataFrame, Counter[int]]:
@@ -225,7 +225,8 @@ class Warehouse:
         facing = self.sales_in(months).withColumn(MONTH_PARTITION, month_folder())
         changes = materialize(effective_changes(facing, changes, MONTH_PARTITION), "effective")
         if sizes := sales_per_month(changes):
-            (altered,) = changes.agg(F.collect_set(MONTH_PARTITION)).first()
+            districts = changes.select(MONTH_PARTITION, "lawd_cd").dropna().distinct().collect()
+            altered = self.sales_table.parts_to_rewrite(set(map(tuple, districts)))
             stored = self.sales_table.read(altered)
             self._write(self._merge(stored, changes, sizes + sales_per_month(stored)), altered)
 

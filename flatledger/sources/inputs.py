@@ -19,8 +19,8 @@ def input_path(data_dir: str, name: str) -> str:
 
 def warehouse_table(spark: SparkSession, root: str, name: str) -> Table:
     """An input table as the warehouse at ``root`` keeps it."""
-    partition = MONTH_PARTITION if name == "apt_trade" else None
-    return Table(spark, f"{root}/{name}", INPUT_TABLES[name], partition)
+    layout = {"partition": MONTH_PARTITION, "section": "lawd_cd"} if name == "apt_trade" else {}
+    return Table(spark, f"{root}/{name}", INPUT_TABLES[name], **layout)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

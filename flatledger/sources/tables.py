@@ -10,25 +10,35 @@ takes effect by listing the folders that then make up the table::
     apt_trade/version=00000002/deal_ym=202512/   current: replaces its month
     apt_trade.log/00000002.json                  the list of these three
 
+A write may also replace just a *section* of a partition, such as one district of a month. The list
+then names the older folders' rows of that section as ``moved``, and readers pass over them.
+
 Nothing is ever deleted. A table must have one writer at a time.
 """
 
 import json
 import posixpath
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatledger.sources.filesystem import glob, last_match, qualified
 from flatledger.sources.journal import ANY_NUMBER, DIGITS, Journal
 
-# A partition that additions have spread over this many folders is gathered into one again.
+# Once a partition has this many folders, all but its first are gathered into one.
 MAX_FOLDERS_PER_PARTITION = 16
+# A partition from which more sections than this would have moved is rewritten whole.
+MAX_MOVED_SECTIONS = 32
+
+# A partition, or a section of one.
+type Part = int | tuple[int, str]
+# Folders, oldest first, each with the sections that have moved out of it.
+type Listing = dict[str, list[str]]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -50,11 +60,28 @@ def _value(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def _places(listing: Listing) -> list[str]:
+    return [
+        f"{_value(posixpath.dirname(folder))}/{_value(folder)}/{section}"
+        for folder, moved in listing.items()
+        for section in moved
+    ]
+
+
+def _split(parts: Collection[Part]) -> tuple[set[int], dict[int, list[str]]]:
+    """The whole partitions among some parts, and the sections of others."""
+    whole, sections = {part for part in parts if isinstance(part, int)}, defaultdict(list)
+    for partition, section in set(parts) - whole:
+        sections[partition].append(section)
+    return whole, sections
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``, written as a whole or, if ``partition`` is named, by that number.
 
     The partition column only routes rows to folders: writers supply it and readers do not see it.
+    ``section`` names the column, if any, by which partitions can be replaced piece by piece.
     """
 
     spark: SparkSession
@@ -62,35 +89,37 @@ class Table:
     schema: StructType
     partition: str | None = None
     file_format: str = "parquet"
+    section: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return self._log.number() > 0
 
-    def write(self, rows: DataFrame, replacing: Collection[int] | None = None) -> None:
+    def write(self, rows: DataFrame, replacing: Collection[Part] | None = None) -> None:
         """Replace the table, or the partitions that occur in ``rows``, all at once.
 
-        If ``replacing`` names partitions, just those are emptied, and all rows are added.
+        If ``replacing`` names parts, just those are emptied, and all rows are added.
         """
         routing = [self.partition] if self.partition else []
-        rows = rows.select(*self.schema.names, *routing)
-        if replacing is not None:
-            folders = Counter(map(_value, self._current()))
-            crowded = {part for part in folders if folders[part] >= MAX_FOLDERS_PER_PARTITION}
-            if gathered := crowded.difference(replacing):
-                rows = rows.union(self._scan(self._current(gathered)).select(rows.columns))
-            replacing = crowded.union(replacing)
+        rows, (whole, sections) = rows.select(*self.schema.names, *routing), _split(replacing or ())
+        gathered = {} if replacing is None else self._crowded()
+        if gathered:
+            staying = self._scan(gathered).where(~self._is_in(replacing))
+            rows = rows.union(staying.select(rows.columns))
 
         taken = last_match(self.spark, f"{self.path}/version={ANY_NUMBER}")
         version = _version(_value(taken) + 1 if taken else 1)
         rows.write.format(self.file_format).partitionBy(routing).save(f"{self.path}/{version}")
-        current = [version]
+        listing = {version: []}
         if self.partition:
             written = glob(self.spark, f"{self.path}/{version}/{self.partition}=*")
-            gone = set(map(_value, written)) if replacing is None else replacing
-            current = [folder for folder in self._current() if _value(folder) not in gone]
-            current += [f"{version}/{posixpath.basename(folder)}" for folder in written]
-        self._log.write(json.dumps({"folders": current}))
+            gone = set(map(_value, written)) if replacing is None else whole
+            listing = {
+                folder: sorted({*moved, *sections[_value(folder)]})
+                for folder, moved in self._listing().items()
+                if _value(folder) not in gone and folder not in gathered
+            } | {f"{version}/{posixpath.basename(folder)}": [] for folder in written}
+        self._log.write(json.dumps({"folders": list(listing), "moved": _places(listing)}))
 
     @contextmanager
     def updating(self) -> Iterator[None]:
@@ -111,20 +140,31 @@ class Table:
             both = rows.select(*key, row.alias("new")).join(old, list(key), "full")
             self.write(both.select(F.coalesce("new", "old").alias("row")).select("row.*"))
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows as they are now, of all or some partitions. Later writes do not affect them."""
-        if folders := self._current(partitions):
-            return self._scan(folders).select(self.schema.names)
-        return empty_frame(self.spark, self.schema)
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The rows as they are now, of all or some parts. Later writes do not affect them."""
+        listing, (whole, sections) = self._listing(), _split(parts or ())
+        if parts is not None:
+            wanted = {*whole, *sections}
+            listing = {folder: listing[folder] for folder in listing if _value(folder) in wanted}
+        if not listing:
+            return empty_frame(self.spark, self.schema)
+        rows = self._scan(listing)
+        return (rows.where(self._is_in(parts)) if sections else rows).select(self.schema.names)
+
+    def parts_to_rewrite(self, sections: Collection[tuple[int, str]]) -> set[Part]:
+        """The sections, or their whole partition where too many of it would have moved."""
+        earlier = ((_value(at), one) for at, moved in self._listing().items() for one in moved)
+        counts = Counter(partition for partition, _ in {*sections, *earlier})
+        return {part[0] if counts[part[0]] > MAX_MOVED_SECTIONS else part for part in sections}
 
     def partitions(self) -> set[int]:
         """The partitions that hold rows."""
-        return set(map(_value, self._current()))
+        return set(map(_value, self._listing()))
 
     def current_folders(self) -> list[str]:
         """The folders that hold the rows as they are now."""
         root = qualified(self.spark, self.path)
-        return [f"{root}/{folder}" for folder in self._current()]
+        return [f"{root}/{folder}" for folder in self._listing()]
 
     def following_query(self) -> str:
         """SQL that gives the current rows and their partition whenever and wherever it is run.
@@ -135,14 +175,20 @@ class Table:
         root, routing = qualified(self.spark, self.path), [self.partition] if self.partition else []
         layout = "/".join([f"version=%0{DIGITS}d", *(f"{name}=%d" for name in routing)])
         folder = f"format_string('{layout}', {', '.join(['version', *routing])})"
+        unmoved = f"""
+            ANTI JOIN (SELECT explode(moved) AS place FROM listed) ON place = {self._place}"""
         return f"""
-            WITH listed AS (SELECT max_by(folders, _metadata.file_name) FROM json.`{root}.log`)
-            SELECT {", ".join([*self.schema.names, *routing])} FROM {self.file_format}.`{root}`
-            WHERE array_contains((TABLE listed), {folder})"""
+            WITH listed AS (
+                SELECT max_by(folders, _metadata.file_name) AS folders,
+                    max_by(moved, _metadata.file_name) AS moved
+                FROM json.`{root}.log`)
+            SELECT {", ".join([*self.schema.names, *routing])}
+            FROM {self.file_format}.`{root}` {unmoved if self.section else ""}
+            WHERE array_contains((SELECT folders FROM listed), {folder})"""
 
     def declare_schema(self) -> None:
         """Give a partitioned table without rows an empty file, which tells SQL its columns."""
-        if not self._current():
+        if not self._listing():
             folder = f"{self.path}/{_version(0)}/{self.partition}=0"
             empty_frame(self.spark, self.schema).write.save(folder, self.file_format, "ignore")
 
@@ -164,14 +210,40 @@ class Table:
     def _log(self) -> Journal:
         return Journal(self.spark, f"{self.path}.log")
 
-    def _current(self, partitions: Collection[int] | None = None) -> list[str]:
-        folders = json.loads(self._log.read() or "{}").get("folders", [])
-        return [folder for folder in folders if partitions is None or _value(folder) in partitions]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+    @property
+    def _place(self) -> str:
+        """SQL for the version, partition and section of a row, as :func:`_places` spells them."""
+        return f"concat_ws('/', version, {self.partition}, {self.section})"
+
+    def _is_in(self, parts: Collection[Part]) -> Column:
+        whole, sections = _split(parts)
+        in_whole = F.col(self.partition).isin(*whole)
+        if not sections:
+            return in_whole
+        pairs = [f"{partition}/{one}" for partition, own in sections.items() for one in own]
+        can_be_pushed = F.col(self.section).isin(*set().union(*sections.values()))
+        return in_whole | can_be_pushed & F.concat_ws("/", self.partition, self.section).isin(pairs)
+
+    def _listing(self) -> Listing:
+        entry, moved = json.loads(self._log.read() or "{}"), defaultdict(list)
+        for place in entry.get("moved", ()):
+            version, partition, section = place.split("/", 2)
+            moved[f"{_version(int(version))}/{self.partition}={partition}"].append(section)
+        return {folder: moved[folder] for folder in entry.get("folders", ())}
+
+    def _crowded(self) -> Listing:
+        """The folders that the next addition gathers into one per partition."""
+        listing, folders = self._listing(), defaultdict(list)
+        for folder in listing:
+            folders[_value(folder)].append(folder)
+        many = (own[1:] for own in folders.values() if len(own) >= MAX_FOLDERS_PER_PARTITION)
+        return {folder: listing[folder] for own in many for folder in own}
+
+    def _scan(self, listing: Listing) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.options(mode="FAILFAST", basePath=self.path).load(paths)
+        paths, moved = [f"{self.path}/{folder}" for folder in listing], _places(listing)
+        rows = reader.options(mode="FAILFAST", basePath=self.path).load(paths)
+        return rows.where(~F.expr(self._place).isin(moved)) if moved else rows
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tests.support import (
 )
 
 
-def test_every_way_of_loading_feeds_one_warehouse(warehouse, tmp_path, capsys):
+def test_every_way_of_loading_feeds_one_warehouse(warehouse, tmp_path, capsys, monkeypatch):
     def run(command, *arguments):
         main([command, warehouse.root, *arguments])
         return capsys.readouterr().out
@@ -50,6 +50,7 @@ def test_every_way_of_loading_feeds_one_warehouse(warehouse, tmp_path, capsys):
     assert tuples(warehouse.spark.table("board.dashboard_cards"), "top_apt_name") == [("loaded",)]
     assert "99.0" in run("sql", "SELECT price_eok FROM v_top_ranked_apts WHERE rank_in_sgg = 1")
     assert "apt_trade/version" not in run("superseded")
+    monkeypatch.setattr("flatledger.sources.tables.MAX_MOVED_SECTIONS", 0)
     revised = raw_record(apt_name="backfilled", req_gbn="")
     run("load", write_table(tmp_path, "raw_trades", [revised]))
     superseded = run("superseded")

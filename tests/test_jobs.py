@@ -110,14 +110,13 @@ def test_a_later_delivery_changes_only_mutable_columns_and_only_its_month(wareho
     assert [month.name for month in versions(warehouse)[-1].glob("deal_ym=*")] == ["deal_ym=202601"]
 
 
-def test_a_load_writes_only_new_sales_and_the_months_of_changed_ones(warehouse):
+def test_a_load_writes_only_new_sales_and_the_district_month_of_a_changed_one(warehouse):
     load_batch(warehouse, *BATCH)
     load_batch(warehouse, *BATCH)
     assert len(versions(warehouse)) == 1
-    added, revised = raw_record(20, floor="7"), BATCH[2] | {"src_seq": 21, "req_gbn": "직거래"}
+    added, revised = raw_record(20, price="7"), BATCH[5] | {"src_seq": 21, "req_gbn": "직거래"}
     assert load_batch(warehouse, *BATCH, added, revised).stored_rows == 11
-    rewritten = tuples(written(warehouse, "apt_trade"), "deal_month", "floor")
-    assert sorted(rewritten) == [("01", 7), ("12", -1), ("12", 2)]
+    assert sorted(tuples(written(warehouse, "apt_trade"), "price")) == [(7,), (300000,), (300040,)]
 
 
 def test_an_empty_batch_creates_an_absent_table_and_otherwise_writes_nothing(warehouse):
@@ -160,7 +159,7 @@ def test_views_follow_later_loads_of_their_own_table_only(spark, warehouse, tmp_
 
 
 def test_views_equal_the_marts_after_a_load_by_a_writer_that_knows_nothing_of_them(
-    spark, awkward_dir, tmp_path
+    spark, awkward_dir, tmp_path, monkeypatch
 ):
     history, root = read_input(spark, awkward_dir, "apt_trade"), str(tmp_path)
     warehouse, reader = Warehouse(spark, root, history, "housing"), spark.newSession()
@@ -171,6 +170,9 @@ def test_views_equal_the_marts_after_a_load_by_a_writer_that_knows_nothing_of_th
     writer = Warehouse(spark.newSession(), root)
     assert load_batch(writer, *BATCH).stored_rows > history.count()
     load_batch(writer, raw_record(req_gbn="직거래"))
+    monkeypatch.setattr("flatledger.sources.tables.MAX_MOVED_SECTIONS", 0)
+    load_batch(writer, BATCH[2] | {"req_gbn": "직거래"})
+    assert writer.sales_table.superseded_folders()
     for path in superseded_under(spark, root):
         expired = Path(path.removeprefix("file:"))
         (shutil.rmtree if expired.is_dir() else Path.unlink)(expired)

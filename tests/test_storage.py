@@ -65,7 +65,24 @@ def test_rows_can_be_added_to_partitions_whose_folders_stay_few(spark, tmp_path,
     expected = [*((0, f"added {number}") for number in range(4)), (0, "first"), (1, "first")]
     assert sorted(tuples(table.read(), "id", "note")) == expected
     assert sorted(tuples(spark.sql(table.following_query()), "id", "note")) == expected
-    assert len(table.current_folders()) == 3
+    assert sum(folder.endswith("part=0") for folder in table.current_folders()) == 3
+
+
+def test_sections_are_replaced_alone_until_too_many_have_moved(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 3)
+    monkeypatch.setattr(tables, "MAX_MOVED_SECTIONS", 3)
+    table = Table(spark, str(tmp_path / "notes"), NOTES, partition="part", section="note")
+    expected = dict.fromkeys(["a", "b/c", "", "d", "e"], 0)
+    table.write(spark.createDataFrame([(0, note, 7) for note in expected], ["id", "note", "part"]))
+    for note in ["a", "b/c", "a", "", "a", "d"]:
+        assert "version=00000001" not in superseded(table)
+        parts, raised = table.parts_to_rewrite([(7, note)]), (F.col("note") == note).cast("int")
+        rows = table.read(parts).withColumns({"id": F.col("id") + raised, "part": F.lit(7)})
+        table.write(rows, parts)
+        expected[note] += 1
+        for current in (table.read(), spark.sql(table.following_query())):
+            assert sorted(tuples(current, "note", "id")) == sorted(expected.items())
+    assert parts == {7} and len(superseded(table)) == 6
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
