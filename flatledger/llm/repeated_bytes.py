@@ -10,10 +10,11 @@
    compared across the corpus by fingerprint.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,15 +121,17 @@ def _search_block(block: pa.RecordBatch, length: int):
     """The windows that a block of fragments shows to be copies, and those that it cannot judge."""
     data, offsets = arrays.flatten_bytes(block["bytes"])
     order = suffix_array(data, offsets, length)
-    windows = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))
-    firsts, copies = arrays.runs(windows[order])
+    windows = np.ndarray(len(data) - length + 1, f"V{length}", data, strides=(1,))[order]
+    windows = pa.Array.from_buffers(pa.binary(length), len(order), [None, pa.py_buffer(windows)])
+    ends = pc.run_end_encode(windows).run_ends.to_numpy()
+    copies = np.diff(ends, prepend=0)
 
     row = arrays.owners(np.diff(offsets))[order]
     origins = offsets[:-1] - block["start"].to_numpy()
     doc, variant = (arrays.ranks(block[name].to_numpy()) for name in KEY)
     document = arrays.ranks(doc << 32 | variant)
     place = ((document << 32) - origins)[row] + order
-    is_copy = place > np.repeat(np.minimum.reduceat(place, firsts), copies)
+    is_copy = place > np.repeat(np.minimum.reduceat(place, ends - copies), copies)
     marked = np.zeros(len(data), bool)
     marked[order] = is_copy
     found = Words.where(marked, data, offsets)
@@ -139,8 +142,13 @@ def _search_block(block: pa.RecordBatch, length: int):
     is_open = ~is_copy & np.isin(seeds, seeds[[0, -1]])[row]
     row, start = row[is_open], order[is_open]
     open_spans = repeats.make_spans(block, origins, row, start, start + 1)
-    fingerprints = _seed_hashes(data, length)[start]
-    return spans, repeats.make_sightings(fingerprints, seeds[row], open_spans)
+    return spans, repeats.make_sightings(_fingerprints(data, start, length), seeds[row], open_spans)
+
+
+def _fingerprints(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    numbers = arrays.octets(data)
+    parts = (arrays.first_bytes(numbers[starts + at], length - at) for at in range(0, length, 8))
+    return reduce(arrays.combine, parts, np.zeros(len(starts), np.uint64))
 
 
 def _cut(batch: pa.RecordBatch, length: int, whole_characters: bool) -> pa.StructArray:
