@@ -1,7 +1,7 @@
 """Encode texts to byte-pair token ids and decode them again, without a shuffle.
 
-The vocabulary is read on the driver and broadcast, so executors need neither its file nor a
-tokenizer library.
+The vocabulary is read once and broadcast, so executors need neither its file nor a tokenizer
+library.
 """
 
 from functools import partial

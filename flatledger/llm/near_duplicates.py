@@ -36,8 +36,9 @@ def find_near_duplicates(
     between ASCII white space and have A to Z lowered. A text without words is linked with nothing.
     ``component_id`` is the lowest id that links lead to, and ``kept`` says if it is the row's own.
 
-    No link is false. One right at the threshold is missed about once in ten million, and closer
-    ones far more rarely. ``tile_nodes`` bounds what a task compares at once and changes no result.
+    Links are confirmed on 64-bit hashes of all shingles. One right at the threshold is missed a few
+    times in a million between the shortest texts, and otherwise far more rarely. ``tile_nodes``
+    bounds what a task compares at once and changes no result.
     """
     leader = F.col("leader.doc")
     is_own = leader == F.col("doc")

@@ -39,6 +39,7 @@ from flatledger.llm.tasks import (
     total,
 )
 from flatledger.operators.ordering import running_total
+from flatledger.sources.filesystem import glob
 from flatledger.sources.scratch import materialize
 
 TEXT_BYTES_PER_TASK = 2**29
@@ -96,6 +97,8 @@ def write_token_files(
     order, and null ids come last. A task begins a new shard after about ``shard_tokens``.
     """
     spark = docs.sparkSession
+    if glob(spark, f"{path}/manifest"):
+        raise FileExistsError(f"A dataset already exists in {path}")
     tasks = partitions_for(spark, total(docs, F.octet_length(text_of())), TEXT_BYTES_PER_TASK)
     order = ["unnamed", *KEY]
     ordered = (

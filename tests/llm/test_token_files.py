@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from flatledger.llm import queries
@@ -97,7 +96,7 @@ def test_a_trainer_reads_single_documents_of_listed_shards(spark, library, encod
 def test_an_empty_dataset_can_be_read_but_not_written_over(spark, encoder, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), encoder, 0)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_token_files(documents(spark, []), str(tmp_path), encoder, 0)
 
 
