@@ -100,7 +100,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has a ``doc_id`` and ``toxic`` (0 or 1).
 
-    Of the labelled ids, the ``max_examples`` with the lowest hashes are used, and the lexicon holds
+    Of the labelled ids, up to ``max_examples`` are drawn by their hashes, and the lexicon holds
     at most ``max_terms``; these two bound all that is broadcast or collected. Null labels are
     ignored, and of conflicting ones toxic wins. A group of near copies counts as one example.
     Without any examples the model scores every text low.
@@ -141,11 +141,14 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The ``text``, ``toxic`` and ``weight`` of each example."""
+    labels = labels.dropna(subset=["doc_id", "toxic"])
+    (ids,) = labels.agg(F.approx_count_distinct("doc_id")).first()
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(ids + 1))
     chosen = (
-        labels.dropna(subset=["doc_id", "toxic"])
+        labels.where(lot < 2 * max_examples)
         .groupBy("doc_id")
         .agg(F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
+        .orderBy(lot, "doc_id")
         .limit(max_examples)
     )
     labelled = (

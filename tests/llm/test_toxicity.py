@@ -61,6 +61,13 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
     assert first["score"] > 0.9 and first == second
 
 
+def test_training_stays_within_its_bounds(spark):
+    corpus = [(n, abusive(n) if n % 4 == 0 else prose(n, 80)) for n in range(1, 800)]
+    labels = documents(spark, [(n, int(n % 4 == 0)) for n, _ in corpus], LABEL_SCHEMA)
+    small = train_toxicity(documents(spark, corpus), labels, max_examples=100, max_terms=3)
+    assert len(small.lexicon.terms) == 3 and 10 < small.lexicon.toxic.max() < 50
+
+
 def test_without_examples_every_score_is_low(spark):
     docs = documents(spark, [(1, abusive(1)), (2, "")])
     untrained = train_toxicity(docs, documents(spark, [], LABEL_SCHEMA))
