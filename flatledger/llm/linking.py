@@ -7,18 +7,15 @@ main component after that, go on to meet all other members, tile by tile. So no
 change a component is lost.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.llm.arrays import runs
-from flatledger.llm.tasks import Batches, map_batches
+from flatledger.llm.tasks import Batches, groups, map_batches
 from flatledger.operators.components import connected_components
 from flatledger.sources.scratch import materialize
 
@@ -93,26 +90,13 @@ def _meetings(members: DataFrame, labels: DataFrame, capacity: int) -> DataFrame
     )
 
 
-def _tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Regroup sorted rows into one batch per tile."""
-
-    def parts() -> Iterator[tuple[tuple, pa.RecordBatch]]:
-        for batch in batches:
-            group, tile = batch["group"].to_numpy(), batch["tile"].to_numpy()
-            for start, count in zip(*runs(group, tile)):
-                yield (group[start], tile[start]), batch.slice(start, count)
-
-    for _, same in groupby(parts(), itemgetter(0)):
-        yield pa.concat_batches([part for _, part in same])
-
-
 def _spanning_links(batches: Batches, comparer: Comparer) -> Batches:
     """Link each node to the first of its component in the tile.
 
     A node is compared only with those not yet reached, so a tile of copies takes a single pass.
     """
     links = set()
-    for tile in _tiles(batches):
+    for tile in map(pa.concat_batches, groups(batches, "group", "tile")):
         nodes, is_linked = tile["node"].to_pylist(), comparer(tile)
         unreached = np.arange(len(nodes))
         while len(unreached) > 1:

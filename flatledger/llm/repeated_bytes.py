@@ -33,7 +33,7 @@ from flatledger.llm.tasks import (
 from flatledger.llm.words import Words, is_continuation
 from flatledger.sources.scratch import materialize
 
-WINDOWS_PER_TASK = 2**23
+WINDOWS_PER_TASK = 2**27
 # Periodic text meets the same anchor again and again; one fragment takes this much of it.
 _FRAGMENT_WINDOWS = 4096
 _FRAGMENTS = "seed long, bytes binary, doc long, variant long, start long"

@@ -10,6 +10,7 @@ anchors and neighbours mostly share theirs, so one sighting can rule out many an
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flatledger.llm import arrays
 from flatledger.llm.documents import KEY, keyed_texts
-from flatledger.llm.tasks import Batches, map_batches, partitions_for, pieces, total
+from flatledger.llm.tasks import Batches, groups, map_batches, partitions_for, pieces, total
 
 SPAN = np.dtype([("doc", "i8"), ("variant", "i8"), ("start", "i4"), ("stop", "i4")])
 SIGHTING = np.dtype([("fingerprint", "u8"), ("route", "u4"), ("span", SPAN)])
@@ -28,7 +29,8 @@ NO_SPANS, _NO_SIGHTINGS = np.empty(0, SPAN), np.empty(0, SIGHTING)
 # How results list the ranges that were cut.
 RANGES = "array<struct<start: long, stop: long>>"
 
-RECORDS_PER_TASK = 2**20
+# A task holds one bucket in memory at a time, and works through up to this many.
+RECORDS_PER_BUCKET, BUCKETS_PER_TASK = 2**20, 16
 # Anchors are found for this many windows at a time, however long the text.
 _WINDOWS_AT_ONCE = 2**15
 _PACKED = "bucket int, settled boolean, records binary"
@@ -143,7 +145,8 @@ def find_spans(rows: DataFrame, search: Search, sift: Sift, sightings: float) ->
     ``sightings`` is about how many ``search`` makes in all. The rows of a partition must come in a
     repeatable order, so that a task which is run again deals out the same records.
     """
-    buckets = partitions_for(rows.sparkSession, sightings, RECORDS_PER_TASK)
+    tasks = partitions_for(rows.sparkSession, sightings, RECORDS_PER_BUCKET * BUCKETS_PER_TASK)
+    buckets = tasks * (int(sightings) // (RECORDS_PER_BUCKET * tasks) + 1)
 
     def settled(spans: np.ndarray) -> pa.RecordBatch:
         spans = _merged(spans)
@@ -163,9 +166,15 @@ def find_spans(rows: DataFrame, search: Search, sift: Sift, sightings: float) ->
             wanted, held = sift(np.concatenate((held, seen)))
             yield settled(np.concatenate((spans, wanted)))
 
-    sighted = map_batches(rows, sight, _PACKED).repartitionById(buckets, "bucket")
-    judged = map_batches(sighted, judge, _PACKED).repartitionById(buckets, "bucket")
-    return map_batches(judged, _by_document, _SPANS)
+    def for_each_bucket(packed: DataFrame, work: Callable[[Batches], Batches], schema: str):
+        def by_bucket(batches: Batches) -> Batches:
+            return chain.from_iterable(map(work, groups(batches, "bucket")))
+
+        dealt = packed.repartitionById(tasks, F.col("bucket") % tasks)
+        return map_batches(dealt.sortWithinPartitions("bucket"), by_bucket, schema)
+
+    judged = for_each_bucket(map_batches(rows, sight, _PACKED), judge, _PACKED)
+    return for_each_bucket(judged, _by_document, _SPANS)
 
 
 def _packed(records: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
@@ -203,7 +212,7 @@ def _pooled(parts: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
     for part in parts:
         pools[part.dtype].append(part)
         size += len(part)
-        if size >= RECORDS_PER_TASK // 2:
+        if size >= RECORDS_PER_BUCKET // 2:
             yield drained()
             size = 0
     if size:

@@ -4,6 +4,8 @@ import math
 import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -46,6 +48,18 @@ def pieces(batches: Batches, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatc
             yield batch.slice(start, count)
 
 
+def groups(batches: Batches, *key: str) -> Iterator[Batches]:
+    """From rows sorted by some whole-number columns, the batches of one group after another."""
+
+    def parts() -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in batches:
+            columns = [batch[name].to_numpy() for name in key]
+            for start, count in zip(*runs(*columns)):
+                yield [column[start] for column in columns], batch.slice(start, count)
+
+    return (map(itemgetter(1), same) for _, same in groupby(parts(), itemgetter(0)))
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:

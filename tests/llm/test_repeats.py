@@ -38,6 +38,13 @@ def test_repeated_words_match_brute_force(spark, corpus, window, seed):
     assert_same_rows(cut, brute_force.without_repeated_words(corpus, window))
 
 
+def test_tasks_that_work_through_many_buckets_find_the_same(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "RECORDS_PER_BUCKET", 50)
+    corpus = awkward_documents()
+    cut = remove_repeated_words(documents(spark, corpus), keep_spacing=False)
+    assert_same_rows(cut, brute_force.without_repeated_words(corpus, 35))
+
+
 def test_kept_words_keep_their_spacing(spark):
     corpus = [(1, " Title\n\nx y z\n\tindented  end\n"), (2, "start x y z "), (3, "x y z")]
     cut = remove_repeated_words(documents(spark, corpus), window=3)
