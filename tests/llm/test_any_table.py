@@ -67,6 +67,13 @@ def test_other_columns_pass_and_an_empty_table_keeps_its_shape(crowded, name):
     assert empty.dtypes == result.dtypes and not rows(empty)
 
 
+@pytest.mark.parametrize("name", ["contamination", "toxicity", "encode", "count"])
+def test_scoring_and_encoding_take_one_pass_and_no_shuffle(crowded, capsys, name):
+    OPERATORS[name](crowded).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("by_piece(") == 1 and "Exchange" not in plan
+
+
 def test_writers_and_search_ignore_other_columns(spark, crowded, tmp_path):
     write_token_files(crowded, str(tmp_path / "tokens"), codec(), end_id=0)
     assert read_token_files(spark, str(tmp_path / "tokens")).count() == 4
