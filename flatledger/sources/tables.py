@@ -170,13 +170,15 @@ class Table:
         """SQL that gives the current rows and their partition whenever and wherever it is run.
 
         The list of folders becomes a partition filter. It is named first so that Spark finds it
-        before the files, which are then all there even if a write finishes meanwhile.
+        before the files, which are then all there even if a write finishes meanwhile. The moved
+        sections are broadcast, since the two limits above keep them to 512 per partition.
         """
         root, routing = qualified(self.spark, self.path), [self.partition] if self.partition else []
         layout = "/".join([f"version=%0{DIGITS}d", *(f"{name}=%d" for name in routing)])
         folder = f"format_string('{layout}', {', '.join(['version', *routing])})"
         unmoved = f"""
-            ANTI JOIN (SELECT explode(moved) AS place FROM listed) ON place = {self._place}"""
+            ANTI JOIN (SELECT /*+ BROADCAST */ explode(moved) AS place FROM listed)
+                ON place = {self._place}"""
         return f"""
             WITH listed AS (
                 SELECT max_by(folders, _metadata.file_name) AS folders,
