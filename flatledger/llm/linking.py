@@ -21,18 +21,21 @@ from flatledger.sources.scratch import materialize
 
 # Given a tile, a test of which of its rows one row is linked with.
 type Comparer = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
+# Of a table of nodes, some that are sure to be linked with none of the others.
+type Loners = Callable[[DataFrame], DataFrame]
 
 # One in this many of a tile's nodes is copied to all tiles of its group.
 _SHARED_ONE_IN = 64
 
 
 def components_within_groups(
-    members: DataFrame, payloads: DataFrame, comparer: Comparer, capacity: int
+    members: DataFrame, payloads: DataFrame, comparer: Comparer, capacity: int, loners: Loners
 ) -> DataFrame:
     """The ``component`` of each linked ``node``, named after one of its nodes.
 
     ``members`` has ``group``, ``node``, ``weight`` and ``group_weight``, and ``payloads`` has what
     ``comparer`` needs of each ``node``. A tile weighs about ``capacity``, or twice that for strays.
+    Where the strays alone outweigh a tile, the group is first rid of its ``loners``.
     """
 
     def link(tiles: DataFrame) -> DataFrame:
@@ -49,8 +52,17 @@ def components_within_groups(
     split = members.where(blocks > 1)
     if split.isEmpty():
         return labels
-    meetings = materialize(_meetings(split, labels, capacity), "meetings")
-    return labels if meetings.isEmpty() else _components(link(meetings).union(labels))
+    component = F.coalesce("component", "node")
+    split = split.join(labels, "node", "left").withColumn("component", component)
+    plans = _plans(split, capacity)
+    if not (costly := plans.where("stray_blocks > 1")).isEmpty():
+        crowded = materialize(split.join(costly, "group", "semi"), "crowded")
+        hopeful = crowded.join(loners(crowded.select("node").distinct()), "node", "anti")
+        split = materialize(hopeful.unionByName(split.join(costly, "group", "anti")), "members")
+        plans = _plans(split, capacity)
+    if plans.isEmpty():
+        return labels
+    return _components(link(_meetings(split.join(plans, "group"))).union(labels))
 
 
 def _lot(choices: Column) -> Column:
@@ -62,13 +74,10 @@ def _components(links: DataFrame) -> DataFrame:
     return materialize(labels.select("node", "component"), "components")
 
 
-def _meetings(members: DataFrame, labels: DataFrame, capacity: int) -> DataFrame:
-    """Tiles in which each block of a group's strays meets every block of the group."""
-    labelled = members.join(labels, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
+def _plans(members: DataFrame, capacity: int) -> DataFrame:
+    """For each group with strays, its ``main`` component and the blocks that it and they fill."""
     plans = (
-        labelled.groupBy("group", "component")
+        members.groupBy("group", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("group")
         .agg(
@@ -78,16 +87,18 @@ def _meetings(members: DataFrame, labels: DataFrame, capacity: int) -> DataFrame
         )
         .where("stray_blocks > 0")
     )
+    return materialize(plans, "plans")
+
+
+def _meetings(planned: DataFrame) -> DataFrame:
+    """Tiles in which each block of a group's strays meets every block of the group."""
     strays, mains = F.col("stray_blocks"), F.col("main_blocks")
     is_stray = F.col("component") != F.col("main")
     own = F.when(is_stray, _lot(strays)).otherwise(strays + _lot(mains))
     others = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
     tile = F.greatest(own, "other") * strays + F.least(own, "other")
-    return (
-        labelled.join(materialize(plans, "strays"), "group")
-        .withColumn("other", F.explode(others))
-        .select("group", "node", tile.alias("tile"))
-    )
+    met = planned.withColumn("other", F.explode(others))
+    return met.select("group", "node", tile.alias("tile"))
 
 
 def _spanning_links(batches: Batches, comparer: Comparer) -> Batches:

@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.llm import arrays, hyperminhash
+from flatledger.llm import arrays, hyperminhash, repeats
 from flatledger.llm.documents import KEY, keyed_rows, keyed_texts
 from flatledger.llm.hyperminhash import Banding
-from flatledger.llm.linking import components_within_groups
-from flatledger.llm.tasks import tidy_steps, with_group_totals
+from flatledger.llm.linking import Comparer, Loners, components_within_groups
+from flatledger.llm.tasks import tidy_steps, total, with_group_totals
 from flatledger.sources.scratch import materialize
 
 TILE_NODES = 1024
@@ -73,14 +73,16 @@ def _with_leaders(docs: DataFrame, shingle_words: int, threshold: float, tile_no
             .agg(F.min(F.struct(*KEY)).alias("first"))
         )
         sets = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "sets")
+        loners = partial(_loners, docs, sets, shingle_words, threshold)
         families = components_within_groups(
             _buckets(sets, Banding.for_threshold(threshold)),
             sets.select("node", "n_shingles", "registers"),
             partial(_by_estimate, lowest=hyperminhash.lowest_estimate(threshold)),
             tile_nodes,
+            loners,
         )
         comparer = partial(_by_full_sets, shingle_words=shingle_words, threshold=threshold)
-        linked = _confirm(docs, sets.join(families, "node"), comparer, tile_nodes)
+        linked = _confirm(docs, sets.join(families, "node"), comparer, tile_nodes, loners)
         leaders = sets.join(linked, "node", "left").select(
             "digest", F.coalesce("leader", "first").alias("leader")
         )
@@ -110,19 +112,48 @@ def _buckets(sets: DataFrame, banding: Banding) -> DataFrame:
     return with_group_totals(buckets, "group", size).where("group_weight > 1")
 
 
-def _confirm(docs: DataFrame, families: DataFrame, comparer, tile_nodes: int) -> DataFrame:
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the ``text`` of each key."""
+    return materialize(keyed_texts(docs).dropDuplicates(KEY).join(nodes, KEY), "texts")
+
+
+def _loners(
+    docs: DataFrame, sets: DataFrame, shingle_words: int, threshold: float, nodes: DataFrame
+) -> DataFrame:
+    """The nodes that share too few shingles for a link, even with all the others together.
+
+    This takes linear time, and spares the pages of one template from being compared pair by pair.
+    """
+    texts = _texts_of(docs, sets.join(nodes, "node").select("node", "n_shingles", "first.*"))
+    sight, size = partial(_sight_shingles, shingle_words=shingle_words), F.col("n_shingles")
+    shared = repeats.find_spans(texts, sight, repeats.sift_repeated, total(texts, size))
+    too_few = F.coalesce("windows", F.lit(0)) < F.floor(threshold * size)
+    return texts.join(shared, KEY, "left").where(too_few).select("node")
+
+
+def _sight_shingles(batch: pa.RecordBatch, shingle_words: int):
+    hashes, offsets = hyperminhash.shingle_sets(batch["text"], shingle_words)
+    row, place = arrays.owners(np.diff(offsets)), np.arange(len(hashes))
+    spans = repeats.make_spans(batch, offsets, row, place, place + 1)
+    return repeats.NO_SPANS, repeats.make_sightings(hashes, hashes, spans)
+
+
+def _confirm(
+    docs: DataFrame, families: DataFrame, comparer: Comparer, tile_nodes: int, loners: Loners
+) -> DataFrame:
     """The ``leader`` of each ``node`` that has a true link within its family."""
     capacity = tile_nodes * _SHINGLES_PER_NODE
     weight = F.least(F.col("n_shingles") + _SHINGLES_PER_NODE, F.lit(capacity // 2))
     wanted = families.select(
         F.col("component").alias("group"), "node", weight.alias("weight"), "first.*"
     )
-    members = materialize(keyed_texts(docs).dropDuplicates(KEY).join(wanted, KEY), "families")
+    members = _texts_of(docs, wanted)
     components = components_within_groups(
         with_group_totals(members, "group", F.sum("weight").alias("group_weight")),
         members.select("node", "text"),
         comparer,
         capacity,
+        loners,
     )
     leader = F.min(F.struct(*KEY)).alias("leader")
     led = with_group_totals(members.join(components, "node"), "component", leader)

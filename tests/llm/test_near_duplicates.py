@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from flatledger.llm import arrays, hyperminhash, queries, sql
+from flatledger.llm import arrays, hyperminhash, linking, queries, sql
 from flatledger.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm import brute_force
 from tests.llm.corpora import awkward_documents, documents, edited, prose, run_sql
@@ -32,6 +32,21 @@ def test_groups_far_larger_than_a_tile_lose_no_link(spark):
     assert_same_rows(found, brute_force.near_duplicates(corpus, 3, 0.85))
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, meetings = [], linking._meetings
+
+    def counting(planned):
+        compared.append(planned.select("node").distinct().count())
+        return meetings(planned)
+
+    monkeypatch.setattr(linking, "_meetings", counting)
+    pages = [f"{prose('template', 160)} {prose(number, 40)}" for number in range(300)]
+    corpus = list(enumerate(pages + [edited(page, 0, 1) for page in pages[:10]]))
+    found = find_near_duplicates(documents(spark, corpus), 3, 0.85, tile_nodes=16)
+    assert_same_rows(found, brute_force.near_duplicates(corpus, 3, 0.85))
+    assert 0 < max(compared) <= 20
+
+
 def test_pairs_right_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     corpus = []
     for pair in range(400):
