@@ -24,8 +24,8 @@ type Comparer = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarra
 # Of a table of nodes, some that are sure to be linked with none of the others.
 type Loners = Callable[[DataFrame], DataFrame]
 
-# One in this many of a tile's nodes is copied to all tiles of its group.
-_SHARED_ONE_IN = 64
+# About this many nodes are copied to all tiles of their group, or as many as weigh half a tile.
+_SHARED_NODES = 16
 
 
 def components_within_groups(
@@ -45,8 +45,9 @@ def components_within_groups(
 
     members = materialize(members.select("group", "node", "weight", "group_weight"), "members")
     blocks = F.ceil(F.col("group_weight") / capacity)
-    lot = _lot(blocks * _SHARED_ONE_IN)
-    tiles = F.when(lot == 0, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(lot % blocks))
+    shared_weight = F.least(_SHARED_NODES * F.col("weight"), F.lit(capacity / 2))
+    is_shared = _lot(F.ceil(F.col("group_weight") / shared_weight)) == 0
+    tiles = F.when(is_shared, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_lot(blocks)))
     labels = _components(link(members.select("group", "node", F.explode(tiles).alias("tile"))))
 
     split = members.where(blocks > 1)

@@ -32,6 +32,14 @@ def test_groups_far_larger_than_a_tile_lose_no_link(spark):
     assert_same_rows(found, brute_force.near_duplicates(corpus, 3, 0.85))
 
 
+def test_many_copies_of_a_long_text_are_joined_without_any_strays(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_meetings", None)
+    text = prose("long", 6000)
+    corpus = [(number, edited(text, number, 3)) for number in range(120)]
+    found = find_near_duplicates(documents(spark, corpus), tile_nodes=128)
+    assert tuples(found, "component_id") == [(0,)] * 120
+
+
 def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
     compared, meetings = [], linking._meetings
 
