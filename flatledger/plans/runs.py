@@ -25,7 +25,16 @@ from flatledger.plans.load import Load, load_records, load_responses
 from flatledger.plans.publish import publish_and_report
 from flatledger.plans.warehouse import Warehouse
 from flatledger.runtime import concurrently
-from flatledger.schemas import FETCH_RUNS, INT, LONG, RAW_COLUMNS, REQUEST_KEY, TEXT, struct_of
+from flatledger.schemas import (
+    FETCH_RUNS,
+    INT,
+    LONG,
+    MONTH_PARTITION,
+    RAW_COLUMNS,
+    REQUEST_KEY,
+    TEXT,
+    struct_of,
+)
 from flatledger.sources.responses import gated_calls, raw_records, unpack_responses
 from flatledger.sources.scratch import materialize, scratch_scope
 from flatledger.sources.staging import staging_area
@@ -120,13 +129,16 @@ def resume(
 def _not_overtaken(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """The logged records that can be loaded without undoing newer deliveries.
 
-    One whose month has been loaded since it was fetched may add its sale, but not change it.
+    If its district's month has been loaded since it was fetched, a record may add its sale, but
+    not change it.
     """
-    times = (F.lit(part) for entry in warehouse.load_times().items() for part in entry)
-    loaded_at = F.create_map(*times).cast("map<int, timestamp_ntz>")
-    is_older = (F.col("fetched_at") < loaded_at[contract_month(raw_deal_date())]).eqNullSafe(True)
-    older = storable_records(records.where(is_older).withColumn("raw", F.struct("*")))
-    return records.where(~is_older).unionByName(new_sales(warehouse.sales(), older).select("raw.*"))
+    added = {"raw": F.struct("*"), MONTH_PARTITION: contract_month(raw_deal_date())}
+    timed = records.withColumns(added).join(
+        warehouse.load_times(), ["lawd_cd", MONTH_PARTITION], "left"
+    )
+    is_older = (F.col("fetched_at") < F.col("loaded_at")).eqNullSafe(True)
+    unknown = new_sales(warehouse.sales(), storable_records(timed.where(is_older)))
+    return timed.where(~is_older).select("raw.*").unionByName(unknown.select("raw.*"))
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 apt_trade/              the sales table, partitioned by contract month
 arrivals/               when each streamed sale first and last arrived
-loads.log/              when each month was last loaded
+loads/                  the log of which districts and months each load delivered
 views/                  the definitions of the published views
 fetch_runs/             the parameters of every extract run
 api_responses.parquet/  the log of calls to the sales service
@@ -11,7 +11,6 @@ quarantine/<run>/       failed requests, and responses and records that could no
 reports/, dashboard/    results for people
 """
 
-import json
 import logging
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
@@ -38,10 +37,9 @@ from flatledger.operators.merge import (
 )
 from flatledger.plans import views
 from flatledger.runtime import concurrently
-from flatledger.schemas import MONTH_PARTITION, RESPONSES, SALE_KEY, SALES
+from flatledger.schemas import LOADS, MONTH_PARTITION, RESPONSES, SALE_KEY, SALES
 from flatledger.sources.filesystem import glob
 from flatledger.sources.inputs import input_path, read_responses, warehouse_table
-from flatledger.sources.journal import Journal
 from flatledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from flatledger.sources.tables import Table, empty_frame, store
 
@@ -130,9 +128,12 @@ class Warehouse:
         """:meth:`sales_in` the months of some raw records."""
         return self.sales_in(records_per_month(raw)) if self.sales_table.exists() else self.sales()
 
-    def load_times(self) -> dict[int, str]:
-        """The local time at which a load last delivered sales of each contract month."""
-        return {int(month): time for month, time in json.loads(self._loads.read() or "{}").items()}
+    def load_times(self) -> DataFrame:
+        """The local time ``loaded_at`` of the last load of each district and contract month."""
+        if not glob(self.spark, self.path("loads")):
+            return empty_frame(self.spark, LOADS)
+        loads = self.spark.read.schema(LOADS).parquet(self.path("loads"))
+        return loads.groupBy("lawd_cd", MONTH_PARTITION).agg(F.max("loaded_at").alias("loaded_at"))
 
     def logged_responses(self) -> DataFrame:
         """The calls in the response log, which does not exist until the first answers land."""
@@ -147,6 +148,7 @@ class Warehouse:
             if not table.exists():
                 self._write(self._layout(self._checked_history()).deal(self.sales()))
 
+    @scratch_scope()
     def upsert(
         self,
         raw: DataFrame,
@@ -167,7 +169,7 @@ class Warehouse:
             return collapsed, sales_per_month(collapsed)
 
         table = self.sales_table
-        with scratch_scope(), table.updating():
+        with table.updating():
             (changes, incoming), copied = concurrently(self.spark, collapse, self._checked_history)
             if in_any_order and incoming:
                 changes = self._place_arrivals(changes, incoming)
@@ -176,8 +178,7 @@ class Warehouse:
             elif incoming:
                 self._write_changes(changes, incoming)
         if incoming:
-            now = dict.fromkeys(incoming, datetime.now().isoformat())
-            self._loads.write(json.dumps(self.load_times() | now))
+            self._log_load(changes)
         return set(incoming)
 
     def publish_views(self) -> None:
@@ -189,9 +190,10 @@ class Warehouse:
         if self.database:
             views.publish_to_catalog(self.spark, self.root, self.database)
 
-    @property
-    def _loads(self) -> Journal:
-        return Journal(self.spark, self.path("loads.log"))
+    def _log_load(self, changes: DataFrame) -> None:
+        delivered = changes.select("lawd_cd", contract_month().alias(MONTH_PARTITION)).distinct()
+        now = F.lit(datetime.now().isoformat()).cast("timestamp_ntz")
+        delivered.withColumn("loaded_at", now).write.parquet(self.path("loads"), mode="append")
 
     def _checked_history(self) -> Counter[int]:
         """The sales per month of a history that is still to be copied in, if its key is sound.

@@ -50,6 +50,9 @@ INSERT_ONLY_COLUMNS = tuple(name for name in SALES.names if name not in SALE_KEY
 # The sales table keeps the sales of each contract month in a folder of this name.
 MONTH_PARTITION = "deal_ym"
 
+# A load leaves one such row for each district and contract month that it delivered.
+LOADS = struct_of(lawd_cd=TEXT, deal_ym=INT, loaded_at=TIMESTAMP)
+
 # The text columns of a record of the basic feed, and those that only the detailed feed adds.
 RAW_COLUMNS = (
     "lawd_cd",

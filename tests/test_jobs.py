@@ -368,6 +368,16 @@ def test_resuming_an_old_run_adds_its_sales_but_undoes_no_newer_delivery(warehou
     assert len(versions(warehouse)) == 2
 
 
+def test_a_load_of_another_district_holds_back_no_change_of_a_stopped_run(warehouse):
+    load_batch(warehouse, raw_record(floor="1", req_gbn="to be revised"))
+    with pytest.raises(InterruptedError):
+        runs.backfill(warehouse, live_fetch(warehouse, ["202601"]), ["11110"], "202601", "202601")
+    load_batch(warehouse, raw_record(lawd_cd="11170", req_gbn="직거래"))
+    runs.resume(warehouse, "resume", live_fetch(warehouse), warehouse.logged_responses())
+    kinds = sorted(tuples(warehouse.sales(), "lawd_cd", "req_gbn"))
+    assert kinds == [("11110", "중개거래")] * 5 + [("11170", "직거래")]
+
+
 def test_profiling_a_live_fetch_loads_nothing(warehouse):
     service = fake_service.endpoint(fake_service.flaky)
     fetch = extract.from_service(service, warehouse.response_log, NO_WAITS)
