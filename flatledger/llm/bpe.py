@@ -48,30 +48,31 @@ class BytePairCodec(ByteLevelEncoder):
 
         The symbols form a doubly linked list and the possible merges a heap. A merge leaves the
         entries of its neighbours stale, and they are skipped when they come up, so a pre-token of
-        n bytes takes n log n steps.
+        n bytes takes n log n steps. Links are distances, and an entry is one number made of its
+        rank and place, which keeps a huge pre-token to about 70 bytes for each of its own.
         """
         ranks, products, size = self._ranks, self._products, len(pretoken)
         symbols = [*map(self._byte_ids.__getitem__, pretoken), _NOTHING]
-        before, after = list(range(-1, size)), list(range(1, size + 2))
+        back, ahead = [1] * len(symbols), [1] * len(symbols)
         queue = [
-            (rank, at)
+            rank * size + at
             for at in range(size - 1)
             if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
         ]
         heapify(queue)
         while queue:
-            rank, at = heappop(queue)
-            absorbed = after[at]
+            rank, at = divmod(heappop(queue), size)
+            absorbed = at + ahead[at]
             if ranks[symbols[at]].get(symbols[absorbed]) != rank:
                 continue
             product = symbols[at] = products[rank]
             symbols[absorbed] = _NOTHING
-            left, right = before[at], after[absorbed]
-            after[at], before[right] = right, at
+            left, right = at - back[at], absorbed + ahead[absorbed]
+            ahead[at] = back[right] = right - at
             if (rank := ranks[symbols[left]].get(product)) is not None:
-                heappush(queue, (rank, left))
+                heappush(queue, rank * size + left)
             if (rank := ranks[product].get(symbols[right])) is not None:
-                heappush(queue, (rank, at))
+                heappush(queue, rank * size + at)
         return [symbol for symbol in symbols if symbol != _NOTHING]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
