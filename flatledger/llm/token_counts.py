@@ -13,16 +13,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from flatledger.llm import arrays
 from flatledger.llm.documents import valid_text, with_results
-from flatledger.llm.tasks import computed
+from flatledger.llm.tasks import computed, cuts
 
 # A worker starts a new trie once its own has this many nodes: about 130 MB.
 MAX_NODES = 1_000_000
+# Longer prefixes are seldom shared, so no room is spent on finding their nodes again.
+_SHARED_BYTES = 256
 # Larger pieces than usual, since each distinct pre-token of a piece costs a walk down the trie.
 _PIECE_BYTES = 2**22
 # How SentencePiece spells a space, and how far below the rarest piece it scores other characters.
@@ -67,15 +70,21 @@ class UnigramModel:
         begins[offsets] = True
         edges = np.flatnonzero(begins)
         pretokens = arrays.as_strings(data, edges, pa.binary()).dictionary_encode()
-
-        trie = self._trie or PrefixTrie(self)
-        distinct = pretokens.dictionary.to_numpy(zero_copy_only=False)
-        terminals = np.fromiter(map(trie.insert, distinct), np.int64)[pretokens.indices.to_numpy()]
+        tokens, scores = self._best_splits(pretokens.dictionary).take(pretokens.indices, axis=1)
         firsts = np.searchsorted(edges, offsets)
-        tokens, scores = (np.array(of_node)[terminals] for of_node in (trie.tokens, trie.scores))
-        self._trie = trie if len(trie) < MAX_NODES else None
         return arrays.sums(tokens, firsts), arrays.sums(scores, firsts) * _SCORE_UNIT
 
+    def _best_splits(self, pretokens: pa.Array) -> np.ndarray:
+        """Their tokens and scores. They go in by parts, so that a full trie is seen in time."""
+        found = [np.empty((2, 0), np.int64)]
+        for start, count in cuts(pc.binary_length(pretokens).to_numpy(), math.ceil(MAX_NODES / 8)):
+            trie = self._trie or PrefixTrie(self)
+            part = pretokens.slice(start, count).to_numpy(zero_copy_only=False)
+            terminals = np.fromiter(map(trie.insert, part), np.int64)
+            found.append([np.asarray(of_node)[terminals] for of_node in (trie.tokens, trie.scores)])
+            self._trie = trie if len(trie) < MAX_NODES else None
+        return np.hstack(found)
+
 
 class PrefixTrie:
     """Byte strings by their prefixes, with the ``scores`` and ``tokens`` of each node's best split.
@@ -112,7 +121,9 @@ class PrefixTrie:
             score += scores[before]
             if score > best or score == best and tokens[before] < fewest:
                 best, fewest = score, tokens[before]
-        node = self._children[path[-1] << 8 | byte] = len(scores)
+        node = len(scores)
+        if len(path) <= _SHARED_BYTES:
+            self._children[path[-1] << 8 | byte] = node
         scores.append(best)
         tokens.append(fewest + 1)
         self._tails.append(tail)
