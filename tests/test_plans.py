@@ -10,10 +10,10 @@ from flatledger.market.auctions import name_keys
 from flatledger.market.comparables import comparable_sales
 from flatledger.operators import marts, panels
 from flatledger.operators.cleaning import storable_records
-from flatledger.operators.layout import SLOT, MonthLayout, sales_per_month
+from flatledger.operators.layout import SLOT, MonthLayout, month_folder, sales_per_month
 from flatledger.operators.merge import merge_sales
 from flatledger.plans import queries as jobs
-from flatledger.plans.views import DETAIL_VIEW, SUMMARY_VIEW
+from flatledger.plans.views import DETAIL_VIEW, RANK_VIEW, SUMMARY_VIEW
 from flatledger.plans.warehouse import Warehouse
 from flatledger.schemas import SALE_KEY
 from flatledger.sources.inputs import read_input
@@ -102,3 +102,26 @@ def test_a_join_back_to_the_sales_is_split_where_one_key_is_hot(spark, capsys, a
         result = analyse(frame(spark, "apt_trade", one_day).repartition(8))
         assert len(result.collect()) == len(one_day)
         assert "skew=true" in plan_of(result, capsys)
+
+
+def test_the_rank_view_sorts_no_sales_and_splits_a_hot_price(spark, tmp_path, capsys):
+    history = frame(spark, "apt_trade", [stored_sale(floor=floor) for floor in range(50_000)])
+    Warehouse(spark, str(tmp_path), history).publish_views()
+    with settings(spark, EAGER_SPLITTING):
+        ranked = spark.table(RANK_VIEW).select("floor", "rank_in_sgg")
+        assert sorted(ranked.collect()) == [(floor, 1) for floor in range(50_000)]
+        plan = plan_of(ranked, capsys)
+    assert "ShuffledHashJoin(skew=true)" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_sales_folder_is_found_without_a_formatter(spark, capsys):
+    spellings = [("2025-01-05", "01"), ("2025-12-05", "12"), ("2025-01-05", "1")]
+    sales = frame(spark, "apt_trade", [stored_sale(day, deal_month=own) for day, own in spellings])
+    folders = sales.repartition(2).select(month_folder().alias("folder"))
+    assert sorted(folders.collect()) == [(-202501,), (202501,), (202512,)]
+    assert "format_string" not in plan_of(folders, capsys)
+
+
+@pytest.mark.parametrize("sales, slots", [(1, 12), (18_000_000, 12), (18_000_001, 24), (10**8, 72)])
+def test_slots_keep_all_cores_busy_to_the_end(spark, sales, slots):
+    assert MonthLayout.of({202501: sales}, min_slots=12).slots == slots
